@@ -26,8 +26,7 @@ def catalog_changes(products: DataFrame) -> DataFrame:
     snapshots = products.select(F.sort_array(F.collect_set("load_date"))).scalar()
     next_date = "get(snapshots, int(array_position(snapshots, load_date)))"
     differing = ", ".join(
-        f"if(old.{field.name} <=> new.{field.name}, NULL, '{field.name}')"
-        for field in feed.fields[1:]
+        f"if(old.{name} <=> new.{name}, NULL, '{name}')" for name in feed.field_names[1:]
     )
     return (
         products.withColumns({"snapshots": snapshots, "row": F.struct(*snapshot_precedence(feed))})

@@ -80,7 +80,9 @@ def funnel(clicks: DataFrame, app_events: DataFrame, within: timedelta = ORDER_W
         .groupBy("customer_id", "slot")
         .agg(F.max("inside").alias("last_inside"), F.min("after").alias("first_after"))
     )
-    sessions = _session_steps(clicks).withColumn("slot", time_slot("checkout", seconds))
+    # A session without a checkout cannot match, so it takes any slot that spreads it out.
+    slot = F.coalesce(time_slot("checkout", seconds), F.xxhash64("session_id"))
+    sessions = _session_steps(clicks).withColumn("slot", slot)
     wait = "unix_seconds(first_after) - unix_seconds(checkout)"
     return (
         look_up(sessions, orders, ["customer_id", "slot"], "left")

@@ -79,6 +79,10 @@ class Feed:
     def key(self) -> str:
         return self.fields[0].name
 
+    @property
+    def field_names(self) -> tuple[str, ...]:
+        return tuple(field.name for field in self.fields)
+
     @property
     def file_format(self) -> str:
         return _FILE_FORMATS[self.kind]

@@ -13,25 +13,28 @@ INTEGER_SYNTAX = r"[+-]?[0-9]+"
 DECIMAL_SYNTAX = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
 
 # Spark's casts accept more than a data file should hold, such as exponents and control characters.
-_SYNTAX = {"int": INTEGER_SYNTAX, "bigint": INTEGER_SYNTAX, MONEY: DECIMAL_SYNTAX, "boolean": r"\w+"}
+_SYNTAX = {
+    "int": INTEGER_SYNTAX,
+    "bigint": INTEGER_SYNTAX,
+    MONEY: DECIMAL_SYNTAX,
+    "boolean": "(?i:true|t|yes|y|1|false|f|no|n|0)",
+}
 
 
-def extract_as(text: Column | str, pattern: str, data_type: str) -> Column:
-    """Cast the first group of `pattern`; null if there is no match or the value does not fit.
+def _cast_if_matching(column: str, pattern: str, data_type: str) -> Column:
+    # Testing first also spares bad values the JVM exception that a failed `try_cast` costs.
+    text = F.col(column)
+    return F.when(text.rlike(rf"\A{pattern}\z"), text).try_cast(data_type)
 
-    A miss becomes null before the cast, because a failed `try_cast` costs a JVM exception.
-    """
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")).try_cast(data_type)
 
-
-def parse_text(text: Column | str, data_type: str) -> Column:
+def parse_text(column: str, data_type: str) -> Column:
     """Read a padded integer, amount of money (rounded half up) or yes/no flag."""
-    return extract_as(text, rf"\A\s*({_SYNTAX[data_type]})\s*\z", data_type)
+    return _cast_if_matching(column, rf"\s*{_SYNTAX[data_type]}\s*", data_type)
 
 
-def parse_date(text: Column | str) -> Column:
+def parse_date(column: str) -> Column:
     """Read a real calendar date written exactly as yyyy-MM-dd."""
-    return extract_as(text, r"\A((?!0000)\d{4}-\d\d-\d\d)\z", "date")
+    return _cast_if_matching(column, r"(?!0000)\d{4}-\d\d-\d\d", "date")
 
 
 def money_total(amount: Column | str) -> Column:

@@ -18,3 +18,8 @@ def split_fields(line: Column) -> Column:
     """All fields of a line. Double quotes protect commas; a doubled quote inside is one quote."""
     tokens = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*+),"))
     return F.when(line.contains('"'), F.transform(tokens, _unquote)).otherwise(F.split(line, ","))
+
+
+def header_names(line: Column) -> Column:
+    """The column names on a header line, without the spaces around them."""
+    return F.transform(split_fields(line), lambda name: F.trim(name))

@@ -8,16 +8,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sluicebox.feeds import MONEY
-from sluicebox.functions.casts import extract_as
 
 _TIME = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 _VALUE_SYNTAX = {"string": r"\S+", "bigint": r"\d+", MONEY: r"[\d.]+"}
 
 
+def _first_match(line: Column | str, pattern: str) -> Column:
+    """Like `regexp_extract`, but a miss is null: casting '' would cost a JVM exception per row."""
+    return F.get(F.regexp_extract_all(line, F.lit(pattern)), 0)
+
+
 def log_time(line: Column | str) -> Column:
     """The leading time, read as UTC; null if it is absent or impossible."""
-    text = extract_as(line, rf"\A({_TIME})", "string")
-    return F.concat(text, F.lit("Z")).try_cast("timestamp")
+    return F.concat(_first_match(line, rf"\A((?!0000){_TIME})"), F.lit("Z")).try_cast("timestamp")
 
 
 def log_level(line: Column | str) -> Column:
@@ -36,4 +39,4 @@ def log_value(line: Column | str, key: str, data_type: str = "string") -> Column
     pattern = rf"{prefix}(?<!\S{prefix})({_VALUE_SYNTAX[data_type]})"
     if data_type == "string":
         return F.regexp_extract(line, pattern, 1)
-    return extract_as(line, pattern, data_type)
+    return _first_match(line, pattern).try_cast(data_type)

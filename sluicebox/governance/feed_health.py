@@ -1,4 +1,4 @@
-"""Whether change feeds arrive complete, once, in order and on time."""
+"""Whether database changes arrive complete, once, in order and on time."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sluicebox.feeds import FEEDS
 from sluicebox.functions.casts import or_zero
 from sluicebox.functions.times import utc_date
-from sluicebox.operators.frames import union_labelled
+from sluicebox.operators.frames import look_up, union_labelled
 from sluicebox.operators.timeline import MIN, Timeline
 
 LATE_AFTER = timedelta(hours=48)
@@ -97,6 +97,26 @@ def estimate_lag_percentiles(
     )
 
 
+def find_unloaded_changes(sent: DataFrame, events: DataFrame) -> DataFrame:
+    """The changes that were `sent` on the topics but are not among bronze's `events`.
+
+    A change `is_overdue` if its table has already loaded a later log position; the others may
+    simply be waiting for the next load.
+    """
+    change = ["table_name", "record_id", "lsn"]
+    sides = {"sent": sent.withColumnRenamed("source_name", "table_name"), "loaded": events}
+    missing = (
+        union_labelled({side: rows.select(change) for side, rows in sides.items()}, "side")
+        .groupBy(change)
+        .agg(F.count("*").alias("message_count"), F.expr("bool_or(side = 'loaded') AS is_loaded"))
+        .where("NOT is_loaded")
+    )
+    reached = events.groupBy("table_name").agg(F.max("lsn").alias("loaded_lsn"))
+    return look_up(missing, reached, ["table_name"], "left").selectExpr(
+        *change, "message_count", "coalesce(lsn < loaded_lsn, false) AS is_overdue"
+    )
+
+
 def find_offset_gaps(messages: DataFrame, offsets_per_block: int = OFFSETS_PER_BLOCK) -> DataFrame:
     """The ranges of offsets missing between the received messages of each topic partition.
 

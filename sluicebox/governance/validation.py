@@ -45,16 +45,17 @@ class Check(NamedTuple):
     validation_type: str
 
 
-DAILY_CHECKS = (
-    *(
-        Check(f"bronze_to_silver_{name}", f"bronze.{name}", f"silver.{name}", EQUAL_WITH_REJECTS)
-        for name in RULED_FEEDS
-    ),
-    *(
-        Check(f"silver_to_gold_fact_{name}", f"silver.{name}", f"gold.fact_{name}", EQUAL)
-        for name in FACTS
-    ),
-)
+def silver_check(feed: str) -> Check:
+    """Every bronze row of a feed must be in silver or in the quarantine."""
+    return Check(f"bronze_to_silver_{feed}", f"bronze.{feed}", f"silver.{feed}", EQUAL_WITH_REJECTS)
+
+
+def fact_check(feed: str) -> Check:
+    """A fact must have as many rows as its silver table."""
+    return Check(f"silver_to_gold_fact_{feed}", f"silver.{feed}", f"gold.fact_{feed}", EQUAL)
+
+
+DAILY_CHECKS = (*map(silver_check, RULED_FEEDS), *map(fact_check, FACTS))
 
 
 def reconcile(counts: DataFrame) -> DataFrame:

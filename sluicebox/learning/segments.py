@@ -39,11 +39,13 @@ def segment_customers(orders: DataFrame, segments: int = 5) -> DataFrame:
     )
     last_day = activity.agg(F.max("last_day")).first()[0]
     customers = activity.withColumn("recency_days", F.datediff(F.lit(last_day), "last_day"))
-    if last_day is None:
-        return customers.select("customer_id", *_MEASURES, F.lit(0).alias("segment"))
 
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in _MEASURES]
     moments = customers.select(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
+    if last_day is None or all(spread <= _MIN_SPREAD for _, spread in moments):
+        # K-means needs two different points.
+        return customers.select("customer_id", *_MEASURES, F.lit(0).alias("segment"))
+
     standardised = (
         (log - mean) / spread if spread > _MIN_SPREAD else F.lit(0.0)
         for log, (mean, spread) in zip(logs, moments)

@@ -72,10 +72,9 @@ def preview(df: DataFrame, rows: int, order: Sequence[Column | str] = ()) -> Dat
 
 
 def fingerprint(df: DataFrame) -> Row:
-    """Row count and a checksum of the bag of rows, which no order or file layout changes."""
-    columns = [quoted(name) for name in df.columns]
+    """The `row_count`, and a `checksum` of the bag of rows that no order or file layout changes."""
     # Hashing skips nulls, so their places are hashed too.
-    hashed = ", ".join(f"{column}, {column} IS NULL" for column in columns)
+    hashed = ", ".join(f"{column}, {column} IS NULL" for column in map(quoted, df.columns))
     return df.selectExpr(
         "count(*) AS row_count", f"sum(CAST(xxhash64({hashed}) AS decimal(28,0))) AS checksum"
     ).first()

@@ -114,7 +114,9 @@ class Timeline:
             .withColumn("_carried", fold.aggregate(F.col("_carried")).over(earlier_ranges))
             .where("_carried IS NOT NULL")
         )
-        scanned = ranged.withColumn(name, over(self._window(piece, self.order)))
+        # One task per range: left to hashing, several ranges of a hot key could share a task.
+        apart = ranged.repartitionById(ranges, "_range")
+        scanned = apart.withColumn(name, over(self._window(piece, self.order)))
         return (
             look_up(scanned, F.broadcast(carried), piece, "left")
             .withColumn(name, fold.combine(F.col(name), F.col("_carried")))

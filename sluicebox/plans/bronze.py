@@ -82,6 +82,11 @@ def bronze_schema(feed: Feed) -> str:
         source_file_name string, ingestion_timestamp timestamp, source_system string, load_date date"""
 
 
+def create_bronze(warehouse: Warehouse, name: str) -> None:
+    """Give a feed that has not delivered a file yet an empty bronze table."""
+    warehouse.create(f"bronze.{name}", f"{bronze_schema(FEEDS[name])}, load_id string", ["load_id"])
+
+
 def read_bronze(warehouse: Warehouse, name: str) -> DataFrame:
     """A feed's bronze table; empty if the feed has not delivered a file yet."""
     if warehouse.exists(f"bronze.{name}"):

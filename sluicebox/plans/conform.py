@@ -21,8 +21,12 @@ def conform(bronze: DataFrame, feed: Feed) -> DataFrame:
 
 def type_snapshot(bronze: DataFrame, feed: Feed) -> DataFrame:
     """Give the text of a CSV snapshot its types."""
-    typed = [field for field in feed.fields if field.data_type != "string"]
-    return bronze.withColumns({field.name: parse_text(field.name, field.data_type) for field in typed})
+    types = {field.name: field.data_type for field in feed.fields if field.data_type != "string"}
+    typed = F.struct(*(parse_text(name, data_type).alias(name) for name, data_type in types.items()))
+    # Behind a generator each value is parsed once. Spark would copy a plain expression into every
+    # rule that reads it.
+    others = (name for name in bronze.columns if name not in types)
+    return bronze.select(*others, F.inline(F.array(typed))).select(*bronze.columns)
 
 
 def flatten_changes(bronze: DataFrame, feed: Feed) -> DataFrame:

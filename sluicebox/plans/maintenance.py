@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.operators.frames import control_rows, fingerprint, literal_rows, union_all
+from sluicebox.operators.frames import control_rows, fingerprint, literal_rows, look_up
 from sluicebox.operators.zorder import zorder
 from sluicebox.plans.layout import file_report, folder_report
 from sluicebox.session import run_for_each
@@ -32,6 +32,8 @@ TARGET_FILE_BYTES = 128 * 2**20
 MIN_CLUSTERED_FILES = 16
 MIN_CLUSTERED_FILE_ROWS = 600
 
+_ROWS_PER_RUN = 1024
+
 _HISTORY_SCHEMA = """
     table_name string, operation string, row_count bigint, files_before bigint, files_after bigint,
     rewritten_at timestamp
@@ -70,21 +72,40 @@ def compact(
 ) -> None:
     """Rewrite each partition of a table as files of about `target_bytes`, never as more files.
 
-    Files are coalesced, not shuffled, which is cheaper and keeps the order that compresses well.
     Where the partitions themselves are too small, `partition_by` names the levels to keep.
     """
     rows = warehouse.read(table)
     if partition_by is None:
         partition_by = warehouse.partition_columns(table)
-    sizes = folder_report(file_report(rows, [], partition_by), [], partition_by)
-    pieces = []
-    for folder in control_rows(sizes.where("file_count > 0"), "partitions"):
-        piece = rows
-        for column in partition_by:
-            piece = piece.where(F.col(column).eqNullSafe(folder[column]))
-        files = min(folder.file_count, math.ceil(folder.size_bytes / target_bytes))
-        pieces.append(piece.coalesce(files))
-    _rewrite(warehouse, table, rows, union_all(pieces or [rows]), partition_by, "compact")
+    folders = folder_report(file_report(rows, [], partition_by), [], partition_by).selectExpr(
+        *partition_by, f"greatest(1, least(file_count, ceil(size_bytes / {target_bytes}))) AS _files"
+    )
+    if partition_by:
+        arranged = _deal_into_files(rows, folders, partition_by)
+    else:
+        arranged = rows.coalesce(folders.first()["_files"])
+    _rewrite(warehouse, table, rows, arranged, partition_by, "compact")
+
+
+def _deal_into_files(rows: DataFrame, folders: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Give each folder as many tasks of its own as it should have files, so a hot one gets many.
+
+    Rows are dealt out in runs, which keeps most of the order that makes them compress well.
+    """
+    plan, tasks = [], 0
+    for folder in control_rows(folders, "partitions"):
+        plan.append((*folder, tasks))
+        tasks += folder["_files"]
+    schema = f"{folders.schema.toDDL()}, _first_task int"
+    run = f"xxhash64(_metadata.file_path, _metadata.row_index div {_ROWS_PER_RUN})"
+    placed = look_up(
+        rows.withColumn("_run", F.expr(run)),
+        # One row per partition, and `control_rows` has bounded their number.
+        F.broadcast(literal_rows(rows.sparkSession, plan, schema)),
+        partition_by,
+    )
+    task = F.expr("int(_first_task + pmod(_run, _files))")
+    return placed.repartitionById(max(tasks, 1), task).select(*rows.columns)
 
 
 def cluster(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sluicebox.feeds import CHANGE_FEEDS, FEEDS, RULED_FEEDS, Feed
 from sluicebox.operators.frames import look_up, union_labelled
-from sluicebox.plans.bronze import read_bronze, with_lineage
+from sluicebox.plans.bronze import create_bronze, read_bronze, with_lineage
 from sluicebox.plans.conform import conform
 from sluicebox.quality.quarantine import (
     QUARANTINE_TABLE,
@@ -20,7 +20,7 @@ from sluicebox.quality.quarantine import (
     restore_rows,
     store_rejected,
 )
-from sluicebox.quality.rules import RULE_TABLE, RuleBook, UnusableRuleError, seed_shipped_rules
+from sluicebox.quality.rules import RuleBook, UnusableRuleError, rules_in_force, seed_shipped_rules
 from sluicebox.quality.screening import split_by_rules
 from sluicebox.session import run_for_each, run_together
 from sluicebox.sources.warehouse import Warehouse
@@ -45,7 +45,7 @@ def build_silver(warehouse: Warehouse, bronze: Mapping[str, DataFrame]) -> dict[
     refused: nothing is written for it, and the other tables carry on.
     """
     needs_rules = any(name in RULED_FEEDS for name in bronze)
-    rules = RuleBook.from_table(warehouse.read(RULE_TABLE)) if needs_rules else RuleBook({})
+    rules = rules_in_force(warehouse) if needs_rules else RuleBook({})
 
     def promote(name: str) -> Promotion:
         start = utc_now()
@@ -60,12 +60,13 @@ def build_silver(warehouse: Warehouse, bronze: Mapping[str, DataFrame]) -> dict[
     return run_for_each(warehouse.spark, promote, bronze)
 
 
-def rebuild_silver(warehouse: Warehouse, feeds: Iterable[str]) -> dict[str, Span]:
+def rebuild_silver(warehouse: Warehouse, feeds: Sequence[str]) -> dict[str, Span]:
     """Promote stored bronze tables, and fail if any is refused; return when each one was built.
 
     A table that has no rules yet gets the shipped ones first.
     """
     seed_shipped_rules(warehouse)
+    run_for_each(warehouse.spark, partial(create_bronze, warehouse), feeds)
     promotions = build_silver(warehouse, {name: read_bronze(warehouse, name) for name in feeds})
     if errors := [promotion.error for promotion in promotions.values() if promotion.error]:
         raise UnusableRuleError("; ".join(errors))
@@ -103,7 +104,7 @@ def replay_quarantine(warehouse: Warehouse, feeds: Iterable[str] = CHANGE_FEEDS)
     Returns every event's `outcome`, `released` or `held`. Silver is written first and skips events
     that it has, so a replay that stops halfway loses nothing and can be repeated.
     """
-    rules = RuleBook.from_table(warehouse.read(RULE_TABLE))
+    rules = rules_in_force(warehouse)
     quarantine = warehouse.read(QUARANTINE_TABLE)
     event_id = ["source_file_name", "record_position"]
 

@@ -24,7 +24,7 @@ CUSTOMER_PROFILE = ("first_name", "last_name", "email", "phone", "city", "state"
 
 def snapshot_precedence(feed: Feed) -> tuple[str, ...]:
     """The order that picks a key's latest row. Values settle a key that is twice in one file."""
-    return (*SNAPSHOT_ORDER, *(field.name for field in feed.fields[1:]))
+    return (*SNAPSHOT_ORDER, *feed.field_names[1:])
 
 
 def _type1_dimension(silver: DataFrame, feed: Feed) -> DataFrame:

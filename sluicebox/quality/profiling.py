@@ -1,13 +1,19 @@
-"""What raw data looks like: value profiles of text columns, and the drift of JSON fields."""
+"""What raw data looks like: value profiles of text columns, and the drift of headers and fields."""
 
 from __future__ import annotations
 
+import json
+from collections import Counter
 from collections.abc import Mapping
+from itertools import chain
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.functions.paths import has_extension, is_visible, top_folder
+from sluicebox.feeds import FEEDS, SNAPSHOT_FEEDS
+from sluicebox.functions.csv_text import header_names
+from sluicebox.functions.paths import has_extension, top_folder
 from sluicebox.operators.frames import literal_rows, quoted, union_labelled
 
 COLUMN_KEY = ("table_name", "column_name")
@@ -47,27 +53,51 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     return frequencies.unionByName(placeholders).groupBy(*COLUMN_KEY).agg(*map(F.expr, measures))
 
 
+def csv_header_history(files: DataFrame) -> DataFrame:
+    """Each header that a CSV feed has sent, how it departs from the declared one, and when.
+
+    `files` has the `file_path, modified_at, file_content` of visible files.
+    """
+    declared = json.dumps({name: FEEDS[name].field_names for name in SNAPSHOT_FEEDS})
+    expected = F.from_json(F.lit(declared), "map<string, array<string>>")[F.col("source_name")]
+    first_line = F.regexp_extract("file_content", r"[^\r\n ][^\r\n]*", 0)
+    return (
+        files.withColumn("source_name", top_folder(F.col("file_path")))
+        .where(F.col("source_name").isin(*SNAPSHOT_FEEDS))
+        .groupBy("source_name", header_names(first_line).alias("names"))
+        .agg(F.count("*").alias("file_count"), *_first_and_last_seen())
+        .withColumn("expected", expected)
+        .selectExpr(
+            "source_name",
+            "array_join(names, ',') AS header",
+            "array_join(array_except(expected, names), ',') AS missing_columns",
+            "array_join(array_except(names, expected), ',') AS unexpected_columns",
+            "array_intersect(names, expected) <> array_intersect(expected, names) AS is_reordered",
+            "file_count",
+            "first_seen",
+            "last_seen",
+        )
+    )
+
+
+def _first_and_last_seen() -> tuple[Column, Column]:
+    return F.min("modified_at").alias("first_seen"), F.max("modified_at").alias("last_seen")
+
+
 def json_field_history(files: DataFrame) -> DataFrame:
-    """Per source, dotted field path and JSON type: its records, and when it was first and last seen.
+    """Per source, dotted field path and JSON type: how many records had it, and when.
 
-    `files` has `file_path, modified_at, file_content`. Nested objects are entered at any depth,
-    which no fixed schema or expression can do, so tasks walk the documents in Python and emit one
-    count per file and field.
+    `files` is as for `csv_header_history`. Nested objects are entered at any depth, which no fixed
+    schema or expression can do, so tasks walk the documents in Python and emit one count per file
+    and field.
     """
     path = F.col("file_path")
-    documents = files.where(
-        is_visible(path, F.octet_length("file_content"))
-        & has_extension(path, "json")
-        & path.contains("/")
-    ).select(top_folder(path).alias("source_name"), "modified_at", "file_content")
+    documents = files.where(has_extension(path, "json") & path.contains("/")).select(
+        top_folder(path).alias("source_name"), "modified_at", "file_content"
+    )
 
-    # The task imports what it needs, so executors do not need this package installed.
+    # A nested function is sent by value, so executors do not need this package installed.
     def count_fields(batches):
-        import json
-        from collections import Counter
-
-        import pyarrow as pa
-
         types = {str: "string", float: "number", bool: "boolean", dict: "object", list: "array"}
 
         def refuse(constant):
@@ -91,11 +121,11 @@ def json_field_history(files: DataFrame) -> DataFrame:
                         pending.append((f"{prefix}{name}.", value))
             return found
 
-        tally = pa.struct({"field_path": pa.string(), "json_type": pa.string(), "records": pa.int64()})
+        tally = pa.struct({"field_path": "string", "json_type": "string", "records": "int64"})
         for batch in batches:
             tallies = []
             for text in batch["file_content"]:
-                seen = Counter(field for item in records_in(text.as_py()) for field in fields_of(item))
+                seen = Counter(chain.from_iterable(map(fields_of, records_in(text.as_py()))))
                 tallies.append([(*field, records) for field, records in seen.items()])
             listed = pa.array(tallies, pa.list_(tally))
             yield batch.drop_columns("file_content").append_column("fields", listed)
@@ -106,9 +136,5 @@ def json_field_history(files: DataFrame) -> DataFrame:
         documents.mapInArrow(count_fields, counted)
         .selectExpr("source_name", "modified_at", "inline(fields)")
         .groupBy("source_name", "field_path", "json_type")
-        .agg(
-            F.sum("records").alias("record_count"),
-            F.min("modified_at").alias("first_seen"),
-            F.max("modified_at").alias("last_seen"),
-        )
+        .agg(F.sum("records").alias("record_count"), *_first_and_last_seen())
     )

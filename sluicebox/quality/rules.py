@@ -226,6 +226,11 @@ def store_rules(warehouse: Warehouse, rules: DataFrame) -> None:
     warehouse.overwrite(RULE_TABLE, rules.withColumn("created_at", created), replace_schema=True)
 
 
+def rules_in_force(warehouse: Warehouse) -> RuleBook:
+    """The enabled rules of the warehouse's rule table, as they are now."""
+    return RuleBook.from_table(warehouse.read(RULE_TABLE))
+
+
 def seed_shipped_rules(warehouse: Warehouse) -> None:
     """Store the shipped rules of every table that has no rules yet."""
     rules = rule_rows(warehouse.spark)

@@ -44,7 +44,9 @@ def rule_test(rule: Rule) -> Column:
     if rule.rule_type in _COMPARISONS:
         compare, direction = _COMPARISONS[rule.rule_type]
         threshold = max(-_BEYOND_ANY_VALUE, min(Decimal(rule.rule_value), _BEYOND_ANY_VALUE))
-        return compare(column, F.lit(threshold.quantize(_CENT, direction)))
+        holds = compare(column, F.lit(threshold.quantize(_CENT, direction)))
+        # Spark folds a comparison with a number beyond 64 bits to a constant, even for a null.
+        return holds if abs(threshold) < 2**63 - 1 else F.when(column.isNotNull(), holds)
     match rule.rule_type:
         case "not_null":
             return column.isNotNull()

@@ -3,4 +3,6 @@
 `data_dir` is an export of the shop's data, with one Parquet table per feed (see `export`). A
 query that writes does so in a new warehouse below `spark.checkpoint.dir`, and returns what it
 reads back from there. The export itself is never changed.
+
+The reports and models only read, so their `data_dir` may also be a warehouse (see `layers`).
 """

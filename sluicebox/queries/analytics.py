@@ -5,115 +5,115 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sluicebox.analytics import customers, marketing, orders, payments, products, shipping, traffic
-from sluicebox.queries.export import Export
+from sluicebox.queries.layers import open_layers
 
 
 def order_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order's total against the sum of its items and the money actually paid."""
-    live = Export(spark, data_dir).live
+    live = open_layers(spark, data_dir).live
     return payments.reconcile_order_totals(live("orders"), live("order_items"), live("payments"))
 
 
 def gateway_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the gateway logged for each payment against what the database holds."""
-    export = Export(spark, data_dir)
-    gateway_lines = export.silver("payment_gateway_logs")
-    return payments.reconcile_gateway(export.live("payments"), gateway_lines)
+    layers = open_layers(spark, data_dir)
+    gateway_lines = layers.silver("payment_gateway_logs")
+    return payments.reconcile_gateway(layers.live("payments"), gateway_lines)
 
 
 def orders_with_customer_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with the customer's address as it was when the order was placed."""
-    export = Export(spark, data_dir)
-    return orders.attach_customer_versions(export.live("orders"), export.gold("dim_customer"))
+    layers = open_layers(spark, data_dir)
+    return orders.attach_customer_versions(layers.live("orders"), layers.gold("dim_customer"))
 
 
 def order_status_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders stood in each status at the end of every day."""
-    return orders.status_backlog(Export(spark, data_dir).silver("orders"))
+    return orders.status_backlog(open_layers(spark, data_dir).silver("orders"))
 
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How orders move between statuses, and how long each move takes."""
-    return orders.status_transitions(Export(spark, data_dir).silver("orders"))
+    return orders.status_transitions(open_layers(spark, data_dir).silver("orders"))
 
 
 def catalog_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that each full catalog snapshot added, removed or changed."""
-    return products.catalog_changes(Export(spark, data_dir).silver("product_catalog"))
+    return products.catalog_changes(open_layers(spark, data_dir).silver("product_catalog"))
 
 
 def category_vendor_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by category and vendor, with subtotals, shares and ranks."""
-    export = Export(spark, data_dir)
-    return products.sales_rollup(export.live("order_items"), export.gold("dim_product"))
+    layers = open_layers(spark, data_dir)
+    return products.sales_rollup(layers.live("order_items"), layers.gold("dim_product"))
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product pairs that share orders, with their confidence and lift."""
-    return products.bought_together(Export(spark, data_dir).live("order_items"))
+    return products.bought_together(open_layers(spark, data_dir).live("order_items"))
 
 
 def inventory_days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days each product's stock will last at its recent rate of sale."""
-    export = Export(spark, data_dir)
-    stock = export.gold("inventory_alert_summary")
-    return products.days_of_cover(stock, export.live("order_items"))
+    layers = open_layers(spark, data_dir)
+    stock = layers.gold("inventory_alert_summary")
+    return products.days_of_cover(stock, layers.live("order_items"))
 
 
 def product_returns_and_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's returns, refunds and review ratings beside its sales."""
-    export = Export(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     return products.returns_and_ratings(
-        export.live("order_items"),
-        export.bronze("return_requests"),
-        export.bronze("product_reviews_api"),
+        layers.live("order_items"),
+        layers.bronze("return_requests"),
+        layers.bronze("product_reviews_api"),
     )
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each weekly cohort of first-time buyers, how many order again in later weeks."""
-    return customers.cohort_retention(Export(spark, data_dir).live("orders"))
+    return customers.cohort_retention(open_layers(spark, data_dir).live("orders"))
 
 
 def customer_service_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers' tickets and feedback beside their spend, to find valuable but unhappy ones."""
-    export = Export(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     return customers.service_summary(
-        export.bronze("support_tickets_api"),
-        export.bronze("customer_feedback"),
-        export.live("orders"),
+        layers.bronze("support_tickets_api"),
+        layers.bronze("customer_feedback"),
+        layers.live("orders"),
     )
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that are linked, directly or through others, by a shared email or phone."""
-    return customers.identity_clusters(Export(spark, data_dir).silver("customers"))
+    return customers.identity_clusters(open_layers(spark, data_dir).silver("customers"))
 
 
 def campaign_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders placed in each campaign's target city while the campaign ran."""
-    export = Export(spark, data_dir)
-    campaigns = export.bronze("marketing_campaigns")
-    return marketing.sales_during_campaigns(campaigns, export.live("orders"))
+    layers = open_layers(spark, data_dir)
+    campaigns = layers.bronze("marketing_campaigns")
+    return marketing.sales_during_campaigns(campaigns, layers.live("orders"))
 
 
 def carrier_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipments, deliveries and delivery times per carrier and month."""
-    return shipping.delivery_performance(Export(spark, data_dir).bronze("shipments_api"))
+    return shipping.delivery_performance(open_layers(spark, data_dir).bronze("shipments_api"))
 
 
 def clickstream_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the sessions that go from product view to cart, checkout and order."""
-    export = Export(spark, data_dir)
-    return traffic.funnel(export.silver("clickstream_logs"), export.silver("app_events_logs"))
+    layers = open_layers(spark, data_dir)
+    return traffic.funnel(layers.silver("clickstream_logs"), layers.silver("app_events_logs"))
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily, weekly and monthly active users."""
-    return traffic.estimate_active_users(Export(spark, data_dir).silver("clickstream_logs"))
+    return traffic.estimate_active_users(open_layers(spark, data_dir).silver("clickstream_logs"))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users and products on at least 1% of clickstream lines, with estimated counts."""
-    clicks = Export(spark, data_dir).silver("clickstream_logs")
+    clicks = open_layers(spark, data_dir).silver("clickstream_logs")
     return traffic.estimate_hot_keys(clicks, ("user_id", "product_id"))

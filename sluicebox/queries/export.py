@@ -7,13 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from sluicebox.feeds import CHANGE_FEEDS, FEEDS, SILVER_FEEDS, SNAPSHOT_FEEDS, Kind
 from sluicebox.functions.json_text import holds_records
 from sluicebox.functions.paths import is_visible, top_folder
 from sluicebox.governance.audit import AUDIT_SCHEMA
-from sluicebox.plans.bronze import bronze_schema, import_history, with_lineage
+from sluicebox.plans.bronze import import_history, with_lineage
 from sluicebox.plans.conform import conform
 from sluicebox.plans.gold import FACT_PREFIX, GOLD_TABLES
 from sluicebox.plans.star import FACTS
@@ -63,6 +62,14 @@ class Export:
         """An exported table as it is. Declaring the schema saves a job that would infer it."""
         return self.spark.read.schema(EXPORT_SCHEMAS[name]).parquet(self.location(name))
 
+    def rules(self) -> DataFrame:
+        """The rule table as its users left it."""
+        return self.table("quality_rules")
+
+    def audit_log(self) -> DataFrame:
+        """The audit entries of earlier runs."""
+        return self.table("audit_runs")
+
     def raw_files(self, folders: Iterable[str] | None = None) -> DataFrame:
         """The archived files of the raw zone, or of some of its top-level folders."""
         size = F.octet_length("file_content").cast("bigint")
@@ -93,7 +100,7 @@ class Export:
         return warehouse
 
     def bronze(self, name: str) -> DataFrame:
-        """A feed's rows in the shape of its bronze table."""
+        """A feed's rows in the shape of its bronze table, less the members not exported."""
         feed = FEEDS[name]
         match feed.kind:
             case Kind.SNAPSHOT:
@@ -116,7 +123,7 @@ class Export:
                     "source_file_name",
                     "ingestion_timestamp",
                 )
-                return with_lineage(events, name).to(StructType.fromDDL(bronze_schema(feed)))
+                return with_lineage(events, name)
 
     def typed(self, name: str) -> DataFrame:
         """All of a feed's rows with their types, before any rule."""

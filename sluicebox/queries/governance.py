@@ -6,14 +6,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluicebox.feeds import CHANGE_FEEDS
-from sluicebox.governance import audit, feed_health, sla, validation
+from sluicebox.feeds import CHANGE_FEEDS, LOG_FEEDS, SILVER_FEEDS, SNAPSHOT_FEEDS
+from sluicebox.governance import audit, deliveries, feed_health, sla, validation
 from sluicebox.governance.catalog import Catalog
 from sluicebox.governance.integrity import find_orphans
 from sluicebox.plans.daily_run import DailyRun, layer_row_counts
 from sluicebox.queries.export import BRONZE_EXPORTS, Export, new_warehouse
+from sluicebox.queries.layers import open_layers
 from sluicebox.session import run_for_each, run_together
 from sluicebox.sources.filesystem import FileSystem
+from sluicebox.sources.topics import identify_changes
 
 
 def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +40,7 @@ def layer_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Export(spark, data_dir).table("audit_runs")
+    return open_layers(spark, data_dir).audit_log()
 
 
 def audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,27 +76,27 @@ def table_lineage_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of the silver order items."""
-    return validation.item_control_totals(Export(spark, data_dir).silver("order_items"))
+    return validation.item_control_totals(open_layers(spark, data_dir).silver("order_items"))
 
 
 def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live gold rows that name a customer, order, product or vendor that gold does not hold."""
-    export = Export(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     return find_orphans(
         {
-            "orders": export.live("orders"),
-            "items": export.live("order_items"),
-            "payments": export.live("payments"),
-            "customers": export.gold("dim_customer").where("is_current"),
-            "products": export.gold("dim_product"),
-            "vendors": export.gold("dim_vendor"),
+            "orders": layers.live("orders"),
+            "items": layers.live("order_items"),
+            "payments": layers.live("payments"),
+            "customers": layers.gold("dim_customer").where("is_current"),
+            "products": layers.gold("dim_product"),
+            "vendors": layers.gold("dim_vendor"),
         }
     )
 
 
 def _change_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    export = Export(spark, data_dir)
-    return feed_health.change_events({name: export.bronze(name) for name in CHANGE_FEEDS})
+    layers = open_layers(spark, data_dir)
+    return feed_health.change_events({name: layers.bronze(name) for name in CHANGE_FEEDS})
 
 
 def change_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,3 +112,27 @@ def approx_change_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranges of broker offsets that were never received, which point to lost changes."""
     return feed_health.find_offset_gaps(Export(spark, data_dir).table("topic_messages"))
+
+
+def changes_missing_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Database changes that the topics carried but bronze does not hold."""
+    sent = identify_changes(Export(spark, data_dir).table("topic_messages"))
+    return feed_health.find_unloaded_changes(sent, _change_events(spark, data_dir))
+
+
+def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each feed last loaded, and whether it has now been silent for longer than ever."""
+    layers = open_layers(spark, data_dir)
+    return deliveries.freshness({name: layers.bronze(name) for name in SILVER_FEEDS})
+
+
+def snapshot_file_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each snapshot file is new, to find snapshots that were landed twice."""
+    layers = open_layers(spark, data_dir)
+    return deliveries.file_novelty({name: layers.bronze(name) for name in SNAPSHOT_FEEDS})
+
+
+def log_parse_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blank, untimed, eventless, late and error lines per log and load date."""
+    layers = open_layers(spark, data_dir)
+    return deliveries.count_odd_lines({name: layers.silver(name) for name in LOG_FEEDS})

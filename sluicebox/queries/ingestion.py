@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from sluicebox.feeds import CHANGE_FEEDS, FEEDS, LOG_FEEDS
 from sluicebox.functions.paths import top_folder
 from sluicebox.functions.times import from_epoch_millis
+from sluicebox.governance.validation import silver_check, validate_counts
 from sluicebox.operators.frames import look_up, union_all
 from sluicebox.operators.timeline import Timeline
 from sluicebox.plans.bronze import load_bronze, read_bronze
+from sluicebox.plans.silver import rebuild_silver
 from sluicebox.queries.export import Export, new_warehouse
 from sluicebox.session import checkpoint, scratch_folder
 from sluicebox.sources.endpoints import pull_responses
@@ -23,7 +25,7 @@ from sluicebox.sources.json_files import MALFORMED_TABLE
 from sluicebox.sources.landing import check_landing, list_files
 from sluicebox.sources.registry import REGISTRY_TABLE, enabled_sources, refresh_registry
 from sluicebox.sources.warehouse import Warehouse
-from sluicebox.streaming.messages import land_topics, landing_outcomes
+from sluicebox.streaming.messages import LEDGER_TABLE, land_topics, landing_outcomes
 from sluicebox.streaming.replay import replay
 
 # Per record feed, the fields that a listing of several feeds shows under common names.
@@ -47,12 +49,36 @@ _ENDPOINT_HEADINGS = {
 }
 
 
-def land_change_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the change topics in the raw zone exactly once, and give every message's outcome."""
+def _landed_topics(spark: SparkSession, data_dir: str) -> tuple[Warehouse, str]:
     warehouse, raw_root = new_warehouse(spark), scratch_folder(spark, "raw")
     for open_stream in replay(Export(spark, data_dir).table("topic_messages"), "message_time"):
         land_topics(warehouse, open_stream(), raw_root)
-    return landing_outcomes(warehouse, raw_root)
+    return warehouse, raw_root
+
+
+def land_change_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the change topics in the raw zone exactly once, and give every message's outcome."""
+    return landing_outcomes(*_landed_topics(spark, data_dir))
+
+
+def change_topics_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the topics through the raw zone and bronze into silver, counting rows at every step.
+
+    Nothing is lost on the way if landed equals bronze, and bronze equals valid plus rejected.
+    """
+    warehouse, raw_root = _landed_topics(spark, data_dir)
+    _discover_and_load(warehouse, raw_root)
+    rebuild_silver(warehouse, CHANGE_FEEDS)
+    checks = [silver_check(name)._replace(name=name) for name in CHANGE_FEEDS]
+    counts = validate_counts(warehouse, checks).withColumnRenamed("validation_name", "source_name")
+    landed = warehouse.read(LEDGER_TABLE).where("outcome = 'landed'").groupBy("source_name").count()
+    return counts.join(landed, "source_name", "left").selectExpr(
+        "source_name",
+        "coalesce(count, 0) AS landed_count",
+        "source_count AS bronze_count",
+        "target_count AS valid_count",
+        "failed_count AS rejected_count",
+    )
 
 
 def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,8 +130,7 @@ def bronze_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the catalog's CSV files by header name, keeping unexpected fields in `rescued_data`."""
     feed = FEEDS["product_catalog"]
     catalog = read_bronze(_loaded(spark, data_dir, [feed.name]), feed.name)
-    declared = (field.name for field in feed.fields)
-    return catalog.select(*declared, "rescued_data", "source_file_name")
+    return catalog.select(*feed.field_names, "rescued_data", "source_file_name")
 
 
 def _list_records(

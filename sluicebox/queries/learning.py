@@ -1,4 +1,4 @@
-"""Models, each trained on the export's earlier months so that the last one can test it."""
+"""Models, each trained on the data's earlier months so that the last one can test it."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from sluicebox.learning.demand import daily_units, forecast_demand
 from sluicebox.learning.payment_failure import score_later_payments
 from sluicebox.learning.recommendations import purchases_before, recommend_products
 from sluicebox.learning.segments import segment_customers
-from sluicebox.queries.export import Export
+from sluicebox.queries.layers import open_layers
 
 FIRST_HELD_OUT_DAY = date(2026, 4, 1)
 LAST_DEMAND_TRAINING_DAY = date(2026, 4, 12)
@@ -20,20 +20,20 @@ def payment_failure_model(
     spark: SparkSession, data_dir: str, held_out_from: date = FIRST_HELD_OUT_DAY
 ) -> DataFrame:
     """Each later payment's chance of failing, learned from earlier ones, beside what happened."""
-    return score_later_payments(Export(spark, data_dir).live("payments"), held_out_from)
+    return score_later_payments(open_layers(spark, data_dir).live("payments"), held_out_from)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five customer segments, learned from recency, frequency and spend."""
-    return segment_customers(Export(spark, data_dir).live("orders"))
+    return segment_customers(open_layers(spark, data_dir).live("orders"))
 
 
 def category_demand_forecast(
     spark: SparkSession, data_dir: str, trained_through: date = LAST_DEMAND_TRAINING_DAY
 ) -> DataFrame:
     """Each category's daily units two weeks ahead, beside what was really sold."""
-    export = Export(spark, data_dir)
-    daily = daily_units(export.live("order_items"), export.gold("dim_product"))
+    layers = open_layers(spark, data_dir)
+    daily = daily_units(layers.live("order_items"), layers.gold("dim_product"))
     return forecast_demand(daily, trained_through)
 
 
@@ -41,6 +41,6 @@ def product_recommendations(
     spark: SparkSession, data_dir: str, held_out_from: date = FIRST_HELD_OUT_DAY
 ) -> DataFrame:
     """Ten products to suggest to each customer, none of which they have bought."""
-    export = Export(spark, data_dir)
-    purchases = purchases_before(export.live("orders"), export.live("order_items"), held_out_from)
-    return recommend_products(purchases, export.gold("dim_product"))
+    layers = open_layers(spark, data_dir)
+    purchases = purchases_before(layers.live("orders"), layers.live("order_items"), held_out_from)
+    return recommend_products(purchases, layers.gold("dim_product"))

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluicebox.feeds import ORIGIN_COLUMNS, RULED_FEEDS, SNAPSHOT_FEEDS
+from sluicebox.feeds import FEEDS, RULED_FEEDS, SNAPSHOT_FEEDS
 from sluicebox.operators.frames import union_labelled
 from sluicebox.quality import rules
-from sluicebox.quality.profiling import json_field_history, profile_columns
+from sluicebox.quality.profiling import csv_header_history, json_field_history, profile_columns
 from sluicebox.quality.screening import count_rule_failures, measure_null_loss
 from sluicebox.quality.suggestions import suggest_rules
 from sluicebox.queries.export import Export, new_warehouse
+from sluicebox.queries.layers import open_layers
 from sluicebox.session import run_for_each
 
 
@@ -20,8 +21,9 @@ def _proposed_rules(export: Export) -> DataFrame:
     return rules.read_rule_file(export.spark, f"{raw_root}/{rules.RULE_FILE}")
 
 
-def _typed_tables(export: Export) -> dict[str, DataFrame]:
-    return {name: export.typed(name) for name in RULED_FEEDS}
+def _typed_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    layers = open_layers(spark, data_dir)
+    return {name: layers.typed(name) for name in RULED_FEEDS}
 
 
 def rules_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +39,7 @@ def rules_replace_and_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     `replace` gives the file's tables exactly its rules; `seed` fills only tables that have none.
     """
     export = Export(spark, data_dir)
-    stored = export.table("quality_rules").withColumn("origin", F.lit("stored"))
+    stored = export.rules().withColumn("origin", F.lit("stored"))
     new = _proposed_rules(export).withColumn("origin", F.lit("new"))
 
     def apply(mode: str) -> DataFrame:
@@ -50,33 +52,38 @@ def rules_replace_and_seed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rules_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored rule with a verdict on whether it can be applied, before it stops a load."""
-    checked = rules.check_rules(Export(spark, data_dir).table("quality_rules"))
+    checked = rules.check_rules(open_layers(spark, data_dir).rules())
     return checked.select(*rules.RULE_IDENTITY, "enabled", "verdict")
 
 
 def rule_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each enabled, usable stored rule checks and rejects by itself."""
-    export = Export(spark, data_dir)
-    stored = rules.RuleBook.from_table(export.table("quality_rules"))
-    return count_rule_failures(_typed_tables(export), stored)
+    stored = rules.RuleBook.from_table(open_layers(spark, data_dir).rules())
+    return count_rule_failures(_typed_tables(spark, data_dir), stored)
 
 
 def null_loss_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows would reach neither silver nor quarantine if a null did not fail its rule."""
-    return measure_null_loss(_typed_tables(Export(spark, data_dir)), rules.RuleBook.shipped())
+    return measure_null_loss(_typed_tables(spark, data_dir), rules.RuleBook.shipped())
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null, distinct, padded and commonest values of every raw text column of the CSV tables."""
-    table = Export(spark, data_dir).table
-    return profile_columns({name: table(name).drop(*ORIGIN_COLUMNS) for name in SNAPSHOT_FEEDS})
+    layers = open_layers(spark, data_dir)
+    texts = {name: layers.bronze(name).select(*FEEDS[name].field_names) for name in SNAPSHOT_FEEDS}
+    return profile_columns(texts)
 
 
 def json_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that each JSON source has sent, and when first and last."""
-    return json_field_history(Export(spark, data_dir).table("raw_files"))
+    return json_field_history(Export(spark, data_dir).visible_files())
+
+
+def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headers that the CSV feeds have sent, with their missing, added and moved columns."""
+    return csv_header_history(Export(spark, data_dir).visible_files())
 
 
 def quality_rule_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate rules learned from the seven ruled tables, with the share of rows each passes."""
-    return suggest_rules(_typed_tables(Export(spark, data_dir)))
+    return suggest_rules(_typed_tables(spark, data_dir))

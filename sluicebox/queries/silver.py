@@ -94,7 +94,7 @@ def _fates_under_stored_rules(export: Export, names: Sequence[str], id_type: str
     The rows of a refused table went nowhere, so their `is_valid` and `failed_rules` are null.
     """
     warehouse = new_warehouse(export.spark)
-    store_rules(warehouse, export.table("quality_rules"))
+    store_rules(warehouse, export.rules())
     promotions = build_silver(warehouse, {name: export.bronze(name) for name in names})
 
     def listed(rows: DataFrame, key: str, is_valid: str, failed_rules: str) -> DataFrame:
@@ -161,7 +161,7 @@ def quarantine_inspect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined order items, newest first, with their fields recovered from the JSON."""
     feed = FEEDS["order_items"]
     rows = inspect_quarantine(_quarantine(Export(spark, data_dir), [feed.name]), feed)
-    ruled = (field.name for field in feed.fields if field.name != "created_at")
+    ruled = (name for name in feed.field_names if name != "created_at")
     return rows.select("position", *ruled, *ORIGIN_COLUMNS)
 
 
@@ -169,5 +169,5 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Swap the shipped rules for the stored ones, and release the change events that now pass."""
     export = Export(spark, data_dir)
     warehouse = _promoted(export, CHANGE_FEEDS)
-    store_rules(warehouse, export.table("quality_rules"))
+    store_rules(warehouse, export.rules())
     return replay_quarantine(warehouse)

@@ -3,7 +3,7 @@ WITH sold AS (
 ), opinions AS (
     SELECT integers['product_id'] AS product_id,
         folder = 'return_requests' AND (record ->> 'return_status') = 'APPROVED' AS is_return,
-        TRY_CAST((record -> 'refund_amount')::VARCHAR AS DECIMAL(38, 2)) AS refund,
+        TRY_CAST(TRY_CAST((record -> 'refund_amount')::VARCHAR AS DOUBLE)::VARCHAR AS DECIMAL(38, 2)) AS refund,
         CASE WHEN folder = 'product_reviews_api' AND integers['rating'] BETWEEN 1 AND 5 THEN integers['rating'] END AS rating
     FROM latest_records
 )

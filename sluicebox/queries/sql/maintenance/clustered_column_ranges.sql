@@ -1,12 +1,13 @@
 -- What clustering the facts may not change.
-SELECT table_name, column_name, count(*) AS row_count, count(*) - count(number) AS null_count,
-    min(number) AS min_value, max(number) AS max_value
-FROM (
-    SELECT 'fact_orders' AS table_name, 'customer_id' AS column_name, customer_id AS number FROM gold_fact_orders
-    UNION ALL SELECT 'fact_orders', 'order_date', epoch_us(order_date) FROM gold_fact_orders
-    UNION ALL SELECT 'fact_payments', 'order_id', order_id FROM gold_fact_payments
-    UNION ALL SELECT 'fact_payments', 'payment_date', epoch_us(payment_date) FROM gold_fact_payments
-    UNION ALL SELECT 'fact_order_items', 'product_id', product_id FROM gold_fact_order_items
-    UNION ALL SELECT 'fact_order_items', 'order_id', order_id FROM gold_fact_order_items
+WITH clustered(table_name, column_name, numbers) AS (
+    SELECT 'fact_orders', 'customer_id', list(customer_id) FROM gold_fact_orders
+    UNION ALL SELECT 'fact_orders', 'order_date', list(epoch_us(order_date)) FROM gold_fact_orders
+    UNION ALL SELECT 'fact_payments', 'order_id', list(order_id) FROM gold_fact_payments
+    UNION ALL SELECT 'fact_payments', 'payment_date', list(epoch_us(payment_date)) FROM gold_fact_payments
+    UNION ALL SELECT 'fact_order_items', 'product_id', list(product_id) FROM gold_fact_order_items
+    UNION ALL SELECT 'fact_order_items', 'order_id', list(order_id) FROM gold_fact_order_items
 )
-GROUP BY ALL
+SELECT table_name, column_name, coalesce(len(numbers), 0) AS row_count,
+    row_count - coalesce(list_count(numbers), 0) AS null_count,
+    list_min(numbers) AS min_value, list_max(numbers) AS max_value
+FROM clustered

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluicebox.functions.csv_text import split_fields
+from sluicebox.functions.csv_text import header_names, split_fields
 from sluicebox.operators.frames import look_up
 from sluicebox.sources.filesystem import literal_path
 
@@ -33,10 +33,8 @@ def place_lines(scan: DataFrame) -> DataFrame:
 def headers(lines: DataFrame) -> DataFrame:
     """Per file, the trimmed `names` on its first line and that line's `header_place`."""
     first = lines.groupBy("source_file_name").agg(F.min(F.struct("place", "text")).alias("first"))
-    names = F.transform(split_fields(F.col("first.text")), lambda name: F.trim(name))
-    return first.select(
-        "source_file_name", F.col("first.place").alias("header_place"), names.alias("names")
-    )
+    names = header_names(F.col("first.text")).alias("names")
+    return first.select("source_file_name", F.col("first.place").alias("header_place"), names)
 
 
 def bind_by_header(lines: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from urllib.request import urlopen
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from sluicebox.operators.frames import literal_rows
@@ -30,17 +32,13 @@ def pull_responses(requests: DataFrame, raw_root: str, timeout: float = TIMEOUT_
     if FileSystem(spark, raw_root).exists(raw_root):
         requests = requests.join(list_files(spark, raw_root), "file_path", "left_anti")
 
-    # The task imports what it needs, so executors do not need this package installed.
+    # A nested function is sent by value, so executors do not need this package installed.
     def fetch(batches):
-        from urllib.request import urlopen
-
-        import pyarrow as pa
-
         for batch in batches:
-            for request in batch.to_pylist():
-                with urlopen(request["url"], timeout=timeout) as response:
+            for url, path in zip(*batch.to_pydict().values()):
+                with urlopen(url, timeout=timeout) as response:
                     body = response.read()
-                yield pa.record_batch({"file_path": [request["file_path"]], "file_content": [body]})
+                yield pa.record_batch({"file_path": [path], "file_content": [body]})
 
     # Requests are tiny but slow, so they are spread by count, not by size.
     spread = requests.repartition(spark.sparkContext.defaultParallelism, "file_path")

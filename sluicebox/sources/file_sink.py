@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import re
+import uuid
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,18 +23,12 @@ def write_files(files: DataFrame, root: str) -> int:
     """
     hadoop = FileSystem(files.sparkSession, root)
     hadoop.make_folder(hadoop.root)
-    location = re.sub(r"\As3a:", "s3:", hadoop.root.removeprefix("file:"))
+    home = re.sub(r"\As3a:", "s3:", hadoop.root.removeprefix("file:"))
+    mounted = home.startswith("/")
 
-    # The task imports what it needs, so executors do not need this package installed.
+    # A nested function is sent by value, so executors do not need this package installed.
     def write(batches):
-        import os
-        import uuid
-
-        import pyarrow as pa
-        from pyarrow import fs
-
-        mounted = location.startswith("/")
-        store, base = (fs.LocalFileSystem(), location) if mounted else fs.FileSystem.from_uri(location)
+        store, base = (fs.LocalFileSystem(), home) if mounted else fs.FileSystem.from_uri(home)
         for batch in batches:
             written = 0
             for path, content, micros in zip(*batch.to_pydict().values()):

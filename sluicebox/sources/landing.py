@@ -40,6 +40,8 @@ def list_files(spark: SparkSession, root: str, folders: Sequence[str] | None = N
             F.col("modificationTime").alias("modified_at"),
         )
         .where(is_visible(F.col("file_path"), F.col("size_bytes")))
+        # Spark would size tasks as if it had to read the files.
+        .coalesce(spark.sparkContext.defaultParallelism)
     )
 
 

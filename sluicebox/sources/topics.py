@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluicebox.feeds import FEEDS, Feed
+from sluicebox.feeds import CHANGE_FEEDS, FEEDS, Feed
 from sluicebox.functions.json_text import holds_one_object
 from sluicebox.functions.times import utc_date
 from sluicebox.sources.json_files import explode_records, set_aside
@@ -18,6 +18,7 @@ MESSAGE_SCHEMA = """
     message_key string, message_value binary
 """
 MESSAGE_ID = ("topic", "topic_partition", "message_offset")
+CHANGE_ID = ("source_name", "record_id", "lsn", "op")
 
 
 def topic_routes(feeds: Iterable[Feed] = FEEDS.values()) -> dict[str, str]:
@@ -84,6 +85,27 @@ def envelopes(classified: DataFrame, feed: Feed) -> DataFrame:
     return records.withColumn("load_date", utc_date("ingestion_timestamp"))
 
 
+def identify_changes(messages: DataFrame) -> DataFrame:
+    """The messages that carry a database change, with its `CHANGE_ID` and its `envelope` text.
+
+    A message that lacks an integer id or log position is left out.
+    """
+    feeds = [FEEDS[name] for name in CHANGE_FEEDS]
+    ids = "struct<{}>".format(", ".join(f"{feed.key} bigint" for feed in feeds))
+    schema = f"payload struct<before {ids}, after {ids}, op string, source struct<lsn bigint>>"
+    image = F.expr("if(payload.op <=> 'd', payload.before, payload.after)")
+    own_ids = (F.when(F.col("source_name") == feed.name, image[feed.key]) for feed in feeds)
+
+    usable = classify_messages(messages, topic_routes(feeds)).where("outcome = 'landed'")
+    documents = usable.selectExpr("source_name", *MESSAGE_ID, "string(message_value) AS envelope")
+    return (
+        explode_records(documents.withColumn("text", F.col("envelope")), schema)
+        .withColumn("record_id", F.coalesce(*own_ids))
+        .select("record_id", "payload.source.lsn", "payload.op", *documents.columns)
+        .dropna(subset=["record_id", "lsn"])
+    )
+
+
 def set_malformed_aside(warehouse: Warehouse, classified: DataFrame, load_id: str) -> None:
     """Keep the bytes of one batch's malformed messages for inspection."""
     malformed = classified.where("outcome = 'malformed'")

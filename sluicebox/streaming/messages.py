@@ -12,7 +12,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.feeds import CHANGE_FEEDS, FEEDS, Feed
+from sluicebox.feeds import FEEDS, Feed
 from sluicebox.functions.json_text import with_member
 from sluicebox.operators.current import latest_per_key
 from sluicebox.operators.frames import look_up
@@ -21,8 +21,10 @@ from sluicebox.sources.file_sink import write_files
 from sluicebox.sources.filesystem import literal_path
 from sluicebox.sources.json_files import explode_records
 from sluicebox.sources.topics import (
+    CHANGE_ID,
     MESSAGE_ID,
     classify_messages,
+    identify_changes,
     set_malformed_aside,
     topic_routes,
 )
@@ -89,33 +91,17 @@ def landing_outcomes(warehouse: Warehouse, raw_root: str) -> DataFrame:
 def deduplicate_changes(warehouse: Warehouse, messages: DataFrame) -> None:
     """Append each database change to a table once, under however many offsets it was sent.
 
-    A change is its feed, id, log position and operation; a message that lacks an integer id or
-    log position is skipped. The whole envelope is kept as JSON.
+    The whole envelope is kept as JSON.
     """
-    feeds = [FEEDS[name] for name in CHANGE_FEEDS]
-    identity = ("source_name", "record_id", "lsn", "op")
-
-    ids = "struct<{}>".format(", ".join(f"{feed.key} bigint" for feed in feeds))
-    schema = f"payload struct<before {ids}, after {ids}, op string, source struct<lsn bigint>>"
-    image = F.expr("if(payload.op <=> 'd', payload.before, payload.after)")
-    own_ids = (F.when(F.col("source_name") == feed.name, image[feed.key]) for feed in feeds)
-
-    usable = classify_messages(messages, topic_routes(feeds)).where("outcome = 'landed'")
-    documents = usable.selectExpr("source_name", *MESSAGE_ID, "string(message_value) AS envelope")
-    changes = (
-        explode_records(documents.withColumn("text", F.col("envelope")), schema)
-        .withColumn("record_id", F.coalesce(*own_ids))
-        .select("record_id", "payload.source.lsn", "payload.op", *documents.columns)
-        .dropna(subset=["record_id", "lsn"])
-    )
 
     def append_new(batch: DataFrame, load_id: str) -> None:
         with persisted(batch):
             known = _stored_near(warehouse, DISTINCT_CHANGES, batch, "lsn", load_id)
-            new = _without(latest_per_key(batch, identity, MESSAGE_ID), known, identity)
+            new = _without(latest_per_key(batch, CHANGE_ID, MESSAGE_ID), known, CHANGE_ID)
             warehouse.replace_slice(DISTINCT_CHANGES, new, load_id=load_id)
 
-    drain(changes, checkpoint_folder(warehouse, "deduplicate_changes"), append_new)
+    checkpoint = checkpoint_folder(warehouse, "deduplicate_changes")
+    drain(identify_changes(messages), checkpoint, append_new)
 
 
 def _stored_near(

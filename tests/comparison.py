@@ -7,8 +7,11 @@ import math
 import duckdb
 import pyarrow as pa
 
+from sluicebox.queries.expected import expected_sql
 from sluicebox.queries.export import EXPORT_SCHEMAS
 
+STATEMENTS = expected_sql()
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory connection that sees the export's tables under their names."""

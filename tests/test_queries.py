@@ -1,14 +1,14 @@
-"""Every query against its SQL statement, on sample data and on a copy with odd rows."""
+"""Every query against its SQL statement, on a sample export and on one full of odd rows."""
 
 from __future__ import annotations
 
-import importlib
-import inspect
-
+import pyarrow as pa
 import pytest
 
-from sluicebox.queries.expected import expected_sql
-from tests.comparison import assert_same_rows, run_sql
+from sluicebox.operators.timeline import MAX_GROUP_ROWS
+from sluicebox.queries.index import QUERIES
+from tests.builders import physical_plan
+from tests.comparison import STATEMENTS, assert_same_rows, run_sql
 
 # Queries with learned, estimated or file-dependent columns, and the statement of their other ones.
 PARTLY_STATED = {
@@ -24,3 +24,52 @@ PARTLY_STATED = {
     "quarantine_records": "quarantine_reasons",
     "table_maintenance_run": "maintained_row_counts",
 }
+TESTED_ELSEWHERE = {
+    "approx_hot_keys",
+    "change_topics_to_silver",
+    "daily_run_end_to_end",
+    "quality_rule_suggestions",
+}
+STATED = [name for name in QUERIES if name not in TESTED_ELSEWHERE]
+
+# Operators that pair all rows or hand rows to Python one at a time.
+UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+def check(spark, name: str, data_dir: str) -> None:
+    result = QUERIES[name](spark, data_dir)
+    plan = physical_plan(result)
+    assert not [operator for operator in UNSCALABLE if operator in plan]
+
+    actual, expected = result.toArrow(), run_sql(STATEMENTS[PARTLY_STATED.get(name, name)], data_dir)
+    if name in PARTLY_STATED:
+        actual = actual.select(expected.column_names)
+    assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql_on_sample_data(spark, samples, name):
+    check(spark, name, str(samples / "sf0.001"))
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql_on_odd_rows_with_hot_keys(spark, awkward, configure, name):
+    configure({MAX_GROUP_ROWS: 2})
+    check(spark, name, awkward)
+
+
+@pytest.mark.parametrize(
+    "other",
+    [
+        {"id": [1, 2], "share": [0.5, 0.2501]},
+        {"id": [1, 2], "share": [0.5, None]},
+        {"id": [1, 2, 2], "share": [0.5, 0.25, 0.25]},
+        {"id": ["1", "2"], "share": [0.5, 0.25]},
+        {"share": [0.5, 0.25], "id": [1, 2]},
+    ],
+)
+def test_the_comparison_notices_a_difference(other):
+    table = pa.table({"id": [2, 1], "share": [0.25, 0.5]})
+    assert_same_rows(table, pa.table({"id": [1, 2], "share": [0.5, 0.25 + 1e-15]}))
+    with pytest.raises(AssertionError):
+        assert_same_rows(table, pa.table(other))
