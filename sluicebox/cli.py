@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,12 +16,12 @@ from sluicebox.governance.catalog import Catalog
 from sluicebox.plans.bronze import stream_feed
 from sluicebox.plans.conform import conform
 from sluicebox.plans.daily_run import STAGES, DailyRun, layer_row_counts
-from sluicebox.plans.maintenance import maintain_tables
+from sluicebox.plans.maintenance import GOLD_UPKEEP, maintain_tables, store_expired_files
 from sluicebox.plans.silver import replay_quarantine
 from sluicebox.quality import rules
 from sluicebox.quality.quarantine import QUARANTINE_TABLE, inspect_quarantine
 from sluicebox.queries.index import QUERIES
-from sluicebox.session import build_session
+from sluicebox.session import build_session, run_for_each
 from sluicebox.sources.endpoints import pull_responses, requests_for
 from sluicebox.sources.landing import RETENTION, EmptyLandingError
 from sluicebox.sources.topics import subscribe, topic_routes
@@ -108,9 +109,12 @@ def release(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def maintain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Compact and cluster the facts, and list the table files that are past retention."""
-    retention = timedelta(hours=args.retention_hours)
-    return maintain_tables(Warehouse(spark, args.warehouse), retention=retention)
+    """Compact and cluster the facts, and list every table's files that are past retention."""
+    warehouse, retention = Warehouse(spark, args.warehouse), timedelta(hours=args.retention_hours)
+    others = [table for table in warehouse.tables() if table not in GOLD_UPKEEP]
+    list_expired = partial(store_expired_files, warehouse, as_of=utc_now(), retention=retention)
+    run_for_each(spark, list_expired, others)
+    return maintain_tables(warehouse, retention=retention)
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:

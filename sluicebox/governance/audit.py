@@ -61,10 +61,11 @@ def bronze_job(table: str) -> Job:
 
 
 def store_job_times(warehouse: Warehouse, layer: str, spans: Mapping[str, Span]) -> None:
-    """Remember when a layer's tables were last built, for an audit that may run in a later process."""
+    """Remember when a layer's tables were built, for an audit that may run in a later process."""
     rows = [(table, *span) for table, span in spans.items()]
     schema = "target_table string, start_time timestamp, end_time timestamp"
-    warehouse.replace_slice(JOB_TIMES_TABLE, literal_rows(warehouse.spark, rows, schema), layer=layer)
+    times = literal_rows(warehouse.spark, rows, schema)
+    warehouse.replace_slice(JOB_TIMES_TABLE, times, layer=layer)
 
 
 def read_job_times(warehouse: Warehouse) -> dict[str, Span]:
@@ -106,9 +107,10 @@ def audit_jobs(
 def summarise_audit(runs: DataFrame) -> DataFrame:
     """Runs and row totals per layer and status. A total is null where no run has a count."""
     counts = ("records_read", "records_written", "records_failed")
+    totals = (F.sum(name).alias(f"total_{name}") for name in counts)
     return (
         runs.groupBy("job_layer", "status")
-        .agg(F.count("*").alias("run_count"), *(F.sum(name).alias(f"total_{name}") for name in counts))
+        .agg(F.count("*").alias("run_count"), *totals)
         .orderBy("job_layer", "status")
     )
 

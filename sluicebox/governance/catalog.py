@@ -58,8 +58,7 @@ class Catalog:
             warehouse.create(table, *GOVERNANCE_TABLES[table], reset=reset)
 
         run_for_each(warehouse.spark, create, GOVERNANCE_TABLES)
-        tables = (table for layer in LAYERS for table in warehouse.tables(layer))
-        run_for_each(warehouse.spark, self.publish, tables)
+        run_for_each(warehouse.spark, self.publish, warehouse.tables())
 
     def register(self, table: str, location: str) -> None:
         """Name existing Parquet data as a table, without copying it."""

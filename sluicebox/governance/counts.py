@@ -36,7 +36,8 @@ class Census:
         run_for_each(warehouse.spark, count, set(tables))
         if warehouse.exists(QUARANTINE_TABLE):
             counts = count_quarantined(warehouse.read(QUARANTINE_TABLE), SILVER_STAGE)
-            census.rejected.update((f"silver.{name}", n) for name, n in control_rows(counts, "tables"))
+            for name, rejected in control_rows(counts, "tables"):
+                census.rejected[f"silver.{name}"] = rejected
         return census
 
     def error(self, *tables: str) -> str | None:

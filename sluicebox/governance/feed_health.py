@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluicebox.feeds import FEEDS
+from sluicebox.feeds import FEEDS, RECORD_ORDER
 from sluicebox.functions.casts import or_zero
 from sluicebox.functions.times import utc_date
 from sluicebox.operators.frames import look_up, union_labelled
@@ -31,9 +31,7 @@ def change_events(bronze: Mapping[str, DataFrame]) -> DataFrame:
             "payload.op AS op",
             "payload.source.lsn AS lsn",
             "payload.ts_ms AS ts_ms",
-            "ingestion_timestamp",
-            "source_file_name",
-            "record_position",
+            *RECORD_ORDER,
         )
 
     return union_labelled({name: events(name) for name in bronze}, "table_name")
@@ -57,7 +55,7 @@ def count_irregular_events(events: DataFrame, late_after: timedelta = LATE_AFTER
     # Copies collapse to their first arrival before any shuffle; the other keyed events are replays.
     keyed = events.where("record_id IS NOT NULL")
     firsts = keyed.groupBy("table_name", "record_id", "lsn").agg(
-        F.min(F.struct("ingestion_timestamp", "source_file_name", "record_position")).alias("arrival")
+        F.min(F.struct(*RECORD_ORDER)).alias("arrival")
     )
     newest_first = Timeline.of(keyed, ["table_name", "record_id"], ["lsn"]).reversed()
     originals = (
@@ -82,7 +80,7 @@ def count_irregular_events(events: DataFrame, late_after: timedelta = LATE_AFTER
 def estimate_lag_percentiles(
     events: DataFrame, percentiles: Sequence[int] = (50, 90, 95, 99)
 ) -> DataFrame:
-    """Percentiles per table of the milliseconds from a change to its load, from a mergeable sketch."""
+    """Percentiles per table of the milliseconds from a change to its load, from a sketch."""
     lag = F.expr("unix_millis(ingestion_timestamp) - ts_ms")
     shares = [percentile / 100 for percentile in percentiles]
     return (

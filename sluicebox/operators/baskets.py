@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.operators.frames import look_up, union_all
-from sluicebox.session import checkpoint
+from sluicebox.session import checkpoint, shuffle_tasks
 
 # Baskets up to this size are paired inside one task. Larger ones count too, by another route.
 SMALL_BASKET_ITEMS = 256
@@ -34,8 +34,10 @@ def recurring_pairs(members: DataFrame, small_basket_items: int = SMALL_BASKET_I
 
 
 def _pairs_of_small_baskets(members: DataFrame) -> DataFrame:
+    # Pairing multiplies the rows, so tasks must not be merged for the small size of their input.
     return (
-        members.groupBy("basket")
+        members.repartition(shuffle_tasks(members.sparkSession), "basket")
+        .groupBy("basket")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
         .selectExpr("items", "posexplode(items) AS (place, item_a)")
         .selectExpr("item_a", "explode(slice(items, place + 2, size(items))) AS item_b")

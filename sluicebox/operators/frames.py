@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sluicebox.session import shuffle_tasks
+
 MAX_CONTROL_ROWS = 100_000
 
 
@@ -60,6 +62,15 @@ def look_up(
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def spread_by(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Arrange rows for a write into many folders: few files each, and equal work for every task.
+
+    Tasks take ranges of `columns`, and a hash of the row cuts through a hot value.
+    """
+    row = F.xxhash64(*map(quoted, df.columns))
+    return df.repartitionByRange(shuffle_tasks(df.sparkSession), *columns, row)
+
+
 def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One `table_name, row_count` row per table; an empty table counts 0."""
     counts = {name: df.agg(F.count("*").alias("row_count")) for name, df in tables.items()}

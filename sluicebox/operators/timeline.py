@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sluicebox.operators.frames import look_up
-from sluicebox.session import checkpoint
+from sluicebox.session import checkpoint, shuffle_tasks
 
 # Session setting: the most rows of one key that a single task is given.
 MAX_GROUP_ROWS = "spark.sluicebox.maxGroupRows"
@@ -44,15 +44,24 @@ class Timeline:
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    split: bool
+    ranges: int
     descending: bool = False
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
         """Measure `df` once; the result can scan it or any subset of its rows."""
-        limit = int(df.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
-        split = not keys or df.groupBy(*keys).count().where(f"count > {limit}").count() > 0
-        return cls(tuple(keys), tuple(order), split)
+        spark = df.sparkSession
+        limit = int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
+        largest, total = df.groupBy(*keys).count().selectExpr("max(count)", "sum(count)").first()
+        if keys and (largest or 0) <= limit:
+            return cls(tuple(keys), tuple(order), ranges=1)
+        ranges = max(spark.sparkContext.defaultParallelism, total // limit)
+        return cls(tuple(keys), tuple(order), max(2, min(ranges, shuffle_tasks(spark))))
+
+    @property
+    def split(self) -> bool:
+        """Whether scans go range by range, because a key is too large for one task."""
+        return self.ranges > 1
 
     def reversed(self) -> Timeline:
         """The same rows, walked from the other end."""
@@ -101,8 +110,7 @@ class Timeline:
             return df.withColumn(name, over(self._window(self.keys, self.order)))
 
         # Range bounds are sampled, so the range numbers must be stored before they are read twice.
-        ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        ranged = df.repartitionByRange(ranges, *self.keys, *self.order)
+        ranged = df.repartitionByRange(self.ranges, *self.keys, *self.order)
         ranged = checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
         piece = (*self.keys, "_range")
 
@@ -115,7 +123,7 @@ class Timeline:
             .where("_carried IS NOT NULL")
         )
         # One task per range: left to hashing, several ranges of a hot key could share a task.
-        apart = ranged.repartitionById(ranges, "_range")
+        apart = ranged.repartitionById(self.ranges, "_range")
         scanned = apart.withColumn(name, over(self._window(piece, self.order)))
         return (
             look_up(scanned, F.broadcast(carried), piece, "left")

@@ -31,14 +31,14 @@ def dated_versions(
     distinct = latest_per_key(changes, [key, "cdc_lsn"], precedence)
     turns = timeline.previous(distinct, "_before", state).where(~state.eqNullSafe(F.col("_before")))
     return (
-        timeline.following(turns.drop("_before"), "valid_to", F.col("cdc_event_timestamp"))
+        timeline.following(turns.drop("_before"), "_closing", F.struct("cdc_event_timestamp"))
         .where("NOT is_deleted")
         .selectExpr(
             key,
             "cdc_lsn AS version_lsn",
             *attributes,
             "cdc_event_timestamp AS valid_from",
-            "valid_to",
-            "valid_to IS NULL AS is_current",
+            "_closing.cdc_event_timestamp AS valid_to",
+            "_closing IS NULL AS is_current",
         )
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -18,31 +18,30 @@ from sluicebox.functions.json_text import holds_records
 from sluicebox.functions.paths import is_visible, path_below
 from sluicebox.functions.times import utc_date
 from sluicebox.operators.frames import control_rows, literal_rows, look_up
-from sluicebox.session import default_settings, persisted, run_for_each
+from sluicebox.session import persisted, run_for_each
 from sluicebox.sources.csv_files import bind_by_header, headers, place_lines
-from sluicebox.sources.filesystem import FileSystem, literal_path
-from sluicebox.sources.json_files import explode_records, set_aside
+from sluicebox.sources.filesystem import FileSystem, literal_path, small_file_settings
+from sluicebox.sources.json_files import explode_feed, explode_records, set_aside
 from sluicebox.sources.landing import RAW_PREFIX
 from sluicebox.sources.registry import FORMAT_OF_EXTENSION, REGISTRY_TABLE, enabled_sources
 from sluicebox.sources.warehouse import Warehouse
-from sluicebox.streaming.runner import FILE_SOURCE_OPTIONS, drain
+from sluicebox.streaming.runner import FILE_SOURCE_OPTIONS, drain, stream_of
 from sluicebox.timing import Span, timed
 
 log = logging.getLogger(__name__)
 
 HISTORY_LOAD = "history"
 
-# The loader's own columns, which a field of an undeclared source must not shadow.
-_RESERVED_NAMES = {
-    "source_file_name",
-    "ingestion_timestamp",
-    "source_system",
-    "load_date",
-    "load_id",
-    "record_position",
-    "rescued_data",
-    "_corrupt_record",
+_LINEAGE = {
+    "source_file_name": "string",
+    "ingestion_timestamp": "timestamp",
+    "source_system": "string",
+    "load_date": "date",
 }
+_FORMAT_COLUMNS = {"csv": {"rescued_data": "string"}, "json": {"record_position": "int"}}
+
+# Names that a field of an undeclared source must not take from the loader.
+_RESERVED = {*_LINEAGE, "rescued_data", "record_position", "load_id", "_corrupt_record"}
 
 
 def load_bronze(
@@ -57,29 +56,24 @@ def load_bronze(
     Rows are stamped with the time of the load. A backfill can ask to `use_file_times` instead, so
     that old snapshots keep their order. Sources in an unknown format are skipped.
     """
-    spark = warehouse.spark
-    sources = {}
-    for source in control_rows(enabled_sources(warehouse.read(REGISTRY_TABLE), source_type), "sources"):
+    enabled, sources = enabled_sources(warehouse.read(REGISTRY_TABLE), source_type), {}
+    for source in control_rows(enabled, "sources"):
         if source.file_format in FORMAT_OF_EXTENSION.values():
-            sources[source.bronze_table] = _SourceLoader(warehouse, raw_root, source, use_file_times)
+            sources[source.bronze_table] = source
         else:
             log.warning("Skipping %s: unknown format %r", source.source_name, source.file_format)
 
-    # Spark's defaults suit large files: a listing task for each, and only 32 in a scan task.
-    tasks = spark.sparkContext.defaultParallelism
-    for_small_files = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks),
-        "spark.sql.files.openCostInBytes": "512k",
-    }
-    with default_settings(spark, for_small_files):
-        return run_for_each(spark, lambda table: timed(sources[table].run), sources)
+    def load(table: str) -> Span:
+        return timed(_SourceLoader(warehouse, raw_root, sources[table], use_file_times).run)
+
+    with small_file_settings(warehouse.spark):
+        return run_for_each(warehouse.spark, load, sources)
 
 
 def bronze_schema(feed: Feed) -> str:
     """Columns of a feed's bronze table: the raw fields, the format's own column, and lineage."""
-    own = {"csv": "rescued_data string,", "json": "record_position int,", "text": ""}
-    return f"""{feed.raw_schema}, {own[feed.file_format]}
-        source_file_name string, ingestion_timestamp timestamp, source_system string, load_date date"""
+    added = _FORMAT_COLUMNS.get(feed.file_format, {}) | _LINEAGE
+    return ", ".join([feed.raw_schema, *map(" ".join, added.items())])
 
 
 def create_bronze(warehouse: Warehouse, name: str) -> None:
@@ -110,16 +104,15 @@ def with_lineage(rows: DataFrame, source_system: str) -> DataFrame:
 def stream_feed(spark: SparkSession, raw_root: str, feed: Feed) -> DataFrame:
     """A log or JSON feed's raw folder as a stream of bronze rows, for the streaming jobs."""
     if feed.file_format == "csv":
-        raise ValueError(f"{feed.name} is read by header, which needs whole batches; load it instead")
-    texts = _scan(spark, raw_root, feed.name, feed.file_format, F.current_timestamp())
+        raise ValueError(f"{feed.name} is read by header, which needs whole batches")
+    texts = _stream_texts(spark, raw_root, feed.name, feed.file_format)
     if feed.file_format == "text":
         return with_lineage(texts.withColumnRenamed("text", "raw_line"), feed.name)
-    sound = texts.where(holds_records(F.col("text")))
-    return with_lineage(explode_records(sound, feed.raw_schema), feed.name)
+    return with_lineage(explode_feed(texts.where(holds_records(F.col("text"))), feed), feed.name)
 
 
-def _scan(
-    spark: SparkSession, raw_root: str, folder: str, file_format: str, ingestion_time: Column
+def _stream_texts(
+    spark: SparkSession, raw_root: str, folder: str, file_format: str, use_file_times: bool = False
 ) -> DataFrame:
     """Stream a folder's visible files as `text`: a row per JSON document, else a row per line."""
     raw = FileSystem(spark, raw_root)
@@ -127,10 +120,11 @@ def _scan(
         literal_path(f"{raw.root}/{folder}"), wholetext=file_format == "json"
     )
     name = path_below("_metadata.file_path", raw.root_depth)
+    time = F.col("_metadata.file_modification_time") if use_file_times else F.current_timestamp()
     return files.where(is_visible(name, F.col("_metadata.file_size"))).select(
         F.col("value").alias("text"),
         name.alias("source_file_name"),
-        ingestion_time.alias("ingestion_timestamp"),
+        time.alias("ingestion_timestamp"),
         *([F.expr("_metadata.file_block_start AS block_start")] if file_format == "csv" else []),
     )
 
@@ -142,25 +136,29 @@ class _SourceLoader:
         self.warehouse = warehouse
         self.raw_root = raw_root
         self.source = source
+        self.use_file_times = use_file_times
         self.folder = source.raw_path.removeprefix(RAW_PREFIX).rstrip("/")
-        self.clock = "_metadata.file_modification_time" if use_file_times else "current_timestamp()"
+        declared = FEEDS.get(source.source_name)
+        self.feed = declared if declared and declared.file_format == source.file_format else None
 
     def run(self) -> None:
-        file_format = self.source.file_format
-        handle = {"text": self._load_lines, "csv": self._load_csv, "json": self._load_json}
-        texts = _scan(self.warehouse.spark, self.raw_root, self.folder, file_format, F.expr(self.clock))
-        drain(texts, f"{self.warehouse.root}/{self.source.checkpoint_path}", handle[file_format])
+        spark, file_format = self.warehouse.spark, self.source.file_format
+        texts = _stream_texts(spark, self.raw_root, self.folder, file_format, self.use_file_times)
+        handlers = {"text": self._load_lines, "csv": self._load_csv, "json": self._load_json}
+        drain(texts, f"{self.warehouse.root}/{self.source.checkpoint_path}", handlers[file_format])
 
     def _load_lines(self, batch: DataFrame, load_id: str) -> None:
         self._append(self._unloaded(batch, load_id).withColumnRenamed("text", "raw_line"), load_id)
 
     def _load_csv(self, batch: DataFrame, load_id: str) -> None:
         lines = place_lines(batch)
-        columns = StructType.fromDDL(self._schema(lambda: self._first_header(lines))).names
+        if self.feed:
+            columns = self.feed.field_names
+        else:
+            columns = StructType.fromDDL(self._kept_schema(lambda: _first_header(lines))).names
         self._append(self._unloaded(bind_by_header(lines, columns), load_id), load_id)
 
     def _load_json(self, batch: DataFrame, load_id: str) -> None:
-        schema = self._schema(self._inferred_json_fields)
         marked = self._unloaded(batch, load_id).withColumn("is_sound", holds_records(F.col("text")))
         with persisted(marked) as documents:
             malformed = documents.where("NOT is_sound").select(
@@ -170,7 +168,11 @@ class _SourceLoader:
             )
             if malformed.count():
                 set_aside(self.warehouse, malformed, load_id)
-            records = explode_records(documents.where("is_sound").drop("is_sound"), schema)
+            sound = documents.where("is_sound").drop("is_sound")
+            if self.feed:
+                records = explode_feed(sound, self.feed)
+            else:
+                records = explode_records(sound, self._kept_schema(self._infer_json_fields))
             self._append(records.hint("rebalance"), load_id)
 
     def _append(self, rows: DataFrame, load_id: str) -> None:
@@ -182,33 +184,31 @@ class _SourceLoader:
         if not self.warehouse.exists(self.source.bronze_table):
             return rows
         # The checkpoint vouches for its own loads, so their partitions are not even read.
-        from_this_stream = F.col("load_id").startswith(load_id.rpartition("-")[0])
-        others = self.warehouse.read(self.source.bronze_table).where(~from_this_stream)
-        known = others.select("source_file_name").distinct()
-        return look_up(rows, known, ["source_file_name"], "left_anti")
-
-    def _schema(self, infer_fields: Callable[[], list[StructField]]) -> str:
-        """The declared schema; for an undeclared source, one that is inferred once and kept."""
-        feed = FEEDS.get(self.source.source_name)
-        if feed and feed.file_format == self.source.file_format:
-            return feed.raw_schema
-        files, path = self.warehouse.files, f"{self.warehouse.root}/{self.source.schema_path}schema.ddl"
+        stored = self.warehouse.read(self.source.bronze_table)
+        known = stored.where(~F.col("load_id").startswith(stream_of(load_id)))
+        name = ["source_file_name"]
+        return look_up(rows, known.select(name).distinct(), name, "left_anti")
+
+    def _kept_schema(self, infer_fields: Callable[[], list[StructField]]) -> str:
+        """The schema of an undeclared source, which is inferred at its first load only."""
+        files = self.warehouse.files
+        path = f"{self.warehouse.root}/{self.source.schema_path}schema.ddl"
         if files.exists(path):
             return files.read_text(path)
         usable = {}
         for field in infer_fields():
-            if field.name and field.name.lower() not in _RESERVED_NAMES:
+            if field.name and field.name.lower() not in _RESERVED:
                 usable.setdefault(field.name.lower(), field)
         # A schema needs a field, even if no file has offered one.
         schema = StructType(list(usable.values())).toDDL() or "value string"
         files.write_text(path, schema)
         return schema
 
-    @staticmethod
-    def _first_header(lines: DataFrame) -> list[StructField]:
-        names = headers(lines).agg(F.min_by("names", "source_file_name")).first()[0]
-        return [StructField(name, StringType()) for name in names or []]
-
-    def _inferred_json_fields(self) -> list[StructField]:
+    def _infer_json_fields(self) -> list[StructField]:
         reader = self.warehouse.spark.read.options(multiLine=True, recursiveFileLookup=True)
         return reader.json(literal_path(f"{self.raw_root}/{self.folder}")).schema.fields
+
+
+def _first_header(lines: DataFrame) -> list[StructField]:
+    names = headers(lines).agg(F.min_by("names", "source_file_name")).first()[0]
+    return [StructField(name, StringType()) for name in names or []]

@@ -22,7 +22,7 @@ def conform(bronze: DataFrame, feed: Feed) -> DataFrame:
 def type_snapshot(bronze: DataFrame, feed: Feed) -> DataFrame:
     """Give the text of a CSV snapshot its types."""
     types = {field.name: field.data_type for field in feed.fields if field.data_type != "string"}
-    typed = F.struct(*(parse_text(name, data_type).alias(name) for name, data_type in types.items()))
+    typed = F.struct(*(parse_text(name, types[name]).alias(name) for name in types))
     # Behind a generator each value is parsed once. Spark would copy a plain expression into every
     # rule that reads it.
     others = (name for name in bronze.columns if name not in types)

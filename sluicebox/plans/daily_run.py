@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.feeds import SILVER_FEEDS
-from sluicebox.functions.casts import or_zero
 from sluicebox.governance import audit, sla, validation
 from sluicebox.operators.frames import table_counts
 from sluicebox.plans.bronze import load_bronze, read_bronze
@@ -40,7 +39,7 @@ class DailyRun:
     use_file_times: bool = False
 
     def run(self, stages: Collection[str] = STAGES) -> None:
-        """Run the named stages in their fixed order. The first failure is raised and ends the run."""
+        """Run the named stages in their fixed order. The first failure ends the run."""
         if unknown := set(stages) - set(STAGES):
             raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {STAGES}")
         for stage in STAGES:
@@ -88,6 +87,8 @@ def layer_row_counts(warehouse: Warehouse) -> DataFrame:
         "row_count",
     )
     rejected = count_quarantined(warehouse.read(QUARANTINE_TABLE), SILVER_STAGE)
-    return counts.join(
-        rejected.withColumn("layer", F.lit("silver")), ["layer", "table_name"], "left"
-    ).select("layer", "table_name", "row_count", or_zero("quarantine_count").alias("rejected_count"))
+    return (
+        counts.join(rejected.withColumn("layer", F.lit("silver")), ["layer", "table_name"], "left")
+        .withColumnRenamed("quarantine_count", "rejected_count")
+        .fillna({"rejected_count": 0})
+    )

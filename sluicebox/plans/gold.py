@@ -33,7 +33,9 @@ GOLD_TABLES = {
     "fact_orders": GoldTable(star.FACTS["orders"].build, ("silver.orders",)),
     "fact_order_items": GoldTable(star.FACTS["order_items"].build, ("silver.order_items",)),
     "fact_payments": GoldTable(star.FACTS["payments"].build, ("silver.payments",)),
-    "inventory_alert_summary": GoldTable(star.inventory_alert_summary, ("silver.inventory_snapshot",)),
+    "inventory_alert_summary": GoldTable(
+        star.inventory_alert_summary, ("silver.inventory_snapshot",)
+    ),
     "daily_sales_summary": GoldTable(star.daily_sales_summary, ("gold.fact_orders",)),
     "payment_failure_summary": GoldTable(star.payment_failure_summary, ("gold.fact_payments",)),
     "product_performance_summary": GoldTable(
@@ -67,7 +69,7 @@ def write_gold_table(warehouse: Warehouse, name: str, *inputs: DataFrame) -> Non
         warehouse.overwrite(table, rows, replace_schema=True, verify=verify)
 
 
-def build_gold(warehouse: Warehouse, names: Collection[str] = tuple(GOLD_TABLES)) -> dict[str, Span]:
+def build_gold(warehouse: Warehouse, names: Collection[str] = GOLD_TABLES) -> dict[str, Span]:
     """Rebuild gold tables from the stored silver tables; return when each one was built."""
 
     def read(table: str) -> DataFrame:
@@ -75,7 +77,8 @@ def build_gold(warehouse: Warehouse, names: Collection[str] = tuple(GOLD_TABLES)
         return star.live_rows(rows) if table.startswith(FACT_PREFIX) else rows
 
     def build(name: str) -> Span:
-        return timed(lambda: write_gold_table(warehouse, name, *map(read, GOLD_TABLES[name].inputs)))
+        inputs = map(read, GOLD_TABLES[name].inputs)
+        return timed(lambda: write_gold_table(warehouse, name, *inputs))
 
     spans = {}
     for layer in ("silver.", "gold."):

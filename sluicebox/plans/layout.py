@@ -8,18 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.casts import or_zero
-from sluicebox.operators.frames import literal_rows
+from sluicebox.operators.frames import literal_rows, union_all
 from sluicebox.operators.timeline import SUM, Timeline
 from sluicebox.operators.zorder import as_number
 from sluicebox.session import checkpoint
 from sluicebox.sources.warehouse import Warehouse
 
+_ENDS = ("min", "max")
 
-def file_report(table: DataFrame, columns: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
+
+def file_report(
+    table: DataFrame, columns: Sequence[str] = (), partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Per data file of a stored table: its partition, bytes, rows, and each column's range."""
-    extremes = (
-        F.expr(f"{extreme}({name}) AS {extreme}_{name}") for name in columns for extreme in ("min", "max")
-    )
+    extremes = (F.expr(f"{end}({name}) AS {end}_{name}") for name in columns for end in _ENDS)
     return table.groupBy(
         *partition_by,
         F.col("_metadata.file_path").alias("file_path"),
@@ -35,13 +37,11 @@ def store_file_report(warehouse: Warehouse, table: str, columns: Sequence[str])
     return warehouse.read(name)
 
 
-def folder_report(files: DataFrame, columns: Sequence[str], partition_by: Sequence[str]) -> DataFrame:
-    """Roll a file report up to one row per partition folder."""
-    extremes = (
-        F.expr(f"{extreme}({extreme}_{name}) AS {extreme}_{name}")
-        for name in columns
-        for extreme in ("min", "max")
-    )
+def folder_report(
+    files: DataFrame, columns: Sequence[str] = (), partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Roll a file report up to one row per partition folder, or to one for the whole table."""
+    extremes = (F.expr(f"{end}({end}_{name}) AS {end}_{name}") for name in columns for end in _ENDS)
     return files.groupBy(*partition_by).agg(
         F.sum("row_count").alias("row_count"),
         *extremes,
@@ -61,30 +61,27 @@ def clustering_report(table: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.col("_metadata.file_path").alias("file_path"),
         *(as_number(table, name).cast("bigint").alias(name) for name in columns),
     ).unpivot("file_path", list(columns), "column_name", "value")
-
-    # Per value: how many rows hold it, and how many files start or end at it.
     bounds = (
         cells.where("value IS NOT NULL")
         .groupBy("column_name", "file_path")
         .agg(F.min("value").alias("low"), F.max("value").alias("high"))
-        .selectExpr("column_name", "stack(2, low, 0, 1, 0, high, 0, 0, 1)")
-    )
-    placeholders = literal_rows(
-        table.sparkSession,
-        [(name, None, 0, 0, 0) for name in columns],
-        "column_name string, value bigint, rows int, starts int, ends int",
+        .selectExpr("column_name", "stack(2, low, 1, 0, high, 0, 1) AS (value, starts, ends)")
     )
+    # These rows keep the columns of an empty table in the report.
+    names = literal_rows(table.sparkSession, [(name,) for name in columns], "column_name string")
+
+    # Per value: how many rows hold it, and how many files start or end at it.
     values = checkpoint(
-        placeholders.union(cells.selectExpr("column_name", "value", "1", "0", "0"))
-        .union(bounds)
+        union_all([cells.withColumn("rows", F.lit(1)), bounds, names])
         .groupBy("column_name", "value")
-        .agg(*(F.sum(name).alias(name) for name in ("rows", "starts", "ends")))
+        .agg(*(or_zero(F.sum(name)).alias(name) for name in ("rows", "starts", "ends")))
     )
     timeline = Timeline.of(values, ["column_name"], ["value"])
-    counted = timeline.running(values, "below", F.col("rows"), SUM)
     spanned = "sum(ends * (below + rows) - starts * below)"
+    possible = "double(sum(starts)) * sum(if(value IS NULL, 0, rows))"
     return (
-        counted.withColumn("below", or_zero("below", "double"))
+        timeline.running(values, "below", F.col("rows"), SUM)
+        .withColumn("below", or_zero("below", "double"))
         .groupBy("column_name")
         .agg(
             F.sum("rows").alias("row_count"),
@@ -92,8 +89,6 @@ def clustering_report(table: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
             F.lit(len(table.inputFiles())).cast("bigint").alias("file_count"),
-            F.expr(
-                f"try_divide({spanned}, double(sum(starts)) * sum(if(value IS NULL, 0, rows)))"
-            ).alias("mean_span"),
+            F.expr(f"try_divide({spanned}, {possible}) AS mean_span"),
         )
     )

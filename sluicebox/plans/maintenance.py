@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -77,9 +78,9 @@ def compact(
     rows = warehouse.read(table)
     if partition_by is None:
         partition_by = warehouse.partition_columns(table)
-    folders = folder_report(file_report(rows, [], partition_by), [], partition_by).selectExpr(
-        *partition_by, f"greatest(1, least(file_count, ceil(size_bytes / {target_bytes}))) AS _files"
-    )
+    sizes = folder_report(file_report(rows, partition_by=partition_by), partition_by=partition_by)
+    files = f"greatest(1, least(file_count, ceil(size_bytes / {target_bytes}))) AS _files"
+    folders = sizes.selectExpr(*partition_by, files)
     if partition_by:
         arranged = _deal_into_files(rows, folders, partition_by)
     else:
@@ -113,7 +114,7 @@ def cluster(
 ) -> None:
     """Rewrite a table in Z-order, so that a filter on any of `columns` can skip most files."""
     rows = warehouse.read(table)
-    size = folder_report(file_report(rows, []), [], []).fillna(0).first()
+    size = folder_report(file_report(rows)).fillna(0).first()
     for_skipping = min(MIN_CLUSTERED_FILES, size.row_count // MIN_CLUSTERED_FILE_ROWS)
     files = max(1, for_skipping, math.ceil(size.size_bytes / target_bytes))
     arranged = zorder(rows, columns, files)
@@ -131,11 +132,11 @@ def _rewrite(
     spark = warehouse.spark
     expected = fingerprint(original)
 
-    def require_same_rows(copy: DataFrame) -> None:
+    def same_rows(copy: DataFrame) -> None:
         if fingerprint(copy) != expected:
             raise RowsChangedError(f"To {operation} {table} would change its rows")
 
-    warehouse.overwrite(table, arranged, partition_by, replace_schema=True, verify=require_same_rows)
+    warehouse.overwrite(table, arranged, partition_by, replace_schema=True, verify=same_rows)
 
     files = (len(rows.inputFiles()) for rows in (original, warehouse.read(table)))
     entry = (table, operation, expected.row_count, *files, utc_now())
@@ -153,6 +154,15 @@ def expired_table_files(
     return expired.withColumn("file_path", F.concat(F.lit(f"{folder}/"), "file_path"))
 
 
+def store_expired_files(
+    warehouse: Warehouse, table: str, as_of: datetime, retention: timedelta = RETENTION
+) -> int:
+    """Replace a table's entries in the stored list of expired files, and count them."""
+    expired = expired_table_files(warehouse, table, as_of, retention)
+    warehouse.replace_slice(EXPIRED_TABLE, expired.hint("rebalance"), table_name=table)
+    return warehouse.read(EXPIRED_TABLE).where(F.col("table_name") == table).count()
+
+
 def measure_table(warehouse: Warehouse, table: str, id_column: str) -> tuple[int, int, int]:
     """A table's rows, distinct ids and live files."""
     rows = warehouse.read(table)
@@ -184,10 +194,8 @@ def maintain_tables(
             report.append(measured("compact"))
             cluster(warehouse, table, cluster_by)
             report.append(measured("cluster"))
-        expired = expired_table_files(warehouse, table, utc_now() + look_ahead, retention)
-        warehouse.replace_slice(EXPIRED_TABLE, expired, table_name=table)
-        listed = warehouse.read(EXPIRED_TABLE).where(F.col("table_name") == table)
-        return [*report, measured("expire", listed.count())]
+        expired = store_expired_files(warehouse, table, utc_now() + look_ahead, retention)
+        return [*report, measured("expire", expired)]
 
     reports = run_for_each(warehouse.spark, maintain, upkeep).values()
-    return literal_rows(warehouse.spark, [row for report in reports for row in report], _REPORT_SCHEMA)
+    return literal_rows(warehouse.spark, chain.from_iterable(reports), _REPORT_SCHEMA)

@@ -12,7 +12,13 @@ from sluicebox.feeds import CHANGE_ORDER, FEEDS, Feed
 from sluicebox.functions.casts import TOTAL, or_zero
 from sluicebox.functions.times import utc_date
 from sluicebox.operators.current import latest_per_key
-from sluicebox.operators.frames import look_up, union_all, union_labelled
+from sluicebox.operators.frames import (
+    control_rows,
+    literal_rows,
+    look_up,
+    union_all,
+    union_labelled,
+)
 from sluicebox.plans import star
 from sluicebox.plans.conform import conform
 from sluicebox.plans.upserts import (
@@ -25,7 +31,7 @@ from sluicebox.plans.upserts import (
     with_bucket,
 )
 from sluicebox.quality.quarantine import store_rejected
-from sluicebox.quality.rules import Rule, RuleBook
+from sluicebox.quality.rules import RuleBook
 from sluicebox.quality.screening import split_by_rules
 from sluicebox.session import checkpoint, persisted, run_together
 from sluicebox.sources.topics import classify_messages, envelopes, set_malformed_aside, topic_routes
@@ -42,7 +48,7 @@ _MESSAGE_ORDER = ("topic_partition", "message_offset")
 
 
 def merge_product_snapshot(warehouse: Warehouse, products: DataFrame) -> None:
-    """Upsert valid catalog rows into the product dimension. An older snapshot overwrites nothing."""
+    """Upsert valid catalog rows into the product dimension. Older rows overwrite nothing."""
     feed = FEEDS["product_catalog"]
     rows = products.select(*feed.columns)
     upsert_latest(warehouse, PRODUCT_DIMENSION, rows, feed.key, star.snapshot_precedence(feed))
@@ -64,9 +70,9 @@ def _screen_messages(
     own = messages.where(F.col("topic") == feed.topic)
     with persisted(classify_messages(own, topic_routes([feed]))) as classified:
         changes = checkpoint(conform(envelopes(classified, feed), feed))
-        lacking = (F.when(F.isnull(name), Rule(feed.name, name, "not_null").label) for name in required)
-        unplaced = changes.withColumn("failed_rules", F.concat_ws(",", *lacking))
         valid, rejected = split_by_rules(changes.dropna(subset=required), rules.complete(feed.name))
+        lacking = (F.when(F.isnull(name), f"{name}:not_null") for name in required)
+        unplaced = changes.withColumn("failed_rules", F.concat_ws(",", *lacking))
         rejected = rejected.unionByName(unplaced.where("failed_rules <> ''"))
         run_together(
             warehouse.spark,
@@ -164,24 +170,23 @@ def merge_customer_messages(
     )
 
 
-def restate_daily_sales(warehouse: Warehouse, silver_orders: DataFrame, batch: DataFrame) -> DataFrame:
+def restate_daily_sales(warehouse: Warehouse, orders: DataFrame, batch: DataFrame) -> DataFrame:
     """Recompute only the days of the sales summary that `batch` can have changed.
 
-    `batch` is the newly loaded part of `silver_orders`. It touches every day that one of its
+    `batch` is the newly loaded part of the silver `orders`. It touches every day that one of its
     orders has ever been dated, since a date can move. Returns the days whose order count or
     revenue changed, with both sides and a `change_type` of added, removed or restated.
     """
-    day = ["sales_date"]
-    dated = silver_orders.select(
-        "order_id", utc_date(F.timestamp_micros("order_date_raw")).alias("sales_date")
-    )
-    changed_orders = batch.select("order_id").distinct()
-    days = checkpoint(look_up(dated, changed_orders, ["order_id"], "left_semi").select(day).distinct())
+    day, order = ["sales_date"], ["order_id"]
+    dated = orders.withColumn("sales_date", utc_date(F.timestamp_micros("order_date_raw")))
+    histories = look_up(dated, batch.select(order).distinct(), order, "left_semi")
+    touched = control_rows(histories.select(day).distinct(), "days")
+    days = F.broadcast(literal_rows(warehouse.spark, touched, "sales_date date"))
 
     # Only an order that was ever dated on one of those days can count on it now.
-    candidates = look_up(dated, days, day, "left_semi").select("order_id").distinct()
-    orders = star.FACTS["orders"].live(look_up(silver_orders, candidates, ["order_id"], "left_semi"))
-    fresh = look_up(star.daily_sales_summary(orders), days, day, "left_semi")
+    candidates = look_up(dated, days, day, "left_semi").select(order).distinct()
+    live = star.FACTS["orders"].live(look_up(orders, candidates, order, "left_semi"))
+    fresh = look_up(star.daily_sales_summary(live), days, day, "left_semi")
 
     old = warehouse.read(DAILY_SALES)
     warehouse.overwrite(DAILY_SALES, look_up(old, days, day, "left_anti").unionByName(fresh))

@@ -48,7 +48,8 @@ def dim_customer(changes: DataFrame, precedence: Sequence[str] = CHANGE_ORDER[1:
     merges give the same key without a shared counter.
     """
     versions = dated_versions(changes, "customer_id", CUSTOMER_PROFILE, precedence)
-    return versions.selectExpr("sha2(concat(customer_id, ':', version_lsn), 256) AS customer_sk", "*")
+    surrogate_key = "sha2(concat_ws(':', customer_id, version_lsn), 256) AS customer_sk"
+    return versions.selectExpr(surrogate_key, "*")
 
 
 @dataclass(frozen=True)
@@ -149,7 +150,7 @@ def payment_failure_summary(payments: DataFrame) -> DataFrame:
 
 
 def product_performance_summary(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Orders, units, discounts and revenue of live items per product, known to the catalog or not."""
+    """Orders, units, discounts and revenue of live items per product, in the catalog or not."""
     sales = items.groupBy("product_id").agg(
         F.count_distinct("order_id").alias("order_count"),
         F.sum("quantity").alias("units"),

@@ -24,7 +24,8 @@ def with_bucket(rows: DataFrame, key: str) -> DataFrame:
     Blocks of consecutive ids share a bucket. Changes mostly concern recent ids, so a batch touches
     a few buckets, whereas hashing single ids would make every batch rewrite the whole table.
     """
-    return rows.withColumn(BUCKET, F.expr(f"int(pmod(xxhash64({key} div {IDS_PER_BLOCK}), {BUCKETS}))"))
+    block = f"{key} div {IDS_PER_BLOCK}"
+    return rows.withColumn(BUCKET, F.expr(f"int(pmod(xxhash64({block}), {BUCKETS}))"))
 
 
 def overwrite_bucketed(warehouse: Warehouse, table: str, rows: DataFrame, key: str) -> None:
@@ -95,7 +96,7 @@ def upsert_latest(
 def upsert_rows(
     warehouse: Warehouse, table: str, rows: DataFrame, keys: Sequence[str], column: str
 ) -> None:
-    """Put `rows` in place of the stored rows with their keys, in a table partitioned by `column`."""
+    """Put `rows` in place of the stored rows with their keys. `column` partitions the table."""
 
     def replaced(stored: DataFrame, batch: DataFrame) -> DataFrame:
         return look_up(stored, batch, keys, "left_anti").unionByName(batch)

@@ -69,6 +69,8 @@ class Rule(NamedTuple):
 
 # The shape of an email address. It ends in \z, since $ would let a final line break through.
 EMAIL_PATTERN = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\z"
+# The states that a payment can be in.
+PAYMENT_STATUSES = "SUCCESS,FAILED,PENDING,REFUNDED"
 
 # The rules that a new warehouse starts with.
 SHIPPED_RULES = (
@@ -90,7 +92,7 @@ SHIPPED_RULES = (
     Rule("payments", "payment_id", "not_null"),
     Rule("payments", "order_id", "not_null"),
     Rule("payments", "amount", "greater_than", "0"),
-    Rule("payments", "payment_status", "allowed_values", "SUCCESS,FAILED,PENDING,REFUNDED", "warning"),
+    Rule("payments", "payment_status", "allowed_values", PAYMENT_STATUSES, "warning"),
     Rule("product_catalog", "product_id", "not_null"),
     Rule("product_catalog", "product_name", "not_null"),
     Rule("product_catalog", "mrp", "greater_than", "0"),
@@ -119,7 +121,8 @@ class RuleBook:
     def from_table(cls, rules: DataFrame) -> RuleBook:
         """The distinct enabled rules of a rule table."""
         checked = check_rules(rules.where("enabled")).select(*RULE_IDENTITY, "verdict")
-        return cls({Rule(*identity): verdict for *identity, verdict in control_rows(checked, "rules")})
+        rows = control_rows(checked, "rules")
+        return cls({Rule(*identity): verdict for *identity, verdict in rows})
 
     def usable(self, table: str) -> list[Rule]:
         """A table's rules, leaving out any that cannot be applied."""

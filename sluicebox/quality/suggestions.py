@@ -46,7 +46,8 @@ def suggest_rules(tables: Mapping[str, DataFrame], tolerance: float = 0.03) -> D
     trials = count_rule_failures(tables, RuleBook(dict.fromkeys(candidates, "ok")))
     return (
         look_up(rule_rows(spark, candidates), trials.drop("null_count"), RULE_IDENTITY)
-        .withColumns({"enabled": F.lit(False), "pass_rate": 1 - ratio("failed_count", "checked_count")})
+        .withColumn("enabled", F.lit(False))
+        .withColumn("pass_rate", 1 - ratio("failed_count", "checked_count"))
         .where(F.col("pass_rate") >= 1 - tolerance)
         .orderBy(*RULE_IDENTITY)
     )
@@ -85,7 +86,8 @@ def _range_rules(tables: Mapping[str, DataFrame]) -> list[Rule]:
             rules.append(Rule(table, column, "greater_than" if low else "greater_than_equal", "0"))
         # Ids and epochs grow by design, so any ceiling would reject tomorrow's rows.
         if high > 0 and not column.endswith(("_id", "_raw")):
-            rules.append(Rule(table, column, "less_than_equal", str(_tidy_ceiling(high * _HEADROOM))))
+            ceiling = _tidy_ceiling(high * _HEADROOM)
+            rules.append(Rule(table, column, "less_than_equal", str(ceiling)))
     return rules
 
 
@@ -96,7 +98,7 @@ def _tidy_ceiling(value: float) -> int:
 
 
 def _shape(text: Column) -> Column:
-    """A pattern that the text matches: runs of letters and digits become classes, the rest stays."""
+    """A pattern that the text matches, in which runs of letters or digits are classes."""
     runs = F.regexp_replace(F.regexp_replace(text, r"\p{L}+", "a"), "[0-9]+", "1")
     escaped = F.regexp_replace(runs, r"(\p{Punct})", r"\\$1")
     return F.regexp_replace(F.regexp_replace(escaped, "1", "[0-9]+"), "a", r"\\p{L}+")
@@ -118,10 +120,10 @@ def _text_rules(tables: Mapping[str, DataFrame]) -> list[Rule]:
         .groupBy(*COLUMN_KEY, "kind", "form")
         .agg(F.sum("frequency").alias("frequency"))
     )
-    totals = forms.where("kind = 'shape'").groupBy(*COLUMN_KEY).agg(F.sum("frequency").alias("total"))
-    # A column has at most 1 / _MIN_SHARE common values and as many shapes, so these lists are short.
+    totals = forms.groupBy(*COLUMN_KEY, "kind").agg(F.sum("frequency").alias("total"))
+    # A column has at most 1 / _MIN_SHARE common values and as many shapes, so the lists are short.
     common = (
-        look_up(forms, totals, COLUMN_KEY)
+        look_up(forms, totals, [*COLUMN_KEY, "kind"])
         .withColumn("share", ratio("frequency", "total"))
         .where(f"share >= {_MIN_SHARE} AND frequency > 1")
         .groupBy(*COLUMN_KEY)

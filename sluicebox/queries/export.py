@@ -20,7 +20,7 @@ from sluicebox.quality.rules import RULE_SCHEMA, RuleBook
 from sluicebox.quality.screening import keep_valid
 from sluicebox.session import run_for_each, scratch_folder
 from sluicebox.sources.file_sink import write_files
-from sluicebox.sources.json_files import explode_records
+from sluicebox.sources.json_files import explode_feed
 from sluicebox.sources.topics import MESSAGE_SCHEMA
 from sluicebox.sources.warehouse import Warehouse
 
@@ -115,7 +115,7 @@ class Export:
                     "modified_at AS ingestion_timestamp",
                 )
                 sound = documents.where(holds_records(F.col("text")))
-                return with_lineage(explode_records(sound, feed.raw_schema), name)
+                return with_lineage(explode_feed(sound, feed), name)
             case Kind.CHANGES:
                 events = self.table(f"cdc_{name}").selectExpr(
                     "struct(before, after, struct(lsn) AS source, op, ts_ms) AS payload",

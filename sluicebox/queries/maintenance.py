@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.functions.times import utc_date
-from sluicebox.operators.frames import union_labelled
+from sluicebox.operators.frames import spread_by, union_labelled
 from sluicebox.plans import layout, maintenance
 from sluicebox.queries.export import Export, new_warehouse
 from sluicebox.session import checkpoint, run_for_each
@@ -42,10 +42,10 @@ def compact_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = Export(spark, data_dir).table("log_lines")
     nightly = lines.withColumn("load_date", utc_date("ingestion_timestamp"))
     nights = [*source, "load_date"]
-    warehouse.overwrite(table, nightly.hint("rebalance", *nights), nights)
+    warehouse.overwrite(table, spread_by(nightly, nights), nights)
 
     def files(name: str) -> DataFrame:
-        report = layout.file_report(warehouse.read(table), [], source)
+        report = layout.file_report(warehouse.read(table), partition_by=source)
         return report.groupBy(source).agg(F.count("*").alias(name))
 
     before = files("files_before")
@@ -88,7 +88,7 @@ def layout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     columns, day = ("customer_id", "order_date"), ["order_day"]
     fact = Export(spark, data_dir).gold("fact_orders")
     dated = fact.withColumn("order_day", utc_date("order_date"))
-    warehouse.overwrite(table, dated.hint("rebalance", *day), day)
+    warehouse.overwrite(table, spread_by(dated, day), day)
     return layout.folder_report(layout.store_file_report(warehouse, table, columns), columns, day)
 
 

@@ -1,5 +1,6 @@
 WITH envelopes AS (
-    SELECT folder, file_path, record ->> '$.payload.op' AS op, [
+    SELECT folder, file_path,
+        CASE WHEN json_type(record, '$.payload.op') = 'VARCHAR' THEN record ->> '$.payload.op' END AS op, [
         TRY_CAST(regexp_extract(json_extract(record, '$.payload.' || path)::VARCHAR, '^-?\d+$') AS BIGINT)
         FOR path IN [
             'source.lsn', 'source.txId', 'ts_ms',

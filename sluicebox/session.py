@@ -66,6 +66,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of partitions that the session is tuned to shuffle into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute `df` once and keep it in the shared folder, where it outlives any executor."""
     context = df.sparkSession.sparkContext

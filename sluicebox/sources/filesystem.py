@@ -4,17 +4,32 @@ from __future__ import annotations
 
 import re
 import uuid
-from contextlib import closing
+from contextlib import AbstractContextManager, closing
 from posixpath import dirname
 
 from pyspark.sql import SparkSession
 
+from sluicebox.session import default_settings
+
 
 def literal_path(path: str) -> str:
     """Escape a path for readers, which would take brackets, braces and stars as a pattern."""
     return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
 
 
+def small_file_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, list and scan files in larger groups.
+
+    Spark's defaults suit large files: a listing task for each path, and 32 files to a scan task.
+    """
+    tasks = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks),
+        "spark.sql.files.openCostInBytes": "512k",
+    }
+    return default_settings(spark, settings)
+
+
 class FileSystem:
     """The Hadoop file system that holds `root`."""
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
+from sluicebox.feeds import Feed, Kind
 from sluicebox.functions.json_text import parse_records
 from sluicebox.sources.warehouse import Warehouse
 
@@ -25,6 +26,16 @@ def explode_records(documents: DataFrame, schema: str) -> DataFrame:
     return exploded.select(*members, "record_position", *carried)
 
 
+def explode_feed(documents: DataFrame, feed: Feed) -> DataFrame:
+    """Like `explode_records`, with a feed's declared schema."""
+    if feed.kind is not Kind.CHANGES:
+        return explode_records(documents, feed.raw_schema)
+    # Read as text, a number or an object would pass for an operation.
+    records = explode_records(documents, feed.raw_schema.replace("op string", "op variant"))
+    op = F.expr("if(schema_of_variant(payload.op) = 'STRING', string(payload.op), NULL)")
+    return records.withColumn("payload", F.col("payload").withField("op", op))
+
+
 def _member(field: StructField) -> Column:
     value = F.col("record")[field.name]
     if isinstance(field.dataType, DoubleType):

@@ -88,7 +88,9 @@ def past_retention(
     )
 
 
-def expired_raw_files(files: DataFrame, as_of: Column, retention: timedelta = RETENTION) -> DataFrame:
+def expired_raw_files(
+    files: DataFrame, as_of: Column, retention: timedelta = RETENTION
+) -> DataFrame:
     """Files in source folders that are past retention. A folder's newest file never expires."""
     in_folders = files.withColumn("source_folder", top_folder(F.col("file_path")))
     in_folders = in_folders.where("source_folder IS NOT NULL")

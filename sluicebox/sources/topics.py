@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sluicebox.feeds import CHANGE_FEEDS, FEEDS, Feed
 from sluicebox.functions.json_text import holds_one_object
 from sluicebox.functions.times import utc_date
-from sluicebox.sources.json_files import explode_records, set_aside
+from sluicebox.sources.json_files import explode_feed, explode_records, set_aside
 from sluicebox.sources.warehouse import Warehouse
 
 MESSAGE_SCHEMA = """
@@ -81,8 +81,7 @@ def envelopes(classified: DataFrame, feed: Feed) -> DataFrame:
         "message_time AS ingestion_timestamp",
         "source_name AS source_system",
     )
-    records = explode_records(documents, feed.raw_schema)
-    return records.withColumn("load_date", utc_date("ingestion_timestamp"))
+    return explode_feed(documents, feed).withColumn("load_date", utc_date("ingestion_timestamp"))
 
 
 def identify_changes(messages: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from sluicebox.operators.frames import literal_rows, quoted
 from sluicebox.session import default_settings
-from sluicebox.sources.filesystem import FileSystem, literal_path
+from sluicebox.sources.filesystem import FileSystem, literal_path, small_file_settings
 
 LAYERS = ("bronze", "silver", "gold", "governance")
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -32,6 +32,9 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _VERSION = "table_version="
 _SCHEMA_FILE = "_schema.json"
 
+# The characters that Spark escapes in the name of a partition folder.
+_UNSAFE_IN_PATHS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+
 # Spark's default encoding of timestamps has no statistics, so filters on times could skip nothing.
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
@@ -59,17 +62,18 @@ class Warehouse:
             raise MissingTableError(f"{table!r} is not layer.table with a layer in {LAYERS}")
         return f"{self.root}/{layer}/{name}"
 
-    def tables(self, layer: str) -> list[str]:
-        """Full names of a layer's tables."""
-        found = self.files.find(f"{self.root}/{layer}", f"*/{_VERSION}*/{_SCHEMA_FILE}")
-        return sorted({f"{layer}.{path.split('/')[-3]}" for path in found})
+    def tables(self, *layers: str) -> list[str]:
+        """Full names of the tables in some layers, or in all."""
+        folders = ",".join(layers or LAYERS)
+        found = self.files.find(self.root, f"{{{folders}}}/*/{_VERSION}*/{_SCHEMA_FILE}")
+        return sorted({".".join(path.split("/")[-4:-2]) for path in found})
 
     def exists(self, table: str) -> bool:
         return bool(self._versions(table))
 
     def has_write(self, table: str, write_id: str) -> bool:
         """Whether a write with this id has finished, so that a retry can skip it."""
-        return any(version.endswith(f".{write_id}") for version in self._versions(table))
+        return bool(self.files.find(self.folder(table), f"{_VERSION}*.{write_id}/{_SCHEMA_FILE}"))
 
     def partition_columns(self, table: str) -> list[str]:
         return self._layout(self._require(table)[-1])[1]
@@ -83,8 +87,9 @@ class Warehouse:
         """The table as it is now. Later writes do not change the returned DataFrame."""
         versions = self._require(table)
         schema, partition_by = self._layout(versions[-1])
-        folders = versions if len(versions) == 1 else self._live_folders(versions, len(partition_by))
-        return self._scan(folders or versions[-1:], schema, self.folder(table))
+        # One folder is listed by Spark itself; several must first be settled by partition.
+        overlaid = self._live_folders(versions, len(partition_by)) if len(versions) > 1 else []
+        return self._scan(overlaid or versions[-1:], schema, self.folder(table))
 
     def create(
         self, table: str, schema: str, partition_by: Sequence[str] = (), *, reset: bool = False
@@ -190,7 +195,9 @@ class Warehouse:
 
     def _scan(self, folders: list[str], schema: StructType, home: str) -> DataFrame:
         reader = self.spark.read.schema(schema).option("basePath", home)
-        return reader.parquet(*map(literal_path, folders)).selectExpr(*map(quoted, schema.names))
+        with small_file_settings(self.spark):
+            files = reader.parquet(*map(literal_path, folders))
+        return files.selectExpr(*map(quoted, schema.names))
 
     def _conformed(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
         """`rows` in the table's column order, after checking that they fit the table."""
@@ -207,10 +214,11 @@ class Warehouse:
 
 
 def _partition_path(values: Mapping[str, object], partition_by: Sequence[str]) -> str:
-    segments = []
-    for column in partition_by:
-        text = NULL_PARTITION if values[column] is None else str(values[column])
-        if not re.fullmatch(r"[\w.-]+", text):
-            raise ValueError(f"Partition value {text!r} must be letters, digits, '_', '.' or '-'")
-        segments.append(f"{column}={text}")
-    return "/".join(segments)
+    """The folder in which Spark writes a partition."""
+
+    def escaped(value: object) -> str:
+        if value is None or value == "":
+            return NULL_PARTITION
+        return _UNSAFE_IN_PATHS.sub(lambda match: f"%{ord(match[0]):02X}", str(value))
+
+    return "/".join(f"{column}={escaped(values[column])}" for column in partition_by)

@@ -7,12 +7,14 @@ partitions. By default no line is too late, and state is kept for every window.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.times import utc_date, utc_week
 from sluicebox.plans.upserts import upsert_rows
-from sluicebox.session import persisted
+from sluicebox.session import default_settings, persisted
 from sluicebox.sources.warehouse import Warehouse
 from sluicebox.streaming.runner import checkpoint_folder, drain
 
@@ -46,11 +48,11 @@ def watch_gateways(warehouse: Warehouse, lines: DataFrame, max_lateness: str | N
         .withColumns({"is_alert": F.expr(is_alert), "week": utc_week("window_start")})
     )
 
-    def store(changed: DataFrame, _load_id: str) -> None:
+    def store(changed: DataFrame) -> None:
         with persisted(changed):
             upsert_rows(warehouse, GATEWAY_WINDOWS, changed, ("gateway", "window_start"), "week")
 
-    drain(windows, checkpoint_folder(warehouse, "watch_gateways"), store, "update")
+    _drain_updates(windows, checkpoint_folder(warehouse, "watch_gateways"), store)
 
 
 def alert_low_stock(
@@ -70,7 +72,7 @@ def alert_low_stock(
         .select("product_id", "alert_date", "first_seen", "lowest_stock")
     )
 
-    def store(changed: DataFrame, _load_id: str) -> None:
+    def store(changed: DataFrame) -> None:
         addressed = (
             changed.join(products, "product_id", "left")
             .join(vendors, "vendor_id", "left")
@@ -80,7 +82,15 @@ def alert_low_stock(
         with persisted(addressed):
             upsert_rows(warehouse, STOCK_ALERTS, addressed, ("product_id", "alert_date"), "week")
 
-    drain(alerts, checkpoint_folder(warehouse, "alert_low_stock"), store, "update")
+    _drain_updates(alerts, checkpoint_folder(warehouse, "alert_low_stock"), store)
+
+
+def _drain_updates(totals: DataFrame, checkpoint: str, store: Callable[[DataFrame], None]) -> None:
+    # Every state partition commits a file per batch, so the default is one per core, not 200.
+    spark = totals.sparkSession
+    cores = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, {"spark.sql.shuffle.partitions": cores}):
+        drain(totals, checkpoint, lambda changed, _load_id: store(changed), "update")
 
 
 def _timed(lines: DataFrame, max_lateness: str | None) -> DataFrame:

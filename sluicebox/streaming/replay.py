@@ -13,7 +13,9 @@ from sluicebox.sources.filesystem import FileSystem
 from sluicebox.streaming.runner import FILE_SOURCE_OPTIONS
 
 
-def replay(history: DataFrame, arrival: str, deliveries: int = 3) -> Iterator[Callable[[], DataFrame]]:
+def replay(
+    history: DataFrame, arrival: str, deliveries: int = 3
+) -> Iterator[Callable[[], DataFrame]]:
     """Deliver all of `history` to a folder in a few parts, in order of its `arrival` time.
 
     After each delivery this yields a function that opens the folder as a stream. Running a job to

@@ -8,15 +8,32 @@ from pyspark.sql import DataFrame
 
 from sluicebox.sources.warehouse import Warehouse
 
-# File sources ignore files a week older than the newest they have seen. Late files must load too.
-FILE_SOURCE_OPTIONS = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
+FILE_SOURCE_OPTIONS = {
+    "recursiveFileLookup": "true",
+    # By default a file a week older than the newest one seen is ignored. Late files must load too.
+    "maxFileAge": "36500d",
+    # A long backlog is taken in several batches, so that a stop costs only the last one.
+    "maxFilesPerTrigger": "100000",
+}
+
+# For the stream's own session. A stateful query turns adaptive execution off there, and a cached
+# batch would keep every shuffle partition, however empty, and write a file for each.
+_BATCH_SETTINGS = (
+    "spark.sql.adaptive.enabled",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning",
+)
 
 
 def checkpoint_folder(warehouse: Warehouse, job: str) -> str:
-    """A job's checkpoint lives beside the tables it guards, so the two are moved or reset together."""
+    """A job's checkpoint lives beside the tables it guards, so the two move or reset together."""
     return f"{warehouse.root}/_checkpoints/{job}"
 
 
+def stream_of(load_id: str) -> str:
+    """The prefix that all load ids from one checkpoint share."""
+    return load_id.rpartition("-")[0]
+
+
 def drain(
     stream: DataFrame,
     checkpoint: str,
@@ -31,8 +48,8 @@ def drain(
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # A stateful query turns adaptive execution off in its session; handlers rely on it.
-        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+        for setting in _BATCH_SETTINGS:
+            batch.sparkSession.conf.set(setting, "true")
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, f"{query_id}-{batch_id:08d}")
 

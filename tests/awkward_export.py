@@ -7,6 +7,7 @@ exactly on a boundary are common. Broken JSON, CSV and log text is broken on pur
 from __future__ import annotations
 
 import json
+import math
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -24,11 +25,14 @@ from tests.builders import at
 START = at("2026-03-20 00:00:00")
 
 IDS = [1000] * 6 + [*range(1, 14), 2**20, 2**40 + 1, 2**62, -5]
-AMOUNTS = [10.0, 20.0, 2.675, 1.005, 99.99] * 5 + [0.0, 0.004, -3.0, 1e8, float("nan"), float("inf")]
-INTEGER_TEXTS = ["0", "1", "2", "3", "5", "1000"] * 4 + [" 7\t", "+4", "-2", "7.0", "1e2", "", "9" * 12]
-MONEY_TEXTS = ["5", "10.00", "10.005", " 12.5 "] * 4 + [".5", "7.", "-1", "1,200", "99999999.995", "n/a"]
+AMOUNTS = [10.0, 20.0, 2.675, 1.005, 99.99] * 5 + [0.0, 0.004, -3.0, 1e8, math.nan, math.inf]
+INTEGER_TEXTS = ["0", "1", "2", "3", "5", "1000"] * 4
+INTEGER_TEXTS += [" 7\t", "+4", "-2", "7.0", "1e2", "", "9" * 12]
+MONEY_TEXTS = ["5", "10.00", "10.005", " 12.5 "] * 4
+MONEY_TEXTS += [".5", "7.", "-1", "1,200", "99999999.995", "n/a"]
 FLAG_TEXTS = ["true", " YES ", "t", "0", "No", "maybe", ""]
-DATE_TEXTS = [f"2026-03-{day}" for day in (20, 21, 25, 31)] * 3 + ["2026-04-20", "2026-02-30", "2026-3-1"]
+DATE_TEXTS = [f"2026-03-{day}" for day in (20, 21, 25, 31)] * 3
+DATE_TEXTS += ["2026-04-20", "2026-02-30", "2026-3-1"]
 CITIES = ["Velmora", " velmora ", "SÃO VERITH", "São Verith", ""]
 TEXTS = {
     "email": [f"{name}@shop.example" for name in "abcdefghijklmnopqrstA"] + ["a@b.example\n", "no"],
@@ -57,7 +61,8 @@ LOG_EVENTS = {
 }
 FILE_STEMS = ["a", "b c", "d+e%20", "f[1]{2}*", "g/h", "ü#?", "day=1/i", "j\\k"]
 HIDDEN_STEMS = ["_draft", ".part", "_day=1/a", "tmp/_a"]
-BROKEN_JSON = ['{"a": 1', "[1, 2]", '[{"a": 1}, null]', "{} {}", "{},{}", "null", '"text"', " ", "{'a': 1}"]
+BROKEN_JSON = ['{"a": 1', "[1, 2]", '[{"a": 1}, null]', "{} {}", "{},{}"]
+BROKEN_JSON += ["null", '"text"', " ", "{'a': 1}"]
 
 
 class AwkwardExport:
@@ -159,7 +164,7 @@ class AwkwardExport:
 
         time = f"{self.moment():%Y-%m-%d %H:%M:%S}"
         head = self.pick([time] * 25 + [f"{time}.5", f" {time}", "2026-02-30 10:00:00", ""])
-        pairs = [f"{field.raw_name}={value(field.raw_name, field.data_type)}" for field in feed.fields]
+        pairs = [f"{f.raw_name}={value(f.raw_name, f.data_type)}" for f in feed.fields]
         extra = self.pick(feed.fields)
         pairs.append(f"{self.pick(['', 'old_', '&'])}{extra.raw_name}={self.pick(['', '3'])}")
         self.random.shuffle(pairs)
@@ -182,6 +187,7 @@ class AwkwardExport:
         rows = []
         for offset in self.random.sample([*range(900, 1200), *range(65_500, 65_600), 2**40], 320):
             feed = FEEDS[self.pick(CHANGE_FEEDS)]
+            usable = json.dumps(self.envelope(feed)).encode()
             odd = [None, b"", b'{"a": "\xff"}', b"{ }\n", b"[{}]", self.pick(BROKEN_JSON).encode()]
             rows.append(
                 {
@@ -189,7 +195,7 @@ class AwkwardExport:
                     "topic_partition": self.pick([0, 0, 2, 10]),
                     "message_offset": offset,
                     "message_time": self.moment(),
-                    "message_value": self.pick([json.dumps(self.envelope(feed)).encode()] * 30 + odd),
+                    "message_value": self.pick([usable] * 30 + odd),
                 }
             )
         return rows + rows[:30]
@@ -218,7 +224,8 @@ class AwkwardExport:
             return self.pick([*(IDS if data_type == "bigint" else AMOUNTS[:20]), "n/a", "3", 2**70])
 
         record = {f.name: self.maybe(value(f.name, f.data_type)) for f in feed.fields}
-        record["meta"] = self.pick([None, 1, {"a": {"b": {"c": [{"d": 1}]}}, "a.b": {}, "ok": True}])
+        nested = {"a": {"b": {"c": [{"d": 1}]}}, "a.b": {}, "ok": True}
+        record["meta"] = self.pick([None, 1, nested])
         return {name: member for name, member in record.items() if self.maybe(True)}
 
     def file_content(self, feed: Feed) -> str:
@@ -245,7 +252,8 @@ class AwkwardExport:
             "only_broken/a.json": "{",
             "orders/0.json": json.dumps(self.envelope(FEEDS["orders"])),
             "config/data_quality_rules.csv": (
-                'enabled, table_name ,note,rule_value\r\n Y ,orders,x,"a,""b"""\r\n\r\nno,\r\n,gifts'
+                "enabled, table_name ,note,rule_value\r\n"
+                ' Y ,orders,x,"a,""b"""\r\n\r\nno,\r\n,gifts'
             ),
         }
         for feed in FEEDS.values():
@@ -254,7 +262,11 @@ class AwkwardExport:
                 contents[f"{feed.name}/{stem}.{extension}"] = self.file_content(feed)
         fractions = [timedelta(0), timedelta(microseconds=999_999)]
         return [
-            {"file_path": path, "file_content": text, "modified_at": self.moment() + self.pick(fractions)}
+            {
+                "file_path": path,
+                "file_content": text,
+                "modified_at": self.moment() + self.pick(fractions),
+            }
             for path, text in contents.items()
         ]
 
@@ -262,15 +274,18 @@ class AwkwardExport:
         feed = FEEDS[self.pick(RULED_FEEDS)]
         column, data_type = self.pick(list(feed.columns.items()))
         numbers = [name for name, kind in feed.columns.items() if kind in NUMERIC_TYPES]
-        on_numbers = [(kind, self.pick(["2.675", " 10 ", "-.5", "1000"])) for kind in THRESHOLD_RULES]
+        thresholds = ["2.675", " 10 ", "-.5", "1000"]
+        on_numbers = [(kind, self.pick(thresholds)) for kind in THRESHOLD_RULES]
         on_numbers.append(("less_than_equal_column", self.pick(numbers or ["vendor_id"])))
         on_text = [("regex", r"^\S"), ("regex", "[a-z]"), ("allowed_values", "a, b ,CARD,,u")]
-        usable = on_numbers if column in numbers else on_text if data_type == "string" else []
-        unusable = [("regex", "(["), ("less_than", "ten"), ("unique", None), ("allowed_values", None)]
+        broken = [("regex", "(["), ("less_than", "ten"), ("unique", None), ("allowed_values", None)]
 
         enabled = self.pick([True, False, None])
-        any_kind = not enabled or self.random.random() < 0.1
-        kind, value = self.pick([("not_null", None), *(on_numbers + on_text + unusable if any_kind else usable)])
+        if not enabled or self.random.random() < 0.1:
+            demands = on_numbers + on_text + broken
+        else:
+            demands = on_numbers if column in numbers else on_text if data_type == "string" else []
+        kind, value = self.pick([("not_null", None), *demands])
         return {
             "table_name": self.maybe(feed.name),
             "column_name": self.maybe(column, 0.02),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sluicebox.feeds import FEEDS
 from sluicebox.operators.frames import literal_rows
 from sluicebox.plans.bronze import with_lineage
-from sluicebox.sources.json_files import explode_records
+from sluicebox.sources.json_files import explode_feed
 from sluicebox.sources.topics import MESSAGE_SCHEMA
 
 
@@ -29,7 +29,7 @@ def micros(text: str) -> int:
 LOADED = at("2026-03-02 00:10:00")
 
 VALID_IMAGES = {
-    "customers": {"customer_id": 1, "first_name": "Ada", "last_name": "Vel", "email": "a@v.example"},
+    "customers": {"customer_id": 1, "first_name": "Ada", "last_name": "Ve", "email": "a@v.example"},
     "orders": {
         "order_id": 1,
         "customer_id": 1,
@@ -46,7 +46,7 @@ VALID_IMAGES = {
         "item_total": 10.0,
         "discount_amount": 0.0,
     },
-    "payments": {"payment_id": 1, "order_id": 1, "payment_amount": 10.0, "payment_status": "SUCCESS"},
+    "payments": {"payment_id": 1, "order_id": 1, "payment_amount": 10, "payment_status": "SUCCESS"},
 }
 
 
@@ -63,8 +63,7 @@ def bronze_changes(spark: SparkSession, feed: str, envelopes: list[dict]) -> Dat
     """Envelopes as bronze rows, from one file each."""
     files = [(json.dumps(item), f"{feed}/{n:04d}.json", LOADED) for n, item in enumerate(envelopes)]
     schema = "text string, source_file_name string, ingestion_timestamp timestamp"
-    records = explode_records(literal_rows(spark, files, schema), FEEDS[feed].raw_schema)
-    return with_lineage(records, feed)
+    return with_lineage(explode_feed(literal_rows(spark, files, schema), FEEDS[feed]), feed)
 
 
 def message(topic: str, offset: int, value: dict | bytes | None, partition: int = 0) -> tuple:

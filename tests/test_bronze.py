@@ -84,11 +84,12 @@ def test_only_enabled_sources_of_the_asked_type_and_a_known_format_load(warehous
 
 
 def test_malformed_json_is_set_aside_and_before_keeps_its_types(warehouse, raw, load):
-    raw.put("orders/good.json", [change("orders", 1), change("orders", 2, customer_id="n/a")])
+    raw.put("orders/good.json", [change("orders", 1), change("orders", 2, 5, customer_id="n/a")])
     raw.put("orders/cut.json", '{"payload": {"op": "c"')
     load()
     orders = read_bronze(warehouse, "orders")
-    assert set(bag(orders, "record_position", "payload.after.customer_id")) == {(0, 1), (1, None)}
+    events = bag(orders, "record_position", "payload.op", "payload.after.customer_id")
+    assert set(events) == {(0, "u", 1), (1, None, None)}
     assert orders.select("payload.before.order_id").dtypes == [("order_id", "bigint")]
     assert set(bag(warehouse.read(MALFORMED_TABLE), "source_file_name", "string(content)")) == {
         ("orders/cut.json", '{"payload": {"op": "c"')
@@ -96,8 +97,10 @@ def test_malformed_json_is_set_aside_and_before_keeps_its_types(warehouse, raw,
 
 
 def test_csv_columns_bind_by_name_and_the_rest_is_rescued(warehouse, raw, load):
-    raw.put("vendor_master/a.csv", 'vendor_name, vendor_id ,note\r\n"Ash, ""Ltd""",V1,,x\r\n\r\nB\r\n')
-    raw.put("vendor_master/b.CSV", "vendor_id,z,a,vendor_id\n V2,{1},é,again\nvendor_id,z,a,vendor_id")
+    reordered = ["vendor_name, vendor_id ,note", '"Ash, ""Ltd""",V1,,x', "", "B", ""]
+    repeated = ["vendor_id,z,a,vendor_id", " V2,{1},é,again", "vendor_id,z,a,vendor_id"]
+    raw.put("vendor_master/a.csv", "\r\n".join(reordered))
+    raw.put("vendor_master/b.CSV", "\n".join(repeated))
     load()
     vendors = read_bronze(warehouse, "vendor_master")
     assert set(bag(vendors, "vendor_id", "vendor_name", "rescued_data")) == {

@@ -64,9 +64,8 @@ def test_a_steward_relaxes_a_rule_and_releases_a_row(spark, shop, tmp_path, caps
         return capsys.readouterr().out
 
     assert "orders/free.json" in run("quarantine", "orders")
-    rule_file.write_text(
-        "table_name,column_name,rule_type,enabled\norders,order_id,not_null,y\norders,town,not_null,n"
-    )
+    header = "table_name,column_name,rule_type,enabled"
+    rule_file.write_text(f"{header}\norders,order_id,not_null,y\norders,town,not_null,n")
     assert "unknown_column" in run("load-rules", str(rule_file))
     assert "released" in run("release")
     assert "orders/free.json" in run("show", "silver.orders")

@@ -57,8 +57,9 @@ def test_a_day_on_sample_data_matches_sql_over_history_plus_new_files(spark, sam
         fields = ", ".join(f"fields['{field}'] AS {field}" for field in FEEDS[name].field_names)
         new = f"SELECT {fields}, {origin} FROM csv_rows WHERE folder = '{name}'"
         add_rows(connection, name, f"{new} AND {unloaded(name)}")
-    new = f"SELECT line AS raw_line, folder AS source_system, {origin} FROM file_lines"
-    add_rows(connection, "log_lines", f"{new} WHERE folder IN {LOG_FEEDS} AND {unloaded('log_lines')}")
+    new = f"""SELECT line AS raw_line, folder AS source_system, {origin}
+              FROM file_lines WHERE folder IN {LOG_FEEDS}"""
+    add_rows(connection, "log_lines", f"{new} AND {unloaded('log_lines')}")
 
     expected = connection.sql(STATEMENTS["layer_row_counts"]).to_arrow_table()
     assert_same_rows(daily_run_end_to_end(spark, data_dir).toArrow(), expected)

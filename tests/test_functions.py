@@ -43,7 +43,11 @@ def evaluate(spark):
             {"10.005": Decimal("10.01"), "-.125": Decimal("-0.13"), " 7. ": Decimal(7)},
             ["99999999.995", "1,200", "¤5", "1e3", ".", "NaN"],
         ),
-        ("boolean", {" TRUE ": True, "y": True, "1": True, "No": False, "f": False}, ["maybe", "2"]),
+        (
+            "boolean",
+            {" TRUE ": True, "y": True, "1": True, "No": False, "f": False},
+            ["maybe", "2"],
+        ),
     ],
 )
 def test_text_is_typed_or_null(evaluate, data_type, readable, unreadable):

@@ -32,7 +32,8 @@ def rng() -> random.Random:
 
 
 def test_the_latest_row_is_the_greatest_with_null_lowest(spark):
-    rows = [(1, None, "z"), (1, 5, "a"), (1, 5, "b"), (None, 1, "a"), (None, 2, None), (2, None, None)]
+    rows = [(1, None, "z"), (1, 5, "a"), (1, 5, "b")]
+    rows += [(None, 1, "a"), (None, 2, None), (2, None, None)]
     df = literal_rows(spark, rows, "id int, lsn int, file string")
     winners = {(1, 5, "b"), (None, 2, None), (2, None, None)}
     assert bag(latest_per_key(df, ["id"], ["lsn", "file"])) == Counter(winners)
@@ -147,7 +148,8 @@ def test_pair_counts_do_not_depend_on_which_baskets_count_as_large(spark, rng, s
     baskets = [sorted(rng.sample(range(70), size)) for size in sizes]
     counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     members = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    pairs = recurring_pairs(literal_rows(spark, members, "basket int, item int"), small_basket_items)
+    df = literal_rows(spark, members, "basket int, item int")
+    pairs = recurring_pairs(df, small_basket_items)
     assert bag(pairs) == Counter((*pair, count) for pair, count in counts.items() if count >= 2)
 
 

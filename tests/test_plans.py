@@ -36,7 +36,8 @@ def test_silver_needs_no_shuffle_and_no_python(export, feed):
 
 
 def test_one_log_is_picked_in_the_scan(export):
-    assert "EqualTo(source_system,app_events_logs)" in physical_plan(export.silver("app_events_logs"))
+    plan = physical_plan(export.silver("app_events_logs"))
+    assert "EqualTo(source_system,app_events_logs)" in plan
 
 
 def test_a_summary_reads_only_the_nested_fields_that_it_needs(export):

@@ -49,7 +49,8 @@ def test_thresholds_of_any_length_compare_exactly(spark, rule_type, compare):
     for index, column in enumerate(df.columns):
         for threshold in thresholds:
             kept = keep_valid(df, [Rule("product_catalog", column, rule_type, threshold)])
-            assert set(bag(kept)) == {row for row in rows if compare(row[index], Decimal(threshold))}
+            expected = {row for row in rows if compare(row[index], Decimal(threshold))}
+            assert set(bag(kept)) == expected
 
 
 @pytest.mark.parametrize(

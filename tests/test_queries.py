@@ -41,7 +41,8 @@ def check(spark, name: str, data_dir: str) -> None:
     plan = physical_plan(result)
     assert not [operator for operator in UNSCALABLE if operator in plan]
 
-    actual, expected = result.toArrow(), run_sql(STATEMENTS[PARTLY_STATED.get(name, name)], data_dir)
+    actual = result.toArrow()
+    expected = run_sql(STATEMENTS[PARTLY_STATED.get(name, name)], data_dir)
     if name in PARTLY_STATED:
         actual = actual.select(expected.column_names)
     assert_same_rows(actual, expected)

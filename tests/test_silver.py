@@ -70,8 +70,8 @@ def test_a_refused_table_keeps_its_old_rows_and_the_others_go_on(spark, warehous
 
 def test_a_quarantined_row_keeps_its_nulls_and_is_restored_exactly(spark, warehouse, promote):
     feed = FEEDS["order_items"]
-    odd = {"order_item_id": 2**62 + 1, "quantity": None, "created_at": -1, "unit_price": 99999999.99}
-    events = [change(feed.name, 1, **odd), {"payload": {"op": '"é\\'}}]
+    odd = {"order_item_id": 2**62 + 1, "quantity": None, "created_at": -1}
+    events = [change(feed.name, 1, unit_price=99999999.99, **odd), {"payload": {"op": '"é\\'}}]
     promote(order_items=events)
     stored = warehouse.read(QUARANTINE_TABLE)
     assert [list(json.loads(text)) for text in bag(stored, "record_data")] == [[*feed.columns]] * 2
@@ -100,7 +100,7 @@ def test_a_replay_that_stops_halfway_releases_each_row_once(spark, warehouse, pr
         patch.setattr(silver, "store_rejected", stop)
         silver.replay_quarantine(warehouse, ["orders"])
 
-    assert bag(silver.replay_quarantine(warehouse, ["orders"]), "outcome") == {"released": 1, "held": 1}
-    assert bag(silver.replay_quarantine(warehouse, ["orders"]), "outcome") == {"held": 1}
+    for outcomes in ({"released": 1, "held": 1}, {"held": 1}):
+        assert bag(silver.replay_quarantine(warehouse, ["orders"]), "outcome") == outcomes
     assert bag(warehouse.read("silver.orders"), "cdc_lsn") == {1: 1, 2: 1}
     assert bag(warehouse.read(QUARANTINE_TABLE), "failed_rules") == {relaxed.label: 1}

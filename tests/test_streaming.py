@@ -156,7 +156,7 @@ def test_a_late_answer_replaces_no_answer(warehouse, parsed):
 
 
 @pytest.mark.parametrize("max_lateness, days", [(None, {1, 20}), ("2 days", {20})])
-def test_late_gateway_lines_count_unless_a_limit_is_asked_for(warehouse, parsed, max_lateness, days):
+def test_late_gateway_lines_count_unless_a_limit_is_set(warehouse, parsed, max_lateness, days):
     failures = ["12:00:00 ERROR gateway=g event=PAYMENT_FAILED"] * 5
     for day in ("2026-03-20", "2026-03-01"):
         lines = parsed("payment_gateway_logs", *failures, day=day)

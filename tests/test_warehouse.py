@@ -58,9 +58,9 @@ def test_slices_are_replaced_independently_even_by_nothing(spark, warehouse):
     def fill(store):
         warehouse.replace_slice(TABLE, spark.range(1), store=store)
 
-    run_for_each(spark, fill, ["007", "b", "c"])
+    run_for_each(spark, fill, ["007", "b", "c d/e=[f]%"])
     warehouse.replace_slice(TABLE, spark.range(5, 6), store="b")
-    warehouse.replace_slice(TABLE, spark.range(0), store="c")
+    warehouse.replace_slice(TABLE, spark.range(0), store="c d/e=[f]%")
     assert bag(warehouse.read(TABLE)) == {(0, "007"): 1, (5, "b"): 1}
     with pytest.raises(SchemaMismatchError, match="partitioned"):
         warehouse.append(TABLE, warehouse.read(TABLE))
