@@ -7,7 +7,6 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,12 +15,12 @@ from sluicebox.governance.catalog import Catalog
 from sluicebox.plans.bronze import stream_feed
 from sluicebox.plans.conform import conform
 from sluicebox.plans.daily_run import STAGES, DailyRun, layer_row_counts
-from sluicebox.plans.maintenance import GOLD_UPKEEP, maintain_tables, store_expired_files
+from sluicebox.plans.maintenance import GOLD_UPKEEP, maintain_tables, sweep_tables
 from sluicebox.plans.silver import replay_quarantine
 from sluicebox.quality import rules
 from sluicebox.quality.quarantine import QUARANTINE_TABLE, inspect_quarantine
 from sluicebox.queries.index import QUERIES
-from sluicebox.session import build_session, run_for_each
+from sluicebox.session import build_session
 from sluicebox.sources.endpoints import pull_responses, requests_for
 from sluicebox.sources.landing import RETENTION, EmptyLandingError
 from sluicebox.sources.topics import subscribe, topic_routes
@@ -41,7 +40,7 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 def daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Load new raw files, rebuild silver and gold, and record the evidence."""
     warehouse = Warehouse(spark, args.warehouse)
-    DailyRun(warehouse, args.raw, args.use_file_times).run(args.stages)
+    DailyRun(warehouse, args.raw, args.use_file_times, args.incremental).run(args.stages)
     return layer_row_counts(warehouse) if "gold" in args.stages else None
 
 
@@ -111,10 +110,8 @@ def release(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def maintain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Compact and cluster the facts, and list every table's files that are past retention."""
     warehouse, retention = Warehouse(spark, args.warehouse), timedelta(hours=args.retention_hours)
-    others = [table for table in warehouse.tables() if table not in GOLD_UPKEEP]
-    list_expired = partial(store_expired_files, warehouse, as_of=utc_now(), retention=retention)
-    run_for_each(spark, list_expired, others)
-    return maintain_tables(warehouse, retention=retention)
+    sweep_tables(warehouse, set(warehouse.tables()) - set(GOLD_UPKEEP), retention)
+    return maintain_tables(warehouse, GOLD_UPKEEP, retention)
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -149,6 +146,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub = add(daily, "warehouse", "raw")
     sub.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
     sub.add_argument("--use-file-times", action="store_true", help="date rows by their files")
+    sub.add_argument("--incremental", action="store_true", help="screen only new loads for silver")
 
     sub = add(pull, "raw")
     sub.add_argument("--endpoint", nargs=2, action="append", required=True, metavar=("FEED", "URL"))

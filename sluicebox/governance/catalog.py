@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
@@ -15,7 +14,7 @@ from sluicebox.quality.quarantine import QUARANTINE_PARTITIONS, QUARANTINE_SCHEM
 from sluicebox.quality.rules import RULE_SCHEMA, RULE_TABLE
 from sluicebox.session import run_for_each
 from sluicebox.sources.registry import REGISTRY_SCHEMA, REGISTRY_TABLE
-from sluicebox.sources.warehouse import LAYERS, NULL_PARTITION, Warehouse
+from sluicebox.sources.warehouse import LAYERS, Warehouse
 
 # Schema and partition columns of each governance table.
 GOVERNANCE_TABLES = {
@@ -28,8 +27,8 @@ GOVERNANCE_TABLES = {
 }
 
 
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _sql_text(text: str | None) -> str:
+    return "NULL" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 @dataclass(frozen=True)
@@ -68,24 +67,17 @@ class Catalog:
         """Point the catalog at a table's live folders. Repeat it after the table is rewritten."""
         warehouse = self.warehouse
         columns = f"({warehouse.read(table).schema.toDDL()}) USING parquet"
-        folders, partition_by = warehouse.live_folders(table), warehouse.partition_columns(table)
-        if not partition_by:
-            self._define(table, f"{columns} LOCATION {_sql_text(folders[0])}")
-            return
-
-        def partition(folder: str) -> str:
-            pairs = (segment.split("=", 1) for segment in folder.split("/")[-len(partition_by) :])
-            values = ", ".join(
-                f"{column} = {'NULL' if value == NULL_PARTITION else _sql_text(unquote(value))}"
-                for column, value in pairs
-            )
-            return f"PARTITION ({values}) LOCATION {_sql_text(folder)}"
-
-        home = _sql_text(warehouse.folder(table))
-        self._define(table, f"{columns} PARTITIONED BY ({', '.join(partition_by)}) LOCATION {home}")
-        if folders:
-            partitions = " ".join(map(partition, folders))
-            warehouse.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD {partitions}")
+        if partition_by := warehouse.partition_columns(table):
+            columns += f" PARTITIONED BY ({', '.join(partition_by)})"
+        location = warehouse.folder(table) if partition_by else warehouse.live_folders(table)[0]
+        self._define(table, f"{columns} LOCATION {_sql_text(location)}")
+
+        additions = []
+        for folder, values in warehouse.partitions(table).items():
+            spec = ", ".join(f"{column} = {_sql_text(value)}" for column, value in values.items())
+            additions.append(f"PARTITION ({spec}) LOCATION {_sql_text(folder)}")
+        if additions:
+            warehouse.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD {' '.join(additions)}")
 
     def _define(self, table: str, definition: str) -> None:
         spark, name = self.warehouse.spark, self.qualified(table)

@@ -22,8 +22,13 @@ from sluicebox.session import persisted, run_for_each
 from sluicebox.sources.csv_files import bind_by_header, headers, place_lines
 from sluicebox.sources.filesystem import FileSystem, literal_path, small_file_settings
 from sluicebox.sources.json_files import explode_feed, explode_records, set_aside
-from sluicebox.sources.landing import RAW_PREFIX
-from sluicebox.sources.registry import FORMAT_OF_EXTENSION, REGISTRY_TABLE, enabled_sources
+from sluicebox.sources.landing import RAW_PREFIX, list_files
+from sluicebox.sources.registry import (
+    FORMAT_OF_EXTENSION,
+    REGISTRY_TABLE,
+    enabled_sources,
+    refresh_registry,
+)
 from sluicebox.sources.warehouse import Warehouse
 from sluicebox.streaming.runner import FILE_SOURCE_OPTIONS, drain, stream_of
 from sluicebox.timing import Span, timed
@@ -70,6 +75,12 @@ def load_bronze(
         return run_for_each(warehouse.spark, load, sources)
 
 
+def discover_and_load(warehouse: Warehouse, raw_root: str) -> dict[str, Span]:
+    """Register whatever sources the raw zone holds now, and load their new files."""
+    refresh_registry(warehouse, list_files(warehouse.spark, raw_root))
+    return load_bronze(warehouse, raw_root)
+
+
 def bronze_schema(feed: Feed) -> str:
     """Columns of a feed's bronze table: the raw fields, the format's own column, and lineage."""
     added = _FORMAT_COLUMNS.get(feed.file_format, {}) | _LINEAGE

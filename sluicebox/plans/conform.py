@@ -16,7 +16,7 @@ _DECODERS = {MONEY: f"try_cast({{}} AS {MONEY})", "timestamp": "timestamp_micros
 def conform(bronze: DataFrame, feed: Feed) -> DataFrame:
     """The feed's typed columns followed by bronze's lineage. A bad value becomes null."""
     shape = {Kind.CHANGES: flatten_changes, Kind.SNAPSHOT: type_snapshot, Kind.LOG: parse_log}
-    return shape[feed.kind](bronze.drop("load_id"), feed)
+    return shape[feed.kind](bronze, feed)
 
 
 def type_snapshot(bronze: DataFrame, feed: Feed) -> DataFrame:

@@ -14,6 +14,7 @@ from sluicebox.governance import audit, sla, validation
 from sluicebox.operators.frames import table_counts
 from sluicebox.plans.bronze import load_bronze, read_bronze
 from sluicebox.plans.gold import GOLD_TABLES, build_gold
+from sluicebox.plans.incremental import refresh_silver
 from sluicebox.plans.silver import rebuild_silver
 from sluicebox.quality.quarantine import QUARANTINE_TABLE, SILVER_STAGE, count_quarantined
 from sluicebox.sources.landing import MANIFEST_TABLE, check_landing
@@ -31,12 +32,14 @@ class DailyRun:
     """The stages of a day. They share nothing but stored tables, and each is safe to repeat.
 
     After a stop, run all stages again or only those that remain; no file is loaded twice either
-    way. Scheduling and retries are left to whatever submits the job.
+    way. Scheduling and retries are left to whatever submits the job. An `incremental` run screens
+    only the new bronze loads instead of rebuilding silver.
     """
 
     warehouse: Warehouse
     raw_root: str
     use_file_times: bool = False
+    incremental: bool = False
 
     def run(self, stages: Collection[str] = STAGES) -> None:
         """Run the named stages in their fixed order. The first failure ends the run."""
@@ -56,7 +59,8 @@ class DailyRun:
         self._record("bronze", spans)
 
     def silver(self) -> None:
-        self._record("silver", rebuild_silver(self.warehouse, SILVER_FEEDS))
+        promote = refresh_silver if self.incremental else rebuild_silver
+        self._record("silver", promote(self.warehouse, SILVER_FEEDS))
 
     def gold(self) -> None:
         self._record("gold", build_gold(self.warehouse))

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import chain
 from typing import NamedTuple
 
@@ -199,3 +200,21 @@ def maintain_tables(
 
     reports = run_for_each(warehouse.spark, maintain, upkeep).values()
     return literal_rows(warehouse.spark, chain.from_iterable(reports), _REPORT_SCHEMA)
+
+
+def sweep_tables(
+    warehouse: Warehouse, tables: Collection[str], retention: timedelta = RETENTION
+) -> None:
+    """Upkeep for tables that are not clustered: store the list of their files past retention.
+
+    Partitioned gold and governance tables are compacted first, because every batch and every
+    rerun leaves them one more folder to look through.
+    """
+    patched = [
+        table
+        for table in warehouse.tables("gold", "governance")
+        if table in tables and table != HISTORY_TABLE and warehouse.partition_columns(table)
+    ]
+    run_for_each(warehouse.spark, partial(compact, warehouse), patched)
+    list_expired = partial(store_expired_files, warehouse, as_of=utc_now(), retention=retention)
+    run_for_each(warehouse.spark, list_expired, set(tables) - {EXPIRED_TABLE})

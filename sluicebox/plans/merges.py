@@ -30,7 +30,7 @@ from sluicebox.plans.upserts import (
     upsert_latest,
     with_bucket,
 )
-from sluicebox.quality.quarantine import store_rejected
+from sluicebox.quality.quarantine import store_rejected_batch
 from sluicebox.quality.rules import RuleBook
 from sluicebox.quality.screening import split_by_rules
 from sluicebox.session import checkpoint, persisted, run_together
@@ -76,7 +76,7 @@ def _screen_messages(
         rejected = rejected.unionByName(unplaced.where("failed_rules <> ''"))
         run_together(
             warehouse.spark,
-            lambda: store_rejected(warehouse, rejected, feed, MERGE_STAGE, batch_name),
+            lambda: store_rejected_batch(warehouse, rejected, feed, MERGE_STAGE, batch_name),
             lambda: set_malformed_aside(warehouse, classified, f"{feed.name}-{batch_name}"),
         )
     return valid

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -75,26 +76,38 @@ def rebuild_silver(warehouse: Warehouse, feeds: Sequence[str]) -> dict[str, Span
 
 def _promote(warehouse: Warehouse, feed: Feed, bronze: DataFrame, rules: RuleBook) -> list[int]:
     """Write one table's valid and rejected rows, and count both from the written files' footers."""
+    table = f"silver.{feed.name}"
 
     def write_valid(rows: DataFrame) -> int:
-        table = f"silver.{feed.name}"
-        warehouse.overwrite(table, _processed(rows), replace_schema=True)
+        warehouse.overwrite(table, stamp_processed(rows), replace_schema=True)
         return warehouse.read(table).count()
 
     def write_rejected(rows: DataFrame) -> int:
         store_rejected(warehouse, rows, feed)
         return quarantine_slice(warehouse.read(QUARANTINE_TABLE), feed).count()
 
-    typed = conform(bronze, feed)
+    typed = conform(bronze.drop("load_id"), feed)
     if feed.name not in RULED_FEEDS:
         return [write_valid(typed), 0]
     # Two shuffle-free scans of Parquet cost less than caching a whole table between two writes.
     valid, rejected = split_by_rules(typed, rules.complete(feed.name))
+    mark_unfinished(warehouse, table)
     writes = partial(write_valid, valid), partial(write_rejected, rejected)
     return run_together(warehouse.spark, *writes)
 
 
-def _processed(rows: DataFrame) -> DataFrame:
+def mark_unfinished(warehouse: Warehouse, table: str) -> None:
+    """Keep a later refresh from trusting a table whose whole quarantine is about to be replaced.
+
+    The mark is an empty partition that no set of rules owns. It goes when the table is overwritten.
+    """
+    if warehouse.partitions(table):
+        mark = dict.fromkeys(warehouse.partition_columns(table), "unfinished")
+        warehouse.replace_slice(table, warehouse.read(table).limit(0), **mark)
+
+
+def stamp_processed(rows: DataFrame) -> DataFrame:
+    """Add the time at which rows enter silver."""
     return rows.withColumn("processed_timestamp", F.current_timestamp())
 
 
@@ -114,9 +127,18 @@ def replay_quarantine(warehouse: Warehouse, feeds: Iterable[str] = CHANGE_FEEDS)
         # The few released ids filter silver first, so that silver itself need not be shuffled.
         present = look_up(warehouse.read(table).select(*event_id), released, event_id, "left_semi")
         missing = with_lineage(look_up(released, present, event_id, "left_anti"), name)
-        warehouse.append(table, _processed(missing))
+        _append_released(warehouse, table, stamp_processed(missing.drop("load_id")))
         store_rejected(warehouse, held, feed)
         outcomes = union_labelled({"released": released, "held": held}, "outcome")
         return outcomes.selectExpr("source_file_name", f"{feed.key} AS record_id", "outcome")
 
     return union_labelled(run_for_each(warehouse.spark, replay, feeds), "table_name")
+
+
+def _append_released(warehouse: Warehouse, table: str, rows: DataFrame) -> None:
+    """In a table that is refreshed load by load, released rows get a partition of their own."""
+    if partition_by := warehouse.partition_columns(table):
+        own = dict.fromkeys(partition_by, F.lit(f"released-{uuid.uuid4().hex}"))
+        warehouse.replace_partitions(table, rows.withColumns(own), partition_by)
+    else:
+        warehouse.append(table, rows)

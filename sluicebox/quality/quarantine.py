@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ _JSON_OPTIONS = {
 }
 
 
-def to_quarantine(rejected: DataFrame, feed: Feed) -> DataFrame:
+def to_quarantine(rejected: DataFrame, feed: Feed, stage: str = SILVER_STAGE) -> DataFrame:
     """Wrap a feed's rejected rows, with their `failed_rules`, in the quarantine's columns."""
     position = F.col("record_position") if "record_position" in rejected.columns else F.lit(None)
     return rejected.select(
@@ -42,22 +44,34 @@ def to_quarantine(rejected: DataFrame, feed: Feed) -> DataFrame:
         "source_file_name",
         position.cast("int").alias("record_position"),
         F.current_timestamp().alias("error_timestamp"),
+        F.lit(feed.name).alias("table_name"),
+        F.lit(stage).alias("stage"),
+        (F.col("load_id") if "load_id" in rejected.columns else F.lit(ALL_LOADS)).alias("load_id"),
     )
 
 
 def store_rejected(
-    warehouse: Warehouse,
-    rejected: DataFrame,
-    feed: Feed,
-    stage: str = SILVER_STAGE,
-    load_id: str = ALL_LOADS,
+    warehouse: Warehouse, rejected: DataFrame, feed: Feed, keep_loads: Collection[str] = ()
 ) -> None:
-    """Replace one slice of the quarantine, even with no rows, so that reruns never pile up.
+    """Replace what silver rejected from a feed, even by no rows, so that reruns never pile up.
 
-    A full rebuild owns one slice per table. An incremental job passes its `load_id` and owns one
-    slice per batch.
+    Only the records of `keep_loads`, which were not screened again, stay.
     """
+    outdated = [
+        partition
+        for partition in warehouse.partitions(QUARANTINE_TABLE).values()
+        if (partition["table_name"], partition["stage"]) == (feed.name, SILVER_STAGE)
+        and partition["load_id"] not in keep_loads
+    ]
     records = to_quarantine(rejected, feed)
+    warehouse.replace_partitions(QUARANTINE_TABLE, records, QUARANTINE_PARTITIONS, clear=outdated)
+
+
+def store_rejected_batch(
+    warehouse: Warehouse, rejected: DataFrame, feed: Feed, stage: str, load_id: str
+) -> None:
+    """Add what a merge or a stream rejected from one batch. A repeated batch replaces its own."""
+    records = to_quarantine(rejected, feed, stage)
     warehouse.replace_slice(
         QUARANTINE_TABLE, records, table_name=feed.name, stage=stage, load_id=load_id
     )
@@ -73,7 +87,7 @@ def restore_rows(quarantine: DataFrame, feed: Feed, stage: str = SILVER_STAGE) -
     schema = ", ".join(f"{name} {data_type}" for name, data_type in feed.columns.items())
     # As a generator, the parse runs once per row however many later filters read its fields.
     fields = F.inline(F.array(F.from_json("record_data", schema, _JSON_OPTIONS)))
-    return quarantine_slice(quarantine, feed, stage).select(fields, "record_position")
+    return quarantine_slice(quarantine, feed, stage).select(fields, "record_position", "load_id")
 
 
 def count_quarantined(quarantine: DataFrame, stage: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from sluicebox.functions.times import from_epoch_millis
 from sluicebox.governance.validation import silver_check, validate_counts
 from sluicebox.operators.frames import look_up, union_all
 from sluicebox.operators.timeline import Timeline
-from sluicebox.plans.bronze import load_bronze, read_bronze
+from sluicebox.plans.bronze import discover_and_load, read_bronze
 from sluicebox.plans.silver import rebuild_silver
 from sluicebox.queries.export import Export, new_warehouse
 from sluicebox.session import checkpoint, scratch_folder
@@ -67,7 +67,7 @@ def change_topics_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     Nothing is lost on the way if landed equals bronze, and bronze equals valid plus rejected.
     """
     warehouse, raw_root = _landed_topics(spark, data_dir)
-    _discover_and_load(warehouse, raw_root)
+    discover_and_load(warehouse, raw_root)
     rebuild_silver(warehouse, CHANGE_FEEDS)
     checks = [silver_check(name)._replace(name=name) for name in CHANGE_FEEDS]
     counts = validate_counts(warehouse, checks).withColumnRenamed("validation_name", "source_name")
@@ -92,21 +92,16 @@ def source_registry_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return enabled_sources(registry).drop("created_at")
 
 
-def _discover_and_load(warehouse: Warehouse, raw_root: str) -> None:
-    refresh_registry(warehouse, list_files(warehouse.spark, raw_root))
-    load_bronze(warehouse, raw_root)
-
-
 def _loaded(spark: SparkSession, data_dir: str, folders: Iterable[str]) -> Warehouse:
     warehouse = new_warehouse(spark)
-    _discover_and_load(warehouse, Export(spark, data_dir).unpack_raw_zone(folders))
+    discover_and_load(warehouse, Export(spark, data_dir).unpack_raw_zone(folders))
     return warehouse
 
 
 def bronze_load_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every registered source, and give each file's row count and whether it was malformed."""
     warehouse, raw_root = new_warehouse(spark), Export(spark, data_dir).unpack_raw_zone()
-    _discover_and_load(warehouse, raw_root)
+    discover_and_load(warehouse, raw_root)
 
     name = "source_file_name"
     traces = [list_files(spark, raw_root).selectExpr(f"file_path AS {name}", "'listed' AS trace")]
@@ -165,7 +160,7 @@ def bronze_api_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     warehouse, raw_root = new_warehouse(spark), scratch_folder(spark, "raw")
     pull_responses(list_files(spark, recordings).withColumn("url", url), raw_root)
-    _discover_and_load(warehouse, raw_root)
+    discover_and_load(warehouse, raw_root)
     columns = ("record_status", "order_id", "customer_id", "product_id", "rating", "delivered_date")
     return _list_records(warehouse, _ENDPOINT_HEADINGS, columns)
 
@@ -202,15 +197,14 @@ def bronze_log_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = look_up(numbered, names.groupBy("folder").count(), ["folder"])
     arrivals = checkpoint(placed.selectExpr("file_path", "if(2 * place <= count + 1, 1, 3) AS run"))
 
-    appended, seen_folders = [], set()
+    appended, earlier_loads = [], set()
     for run in (1, 2, 3):
         write_files(files.join(arrivals.where(f"run = {run}"), "file_path"), raw_root)
-        _discover_and_load(warehouse, raw_root)
+        discover_and_load(warehouse, raw_root)
         for table in warehouse.tables("bronze"):
-            new_folders = set(warehouse.live_folders(table)) - seen_folders
-            seen_folders |= new_folders
-            is_new = F.col("load_id").isin([folder.rpartition("=")[2] for folder in new_folders])
-            appended.append(warehouse.read(table).where(is_new).withColumn("load_run", F.lit(run)))
+            new = warehouse.read(table).where(~F.col("load_id").isin(earlier_loads))
+            appended.append(new.withColumn("load_run", F.lit(run)))
+            earlier_loads |= {values["load_id"] for values in warehouse.partitions(table).values()}
     nothing = read_bronze(warehouse, LOG_FEEDS[0]).withColumn("load_run", F.lit(0)).limit(0)
     return union_all([nothing, *appended]).select(
         "source_system", "source_file_name", "raw_line", "load_run"

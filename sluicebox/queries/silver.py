@@ -7,8 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluicebox.feeds import CHANGE_FEEDS, FEEDS, ORIGIN_COLUMNS, RULED_FEEDS, SNAPSHOT_FEEDS
+from sluicebox.feeds import (
+    CHANGE_FEEDS,
+    FEEDS,
+    ORIGIN_COLUMNS,
+    RULED_FEEDS,
+    SILVER_FEEDS,
+    SNAPSHOT_FEEDS,
+)
 from sluicebox.operators.frames import union_labelled
+from sluicebox.plans.bronze import HISTORY_LOAD, discover_and_load
+from sluicebox.plans.incremental import refresh_silver
 from sluicebox.plans.silver import build_silver, replay_quarantine
 from sluicebox.quality.quarantine import (
     QUARANTINE_TABLE,
@@ -20,7 +29,7 @@ from sluicebox.quality.quarantine import (
 from sluicebox.quality.rules import RuleBook, seed_shipped_rules, store_rules
 from sluicebox.quality.screening import split_by_rules
 from sluicebox.queries.export import Export, new_warehouse
-from sluicebox.session import run_for_each
+from sluicebox.session import run_for_each, run_together
 from sluicebox.sources.warehouse import Warehouse
 
 
@@ -88,6 +97,23 @@ def silver_payment_gateway_logs(spark: SparkSession, data_dir: str) -> DataFrame
     return _silver(spark, data_dir, "payment_gateway_logs")
 
 
+def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promote the exported history, then screen only what the raw files add to bronze.
+
+    Gives each silver table's rows, how many of them the second pass added, and its rejected rows.
+    """
+    export = Export(spark, data_dir)
+    warehouse, raw_root = run_together(spark, export.restore_bronze, export.unpack_raw_zone)
+    refresh_silver(warehouse, SILVER_FEEDS)
+    discover_and_load(warehouse, raw_root)
+    refresh_silver(warehouse, SILVER_FEEDS)
+
+    measures = ("count(*) AS row_count", f"count_if(load_id <> '{HISTORY_LOAD}') AS added_count")
+    counts = {name: warehouse.read(f"silver.{name}").selectExpr(*measures) for name in SILVER_FEEDS}
+    rejected = count_quarantined(warehouse.read(QUARANTINE_TABLE), SILVER_STAGE)
+    return union_labelled(counts, "table_name").join(rejected, "table_name", "left").fillna(0)
+
+
 def _fates_under_stored_rules(export: Export, names: Sequence[str], id_type: str) -> DataFrame:
     """Promote feeds under the export's rule table, and read back where every row went.
 

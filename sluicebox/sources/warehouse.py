@@ -16,7 +16,8 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from posixpath import basename, dirname
+from posixpath import basename
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +28,12 @@ from sluicebox.session import default_settings
 from sluicebox.sources.filesystem import FileSystem, literal_path, small_file_settings
 
 LAYERS = ("bronze", "silver", "gold", "governance")
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _VERSION = "table_version="
 _SCHEMA_FILE = "_schema.json"
 
-# The characters that Spark escapes in the name of a partition folder.
+# How Spark names partition folders: the text for null, and the characters that it escapes.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _UNSAFE_IN_PATHS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
 # Spark's default encoding of timestamps has no statistics, so filters on times could skip nothing.
@@ -83,6 +84,12 @@ class Warehouse:
         versions = self._require(table)
         return self._live_folders(versions, len(self._layout(versions[-1])[1]))
 
+    def partitions(self, table: str) -> dict[str, dict[str, str | None]]:
+        """Each live partition's folder and its values as text; none if there is no such table."""
+        if not self.exists(table) or not (columns := self.partition_columns(table)):
+            return {}
+        return {folder: _partition_values(folder, columns) for folder in self.live_folders(table)}
+
     def read(self, table: str) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
         versions = self._require(table)
@@ -169,10 +176,13 @@ class Warehouse:
 
     def _versions(self, table: str) -> list[str]:
         """Finished folders, oldest first, from the last one that replaced the whole table."""
-        marks = self.files.find(self.folder(table), f"{_VERSION}*/{_SCHEMA_FILE}")
-        versions = [dirname(mark) for mark in marks]
-        wholes = [n for n, version in enumerate(versions) if ".whole." in basename(version)]
-        return versions[max(wholes, default=0) :]
+        versions = []
+        for attempt in reversed(self.files.find(self.folder(table), f"{_VERSION}*")):
+            if self.files.exists(f"{attempt}/{_SCHEMA_FILE}"):
+                versions.append(attempt)
+                if ".whole." in basename(attempt):
+                    break
+        return versions[::-1]
 
     def _require(self, table: str) -> list[str]:
         if versions := self._versions(table):
@@ -218,7 +228,12 @@ def _partition_path(values: Mapping[str, object], partition_by: Sequence[str]) -
 
     def escaped(value: object) -> str:
         if value is None or value == "":
-            return NULL_PARTITION
+            return _NULL_PARTITION
         return _UNSAFE_IN_PATHS.sub(lambda match: f"%{ord(match[0]):02X}", str(value))
 
     return "/".join(f"{column}={escaped(values[column])}" for column in partition_by)
+
+
+def _partition_values(folder: str, partition_by: Sequence[str]) -> dict[str, str | None]:
+    pairs = (segment.split("=") for segment in folder.split("/")[-len(partition_by) :])
+    return {column: None if text == _NULL_PARTITION else unquote(text) for column, text in pairs}

@@ -17,7 +17,7 @@ from sluicebox.functions.times import utc_date
 from sluicebox.plans.conform import conform
 from sluicebox.plans.star import FACTS, Fact
 from sluicebox.plans.upserts import BUCKET, in_partitions, rewrite_partitions, upsert_latest
-from sluicebox.quality.quarantine import store_rejected
+from sluicebox.quality.quarantine import store_rejected_batch
 from sluicebox.quality.rules import RuleBook
 from sluicebox.quality.screening import split_by_rules
 from sluicebox.session import persisted, run_together
@@ -92,7 +92,7 @@ def _follow(
             run_together(
                 warehouse.spark,
                 lambda: apply(fact.changes(valid)),
-                lambda: store_rejected(warehouse, rejected, feed, STREAM_STAGE, load_id),
+                lambda: store_rejected_batch(warehouse, rejected, feed, STREAM_STAGE, load_id),
             )
 
     drain(conform(events, feed), checkpoint_folder(warehouse, f"follow_{feed.name}"), screen)

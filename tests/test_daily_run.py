@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pyarrow as pa
 import pytest
 
 from sluicebox.feeds import CHANGE_FEEDS, FEEDS, LOG_FEEDS, SNAPSHOT_FEEDS
@@ -13,10 +14,11 @@ from sluicebox.plans.daily_run import STAGES, DailyRun, layer_row_counts
 from sluicebox.quality.rules import Rule, UnusableRuleError, rule_rows, store_rules
 from sluicebox.queries.governance import daily_run_end_to_end
 from sluicebox.queries.ingestion import change_topics_to_silver
+from sluicebox.queries.silver import silver_incremental_refresh
 from sluicebox.sources.landing import EmptyLandingError
 from sluicebox.sources.warehouse import Warehouse
 from tests.builders import bag, deliver_small_shop
-from tests.comparison import STATEMENTS, assert_same_rows, connect
+from tests.comparison import STATEMENTS, assert_same_rows, connect, run_sql
 
 
 def add_rows(connection, table: str, rows: str, *, keep_old: bool = True) -> None:
@@ -39,8 +41,14 @@ def change_rows(connection, name: str, envelopes: str) -> str:
         FROM ({envelopes}) AS envelopes(name, time, e)"""
 
 
-def test_a_day_on_sample_data_matches_sql_over_history_plus_new_files(spark, samples):
-    data_dir = str(samples / "sf0.01")
+@pytest.fixture(scope="module")
+def data_dir(samples) -> str:
+    return str(samples / "sf0.01")
+
+
+@pytest.fixture(scope="module")
+def counts_after_the_day(data_dir) -> pa.Table:
+    """The rows of every layer according to SQL, over the history plus the new raw files."""
     connection = connect(data_dir)
     for name in ("json_records", "csv_rows", "file_lines"):
         connection.execute(f"CREATE TABLE {name} AS {STATEMENTS[name]}")
@@ -60,13 +68,26 @@ def test_a_day_on_sample_data_matches_sql_over_history_plus_new_files(spark, sam
     new = f"""SELECT line AS raw_line, folder AS source_system, {origin}
               FROM file_lines WHERE folder IN {LOG_FEEDS}"""
     add_rows(connection, "log_lines", f"{new} AND {unloaded('log_lines')}")
+    return connection.sql(STATEMENTS["layer_row_counts"]).to_arrow_table()
+
+
+def test_a_day_on_sample_data_matches_sql(spark, data_dir, counts_after_the_day):
+    assert_same_rows(daily_run_end_to_end(spark, data_dir).toArrow(), counts_after_the_day)
+
 
-    expected = connection.sql(STATEMENTS["layer_row_counts"]).to_arrow_table()
-    assert_same_rows(daily_run_end_to_end(spark, data_dir).toArrow(), expected)
+def test_an_incremental_refresh_adds_just_the_new_rows(spark, data_dir, counts_after_the_day):
+    history = run_sql(STATEMENTS["layer_row_counts"], data_dir)
+    before, after = (
+        {row["table_name"]: row for row in counts.to_pylist() if row["layer"] == "silver"}
+        for counts in (history, counts_after_the_day)
+    )
+    assert set(bag(silver_incremental_refresh(spark, data_dir))) == {
+        (name, new["row_count"], new["row_count"] - old["row_count"], new["rejected_count"])
+        for name, old, new in ((name, before[name], after[name]) for name in after)
+    }
 
 
-def test_every_landed_message_reaches_silver_or_the_quarantine(spark, samples):
-    data_dir = str(samples / "sf0.01")
+def test_every_landed_message_reaches_silver_or_the_quarantine(spark, data_dir):
     connection, counts = connect(data_dir), []
     for name in CHANGE_FEEDS:
         landed = f"""SELECT topic, now(), envelope FROM ({STATEMENTS["message_envelopes"]})

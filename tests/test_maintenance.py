@@ -100,3 +100,17 @@ def test_maintenance_lists_every_superseded_file_and_deletes_none(warehouse, thi
     assert {Path(urlparse(uri).path) for uri in listed} == on_disk - data_files(warehouse)
     too_soon = utc_now() + timedelta(hours=167)
     assert maintenance.expired_table_files(warehouse, TABLE, too_soon).isEmpty()
+
+
+def test_a_sweep_folds_patched_tables_and_lists_what_rebuilds_left_behind(spark, warehouse):
+    for rows in (1, 2, 3):
+        warehouse.replace_slice(TABLE, spark.range(0, rows, 1, 1), store=f"s{rows % 2}")
+        warehouse.overwrite("silver.things", spark.range(0, rows, 1, 1))
+    warehouse.create("gold.unused", "id int, store string", ["store"])
+    before = bag(warehouse.read(TABLE))
+
+    maintenance.sweep_tables(warehouse, warehouse.tables(), retention=timedelta(0))
+    assert bag(warehouse.read(TABLE)) == before
+    assert len({path.parents[1] for path in data_files(warehouse)}) == 1
+    listed = bag(warehouse.read(maintenance.EXPIRED_TABLE), "table_name")
+    assert listed == {TABLE: 3, "silver.things": 2}

@@ -29,6 +29,7 @@ TESTED_ELSEWHERE = {
     "change_topics_to_silver",
     "daily_run_end_to_end",
     "quality_rule_suggestions",
+    "silver_incremental_refresh",
 }
 STATED = [name for name in QUERIES if name not in TESTED_ELSEWHERE]
 
