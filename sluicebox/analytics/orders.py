@@ -9,6 +9,7 @@ from sluicebox.feeds import CHANGE_ORDER
 from sluicebox.functions.casts import money_total
 from sluicebox.functions.times import MICROS_PER_HOUR, micros_between, utc_date
 from sluicebox.operators.current import latest_per_key
+from sluicebox.operators.frames import union_all
 from sluicebox.operators.intervals import join_covering
 from sluicebox.operators.quantiles import exact_median
 from sluicebox.operators.timeline import Timeline
@@ -90,10 +91,14 @@ def status_transitions(changes: DataFrame) -> DataFrame:
     rows = changes.where("NOT is_deleted AND order_status IS NOT NULL").selectExpr(
         "order_id", *CHANGE_ORDER, "order_status AS status", "cdc_event_timestamp AS since"
     )
-    timeline = Timeline.of(rows, ["order_id"], CHANGE_ORDER)
-    stays = timeline.previous(rows, "before", F.col("status")).where("NOT status <=> before")
+
+    def stays(part: DataFrame, timeline: Timeline) -> DataFrame:
+        firsts = timeline.previous(part, "before", F.col("status")).where("NOT status <=> before")
+        return timeline.following(firsts, "next", F.struct("status", "since"))
+
+    parts = Timeline.of(rows, ["order_id"], CHANGE_ORDER).parts(rows)
     durations = checkpoint(
-        timeline.following(stays, "next", F.struct("status", "since"))
+        union_all(stays(*part) for part in parts)
         .where("next IS NOT NULL")
         .groupBy(
             F.col("status").alias("from_status"),

@@ -8,17 +8,19 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from sluicebox.feeds import FEEDS, RULED_FEEDS
+from sluicebox.feeds import FEEDS, RULED_FEEDS, SILVER_FEEDS
 from sluicebox.governance.catalog import Catalog
-from sluicebox.plans.bronze import stream_feed
+from sluicebox.plans.bronze import import_history, stream_feed
 from sluicebox.plans.conform import conform
 from sluicebox.plans.daily_run import STAGES, DailyRun, layer_row_counts
 from sluicebox.plans.maintenance import GOLD_UPKEEP, maintain_tables, sweep_tables
 from sluicebox.plans.silver import replay_quarantine
 from sluicebox.quality import rules
 from sluicebox.quality.quarantine import QUARANTINE_TABLE, inspect_quarantine
+from sluicebox.queries.export import Export
 from sluicebox.queries.index import QUERIES
 from sluicebox.session import build_session
 from sluicebox.sources.endpoints import pull_responses, requests_for
@@ -32,7 +34,18 @@ log = logging.getLogger("sluicebox")
 
 STREAM_JOBS = ("payments", "sales", "gateways", "sessions", "payment-requests", "low-stock")
 
-_FOLDERS = {"warehouse": "root folder of the tables", "raw": "root folder of the raw zone"}
+_FOLDERS = {
+    "warehouse": "root folder of the tables",
+    "raw": "root folder of the raw zone",
+    "export": "folder with one Parquet table per feed",
+}
+_USER_ERRORS = (
+    AnalysisException,
+    EmptyLandingError,
+    FileNotFoundError,
+    MissingTableError,
+    rules.UnusableRuleError,
+)
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -44,6 +57,13 @@ def daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     return layer_row_counts(warehouse) if "gold" in args.stages else None
 
 
+def adopt(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy an export's bronze rows into the warehouse, as history that daily runs add to."""
+    warehouse, export = Warehouse(spark, args.warehouse), Export(spark, args.export)
+    for name in SILVER_FEEDS:
+        import_history(warehouse, name, export.bronze(name))
+
+
 def pull(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fetch REST endpoints into the raw zone."""
     landed = pull_responses(requests_for(spark, dict(args.endpoint), args.name), args.raw)
@@ -148,6 +168,8 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--use-file-times", action="store_true", help="date rows by their files")
     sub.add_argument("--incremental", action="store_true", help="screen only new loads for silver")
 
+    add(adopt, "warehouse", "export")
+
     sub = add(pull, "raw")
     sub.add_argument("--endpoint", nargs=2, action="append", required=True, metavar=("FEED", "URL"))
     sub.add_argument("--name", default=f"{utc_now():%Y%m%d}", help="a pull is made once per name")
@@ -186,8 +208,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         result = args.command(SparkSession.getActiveSession() or build_session(), args)
-    except (EmptyLandingError, FileNotFoundError, MissingTableError, rules.UnusableRuleError) as e:
-        log.error("%s", e)
+    except _USER_ERRORS as error:
+        log.error("%s", error)
         return 1
     if result is not None and args.output:
         result.write.parquet(args.output)

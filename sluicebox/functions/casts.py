@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,3 +52,8 @@ def or_zero(value: Column | str, data_type: str = "bigint") -> Column:
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """Unrounded quotient, which decimal division would not give; null when dividing by 0."""
     return F.try_divide(F.call_function("double", numerator), denominator)
+
+
+def constant(value: list | dict, data_type: str) -> Column:
+    """An array or map literal made in one call, where `F.lit` would make one per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sluicebox.feeds import FEEDS, RECORD_ORDER
 from sluicebox.functions.casts import or_zero
 from sluicebox.functions.times import utc_date
-from sluicebox.operators.frames import look_up, union_labelled
+from sluicebox.operators.frames import look_up, union_all, union_labelled
 from sluicebox.operators.timeline import MIN, Timeline
 
 LATE_AFTER = timedelta(hours=48)
@@ -58,8 +58,12 @@ def count_irregular_events(events: DataFrame, late_after: timedelta = LATE_AFTER
         F.min(F.struct(*RECORD_ORDER)).alias("arrival")
     )
     newest_first = Timeline.of(keyed, ["table_name", "record_id"], ["lsn"]).reversed()
+    scans = (
+        timeline.running(part, "successor_arrival", F.col("arrival"), MIN)
+        for part, timeline in newest_first.parts(firsts)
+    )
     originals = (
-        newest_first.running(firsts, "successor_arrival", F.col("arrival"), MIN)
+        union_all(scans)
         .groupBy("table_name", utc_date("arrival.ingestion_timestamp").alias("load_date"))
         .agg(
             F.count("*").alias("originals"),

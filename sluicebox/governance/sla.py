@@ -70,7 +70,12 @@ def summarise_sla(verdicts: DataFrame) -> DataFrame:
             F.sum(micros).alias("micros"),
             F.max("actual_duration_minutes").alias("max_actual_duration_minutes"),
         )
-        .withColumn("micros", F.expr(mean))
-        .withColumnRenamed("micros", "avg_actual_duration_minutes")
+        .selectExpr(
+            "job_layer",
+            "sla_status",
+            "run_count",
+            f"{mean} AS avg_actual_duration_minutes",
+            "max_actual_duration_minutes",
+        )
         .orderBy("job_layer", "sla_status")
     )

@@ -15,7 +15,7 @@ from sluicebox.feeds import GUEST_CUSTOMER_ID
 from sluicebox.functions.casts import or_zero
 from sluicebox.functions.times import utc_date
 from sluicebox.operators.frames import look_up
-from sluicebox.operators.timeline import Timeline
+from sluicebox.operators.timeline import Timeline, number_rows
 from sluicebox.session import checkpoint, run_together
 
 # The shop's overall taste counts as this many of a customer's own purchases.
@@ -23,6 +23,8 @@ _PRIOR_PURCHASES = 4
 # Every category is padded by this share of all purchases, so a tiny one cannot lift its products.
 _CATEGORY_PADDING = 0.05
 
+_PAGE = 10_000
+
 
 def purchases_before(orders: DataFrame, items: DataFrame, day: date) -> DataFrame:
     """Distinct `customer_id, product_id` of live orders before a day, without the guest account."""
@@ -47,18 +49,24 @@ def recommend_products(purchases: DataFrame, products: DataFrame, count: int = 1
     by_category = owned.groupBy("customer_id", "category").agg(F.count("*").alias("owned_here"))
     overall = owned.groupBy("customer_id").agg(F.count("*").alias("owned_overall"))
 
-    def heads(keys: list[str], customers: DataFrame, depth: str) -> DataFrame:
-        chart = Timeline.of(popularity, keys, ["minus_buyers", "product_id"])
-        wanted = customers.withColumn("place", F.expr(f"explode(sequence(1, {depth} + {count}))"))
-        listed = look_up(wanted, chart.position(popularity, "place"), [*keys, "place"])
-        return listed.select("customer_id", *popularity.columns)
-
-    near, popular, total = run_together(
+    order = ["minus_buyers", "product_id"]
+    category_charts, overall_chart, total = run_together(
         purchases.sparkSession,
-        lambda: heads(["category"], by_category, "owned_here"),
-        lambda: heads([], overall, "owned_overall"),
+        lambda: Timeline.of(popularity, ["category"], order).position(popularity, "place"),
+        lambda: number_rows(popularity, order, "place"),
         owned.count,
     )
+
+    def heads(chart: DataFrame, keys: list[str], customers: DataFrame, depth: str) -> DataFrame:
+        # A customer who owns much of the catalog reads deep, so depths are dealt out in pages.
+        last = f"{depth} + {count}"
+        pages = customers.withColumn("place", F.expr(f"explode(sequence(1, {last}, {_PAGE}))"))
+        places = F.expr(f"explode(sequence(place, least(place + {_PAGE - 1}, {last})))")
+        wanted = pages.hint("rebalance").withColumn("place", places)
+        return look_up(wanted, chart, [*keys, "place"]).select("customer_id", *popularity.columns)
+
+    near = heads(category_charts, ["category"], by_category, "owned_here")
+    popular = heads(overall_chart, [], overall, "owned_overall")
     candidates = near.unionByName(popular).distinct()
     candidates = candidates.join(owned, ["customer_id", "product_id"], "left_anti")
     candidates = look_up(candidates, by_category, ["customer_id", "category"], "left")

@@ -1,7 +1,7 @@
 """Ordered scans within a key (neighbours, running totals, ranks) that survive hot keys.
 
-A window function runs each key in a single task. `Timeline` first measures the largest key. If it
-is small, scans are plain windows. Otherwise the rows are cut into ranges of key and order, each
+A window function runs each key in a single task. `Timeline` first looks for large keys. If there
+is none, scans are plain windows. Otherwise the rows are cut into ranges of key and order, each
 range is scanned by itself, and one summary row per range carries the scan over the cuts.
 """
 
@@ -9,18 +9,26 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sluicebox.operators.frames import look_up
+from sluicebox.functions.casts import constant
+from sluicebox.operators.frames import literal_rows, look_up
 from sluicebox.session import checkpoint, shuffle_tasks
 
 # Session setting: the most rows of one key that a single task is given.
 MAX_GROUP_ROWS = "spark.sluicebox.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
+# Up to this many hot keys are set apart by a broadcast list. With more, all keys go by ranges.
+MAX_LISTED_KEYS = 1000
+
+# `monotonically_increasing_id` counts a partition's rows in this many low bits.
+_ROW_BITS = 33
+
 
 class Fold(NamedTuple):
     """An aggregate, and how to combine two of its partial results when either may be null."""
@@ -44,19 +52,38 @@ class Timeline:
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    ranges: int
+    ranges: int = 1
+    hot_keys: tuple[tuple, ...] = ()
     descending: bool = False
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
         """Measure `df` once; the result can scan it or any subset of its rows."""
-        spark = df.sparkSession
+        spark, plain = df.sparkSession, cls(tuple(keys), tuple(order))
         limit = int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
-        largest, total = df.groupBy(*keys).count().selectExpr("max(count)", "sum(count)").first()
-        if keys and (largest or 0) <= limit:
-            return cls(tuple(keys), tuple(order), ranges=1)
-        ranges = max(spark.sparkContext.defaultParallelism, total // limit)
-        return cls(tuple(keys), tuple(order), max(2, min(ranges, shuffle_tasks(spark))))
+        sizes = df.groupBy(*keys).count().where(F.col("count") > limit)
+        hot = sizes.orderBy(F.desc("count")).take(MAX_LISTED_KEYS + 1)
+        if not hot:
+            return plain
+        if len(hot) > MAX_LISTED_KEYS:
+            return replace(plain, ranges=shuffle_tasks(spark))
+        needed = sum(row["count"] for row in hot) // limit
+        ranges = min(max(needed, spark.sparkContext.defaultParallelism), shuffle_tasks(spark))
+        return replace(plain, ranges=ranges, hot_keys=tuple(row[:-1] for row in hot))
+
+    def parts(self, df: DataFrame) -> list[tuple[DataFrame, Timeline]]:
+        """All rows of `df` in parts of whole keys, each with the timeline that suits it.
+
+        Scanning the parts separately spares the small keys the cost of ranges.
+        """
+        if not self.hot_keys:
+            return [(df, self)]
+        schema = df.select(*self.keys).schema.toDDL()
+        hot = F.broadcast(literal_rows(df.sparkSession, self.hot_keys, schema))
+        return [
+            (look_up(df, hot, self.keys, "left_anti"), replace(self, ranges=1, hot_keys=())),
+            (look_up(df, hot, self.keys, "left_semi"), self),
+        ]
 
     @property
     def split(self) -> bool:
@@ -75,6 +102,8 @@ class Timeline:
 
     def previous(self, df: DataFrame, name: str, value: Column) -> DataFrame:
         """Add `value` of the key's preceding row; null on its first row."""
+        if not self.split:
+            return df.withColumn(name, F.lag(value).over(self._window(self.keys, self.order)))
         placed = F.struct(*self.order, value.alias("_value"))
         nearest = MIN if self.descending else MAX
         scanned = self._scan(df, name, F.lag(placed).over, placed, nearest)
@@ -82,6 +111,8 @@ class Timeline:
 
     def following(self, df: DataFrame, name: str, value: Column) -> DataFrame:
         """Add `value` of the key's next row; null on its last row."""
+        if not self.split:
+            return df.withColumn(name, F.lead(value).over(self._window(self.keys, self.order)))
         return self.reversed().previous(df, name, value)
 
     def position(self, df: DataFrame, name: str) -> DataFrame:
@@ -130,3 +161,13 @@ class Timeline:
             .withColumn(name, fold.combine(F.col(name), F.col("_carried")))
             .drop("_range", "_carried")
         )
+
+
+def number_rows(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Sort all rows and number them from 1, without the single task of an unpartitioned window."""
+    placed = checkpoint(df.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    partition = F.shiftright(name, _ROW_BITS).cast("int")
+    sizes = dict(placed.groupBy(partition).count().collect())
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
+    start = F.get(constant(list(starts), "array<bigint>"), partition)
+    return placed.withColumn(name, start + F.col(name) % 2**_ROW_BITS)

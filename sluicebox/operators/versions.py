@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.operators.current import latest_per_key
+from sluicebox.operators.frames import union_all
 from sluicebox.operators.timeline import Timeline
 
 
@@ -21,7 +22,14 @@ def dated_versions(
     insert opens a new one. A version lasts from `valid_from` up to, but not including,
     `valid_to`, which is null while it is current.
     """
-    timeline = Timeline.of(changes, [key], ["cdc_lsn"])
+    parts = Timeline.of(changes, [key], ["cdc_lsn"]).parts(changes)
+    return union_all(_versions(*part, attributes, precedence) for part in parts)
+
+
+def _versions(
+    changes: DataFrame, timeline: Timeline, attributes: Sequence[str], precedence: Sequence[str]
+) -> DataFrame:
+    (key,) = timeline.keys
     if not timeline.split:
         # No key is hot, so one shuffle by key can serve the deduplication and both scans.
         changes = changes.repartition(key)

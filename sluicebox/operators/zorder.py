@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampType
 
+from sluicebox.functions.casts import constant
 from sluicebox.operators.frames import quoted
 
 _MAX_RANK_BITS = 12
@@ -41,8 +42,7 @@ def zorder(df: DataFrame, columns: Sequence[str], partitions: int) -> DataFrame:
     ranked = df.withColumns(values)
     shares = [step / 2**bits for step in range(2**bits)]
     quantiles = ranked.approxQuantile(list(values), shares, 0.25 / 2**bits)
-    bounds = [F.lit(",".join(map(repr, found or [0.0]))) for found in quantiles]
-    bounds = [F.split(text, ",").cast("array<double>") for text in bounds]
+    bounds = [constant(found, "array<double>") for found in quantiles]
 
     # A binary search among the quantiles, one projection per bit, stays in generated code.
     ranked = ranked.withColumns(dict.fromkeys(ranks, F.lit(0)))

@@ -44,6 +44,7 @@ _LINEAGE = {
     "load_date": "date",
 }
 _FORMAT_COLUMNS = {"csv": {"rescued_data": "string"}, "json": {"record_position": "int"}}
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # Names that a field of an undeclared source must not take from the loader.
 _RESERVED = {*_LINEAGE, "rescued_data", "record_position", "load_id", "_corrupt_record"}
@@ -127,13 +128,17 @@ def _stream_texts(
 ) -> DataFrame:
     """Stream a folder's visible files as `text`: a row per JSON document, else a row per line."""
     raw = FileSystem(spark, raw_root)
-    files = spark.readStream.options(**FILE_SOURCE_OPTIONS).text(
-        literal_path(f"{raw.root}/{folder}"), wholetext=file_format == "json"
-    )
+    reader = spark.readStream.options(**FILE_SOURCE_OPTIONS)
+    if file_format == "json":
+        # Opening a small file as binary is several times faster than opening it as whole text.
+        reader, text = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA), "string(content)"
+    else:
+        reader, text = reader.format("text"), "value"
+    files = reader.load(literal_path(f"{raw.root}/{folder}"))
     name = path_below("_metadata.file_path", raw.root_depth)
     time = F.col("_metadata.file_modification_time") if use_file_times else F.current_timestamp()
     return files.where(is_visible(name, F.col("_metadata.file_size"))).select(
-        F.col("value").alias("text"),
+        F.expr(text).alias("text"),
         name.alias("source_file_name"),
         time.alias("ingestion_timestamp"),
         *([F.expr("_metadata.file_block_start AS block_start")] if file_format == "csv" else []),

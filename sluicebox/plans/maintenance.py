@@ -150,8 +150,10 @@ def expired_table_files(
 ) -> DataFrame:
     """A table's superseded or abandoned files that are older than `retention`. Deletes nothing."""
     spark, folder = warehouse.spark, warehouse.folder(table)
+    # In this order, a write that finishes between the two listings counts as live.
+    stored = list_files(spark, folder)
     live = list_files(spark, folder, warehouse.live_folders(table))
-    expired = past_retention(list_files(spark, folder), live, F.lit(as_of), retention)
+    expired = past_retention(stored, live, F.lit(as_of), retention)
     return expired.withColumn("file_path", F.concat(F.lit(f"{folder}/"), "file_path"))
 
 
@@ -207,14 +209,14 @@ def sweep_tables(
 ) -> None:
     """Upkeep for tables that are not clustered: store the list of their files past retention.
 
-    Partitioned gold and governance tables are compacted first, because every batch and every
-    rerun leaves them one more folder to look through.
+    Partitioned gold and governance tables are then compacted, because every batch and every rerun
+    leaves them one more folder to look through. The next sweep lists what that supersedes.
     """
+    list_expired = partial(store_expired_files, warehouse, as_of=utc_now(), retention=retention)
+    run_for_each(warehouse.spark, list_expired, set(tables) - {EXPIRED_TABLE})
     patched = [
         table
         for table in warehouse.tables("gold", "governance")
         if table in tables and table != HISTORY_TABLE and warehouse.partition_columns(table)
     ]
     run_for_each(warehouse.spark, partial(compact, warehouse), patched)
-    list_expired = partial(store_expired_files, warehouse, as_of=utc_now(), retention=retention)
-    run_for_each(warehouse.spark, list_expired, set(tables) - {EXPIRED_TABLE})

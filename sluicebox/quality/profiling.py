@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.feeds import FEEDS, SNAPSHOT_FEEDS
+from sluicebox.functions.casts import constant
 from sluicebox.functions.csv_text import header_names
 from sluicebox.functions.paths import has_extension, top_folder
 from sluicebox.operators.frames import literal_rows, quoted, union_labelled
@@ -58,8 +59,8 @@ def csv_header_history(files: DataFrame) -> DataFrame:
 
     `files` has the `file_path, modified_at, file_content` of visible files.
     """
-    declared = json.dumps({name: FEEDS[name].field_names for name in SNAPSHOT_FEEDS})
-    expected = F.from_json(F.lit(declared), "map<string, array<string>>")[F.col("source_name")]
+    declared = {name: FEEDS[name].field_names for name in SNAPSHOT_FEEDS}
+    expected = constant(declared, "map<string, array<string>>")[F.col("source_name")]
     first_line = F.regexp_extract("file_content", r"[^\r\n ][^\r\n]*", 0)
     return (
         files.withColumn("source_name", top_folder(F.col("file_path")))

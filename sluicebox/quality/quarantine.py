@@ -7,9 +7,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.feeds import SNAPSHOT_ORDER, Feed
+from sluicebox.feeds import RECORD_ORDER, Feed
 from sluicebox.operators.frames import preview
-from sluicebox.operators.timeline import Timeline
+from sluicebox.operators.timeline import number_rows
 from sluicebox.sources.warehouse import Warehouse
 
 QUARANTINE_TABLE = "governance.quarantine_records"
@@ -105,8 +105,7 @@ def inspect_quarantine(
     `first` makes it a preview of that many rows.
     """
     rows = restore_rows(quarantine, feed, stage)
-    order = (*SNAPSHOT_ORDER, "record_position")
+    newest_first = [F.desc(name) for name in RECORD_ORDER]
     if first is not None:
-        rows = preview(rows, first, [F.desc(name) for name in order])
-    numbered = Timeline.of(rows, [], order).reversed().position(rows, "position")
-    return numbered.select("position", *feed.columns).orderBy("position")
+        rows = preview(rows, first, newest_first)
+    return number_rows(rows, newest_first, "position").select("position", *feed.columns)

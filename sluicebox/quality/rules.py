@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.feeds import FEEDS, MONEY, RULED_FEEDS
-from sluicebox.functions.casts import DECIMAL_SYNTAX, parse_text
+from sluicebox.functions.casts import DECIMAL_SYNTAX, constant, parse_text
 from sluicebox.operators.frames import control_rows, literal_rows, look_up
 from sluicebox.sources.csv_files import read_csv
 from sluicebox.sources.filesystem import FileSystem
@@ -58,6 +57,10 @@ class Rule(NamedTuple):
     rule_value: str | None = None
     severity: str = "critical"
 
+    @property
+    def identity(self) -> tuple[str, str, str, str | None]:
+        return self.table_name, self.column_name, self.rule_type, self.rule_value
+
     @property
     def label(self) -> str:
         return f"{self.column_name}:{self.rule_type}"
@@ -150,8 +153,8 @@ def check_rules(rules: DataFrame) -> DataFrame:
     The reasons are `unknown_table`, `unknown_column`, `unknown_type`, `wrong_column_type` and
     `bad_value`.
     """
-    catalog = json.dumps({name: FEEDS[name].columns for name in RULED_FEEDS})
-    columns = F.from_json(F.lit(catalog), "map<string, map<string, string>>")[F.col("table_name")]
+    catalog = {name: FEEDS[name].columns for name in RULED_FEEDS}
+    columns = constant(catalog, "map<string, map<string, string>>")[F.col("table_name")]
     column_type = columns[F.col("column_name")]
     kind, value = F.col("rule_type"), F.col("rule_value")
 
@@ -195,7 +198,7 @@ def _valid_patterns(rules: DataFrame) -> list[str]:
 
 def rule_rows(spark: SparkSession, rules: Iterable[Rule] = SHIPPED_RULES) -> DataFrame:
     """Rules as enabled rows for the rule table."""
-    rows = ((*rule[: len(RULE_IDENTITY)], rule.message, rule.severity, True) for rule in rules)
+    rows = ((*rule.identity, rule.message, rule.severity, True) for rule in rules)
     return literal_rows(spark, rows, RULE_SCHEMA)
 
 

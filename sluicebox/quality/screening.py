@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sluicebox.feeds import FEEDS, Kind
 from sluicebox.operators.frames import union_all, union_labelled
-from sluicebox.quality.rules import RULE_IDENTITY, Rule, RuleBook, UnusableRuleError
+from sluicebox.quality.rules import Rule, RuleBook, UnusableRuleError
 
 # Numeric columns hold whole cents at the finest. Moving a threshold to a whole cent in the
 # direction given here changes no comparison, and lets a threshold of any length fit a decimal.
@@ -105,20 +105,22 @@ def count_rule_failures(tables: Mapping[str, DataFrame], rules: RuleBook) -> Dat
     All rules of a table are counted in one scan of it.
     """
 
-    def tally(rule: Rule) -> Column:
-        outcome = _outcome(rule)
-        failed = F.count_if(~outcome.eqNullSafe(True))
-        return F.struct(
-            *(F.lit(getattr(rule, name)).cast("string") for name in RULE_IDENTITY),
-            F.expr("count_if(NOT is_deleted)" if _spares_deletes(rule) else "count(*)"),
+    def tally(rule: Rule, outcome: str) -> Column:
+        failed = f"count_if({outcome} IS NOT TRUE)"
+        counts = (
+            "count_if(NOT is_deleted)" if _spares_deletes(rule) else "count(*)",
             failed,
-            failed if rule.rule_type == "not_null" else F.count_if(outcome.isNull()),
+            failed if rule.rule_type == "not_null" else f"count_if({outcome} IS NULL)",
         )
+        return F.struct(*map(F.lit, rule.identity), *map(F.expr, counts))
 
-    return union_all(
-        rows.agg(F.array(*map(tally, rules.usable(table))).cast(_TALLY_TYPE).alias("tallies"))
-        for table, rows in tables.items()
-    ).select(F.inline("tallies"))
+    def tallies(table: str, rows: DataFrame) -> DataFrame:
+        named = {f"_outcome{number}": rule for number, rule in enumerate(rules.usable(table))}
+        outcomes = rows.withColumns({name: _outcome(rule) for name, rule in named.items()})
+        every = F.array(*(tally(rule, name) for name, rule in named.items()))
+        return outcomes.agg(every.cast(_TALLY_TYPE).alias("tallies")).select(F.inline("tallies"))
+
+    return union_all(tallies(table, rows) for table, rows in tables.items())
 
 
 def measure_null_loss(tables: Mapping[str, DataFrame], rules: RuleBook) -> DataFrame:

@@ -12,13 +12,14 @@ from sluicebox.feeds import CHANGE_FEEDS, FEEDS, SILVER_FEEDS, SNAPSHOT_FEEDS, K
 from sluicebox.functions.json_text import holds_records
 from sluicebox.functions.paths import is_visible, top_folder
 from sluicebox.governance.audit import AUDIT_SCHEMA
-from sluicebox.plans.bronze import import_history, with_lineage
+from sluicebox.operators.frames import union_all
+from sluicebox.plans.bronze import HISTORY_LOAD, with_lineage
 from sluicebox.plans.conform import conform
 from sluicebox.plans.gold import FACT_PREFIX, GOLD_TABLES
 from sluicebox.plans.star import FACTS
 from sluicebox.quality.rules import RULE_SCHEMA, RuleBook
 from sluicebox.quality.screening import keep_valid
-from sluicebox.session import run_for_each, scratch_folder
+from sluicebox.session import scratch_folder
 from sluicebox.sources.file_sink import write_files
 from sluicebox.sources.json_files import explode_feed
 from sluicebox.sources.topics import MESSAGE_SCHEMA
@@ -89,22 +90,13 @@ class Export:
         write_files(self.raw_files(folders).repartition(tasks, "file_path"), root)
         return root
 
-    def restore_bronze(self, feeds: Iterable[str] = SILVER_FEEDS) -> Warehouse:
-        """A new warehouse whose bronze layer starts with the exported rows."""
-        warehouse = new_warehouse(self.spark)
-
-        def restore(name: str) -> None:
-            import_history(warehouse, name, self.bronze(name))
-
-        run_for_each(self.spark, restore, feeds)
-        return warehouse
-
     def bronze(self, name: str) -> DataFrame:
         """A feed's rows in the shape of its bronze table, less the members not exported."""
         feed = FEEDS[name]
         match feed.kind:
             case Kind.SNAPSHOT:
-                return with_lineage(self.table(name), name)
+                rows = self.table(name).withColumn("rescued_data", F.lit(None).cast("string"))
+                return with_lineage(rows, name)
             case Kind.LOG:
                 lines = self.table("log_lines").where(F.col("source_system") == name)
                 return with_lineage(lines, name)
@@ -151,3 +143,21 @@ class Export:
     def gold(self, name: str) -> DataFrame:
         """A gold table."""
         return GOLD_TABLES[name].build(*self.gold_inputs(name))
+
+
+class WarehouseOverExport(Warehouse):
+    """A new warehouse whose bronze tables begin with an export's rows, read in place."""
+
+    def __init__(self, export: Export):
+        super().__init__(export.spark, scratch_folder(export.spark, "warehouse"))
+        self._export = export
+        self._feeds = {f"bronze.{name}": name for name in SILVER_FEEDS}
+
+    def exists(self, table: str) -> bool:
+        return table in self._feeds or super().exists(table)
+
+    def read(self, table: str) -> DataFrame:
+        if table not in self._feeds:
+            return super().read(table)
+        history = self._export.bronze(self._feeds[table]).withColumn("load_id", F.lit(HISTORY_LOAD))
+        return union_all([super().read(table), history]) if super().exists(table) else history

@@ -11,9 +11,9 @@ from sluicebox.governance import audit, deliveries, feed_health, sla, validation
 from sluicebox.governance.catalog import Catalog
 from sluicebox.governance.integrity import find_orphans
 from sluicebox.plans.daily_run import DailyRun, layer_row_counts
-from sluicebox.queries.export import BRONZE_EXPORTS, Export, new_warehouse
+from sluicebox.queries.export import BRONZE_EXPORTS, Export, WarehouseOverExport, new_warehouse
 from sluicebox.queries.layers import open_layers
-from sluicebox.session import run_for_each, run_together
+from sluicebox.session import run_for_each
 from sluicebox.sources.filesystem import FileSystem
 from sluicebox.sources.topics import identify_changes
 
@@ -21,7 +21,7 @@ from sluicebox.sources.topics import identify_changes
 def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a whole day on top of the exported bronze tables, and count the rows of every layer."""
     export = Export(spark, data_dir)
-    warehouse, raw_root = run_together(spark, export.restore_bronze, export.unpack_raw_zone)
+    warehouse, raw_root = WarehouseOverExport(export), export.unpack_raw_zone()
     DailyRun(warehouse, raw_root, use_file_times=True).run()
     return layer_row_counts(warehouse)
 

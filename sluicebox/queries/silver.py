@@ -28,8 +28,8 @@ from sluicebox.quality.quarantine import (
 )
 from sluicebox.quality.rules import RuleBook, seed_shipped_rules, store_rules
 from sluicebox.quality.screening import split_by_rules
-from sluicebox.queries.export import Export, new_warehouse
-from sluicebox.session import run_for_each, run_together
+from sluicebox.queries.export import Export, WarehouseOverExport, new_warehouse
+from sluicebox.session import run_for_each
 from sluicebox.sources.warehouse import Warehouse
 
 
@@ -103,7 +103,7 @@ def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     Gives each silver table's rows, how many of them the second pass added, and its rejected rows.
     """
     export = Export(spark, data_dir)
-    warehouse, raw_root = run_together(spark, export.restore_bronze, export.unpack_raw_zone)
+    warehouse, raw_root = WarehouseOverExport(export), export.unpack_raw_zone()
     refresh_silver(warehouse, SILVER_FEEDS)
     discover_and_load(warehouse, raw_root)
     refresh_silver(warehouse, SILVER_FEEDS)

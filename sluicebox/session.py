@@ -19,7 +19,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
-MAX_CONCURRENT_JOBS = 8
+MAX_CONCURRENT_JOBS = 16
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -83,11 +83,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
 @contextmanager
 def persisted(df: DataFrame) -> Iterator[DataFrame]:
     """Cache `df` for the length of a block that reads it several times."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
+    # Compressing a cache this short-lived would double the cost of filling it.
+    uncompressed = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+    with default_settings(df.sparkSession, uncompressed):
+        df.persist()
+        try:
+            yield df
+        finally:
+            df.unpersist()
 
 
 @contextmanager

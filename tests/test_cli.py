@@ -76,6 +76,12 @@ def test_a_steward_relaxes_a_rule_and_releases_a_row(spark, shop, tmp_path, caps
     assert spark.table(f"{prefix}silver.orders").count() == 3
 
 
+def test_adopting_an_export_twice_keeps_one_copy(warehouse, awkward):
+    for _ in range(2):
+        assert main(["adopt", "--warehouse", warehouse.root, "--export", awkward]) == 0
+    assert len(warehouse.tables("bronze")) == 10 and warehouse.read("bronze.orders").count() == 160
+
+
 def test_a_pull_lands_its_response(spark, raw, tmp_path):
     (tmp_path / "body").write_text("[]")
     endpoint = ["--endpoint", "shipments_api", (tmp_path / "body").as_uri()]
@@ -84,7 +90,13 @@ def test_a_pull_lands_its_response(spark, raw, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "command", [["daily", "--raw", "absent"], ["show", "gold.absent"], ["load-rules", "absent.csv"]]
+    "command",
+    [
+        ["daily", "--raw", "absent"],
+        ["show", "gold.absent"],
+        ["load-rules", "absent.csv"],
+        ["adopt", "--export", "absent"],
+    ],
 )
 def test_a_mistake_of_the_user_is_reported_in_one_line(warehouse, caplog, command):
     assert main([*command, "--warehouse", warehouse.root]) == 1

@@ -119,7 +119,8 @@ def test_recommendations_hit_at_least_as_often_as_best_sellers(spark, data_dir):
     assert hits >= sum(bool(later[customer] & best_sellers(customer)) for customer in owned)
 
 
-def test_a_short_list_is_the_head_of_the_ranking_of_all_products(spark, key_sizes):
+def test_a_short_list_is_the_head_of_the_ranking_of_all_products(spark, key_sizes, monkeypatch):
+    monkeypatch.setattr(recommendations, "_PAGE", 4)
     rng = random.Random(5)
     catalog = [(product, rng.choice(["a", "b", "c", None])) for product in range(35)]
     bought = {(rng.randrange(25), int(40 * rng.random() ** 2)) for _ in range(160)}

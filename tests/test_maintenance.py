@@ -109,8 +109,10 @@ def test_a_sweep_folds_patched_tables_and_lists_what_rebuilds_left_behind(spark,
     warehouse.create("gold.unused", "id int, store string", ["store"])
     before = bag(warehouse.read(TABLE))
 
-    maintenance.sweep_tables(warehouse, warehouse.tables(), retention=timedelta(0))
-    assert bag(warehouse.read(TABLE)) == before
-    assert len({path.parents[1] for path in data_files(warehouse)}) == 1
-    listed = bag(warehouse.read(maintenance.EXPIRED_TABLE), "table_name")
-    assert listed == {TABLE: 3, "silver.things": 2}
+    # What the first sweep's compaction supersedes is listed by the second.
+    for superseded in (1, 3):
+        maintenance.sweep_tables(warehouse, warehouse.tables(), retention=timedelta(0))
+        assert bag(warehouse.read(TABLE)) == before
+        assert len({path.parents[1] for path in data_files(warehouse)}) == 1
+        listed = bag(warehouse.read(maintenance.EXPIRED_TABLE), "table_name")
+        assert listed == {TABLE: superseded, "silver.things": 2}

@@ -18,12 +18,13 @@ from sluicebox.operators.frames import literal_rows
 from sluicebox.operators.graphs import connected_components, shortest_paths
 from sluicebox.operators.intervals import join_covering
 from sluicebox.operators.quantiles import exact_median
-from sluicebox.operators.timeline import MIN, SUM, Timeline
+from sluicebox.operators.timeline import MAX_GROUP_ROWS, MIN, SUM, Timeline, number_rows
 from sluicebox.operators.versions import dated_versions
 from sluicebox.operators.zorder import zorder
 from tests.builders import at, bag
 
 KEYS = ["hot"] * 6 + ["a", "b", None]
+HOT_KEY_CASES = ["no hot key", "one hot key", "all keys hot", "too many hot keys to list"]
 
 
 @pytest.fixture
@@ -60,11 +61,19 @@ def test_scans_match_a_walk_through_each_key(spark, rng, key_sizes):
     assert bag(df) == Counter(expected)
 
 
-@pytest.mark.parametrize("keys", [[], ["key"]])
-def test_ties_share_a_rank(spark, rng, key_sizes, keys):
-    rows = [(rng.choice(KEYS) if keys else "all", rng.randrange(12)) for _ in range(80)]
+def test_rows_are_numbered_across_partitions(spark, rng, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    scores = rng.choices(range(40), k=200)
+    df = literal_rows(spark, [(score,) for score in scores], "score int").repartition(4)
+    numbered = number_rows(df, [F.desc("score")], "place").select("place", "score")
+    assert len(bag(numbered, "spark_partition_id()")) > 4
+    assert numbered.collect() == list(enumerate(sorted(scores, reverse=True), start=1))
+
+
+def test_ties_share_a_rank(spark, rng, key_sizes):
+    rows = [(rng.choice(KEYS), rng.randrange(12)) for _ in range(80)]
     df = literal_rows(spark, rows, "key string, score int")
-    ranked = Timeline.of(df, keys, ["score"]).reversed().rank(df, "rank")
+    ranked = Timeline.of(df, ["key"], ["score"]).reversed().rank(df, "rank")
     assert bag(ranked) == Counter(
         (key, score, 1 + sum(k == key and s > score for k, s in rows)) for key, score in rows
     )
@@ -81,7 +90,14 @@ def test_medians_are_exact(spark, rng, key_sizes):
     assert bag(medians) == Counter((key, statistics.median(own)) for key, own in values.items())
 
 
-def test_versions_match_a_replay_of_the_log(spark, rng, key_sizes):
+@pytest.mark.parametrize(
+    "group_rows, listed_keys", [(1000, 9), (50, 9), (2, 9), (2, 1)], ids=HOT_KEY_CASES
+)
+def test_versions_match_a_replay_of_the_log(
+    spark, rng, configure, monkeypatch, group_rows, listed_keys
+):
+    configure({MAX_GROUP_ROWS: group_rows})
+    monkeypatch.setattr("sluicebox.operators.timeline.MAX_LISTED_KEYS", listed_keys)
     log = [
         (rng.choice([1, 1, 1, 2, 3]), rng.randrange(60), file, rng.random() < 0.2, city)
         for file, city in enumerate(rng.choices(["Velmora", "Velmora", "Ostmora", None], k=150))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sluicebox.feeds import FEEDS
 from sluicebox.operators.frames import look_up
 from sluicebox.operators.timeline import MAX_GROUP_ROWS, Timeline
+from sluicebox.plans.bronze import import_history
 from sluicebox.plans.conform import conform
 from sluicebox.queries.export import Export
 from tests.builders import bag, physical_plan
@@ -45,9 +46,9 @@ def test_a_summary_reads_only_the_nested_fields_that_it_needs(export):
     assert {"total_amount", "order_date"} <= read and not {"city", "order_status"} & read
 
 
-def test_silver_skips_the_unused_members_of_a_stored_envelope(export):
-    bronze = export.restore_bronze(["orders"]).read("bronze.orders")
-    read = columns_read(physical_plan(conform(bronze, FEEDS["orders"])))
+def test_silver_skips_the_unused_members_of_a_stored_envelope(export, warehouse):
+    import_history(warehouse, "orders", export.bronze("orders"))
+    read = columns_read(physical_plan(conform(warehouse.read("bronze.orders"), FEEDS["orders"])))
     assert "lsn" in read and not {"connector", "transaction", "ts_ns"} & read
 
 

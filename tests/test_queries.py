@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pyarrow as pa
 import pytest
 
@@ -60,6 +62,11 @@ def test_query_matches_its_sql_on_odd_rows_with_hot_keys(spark, awkward, configu
     check(spark, name, awkward)
 
 
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in listing] == []
+
+
 @pytest.mark.parametrize(
     "other",
     [
