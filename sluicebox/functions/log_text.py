@@ -13,14 +13,11 @@ _TIME = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 _VALUE_SYNTAX = {"string": r"\S+", "bigint": r"\d+", MONEY: r"[\d.]+"}
 
 
-def _first_match(line: Column | str, pattern: str) -> Column:
-    """Like `regexp_extract`, but a miss is null: casting '' would cost a JVM exception per row."""
-    return F.get(F.regexp_extract_all(line, F.lit(pattern)), 0)
-
-
 def log_time(line: Column | str) -> Column:
     """The leading time, read as UTC; null if it is absent or impossible."""
-    return F.concat(_first_match(line, rf"\A((?!0000){_TIME})"), F.lit("Z")).try_cast("timestamp")
+    has_time = F.rlike(line, F.lit(rf"\A(?!0000){_TIME}"))
+    text = F.concat(F.substring(line, 1, len("yyyy-MM-dd HH:mm:ss")), F.lit("Z"))
+    return F.when(has_time, text).try_cast("timestamp")
 
 
 def log_level(line: Column | str) -> Column:
@@ -39,4 +36,5 @@ def log_value(line: Column | str, key: str, data_type: str = "string") -> Column
     pattern = rf"{prefix}(?<!\S{prefix})({_VALUE_SYNTAX[data_type]})"
     if data_type == "string":
         return F.regexp_extract(line, pattern, 1)
-    return _first_match(line, pattern).try_cast(data_type)
+    # A miss must be null before the cast, because casting '' costs a JVM exception per row.
+    return F.get(F.regexp_extract_all(line, F.lit(pattern)), 0).try_cast(data_type)

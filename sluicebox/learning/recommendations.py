@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluicebox.feeds import GUEST_CUSTOMER_ID
-from sluicebox.functions.casts import or_zero
 from sluicebox.functions.times import utc_date
-from sluicebox.operators.frames import look_up
+from sluicebox.operators.frames import look_up, union_all
 from sluicebox.operators.timeline import Timeline, number_rows
 from sluicebox.session import checkpoint, run_together
 
@@ -23,6 +22,7 @@ _PRIOR_PURCHASES = 4
 # Every category is padded by this share of all purchases, so a tiny one cannot lift its products.
 _CATEGORY_PADDING = 0.05
 
+# The most chart places that one row is expanded into.
 _PAGE = 10_000
 
 
@@ -63,21 +63,27 @@ def recommend_products(purchases: DataFrame, products: DataFrame, count: int = 1
         pages = customers.withColumn("place", F.expr(f"explode(sequence(1, {last}, {_PAGE}))"))
         places = F.expr(f"explode(sequence(place, least(place + {_PAGE - 1}, {last})))")
         wanted = pages.hint("rebalance").withColumn("place", places)
-        return look_up(wanted, chart, [*keys, "place"]).select("customer_id", *popularity.columns)
-
-    near = heads(category_charts, ["category"], by_category, "owned_here")
-    popular = heads(overall_chart, [], overall, "owned_overall")
-    candidates = near.unionByName(popular).distinct()
-    candidates = candidates.join(owned, ["customer_id", "product_id"], "left_anti")
-    candidates = look_up(candidates, by_category, ["customer_id", "category"], "left")
-    sizes = owned.groupBy("category").agg(F.count("*").alias("category_purchases"))
-    candidates = look_up(candidates, sizes, ["category"])
+        return look_up(wanted, chart, [*keys, "place"]).selectExpr(
+            "customer_id", "product_id", "-minus_buyers * taste AS weight"
+        )
 
-    own_taste = or_zero("owned_here") / (F.col("category_purchases") + _CATEGORY_PADDING * total)
-    weight = -F.col("minus_buyers") * (own_taste + _PRIOR_PURCHASES / max(total, 1))
+    shop_taste = F.lit(_PRIOR_PURCHASES / max(total, 1))
+    own_taste = F.col("owned_here") / (F.col("count") + _CATEGORY_PADDING * total)
+    tastes = look_up(by_category, owned.groupBy("category").count(), ["category"])
+    tastes = tastes.withColumn("taste", own_taste + shop_taste)
+    candidates = union_all(
+        [
+            heads(category_charts, ["category"], tastes, "owned_here"),
+            heads(overall_chart, [], overall.withColumn("taste", shop_taste), "owned_overall"),
+            owned.select("customer_id", "product_id"),
+        ]
+    )
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("weight"), "product_id")
+    # A product from both charts keeps its category's weight. Owned ones came without a weight.
     return (
-        candidates.withColumn("weight", weight)
+        candidates.groupBy("customer_id", "product_id")
+        .agg(F.max("weight").alias("weight"), F.expr("bool_or(weight IS NULL) AS is_owned"))
+        .where("NOT is_owned")
         .withColumn("position", F.row_number().over(best_first))
         # Spark applies this limit per customer before the shuffle as well as after it.
         .where(F.col("position") <= count)

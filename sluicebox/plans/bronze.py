@@ -114,7 +114,10 @@ def with_lineage(rows: DataFrame, source_system: str) -> DataFrame:
 
 
 def stream_feed(spark: SparkSession, raw_root: str, feed: Feed) -> DataFrame:
-    """A log or JSON feed's raw folder as a stream of bronze rows, for the streaming jobs."""
+    """A log or JSON feed's raw folder as a stream of bronze rows, for the streaming jobs.
+
+    Malformed files give no rows here; the bronze load is what sets them aside.
+    """
     if feed.file_format == "csv":
         raise ValueError(f"{feed.name} is read by header, which needs whole batches")
     texts = _stream_texts(spark, raw_root, feed.name, feed.file_format)

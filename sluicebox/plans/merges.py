@@ -26,6 +26,7 @@ from sluicebox.plans.upserts import (
     in_partitions,
     merge_partitions,
     overwrite_bucketed,
+    partitions_of,
     rewrite_partitions,
     upsert_latest,
     with_bucket,
@@ -98,7 +99,7 @@ def merge_order_messages(
     """
     fact = star.FACTS["orders"]
     valid = _screen_messages(warehouse, messages, fact.feed, rules, batch_name, ("cdc_lsn",))
-    batch = with_bucket(fact.changes(valid, *_MESSAGE_ORDER), "order_id")
+    batch = with_bucket(warehouse, CURRENT_ORDERS, fact.changes(valid, *_MESSAGE_ORDER), "order_id")
 
     def survivors(stored: DataFrame, new: DataFrame) -> DataFrame:
         both = union_all([stored.withColumn("is_stored", F.lit(True)), new])
@@ -133,30 +134,20 @@ def merge_customer_messages(
     silver, plus the changes of this and earlier merges, which are kept in a table of their own.
     Returns the merged dimension with each version's `merge_action`: inserted, updated or unchanged.
     """
-    required = ("cdc_event_timestamp", "cdc_lsn")
+    key, required = "customer_id", ("cdc_event_timestamp", "cdc_lsn")
     valid = _screen_messages(warehouse, messages, FEEDS["customers"], rules, batch_name, required)
-
-    def distinct_changes(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return latest_per_key(stored.unionByName(new), ["customer_id", "cdc_lsn"], _MESSAGE_ORDER)
-
-    batch = with_bucket(valid, "customer_id")
-    buckets = merge_partitions(warehouse, MERGED_CUSTOMER_CHANGES, batch, BUCKET, distinct_changes)
-    touched = in_partitions(BUCKET, buckets)
-    affected = valid.select("customer_id").distinct()
-
     history = union_all(
-        [
-            silver_customers.withColumn("in_silver", F.lit(True)),
-            warehouse.read(MERGED_CUSTOMER_CHANGES).where(touched),
-        ]
+        [silver_customers.withColumn("in_silver", F.lit(True)), _remember_changes(warehouse, valid)]
     )
+    affected = with_bucket(warehouse, CUSTOMER_DIMENSION, valid.select(key).distinct(), key)
     rebuilt = star.dim_customer(
-        look_up(history, affected, ["customer_id"], "left_semi"),
+        look_up(history, affected, [key], "left_semi"),
         precedence=("in_silver", *_MESSAGE_ORDER, *CHANGE_ORDER[1:]),
     )
-    before = warehouse.read(CUSTOMER_DIMENSION)
-    kept = look_up(before.where(touched), affected, ["customer_id"], "left_anti")
-    merged = kept.unionByName(with_bucket(rebuilt, "customer_id"))
+
+    before, buckets = warehouse.read(CUSTOMER_DIMENSION), partitions_of(affected, BUCKET)
+    kept = look_up(before.where(in_partitions(BUCKET, buckets)), affected, [key], "left_anti")
+    merged = kept.unionByName(with_bucket(warehouse, CUSTOMER_DIMENSION, rebuilt, key))
     rewrite_partitions(warehouse, CUSTOMER_DIMENSION, merged, BUCKET, clear=buckets)
 
     earlier = before.selectExpr("customer_sk", "valid_to AS stored_end", "true AS was_stored")
@@ -170,6 +161,17 @@ def merge_customer_messages(
     )
 
 
+def _remember_changes(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+    """Store merged customer changes; return them with all earlier ones of the same customers."""
+
+    def distinct(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return latest_per_key(stored.unionByName(new), ["customer_id", "cdc_lsn"], _MESSAGE_ORDER)
+
+    batch = with_bucket(warehouse, MERGED_CUSTOMER_CHANGES, changes, "customer_id")
+    buckets = merge_partitions(warehouse, MERGED_CUSTOMER_CHANGES, batch, BUCKET, distinct)
+    return warehouse.read(MERGED_CUSTOMER_CHANGES).where(in_partitions(BUCKET, buckets))
+
+
 def restate_daily_sales(warehouse: Warehouse, orders: DataFrame, batch: DataFrame) -> DataFrame:
     """Recompute only the days of the sales summary that `batch` can have changed.
 

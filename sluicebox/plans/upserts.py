@@ -9,28 +9,32 @@ from pyspark.sql import functions as F
 
 from sluicebox.operators.current import latest_per_key
 from sluicebox.operators.frames import control_rows, look_up
+from sluicebox.session import shuffle_tasks
 from sluicebox.sources.warehouse import Warehouse
 
 BUCKET = "key_bucket"
 
-# Stored tables depend on these two numbers; rebuild them after a change.
+# Stored tables depend on this number; rebuild them after a change.
 IDS_PER_BLOCK = 2**20
-BUCKETS = 256
 
 
-def with_bucket(rows: DataFrame, key: str) -> DataFrame:
+def with_bucket(warehouse: Warehouse, table: str, rows: DataFrame, key: str) -> DataFrame:
     """Add the partition column of a table that is merged by an integer id.
 
     Blocks of consecutive ids share a bucket. Changes mostly concern recent ids, so a batch touches
-    a few buckets, whereas hashing single ids would make every batch rewrite the whole table.
+    a few buckets, whereas hashing single ids would make every batch rewrite the whole table. A new
+    table gets one bucket per shuffle partition. Buckets are named like `3-of-200`, so that later
+    sessions keep to that number.
     """
-    block = f"{key} div {IDS_PER_BLOCK}"
-    return rows.withColumn(BUCKET, F.expr(f"int(pmod(xxhash64({block}), {BUCKETS}))"))
+    stored = next(iter(warehouse.partitions(table).values()), {})
+    buckets = stored.get(BUCKET, "").partition("-of-")[2] or shuffle_tasks(warehouse.spark)
+    number = f"pmod(xxhash64({key} div {IDS_PER_BLOCK}), {buckets})"
+    return rows.withColumn(BUCKET, F.expr(f"concat({number}, '-of-{buckets}')"))
 
 
 def overwrite_bucketed(warehouse: Warehouse, table: str, rows: DataFrame, key: str) -> None:
     """Write a whole table in the layout that merges by `key` need."""
-    bucketed = with_bucket(rows, key).hint("rebalance", BUCKET)
+    bucketed = with_bucket(warehouse, table, rows, key).hint("rebalance", BUCKET)
     warehouse.overwrite(table, bucketed, [BUCKET], replace_schema=True)
 
 
@@ -80,7 +84,7 @@ def in_partitions(column: str, values: Sequence) -> Column:
 
 def upsert_latest(
     warehouse: Warehouse, table: str, rows: DataFrame, key: str, order: Sequence[str]
-) -> list[int]:
+) -> list[str]:
     """Keep each key's greatest row by `order`, stored or new; return the touched buckets.
 
     The outcome does not depend on how rows are cut into batches, or on how often they are sent.
@@ -90,7 +94,8 @@ def upsert_latest(
     def newest(stored: DataFrame, batch: DataFrame) -> DataFrame:
         return latest_per_key(stored.unionByName(batch), [key], order)
 
-    return merge_partitions(warehouse, table, with_bucket(rows, key), BUCKET, newest)
+    batch = with_bucket(warehouse, table, rows, key)
+    return merge_partitions(warehouse, table, batch, BUCKET, newest)
 
 
 def upsert_rows(

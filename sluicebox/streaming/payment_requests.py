@@ -67,16 +67,17 @@ def track_requests(warehouse: Warehouse, app_lines: DataFrame, gateway_lines: Da
     """Keep a table of every payment request and its outcome so far."""
     requests = app_lines.where(_IS_REQUEST).select(*_EVENT)
     answers = gateway_lines.where(_IS_ANSWER).select(*_EVENT)
-    events = with_bucket(requests.unionByName(answers).dropna(), "payment_id")
+    events = requests.unionByName(answers).dropna()
 
     def distinct_events(stored: DataFrame, new: DataFrame) -> DataFrame:
         return stored.unionByName(new).distinct()
 
     def rematch(batch: DataFrame, _load_id: str) -> None:
-        with persisted(batch):
-            buckets = merge_partitions(warehouse, PAYMENT_EVENTS, batch, BUCKET, distinct_events)
+        with persisted(with_bucket(warehouse, PAYMENT_EVENTS, batch, "payment_id")) as new:
+            buckets = merge_partitions(warehouse, PAYMENT_EVENTS, new, BUCKET, distinct_events)
         touched = warehouse.read(PAYMENT_EVENTS).where(in_partitions(BUCKET, buckets))
-        outcomes = with_bucket(match_requests(touched), "payment_id")
+        # Outcomes take the buckets of their events, so that a rematched bucket replaces its own.
+        outcomes = with_bucket(warehouse, PAYMENT_EVENTS, match_requests(touched), "payment_id")
         rewrite_partitions(warehouse, REQUEST_OUTCOMES, outcomes, BUCKET)
 
     drain(events, checkpoint_folder(warehouse, "track_payment_requests"), rematch)

@@ -32,18 +32,21 @@ def change_rows(connection, name: str, envelopes: str) -> str:
     """SQL for the rows of an exported change table, from SQL for `name, time, envelope`."""
     image = connection.sql(f"SELECT after FROM cdc_{name}").types[0]
     shape = json.dumps({member: str(kind) for member, kind in image.children})
+
+    def integer(path: str) -> str:
+        return f"TRY_CAST(regexp_extract((e -> '{path}')::VARCHAR, '^-?[0-9]+$') AS BIGINT)"
+
     return f"""
         SELECT name AS source_file_name, time AS ingestion_timestamp, e ->> '$.payload.op' AS op,
-            (e ->> '$.payload.source.lsn')::BIGINT AS lsn,
-            (e ->> '$.payload.ts_ms')::BIGINT AS ts_ms,
+            {integer("$.payload.source.lsn")} AS lsn, {integer("$.payload.ts_ms")} AS ts_ms,
             json_transform(e -> '$.payload.before', '{shape}') AS before,
             json_transform(e -> '$.payload.after', '{shape}') AS after
         FROM ({envelopes}) AS envelopes(name, time, e)"""
 
 
-@pytest.fixture(scope="module")
-def data_dir(samples) -> str:
-    return str(samples / "sf0.01")
+@pytest.fixture(scope="module", params=["sample", "odd rows"])
+def data_dir(request, samples, awkward) -> str:
+    return str(samples / "sf0.01") if request.param == "sample" else awkward
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +62,9 @@ def counts_after_the_day(data_dir) -> pa.Table:
 
     for name in CHANGE_FEEDS:
         table = f"cdc_{name}"
-        new = f"SELECT {origin}, record FROM json_records WHERE folder = '{name}'"
+        # The statements settle ties by file name, so the place in the file is made part of it.
+        new = f"""SELECT printf('%s %05d', file_path, place), modified_at, record
+                  FROM json_records WHERE folder = '{name}'"""
         add_rows(connection, table, change_rows(connection, name, f"{new} AND {unloaded(table)}"))
     for name in SNAPSHOT_FEEDS:
         fields = ", ".join(f"fields['{field}'] AS {field}" for field in FEEDS[name].field_names)
@@ -71,7 +76,7 @@ def counts_after_the_day(data_dir) -> pa.Table:
     return connection.sql(STATEMENTS["layer_row_counts"]).to_arrow_table()
 
 
-def test_a_day_on_sample_data_matches_sql(spark, data_dir, counts_after_the_day):
+def test_a_day_matches_sql(spark, data_dir, counts_after_the_day):
     assert_same_rows(daily_run_end_to_end(spark, data_dir).toArrow(), counts_after_the_day)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sluicebox.feeds import FEEDS
 from sluicebox.plans import gold, merges, star
 from sluicebox.plans.conform import conform
+from sluicebox.plans.maintenance import compact
 from sluicebox.plans.upserts import BUCKET, IDS_PER_BLOCK
 from sluicebox.quality.quarantine import QUARANTINE_TABLE
 from sluicebox.quality.rules import RuleBook
@@ -86,13 +87,20 @@ def test_an_order_merge_applies_only_newer_changes_and_can_be_repeated(spark, wa
     assert warehouse.read(MALFORMED_TABLE).count() == 1
 
 
-def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, warehouse):
-    orders = [change("orders", 1, order_id=block * IDS_PER_BLOCK) for block in range(4)]
+def test_a_merge_rewrites_only_its_buckets_whatever_the_session(spark, warehouse, configure):
+    ids = [block * IDS_PER_BLOCK for block in range(4)]
+    configure({"spark.sql.shuffle.partitions": 256})
+    orders = [change("orders", 1, order_id=order_id) for order_id in ids]
     merges.write_current_orders(warehouse, silver_rows(spark, "orders", *orders))
-    before = set(warehouse.live_folders(merges.CURRENT_ORDERS))
-    batch = as_messages(spark, "orders", change("orders", 2, order_id=7))
-    merges.merge_order_messages(warehouse, batch, RuleBook.shipped(), "b1")
-    assert len(before & set(warehouse.live_folders(merges.CURRENT_ORDERS))) == 3
+    compact(warehouse, merges.CURRENT_ORDERS)
+
+    configure({"spark.sql.shuffle.partitions": 3})
+    for order_id in ids[:2]:
+        before = set(warehouse.live_folders(merges.CURRENT_ORDERS))
+        batch = as_messages(spark, "orders", change("orders", 2, order_id=order_id))
+        merges.merge_order_messages(warehouse, batch, RuleBook.shipped(), str(order_id))
+        assert len(before & set(warehouse.live_folders(merges.CURRENT_ORDERS))) == 3
+    assert bag(warehouse.read(merges.CURRENT_ORDERS), "cdc_lsn") == {1: 2, 2: 2}
 
 
 def test_late_customer_changes_split_and_remove_versions_across_merges(spark, warehouse):

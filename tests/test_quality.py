@@ -163,6 +163,25 @@ def test_suggestions_are_usable_disabled_and_of_every_kind(spark, samples):
     assert ("payments", "transaction_id", "not_null") not in {row[:3] for row in rows}
 
 
+def test_suggestions_describe_the_bulk_and_reject_exactly_the_strays(spark):
+    def order(number: int, **fields):
+        usual = {"order_status": "AB"[number % 2], "city": f"(é{number}).*", "total_amount": 10}
+        return change("orders", number, **usual | fields)
+
+    strays = [{"order_status": "a"}, {"city": "x"}, {"total_amount": 9e6}, {"total_amount": None}]
+    events = [*map(order, range(300)), *(order(0, **stray) for stray in strays)]
+    typed = typed_orders(spark, *events, *[change("orders", 1, "d")] * 50)
+    suggested = suggest_rules({"orders": typed})
+    assert {
+        ("order_status", "allowed_values", "A,B", 1),
+        ("city", "regex", r"^(?:\(\p{L}+[0-9]+\)\.\*)\z", 1),
+        ("total_amount", "less_than_equal", "30", 2),
+        ("total_amount", "not_null", None, 1),
+    } <= set(bag(suggested, "column_name", "rule_type", "rule_value", "failed_count"))
+    assert "state" not in bag(suggested, "column_name")
+    assert suggest_rules({"orders": typed.limit(0)}).isEmpty()
+
+
 def test_rules_learned_from_early_loads_hold_on_later_ones(spark, samples):
     payments = Export(spark, str(samples / "sf0.01")).typed("payments")
     learned = suggest_rules({"payments": payments.where("load_date < DATE'2026-04-01'")}).collect()
