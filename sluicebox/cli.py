@@ -86,11 +86,15 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     def parsed(name: str) -> DataFrame:
         return conform(raw(name), FEEDS[name])
 
+    def seeded_rules() -> rules.RuleBook:
+        rules.seed_shipped_rules(warehouse)
+        return rules.rules_in_force(warehouse)
+
     match args.job:
         case "payments":
-            changes.upsert_payments(warehouse, raw("payments"), rules.rules_in_force(warehouse))
+            changes.upsert_payments(warehouse, raw("payments"), seeded_rules())
         case "sales":
-            changes.track_daily_sales(warehouse, raw("orders"), rules.rules_in_force(warehouse))
+            changes.track_daily_sales(warehouse, raw("orders"), seeded_rules())
         case "gateways":
             alerts.watch_gateways(warehouse, parsed("payment_gateway_logs"), args.max_lateness)
         case "sessions":

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.feeds import SILVER_FEEDS
-from sluicebox.governance.counts import Census
+from sluicebox.governance.counts import Census, describe_error
 from sluicebox.operators.frames import control_rows, literal_rows, look_up
 from sluicebox.operators.graphs import shortest_paths
 from sluicebox.operators.quantiles import exact_median
@@ -104,6 +104,14 @@ def audit_jobs(
     return entries
 
 
+def audit_failure(warehouse: Warehouse, stage: str, span: Span, error: Exception) -> None:
+    """Append a FAILED entry for a stage that ended in an error."""
+    job = (f"{stage}_stage", stage, None, None)
+    outcome = ("FAILED", None, None, None, describe_error(error))
+    entry = (str(uuid.uuid4()), *job, *span, *outcome, span.end)
+    warehouse.append(AUDIT_TABLE, literal_rows(warehouse.spark, [entry], AUDIT_SCHEMA))
+
+
 def summarise_audit(runs: DataFrame) -> DataFrame:
     """Runs and row totals per layer and status. A total is null where no run has a count."""
     counts = ("records_read", "records_written", "records_failed")

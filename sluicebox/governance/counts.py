@@ -14,6 +14,11 @@ from sluicebox.session import run_for_each
 from sluicebox.sources.warehouse import MissingTableError, Warehouse
 
 
+def describe_error(error: Exception) -> str:
+    """An error's message without the JVM stack trace that may follow it."""
+    return str(error).partition("\n\tat ")[0]
+
+
 @dataclass(frozen=True)
 class Census:
     """Rows per table, why the other tables could not be counted, and rejects per silver table."""
@@ -31,7 +36,7 @@ class Census:
             try:
                 census.rows[table] = warehouse.read(table).count()
             except (MissingTableError, PySparkException, Py4JJavaError) as error:
-                census.errors[table] = str(error).partition("\n\tat ")[0]
+                census.errors[table] = describe_error(error)
 
         run_for_each(warehouse.spark, count, set(tables))
         if warehouse.exists(QUARANTINE_TABLE):

@@ -20,7 +20,7 @@ from sluicebox.quality.quarantine import QUARANTINE_TABLE, SILVER_STAGE, count_q
 from sluicebox.sources.landing import MANIFEST_TABLE, check_landing
 from sluicebox.sources.registry import refresh_registry
 from sluicebox.sources.warehouse import Warehouse
-from sluicebox.timing import Span
+from sluicebox.timing import Span, utc_now
 
 log = logging.getLogger(__name__)
 
@@ -42,13 +42,12 @@ class DailyRun:
     incremental: bool = False
 
     def run(self, stages: Collection[str] = STAGES) -> None:
-        """Run the named stages in their fixed order. The first failure ends the run."""
+        """Run the named stages in their fixed order. A failure is audited and ends the run."""
         if unknown := set(stages) - set(STAGES):
             raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {STAGES}")
         for stage in STAGES:
             if stage in stages:
-                log.info("Stage %s", stage)
-                getattr(self, stage)()
+                self._run_stage(stage)
 
     def landing(self) -> None:
         check_landing(self.warehouse, self.raw_root)
@@ -76,6 +75,15 @@ class DailyRun:
     def sla(self) -> None:
         sla.refresh_sla(self.warehouse, self.warehouse.read(audit.AUDIT_TABLE))
 
+    def _run_stage(self, stage: str) -> None:
+        log.info("Stage %s", stage)
+        start = utc_now()
+        try:
+            getattr(self, stage)()
+        except Exception as error:
+            audit.audit_failure(self.warehouse, stage, Span(start, utc_now()), error)
+            raise
+
     def _record(self, layer: str, spans: Mapping[str, Span]) -> None:
         audit.store_job_times(self.warehouse, layer, spans)
 

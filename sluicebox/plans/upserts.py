@@ -79,7 +79,8 @@ def merge_partitions(
 
 def in_partitions(column: str, values: Sequence) -> Column:
     """A filter that prunes a table to the listed partitions."""
-    return F.col(column).isin(list(values))
+    listed = F.col(column).isin(list(values))
+    return listed | F.isnull(column) if None in values else listed
 
 
 def upsert_latest(

@@ -239,7 +239,12 @@ def rules_in_force(warehouse: Warehouse) -> RuleBook:
 
 def seed_shipped_rules(warehouse: Warehouse) -> None:
     """Store the shipped rules of every table that has no rules yet."""
-    rules = rule_rows(warehouse.spark)
-    if warehouse.exists(RULE_TABLE):
-        rules = seed_rules(warehouse.read(RULE_TABLE), rules)
-    store_rules(warehouse, rules)
+    shipped = rule_rows(warehouse.spark)
+    if not warehouse.exists(RULE_TABLE):
+        store_rules(warehouse, shipped)
+        return
+    # Writing only when there is something to add keeps a job from undoing a steward's fresh edit.
+    stored = warehouse.read(RULE_TABLE)
+    covered = {row.table_name for row in control_rows(stored.select("table_name"), "rules")}
+    if not covered.issuperset(RULED_FEEDS):
+        store_rules(warehouse, seed_rules(stored, shipped))

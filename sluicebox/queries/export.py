@@ -21,6 +21,7 @@ from sluicebox.quality.rules import RULE_SCHEMA, RuleBook
 from sluicebox.quality.screening import keep_valid
 from sluicebox.session import scratch_folder
 from sluicebox.sources.file_sink import write_files
+from sluicebox.sources.filesystem import literal_path
 from sluicebox.sources.json_files import explode_feed
 from sluicebox.sources.topics import MESSAGE_SCHEMA
 from sluicebox.sources.warehouse import Warehouse
@@ -61,7 +62,8 @@ class Export:
 
     def table(self, name: str) -> DataFrame:
         """An exported table as it is. Declaring the schema saves a job that would infer it."""
-        return self.spark.read.schema(EXPORT_SCHEMAS[name]).parquet(self.location(name))
+        reader = self.spark.read.schema(EXPORT_SCHEMAS[name])
+        return reader.parquet(literal_path(self.location(name)))
 
     def rules(self) -> DataFrame:
         """The rule table as its users left it."""

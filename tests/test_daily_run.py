@@ -140,6 +140,8 @@ def test_a_failed_stage_ends_the_run(spark, warehouse, raw):
     with pytest.raises(UnusableRuleError, match="town"):
         DailyRun(warehouse, raw.root).run()
     assert warehouse.exists("silver.payments") and not warehouse.tables("gold")
+    failures = bag(warehouse.read(audit.AUDIT_TABLE), "job_name", "status")
+    assert set(failures) == {("landing_stage", "FAILED"), ("silver_stage", "FAILED")}
 
 
 def test_an_unknown_stage_is_refused(warehouse, raw):

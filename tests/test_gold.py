@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluicebox.feeds import FEEDS
+from sluicebox.operators.frames import literal_rows
 from sluicebox.plans import gold, merges, star
 from sluicebox.plans.conform import conform
 from sluicebox.plans.maintenance import compact
-from sluicebox.plans.upserts import BUCKET, IDS_PER_BLOCK
+from sluicebox.plans.upserts import BUCKET, IDS_PER_BLOCK, upsert_latest
 from sluicebox.quality.quarantine import QUARANTINE_TABLE
 from sluicebox.quality.rules import RuleBook
 from sluicebox.queries.export import Export
@@ -47,6 +48,13 @@ def test_product_snapshots_merge_in_any_order_and_twice(spark, samples, warehous
     assert bag(merged) == bag(star.dim_product(products))
 
 
+def test_an_older_row_does_not_replace_a_newer_one_with_a_null_key(spark, warehouse):
+    for version in (2, 1):
+        rows = literal_rows(spark, [(None, version)], "id bigint, version int")
+        upsert_latest(warehouse, "gold.things", rows, "id", ["version"])
+    assert bag(warehouse.read("gold.things"), "version") == {2: 1}
+
+
 def test_an_order_merge_applies_only_newer_changes_and_can_be_repeated(spark, warehouse):
     def order(order_id, lsn, op="u", **fields):
         return change("orders", lsn, op, order_id=order_id, **fields)
