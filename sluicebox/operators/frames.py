@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sluicebox.session import shuffle_tasks
+from sluicebox.session import checkpoint, shuffle_tasks
 
 MAX_CONTROL_ROWS = 100_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def quoted(name: str) -> str:
@@ -62,13 +63,22 @@ def look_up(
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def spread_by(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Compute a lookup table once, and broadcast it only if it measures small.
+
+    Left to adaptive execution, the other side of a join is shuffled before that size is known.
+    """
+    stored = checkpoint(table)
+    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(stored) if (size or 0) <= MAX_BROADCAST_BYTES else stored
+
+
+def spread_by(df: DataFrame, columns: Sequence[str], tie_breaker: str) -> DataFrame:
     """Arrange rows for a write into many folders: few files each, and equal work for every task.
 
-    Tasks take ranges of `columns`, and a hash of the row cuts through a hot value.
+    Tasks take ranges of `columns`, and `tie_breaker` lets a range end inside a hot value.
     """
-    row = F.xxhash64(*map(quoted, df.columns))
-    return df.repartitionByRange(shuffle_tasks(df.sparkSession), *columns, row)
+    return df.repartitionByRange(shuffle_tasks(df.sparkSession), *columns, tie_breaker)
 
 
 def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,12 +1,18 @@
-"""Graph searches as repeated joins. Each takes a logarithmic number of passes on long chains."""
+"""Graph searches as repeated joins, in few passes on long chains and with little waste on hubs."""
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.operators.frames import look_up
-from sluicebox.session import checkpoint
+from sluicebox.session import checkpoint, shuffle_tasks
+
+# A join of up to this many rows is light enough for one task.
+SMALL_JOIN_ROWS = 1_000_000
+_PATHS_PER_BAND = 64
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -51,22 +57,49 @@ def _forms_stars(links: DataFrame) -> bool:
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """Every `origin, destination` joined by a directed path, with the fewest hops as `distance`.
 
-    A node is never paired with itself. Each pass doubles the longest distance covered: a shortest
-    path longer than `reach` is one of exactly that length followed by one that is already known.
+    A node is never paired with itself. A shortest path longer than `reach` is one of exactly that
+    length followed by a known one, so a pass can as much as double the reach. That suits chains,
+    but in a dense graph it finds every pair many times over. Each pass therefore counts its join
+    in advance, and takes the longest stride that is small or costs only a few single hops.
     """
     ends = ["origin", "destination"]
     direct = edges.toDF(*ends).where("origin <> destination").distinct()
     known = newest = checkpoint(direct.withColumn("distance", F.lit(1)))
     reach = 1
-    while not (longest := newest.where(f"distance = {reach}")).isEmpty():
+    while True:
+        heads = newest.where(f"distance = {reach}").selectExpr("origin", "destination AS via")
+        tails = known.selectExpr("origin AS via", "destination", "distance")
+        stride, rows = _plan_stride(heads, tails)
+        if not rows:
+            return known
+        tails = tails.where(f"distance <= {stride}")
+        joined = heads.join(tails, "via") if rows <= SMALL_JOIN_ROWS else _join_bands(heads, tails)
         newest = checkpoint(
-            longest.selectExpr("origin", "destination AS via")
-            .join(known.selectExpr("origin AS via", "destination", "distance"), "via")
-            .where("origin <> destination")
+            joined.where("origin <> destination")
             .groupBy(*ends)
             .agg((F.min("distance") + reach).alias("distance"))
             .join(known, ends, "left_anti")
         )
-        known = known.unionByName(newest)
-        reach *= 2
-    return known
+        known, reach = known.unionByName(newest), reach + stride
+
+
+def _plan_stride(heads: DataFrame, tails: DataFrame) -> tuple[int, int]:
+    """The longest tails to join in this pass, and the number of rows that the join will give."""
+    arriving = heads.groupBy("via").count()
+    work = look_up(tails, arriving, ["via"]).groupBy("distance").agg(F.sum("count"))
+    totals = list(accumulate(rows for _, rows in sorted(work.collect()))) or [0]
+    affordable = [total for total in totals if total <= max(SMALL_JOIN_ROWS, 4 * totals[0])]
+    return len(affordable), affordable[-1]
+
+
+def _join_bands(heads: DataFrame, tails: DataFrame) -> DataFrame:
+    """Join on `via`, cutting the heads that meet at a hub into bands for different tasks."""
+    bands = heads.groupBy("via").agg(F.ceil(F.count("*") / _PATHS_PER_BAND).alias("bands"))
+    tasks, keys = shuffle_tasks(heads.sparkSession), ["via", "band"]
+
+    def banded(paths: DataFrame, band: str) -> DataFrame:
+        placed = look_up(paths, bands, ["via"]).withColumn("band", F.expr(band))
+        return placed.drop("bands").repartition(tasks, *keys)
+
+    own, every = "pmod(xxhash64(origin), bands)", "explode(sequence(0, bands - 1))"
+    return banded(heads, own).join(banded(tails, every), keys)

@@ -17,7 +17,7 @@ from sluicebox.feeds import FEEDS, Feed
 from sluicebox.functions.json_text import holds_records
 from sluicebox.functions.paths import is_visible, path_below
 from sluicebox.functions.times import utc_date
-from sluicebox.operators.frames import control_rows, literal_rows, look_up
+from sluicebox.operators.frames import broadcast_if_small, control_rows, literal_rows, look_up
 from sluicebox.session import persisted, run_for_each
 from sluicebox.sources.csv_files import bind_by_header, headers, place_lines
 from sluicebox.sources.filesystem import FileSystem, literal_path, small_file_settings
@@ -204,9 +204,12 @@ class _SourceLoader:
             return rows
         # The checkpoint vouches for its own loads, so their partitions are not even read.
         stored = self.warehouse.read(self.source.bronze_table)
-        known = stored.where(~F.col("load_id").startswith(stream_of(load_id)))
-        name = ["source_file_name"]
-        return look_up(rows, known.select(name).distinct(), name, "left_anti")
+        others = stored.where(~F.col("load_id").startswith(stream_of(load_id)))
+        known = others.select("source_file_name").distinct()
+        if self.source.file_format != "json":
+            # These files are few and large; a shuffle by name would undo their splitting.
+            known = broadcast_if_small(known)
+        return look_up(rows, known, ["source_file_name"], "left_anti")
 
     def _kept_schema(self, infer_fields: Callable[[], list[StructField]]) -> str:
         """The schema of an undeclared source, which is inferred at its first load only."""

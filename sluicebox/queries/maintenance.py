@@ -42,7 +42,7 @@ def compact_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = Export(spark, data_dir).table("log_lines")
     nightly = lines.withColumn("load_date", utc_date("ingestion_timestamp"))
     nights = [*source, "load_date"]
-    warehouse.overwrite(table, spread_by(nightly, nights), nights)
+    warehouse.overwrite(table, spread_by(nightly, nights, "_metadata.row_index"), nights)
 
     def files(name: str) -> DataFrame:
         report = layout.file_report(warehouse.read(table), partition_by=source)
@@ -88,7 +88,7 @@ def layout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     columns, day = ("customer_id", "order_date"), ["order_day"]
     fact = Export(spark, data_dir).gold("fact_orders")
     dated = fact.withColumn("order_day", utc_date("order_date"))
-    warehouse.overwrite(table, spread_by(dated, day), day)
+    warehouse.overwrite(table, spread_by(dated, day, "source_file_name"), day)
     return layout.folder_report(layout.store_file_report(warehouse, table, columns), columns, day)
 
 

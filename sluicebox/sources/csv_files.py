@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.functions.csv_text import header_names, split_fields
-from sluicebox.operators.frames import look_up
+from sluicebox.operators.frames import broadcast_if_small, look_up
 from sluicebox.sources.filesystem import literal_path
 
 _LINE_COLUMNS = ("text", "block_start", "place")
@@ -45,8 +45,9 @@ def bind_by_header(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     expected = F.array(*map(F.lit, columns))
     slots = F.transform(expected, lambda name: F.array_position("names", name).cast("int") - 1)
+    layouts = broadcast_if_small(headers(lines).withColumn("slots", slots))
     body = (
-        look_up(lines, headers(lines).withColumn("slots", slots), ["source_file_name"])
+        look_up(lines, layouts, ["source_file_name"])
         .where("place <> header_place")
         .withColumn("fields", split_fields(F.col("text")))
     )

@@ -113,6 +113,7 @@ def test_csv_columns_bind_by_name_and_the_rest_is_rescued(warehouse, raw, load):
 
 def test_a_large_csv_file_is_read_by_many_tasks(warehouse, raw, load, configure):
     configure({"spark.sql.files.maxPartitionBytes": "4k"})
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     lines = ["vendor_name,vendor_id", *(f"name {n},{n}" for n in range(3000))]
     raw.put("vendor_master/a.csv", "\n".join(lines))
     load()

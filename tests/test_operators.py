@@ -11,7 +11,7 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from sluicebox.operators import frames
+from sluicebox.operators import frames, graphs
 from sluicebox.operators.baskets import recurring_pairs
 from sluicebox.operators.current import latest_per_key, mark_current
 from sluicebox.operators.frames import literal_rows
@@ -21,7 +21,7 @@ from sluicebox.operators.quantiles import exact_median
 from sluicebox.operators.timeline import MAX_GROUP_ROWS, MIN, SUM, Timeline, number_rows
 from sluicebox.operators.versions import dated_versions
 from sluicebox.operators.zorder import zorder
-from tests.builders import at, bag
+from tests.builders import at, bag, physical_plan
 
 KEYS = ["hot"] * 6 + ["a", "b", None]
 HOT_KEY_CASES = ["no hot key", "one hot key", "all keys hot", "too many hot keys to list"]
@@ -146,7 +146,10 @@ def test_components_follow_long_chains_and_hubs(spark, rng):
     assert bag(connected_components(df)) == expected
 
 
-def test_shortest_paths_match_breadth_first_search(spark, rng):
+@pytest.mark.parametrize("small_join_rows", [0, 10**6])
+def test_shortest_paths_match_breadth_first_search(spark, rng, monkeypatch, small_join_rows):
+    monkeypatch.setattr(graphs, "SMALL_JOIN_ROWS", small_join_rows)
+    monkeypatch.setattr(graphs, "_PATHS_PER_BAND", 2)
     edges = [*pairwise(range(40)), (39, 30), (5, 5), (3, 9), (3, 9)]
     edges += [(rng.randrange(50, 62), rng.randrange(50, 62)) for _ in range(20)]
     expected = Counter()
@@ -215,6 +218,14 @@ def test_an_empty_table_counts_zero_and_an_empty_preview_keeps_its_schema(spark)
     assert set(bag(frames.table_counts({"a": numbers, "b": nothing}))) == {("a", 5), ("b", 0)}
 
 
+@pytest.mark.parametrize("limit, is_broadcast", [(10_000, True), (100, False)])
+def test_only_a_small_table_is_broadcast(spark, configure, monkeypatch, limit, is_broadcast):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", limit)
+    joined = frames.look_up(spark.range(500), frames.broadcast_if_small(spark.range(99)), ["id"])
+    assert ("Broadcast" in physical_plan(joined)) == is_broadcast and joined.count() == 99
+
+
 def test_a_control_table_that_has_grown_like_data_is_refused(spark):
     with pytest.raises(ValueError, match="rules"):
         frames.control_rows(spark.range(frames.MAX_CONTROL_ROWS + 1), "rules")
