@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from sluicebox.feeds import CHANGE_ORDER
 from sluicebox.functions.casts import money_total
 from sluicebox.functions.times import MICROS_PER_HOUR, micros_between, utc_date
-from sluicebox.operators.current import latest_per_key
 from sluicebox.operators.frames import union_all
-from sluicebox.operators.intervals import join_covering
+from sluicebox.operators.intervals import join_valid_at
 from sluicebox.operators.quantiles import exact_median
 from sluicebox.operators.timeline import Timeline
 from sluicebox.session import checkpoint
@@ -32,8 +31,14 @@ def attach_customer_versions(orders: DataFrame, customers: DataFrame) -> DataFra
         "is_current AS version_is_current",
     )
     placed = orders.select("order_id", "customer_id", "order_date", "total_amount")
-    covered = join_covering(placed, versions, "customer_id", "order_date", "valid_from", "valid_to")
-    return latest_per_key(covered, ["order_id"], ["version_lsn"]).drop("valid_from", "valid_to")
+    return join_valid_at(
+        placed,
+        versions,
+        key="customer_id",
+        point_id="order_id",
+        at="order_date",
+        priority="version_lsn",
+    ).drop("valid_from", "valid_to")
 
 
 def status_backlog(changes: DataFrame) -> DataFrame:

@@ -1,11 +1,14 @@
-"""Join points in time to the intervals that hold them, without pairing everything in a key."""
+"""Find the interval that holds each point in time, without pairing everything in a key."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.operators.frames import look_up
+from sluicebox.operators.current import latest_per_key
+from sluicebox.operators.frames import look_up, union_all
+from sluicebox.operators.timeline import MAX, MIN, Timeline
+from sluicebox.session import checkpoint
 
 # Cell widths grow 64-fold from one grid to the next; the widest cell is half of all time.
 _GRID_STEP_BITS = 6
@@ -13,26 +16,56 @@ _WIDEST_BITS = 63
 _END_OF_TIME = 2**63 - 1
 
 
-def join_covering(
-    points: DataFrame, intervals: DataFrame, key: str, at: str, start: str, end: str
+def join_valid_at(
+    points: DataFrame, versions: DataFrame, *, key: str, point_id: str, at: str, priority: str
 ) -> DataFrame:
-    """Pair every point with the intervals of its key for which `start <= at < end`.
+    """Give each point the version of its key for which `valid_from <= at < valid_to`, or nulls.
 
-    A null `end` is open. An equi-join on the key alone would test each of a hot key's points
-    against each of its intervals. Instead an interval is filed in the one or two cells it touches
-    on a grid about as coarse as it is long, and a point probes one cell on each grid that its key
-    uses. A cell holds a few dozen intervals unless they overlap, so the work follows the output.
+    A null `valid_to` is open. Where versions overlap, the one of greatest `priority` counts.
 
-    No point is lost: a probe that finds nothing gives a row whose interval columns are null.
+    An equi-join on the key alone would test each of a hot key's points against each of its
+    versions. Instead a version is filed in the one or two cells it touches on a grid about as
+    coarse as it is long, and a point probes one cell on each grid that its key uses.
     """
-    first, last = f"unix_micros({start})", f"coalesce(unix_micros({end}) - 1, {_END_OF_TIME})"
-    steps = f"ceil(log2(double({last}) - {first} + 1) / {_GRID_STEP_BITS})"
+    steps = f"ceil(log2(double(_last) - _first + 1) / {_GRID_STEP_BITS})"
     filed = (
-        intervals.where(f"{first} <= {last}")
+        _without_deep_overlaps(versions, key, priority)
         .withColumn("_bits", F.expr(f"int(least({steps} * {_GRID_STEP_BITS}, {_WIDEST_BITS}))"))
-        .withColumn("_cell", F.expr(f"explode(sequence({first} >> _bits, {last} >> _bits))"))
+        .withColumn("_cell", F.expr("explode(sequence(_first >> _bits, _last >> _bits))"))
     )
     probes = look_up(points, filed.select(key, "_bits").distinct(), [key], "left")
     probes = probes.withColumn("_cell", F.expr(f"unix_micros({at}) >> _bits"))
-    covers = f"unix_micros({at}) >= {first} AND unix_micros({at}) <= {last}"
-    return look_up(probes, filed, [key, "_bits", "_cell"], "left", covers).drop("_bits", "_cell")
+    covers = f"unix_micros({at}) >= _first AND unix_micros({at}) <= _last"
+    found = look_up(probes, filed, [key, "_bits", "_cell"], "left", covers)
+    return latest_per_key(found, [point_id], [priority]).drop("_first", "_last", "_bits", "_cell")
+
+
+def _without_deep_overlaps(versions: DataFrame, key: str, priority: str) -> DataFrame:
+    """Versions as spans of microseconds from `_first` to `_last`, at most 64 deep at any moment.
+
+    Halve all time again and again; each span belongs to the first cut that passes through it. The
+    spans of one cut all touch, so those of greater priority hide one unbroken stretch, and only
+    the ends that stick out of it are kept.
+    """
+    spans = checkpoint(
+        versions.withColumn("_first", F.unix_micros("valid_from"))
+        .withColumn("_last", F.expr(f"coalesce(unix_micros(valid_to) - 1, {_END_OF_TIME})"))
+        .where("_first <= _last")
+        .withColumn("_depth", F.expr("length(bin(_first ^ _last))"))
+        .withColumn("_cut", F.expr("if(_depth = 64, 0, _first >> _depth)"))
+    )
+
+    def hidden_stretch(part: DataFrame, timeline: Timeline) -> DataFrame:
+        part = timeline.running(part, "_hidden_first", F.col("_first"), MIN)
+        return timeline.running(part, "_hidden_last", F.col("_last"), MAX)
+
+    greatest_first = Timeline.of(spans, [key, "_depth", "_cut"], [priority]).reversed()
+    ends = """stack(2,
+        _first, least(_last, _hidden_first - 1),
+        if(_hidden_last < _last, greatest(_first, _hidden_last + 1), NULL), _last
+    ) AS (_first, _last)"""
+    return (
+        union_all(hidden_stretch(*part) for part in greatest_first.parts(spans))
+        .selectExpr(*versions.columns, ends)
+        .where("_first <= _last")
+    )

@@ -88,9 +88,13 @@ def bronze_schema(feed: Feed) -> str:
     return ", ".join([feed.raw_schema, *map(" ".join, added.items())])
 
 
-def create_bronze(warehouse: Warehouse, name: str) -> None:
-    """Give a feed that has not delivered a file yet an empty bronze table."""
-    warehouse.create(f"bronze.{name}", f"{bronze_schema(FEEDS[name])}, load_id string", ["load_id"])
+def prepare_bronze(warehouse: Warehouse, name: str) -> None:
+    """Create a feed's bronze table, or add the fields that have been declared since it was."""
+    table, schema = f"bronze.{name}", f"{bronze_schema(FEEDS[name])}, load_id string"
+    if warehouse.exists(table):
+        warehouse.add_columns(table, StructType.fromDDL(schema))
+    else:
+        warehouse.create(table, schema, ["load_id"])
 
 
 def read_bronze(warehouse: Warehouse, name: str) -> DataFrame:
@@ -162,6 +166,8 @@ class _SourceLoader:
 
     def run(self) -> None:
         spark, file_format = self.warehouse.spark, self.source.file_format
+        if self.feed and self.warehouse.exists(self.source.bronze_table):
+            prepare_bronze(self.warehouse, self.feed.name)
         texts = _stream_texts(spark, self.raw_root, self.folder, file_format, self.use_file_times)
         handlers = {"text": self._load_lines, "csv": self._load_csv, "json": self._load_json}
         drain(texts, f"{self.warehouse.root}/{self.source.checkpoint_path}", handlers[file_format])

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import functions as F
 
 from sluicebox.feeds import FEEDS, RULED_FEEDS, Feed
-from sluicebox.plans.bronze import create_bronze, read_bronze
+from sluicebox.plans.bronze import prepare_bronze, read_bronze
 from sluicebox.plans.conform import conform
 from sluicebox.plans.silver import mark_unfinished, stamp_processed
 from sluicebox.quality.quarantine import store_rejected
@@ -47,7 +47,7 @@ def _screen_new_loads(warehouse: Warehouse, feed: Feed, rules: Sequence[Rule]) -
     if not done:
         mark_unfinished(warehouse, table)
 
-    create_bronze(warehouse, feed.name)
+    prepare_bronze(warehouse, feed.name)
     pending = read_bronze(warehouse, feed.name).where(~F.col("load_id").isin(done))
     valid, rejected = split_by_rules(conform(pending, feed), rules)
     # Silver is written last, because that write is what marks the loads as done.

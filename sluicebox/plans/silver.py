@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sluicebox.feeds import CHANGE_FEEDS, FEEDS, RULED_FEEDS, Feed
 from sluicebox.operators.frames import look_up, union_labelled
-from sluicebox.plans.bronze import create_bronze, read_bronze, with_lineage
+from sluicebox.plans.bronze import prepare_bronze, read_bronze, with_lineage
 from sluicebox.plans.conform import conform
 from sluicebox.quality.quarantine import (
     QUARANTINE_TABLE,
@@ -67,7 +67,7 @@ def rebuild_silver(warehouse: Warehouse, feeds: Sequence[str]) -> dict[str, Span
     A table that has no rules yet gets the shipped ones first.
     """
     seed_shipped_rules(warehouse)
-    run_for_each(warehouse.spark, partial(create_bronze, warehouse), feeds)
+    run_for_each(warehouse.spark, partial(prepare_bronze, warehouse), feeds)
     promotions = build_silver(warehouse, {name: read_bronze(warehouse, name) for name in feeds})
     if errors := [promotion.error for promotion in promotions.values() if promotion.error]:
         raise UnusableRuleError("; ".join(errors))

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sluicebox.feeds import CHANGE_FEEDS, FEEDS, SILVER_FEEDS, SNAPSHOT_FEEDS, Kind
 from sluicebox.functions.json_text import holds_records
@@ -158,6 +159,10 @@ class WarehouseOverExport(Warehouse):
     def exists(self, table: str) -> bool:
         return table in self._feeds or super().exists(table)
 
+    def add_columns(self, table: str, schema: StructType) -> None:
+        if super().exists(table):
+            super().add_columns(table, schema)
+
     def read(self, table: str) -> DataFrame:
         if table not in self._feeds:
             return super().read(table)

@@ -21,7 +21,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from sluicebox.operators.frames import literal_rows, quoted
 from sluicebox.session import default_settings
@@ -149,6 +149,14 @@ class Warehouse:
         cleared = [_partition_path(values, partition_by) for values in clear]
         self._write(table, rows, partition_by, "parts", cleared=cleared, write_id=write_id)
 
+    def add_columns(self, table: str, schema: StructType) -> None:
+        """Give a partitioned table a schema with more fields, at any depth. Old rows read null."""
+        stored, partition_by = self._layout(self._require(table)[-1])
+        if not _contains(schema, stored):
+            raise SchemaMismatchError(f"The new schema drops or retypes a field of {table}")
+        if schema.simpleString() != stored.simpleString():
+            self._write(table, literal_rows(self.spark, [], schema.toDDL()), partition_by, "parts")
+
     def _write(
         self,
         table: str,
@@ -223,6 +231,15 @@ class Warehouse:
         return rows if rows.columns == schema.names else rows.select(*map(quoted, schema.names))
 
 
+def _contains(wider: DataType, narrower: DataType) -> bool:
+    if not (isinstance(wider, StructType) and isinstance(narrower, StructType)):
+        return wider.simpleString() == narrower.simpleString()
+    return all(
+        field.name in wider.names and _contains(wider[field.name].dataType, field.dataType)
+        for field in narrower
+    )
+
+
 def _partition_path(values: Mapping[str, object], partition_by: Sequence[str]) -> str:
     """The folder in which Spark writes a partition."""
 

@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from sluicebox.feeds import FEEDS, Field
 from sluicebox.operators.frames import literal_rows
 from sluicebox.plans.bronze import import_history, load_bronze, read_bronze
+from sluicebox.plans.silver import rebuild_silver
 from sluicebox.sources import landing
 from sluicebox.sources.endpoints import pull_responses, requests_for
 from sluicebox.sources.file_sink import write_files
 from sluicebox.sources.json_files import MALFORMED_TABLE
 from sluicebox.sources.registry import REGISTRY_TABLE, enabled_sources, refresh_registry
 from sluicebox.sources.topics import MESSAGE_SCHEMA, from_kafka
+from sluicebox.sources.warehouse import SchemaMismatchError
 from tests.builders import LOADED, at, bag, bronze_changes, change
 
 
@@ -134,6 +138,22 @@ def test_an_undeclared_source_keeps_the_schema_of_its_first_load(warehouse, raw,
     assert set(stores) == {("North", None), ("South", '{"size":"9"}')}
 
 
+def test_a_feed_can_gain_a_field_but_not_lose_one(warehouse, raw, load, monkeypatch):
+    feed = FEEDS["orders"]
+    raw.put("orders/a.json", change("orders", 1))
+    load()
+    monkeypatch.setitem(FEEDS, "orders", replace(feed, fields=(*feed.fields, Field("channel"))))
+    rebuild_silver(warehouse, ["orders"])
+    raw.put("orders/b.json", change("orders", 2, channel="app"))
+    load()
+    rebuild_silver(warehouse, ["orders"])
+    assert bag(warehouse.read("silver.orders"), "channel") == {None: 1, "app": 1}
+
+    monkeypatch.setitem(FEEDS, "orders", feed)
+    with pytest.raises(SchemaMismatchError, match="drops"):
+        load()
+
+
 def test_a_response_is_fetched_once_and_a_failed_fetch_is_an_error(spark, raw, tmp_path):
     (tmp_path / "body").write_text('[{"shipment_id": "S1"}]')
     working, broken = ({"shipments_api": (tmp_path / name).as_uri()} for name in ("body", "absent"))

@@ -116,3 +116,6 @@ def test_a_sweep_folds_patched_tables_and_lists_what_rebuilds_left_behind(spark,
         assert len({path.parents[1] for path in data_files(warehouse)}) == 1
         listed = bag(warehouse.read(maintenance.EXPIRED_TABLE), "table_name")
         assert listed == {TABLE: superseded, "silver.things": 2}
+
+    expired = bag(warehouse.read(maintenance.EXPIRED_TABLE), "file_path")
+    assert not {Path(urlparse(uri).path) for uri in expired} & data_files(warehouse)

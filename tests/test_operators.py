@@ -16,7 +16,7 @@ from sluicebox.operators.baskets import recurring_pairs
 from sluicebox.operators.current import latest_per_key, mark_current
 from sluicebox.operators.frames import literal_rows
 from sluicebox.operators.graphs import connected_components, shortest_paths
-from sluicebox.operators.intervals import join_covering
+from sluicebox.operators.intervals import join_valid_at
 from sluicebox.operators.quantiles import exact_median
 from sluicebox.operators.timeline import MAX_GROUP_ROWS, MIN, SUM, Timeline, number_rows
 from sluicebox.operators.versions import dated_versions
@@ -24,6 +24,7 @@ from sluicebox.operators.zorder import zorder
 from tests.builders import at, bag, physical_plan
 
 KEYS = ["hot"] * 6 + ["a", "b", None]
+POINT_COLUMNS = {"key": "key", "point_id": "point", "at": "time", "priority": "version"}
 HOT_KEY_CASES = ["no hot key", "one hot key", "all keys hot", "too many hot keys to list"]
 
 
@@ -115,26 +116,44 @@ def test_versions_match_a_replay_of_the_log(
     assert bag(dated_versions(changes, "id", ["city"], ["file"])) == Counter(map(tuple, versions))
 
 
-def test_points_meet_exactly_the_intervals_that_cover_them(spark, rng):
+def test_each_point_gets_the_greatest_version_that_holds_it(spark, rng, key_sizes):
     epoch = at("1970-01-01 00:00:00")
     steps = [sign * 4**power for power in range(0, 26, 2) for sign in (-1, 1)]
-    moments = [epoch + timedelta(microseconds=step + shift) for step in steps for shift in (0, 1)]
-    points = [(rng.randrange(3), n, rng.choice([*moments, None])) for n in range(120)]
-    spans = [(rng.randrange(2), n, rng.choice(moments), rng.choice(moments)) for n in range(80)]
-    spans += [(0, 80, moments[0], None), (1, 81, moments[-1], None), (1, 82, *moments[:2])]
-
-    joined = join_covering(
+    moments = [epoch + timedelta(microseconds=step + shift) for step in steps for shift in range(3)]
+    points = [(rng.randrange(9), n, rng.choice([*moments, None])) for n in range(900)]
+    spans = [(rng.randrange(8), rng.choice(moments), rng.choice(moments)) for _ in range(120)]
+    spans += [(rng.randrange(8), *ends) for ends in pairwise(moments)]
+    spans += [(0, moments[0], None), (0, moments[9], None), (1, moments[-1], None)]
+    rng.shuffle(spans)
+
+    def greatest_holding(key, time):
+        holding = (
+            version
+            for version, (other, since, until) in enumerate(spans)
+            if key == other and time and since <= time and (until is None or time < until)
+        )
+        return max(holding, default=None)
+
+    schema = "key int, valid_from timestamp, valid_to timestamp, version int"
+    joined = join_valid_at(
         literal_rows(spark, points, "key int, point int, time timestamp"),
-        literal_rows(spark, spans, "key int, span int, since timestamp, until timestamp"),
-        *("key", "time", "since", "until"),
+        literal_rows(spark, [(*span, version) for version, span in enumerate(spans)], schema),
+        **POINT_COLUMNS,
     )
-    assert set(bag(joined, "point")) == set(range(120))
-    assert bag(joined.dropna(subset="span"), "point", "span") == Counter(
-        (point, span)
-        for key, point, time in points
-        for other, span, since, until in spans
-        if key == other and time and since <= time and (until is None or time < until)
+    expected = Counter((point, greatest_holding(key, time)) for key, point, time in points)
+    assert bag(joined, "point", "version") == expected
+
+
+def test_a_key_whose_versions_all_overlap_is_not_joined_pair_by_pair(spark):
+    numbers = spark.range(60_000).withColumn("key", F.lit(1))
+    points = numbers.selectExpr("key", "id AS point", "timestamp_seconds(id) AS time")
+    nested = numbers.selectExpr(
+        "key",
+        "id AS version",
+        "timestamp_seconds(id) AS valid_from",
+        "timestamp_seconds(120000 - id) AS valid_to",
     )
+    assert bag(join_valid_at(points, nested, **POINT_COLUMNS), "version - point") == {0: 60_000}
 
 
 def test_components_follow_long_chains_and_hubs(spark, rng):
