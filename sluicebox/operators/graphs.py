@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.operators.frames import look_up
-from sluicebox.session import checkpoint, shuffle_tasks
+from sluicebox.session import materialise, shuffle_tasks
 
 # A join of up to this many rows is light enough for one task.
 SMALL_JOIN_ROWS = 1_000_000
@@ -24,9 +24,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     gathered, so a hub costs no more than its edges.
     """
     links = edges.toDF("a", "b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    links = checkpoint(links.where("high <> low").distinct())
+    links = materialise(links.where("high <> low").distinct())
     while not _forms_stars(links):
-        links = checkpoint(_small_star(_large_star(links)))
+        links = materialise(_small_star(_large_star(links)))
     centres = links.selectExpr("low AS node", "low AS component").distinct()
     return links.selectExpr("high AS node", "low AS component").unionByName(centres)
 
@@ -64,7 +64,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     """
     ends = ["origin", "destination"]
     direct = edges.toDF(*ends).where("origin <> destination").distinct()
-    known = newest = checkpoint(direct.withColumn("distance", F.lit(1)))
+    known = newest = materialise(direct.withColumn("distance", F.lit(1)))
     reach = 1
     while True:
         heads = newest.where(f"distance = {reach}").selectExpr("origin", "destination AS via")
@@ -74,7 +74,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             return known
         tails = tails.where(f"distance <= {stride}")
         joined = heads.join(tails, "via") if rows <= SMALL_JOIN_ROWS else _join_bands(heads, tails)
-        newest = checkpoint(
+        newest = materialise(
             joined.where("origin <> destination")
             .groupBy(*ends)
             .agg((F.min("distance") + reach).alias("distance"))

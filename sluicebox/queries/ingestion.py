@@ -199,7 +199,7 @@ def bronze_log_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     appended, earlier_loads = [], set()
     for run in (1, 2, 3):
-        write_files(files.join(arrivals.where(f"run = {run}"), "file_path"), raw_root)
+        write_files(files.join(arrivals.where(f"run = {run}"), "file_path", "left_semi"), raw_root)
         discover_and_load(warehouse, raw_root)
         for table in warehouse.tables("bronze"):
             new = warehouse.read(table).where(~F.col("load_id").isin(earlier_loads))

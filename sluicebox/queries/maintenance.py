@@ -38,18 +38,21 @@ def table_maintenance_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the logs as nightly loads leave them, compact them, and measure each source's files."""
     warehouse, table, source = new_warehouse(spark), "bronze.log_lines", ["source_system"]
-    # A partition per night gives every source and night a file; compaction drops that level.
-    lines = Export(spark, data_dir).table("log_lines")
-    nightly = lines.withColumn("load_date", utc_date("ingestion_timestamp"))
-    nights = [*source, "load_date"]
-    warehouse.overwrite(table, spread_by(nightly, nights, "_metadata.row_index"), nights)
+    # A partition per night gives every source and night a file; compaction drops that level. The
+    # source itself is no partition column, since Spark would read an empty name back as null.
+    nights = {
+        "log": F.concat("source_system", F.lit(".log")),
+        "load_date": utc_date("ingestion_timestamp"),
+    }
+    nightly = Export(spark, data_dir).table("log_lines").withColumns(nights)
+    warehouse.overwrite(table, spread_by(nightly, [*nights], "_metadata.row_index"), [*nights])
 
     def files(name: str) -> DataFrame:
         report = layout.file_report(warehouse.read(table), partition_by=source)
         return report.groupBy(source).agg(F.count("*").alias(name))
 
     before = files("files_before")
-    maintenance.compact(warehouse, table, partition_by=source)
+    maintenance.compact(warehouse, table, partition_by=["log"])
     return (
         warehouse.read(table)
         .groupBy(source)

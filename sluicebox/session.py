@@ -80,6 +80,18 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table. Use this one in loops.
+
+    A checkpoint inherits its plan's size estimate. Joins multiply estimates, so in a loop their
+    digits double with every pass, until planning takes longer than the work. Files have real sizes.
+    """
+    spark = df.sparkSession
+    folder = scratch_folder(spark, "step")
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 @contextmanager
 def persisted(df: DataFrame) -> Iterator[DataFrame]:
     """Cache `df` for the length of a block that reads it several times."""

@@ -175,7 +175,7 @@ class AwkwardExport:
         rows = [
             {
                 "raw_line": self.log_line(FEEDS[name]),
-                "source_system": self.pick([name] * 40 + ["Other logs/1%", "007"]),
+                "source_system": self.pick([name] * 40 + ["Other logs/1%", "007", ""]),
                 "source_file_name": f"{name}/{self.pick('ax')}.log",
                 "ingestion_timestamp": self.moment(),
             }

@@ -165,6 +165,11 @@ def test_components_follow_long_chains_and_hubs(spark, rng):
     assert bag(connected_components(df)) == expected
 
 
+def test_a_very_long_chain_is_one_component(spark):
+    chain = spark.range(20_000).selectExpr("id AS a", "id + 1 AS b")
+    assert bag(connected_components(chain), "component") == {0: 20_001}
+
+
 @pytest.mark.parametrize("small_join_rows", [0, 10**6])
 def test_shortest_paths_match_breadth_first_search(spark, rng, monkeypatch, small_join_rows):
     monkeypatch.setattr(graphs, "SMALL_JOIN_ROWS", small_join_rows)
