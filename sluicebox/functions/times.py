@@ -34,6 +34,11 @@ def utc_week(time: Column | str) -> Column:
     return F.trunc(utc_date(time), "week")
 
 
+def week_label(time: Column | str) -> Column:
+    """`utc_week` as sortable text, for partitions. PySpark cannot pass a date before 1000 back."""
+    return utc_week(time).cast("string")
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Microseconds from `start` to `end`; negative if the end comes first."""
     return F.unix_micros(end) - F.unix_micros(start)

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.functions.times import utc_date, utc_week
+from sluicebox.functions.times import utc_date, week_label
 from sluicebox.plans.upserts import upsert_rows
 from sluicebox.session import default_settings, persisted
 from sluicebox.sources.warehouse import Warehouse
@@ -45,7 +45,7 @@ def watch_gateways(warehouse: Warehouse, lines: DataFrame, max_lateness: str | N
             "failed_count",
             "failed_count / outcome_count AS failure_rate",
         )
-        .withColumns({"is_alert": F.expr(is_alert), "week": utc_week("window_start")})
+        .withColumns({"is_alert": F.expr(is_alert), "week": week_label("window_start")})
     )
 
     def store(changed: DataFrame) -> None:
@@ -77,7 +77,7 @@ def alert_low_stock(
             changed.join(products, "product_id", "left")
             .join(vendors, "vendor_id", "left")
             .select(*changed.columns, "product_name", "vendor_id", "vendor_contact_email")
-            .withColumn("week", utc_week("first_seen"))
+            .withColumn("week", week_label("first_seen"))
         )
         with persisted(addressed):
             upsert_rows(warehouse, STOCK_ALERTS, addressed, ("product_id", "alert_date"), "week")

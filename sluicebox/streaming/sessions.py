@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.functions.times import time_slot, utc_week
+from sluicebox.functions.times import time_slot, week_label
 from sluicebox.plans.upserts import partitions_of, rewrite_partitions
 from sluicebox.session import persisted
 from sluicebox.sources.warehouse import Warehouse
@@ -47,11 +47,11 @@ def track_sessions(warehouse: Warehouse, clicks: DataFrame, gap: timedelta = SES
         with persisted(_fold(batch, time_slot("session_start", seconds))) as pieces:
             weeks = []
             if warehouse.exists(CLICK_SESSIONS):
-                first_week = pieces.agg(utc_week(F.min("session_start") - gap)).first()[0]
+                first_week = pieces.agg(week_label(F.min("session_start") - gap)).first()[0]
                 stored = warehouse.read(CLICK_SESSIONS).where(F.col("week") >= first_week)
                 weeks = partitions_of(stored, "week")
                 pieces = pieces.unionByName(stored.drop("week"))
-            sessions = _fold(pieces, touching).withColumn("week", utc_week("session_end"))
+            sessions = _fold(pieces, touching).withColumn("week", week_label("session_end"))
             rewrite_partitions(warehouse, CLICK_SESSIONS, sessions, "week", weeks, load_id)
 
     drain(instants, checkpoint_folder(warehouse, "track_sessions"), merge)

@@ -139,6 +139,7 @@ def test_a_late_click_joins_two_sessions_across_a_week_boundary(warehouse, parse
     assert click("2026-03-02", "00:10:00") == {joined: 1}
     assert len(click("2026-03-02", "01:10:01")) == 2
     assert len(click("2026-03-02", "no time at all")) == 2
+    assert len(click("0026-03-02", "01:10:01")) == 3
 
 
 def test_a_late_answer_replaces_no_answer(warehouse, parsed):
@@ -155,10 +156,10 @@ def test_a_late_answer_replaces_no_answer(warehouse, parsed):
     assert outcomes([request], ("10:22:00", "FAILED")) == {("PAYMENT_FAILED", 900): 1}
 
 
-@pytest.mark.parametrize("max_lateness, days", [(None, {1, 20}), ("2 days", {20})])
+@pytest.mark.parametrize("max_lateness, days", [(None, {1, 7, 20}), ("2 days", {20})])
 def test_late_gateway_lines_count_unless_a_limit_is_set(warehouse, parsed, max_lateness, days):
     failures = ["12:00:00 ERROR gateway=g event=PAYMENT_FAILED"] * 5
-    for day in ("2026-03-20", "2026-03-01"):
+    for day in ("2026-03-20", "2026-03-01", "0026-03-07"):
         lines = parsed("payment_gateway_logs", *failures, day=day)
         alerts.watch_gateways(warehouse, lines, max_lateness)
     starts = bag(warehouse.read(alerts.GATEWAY_WINDOWS).where("is_alert"), "window_start")
