@@ -68,15 +68,14 @@ def apply_quality_rules(
     left = total - F.when(F.col(found).isNull(), 0).otherwise(lost)
     failed = (total < limits.min_words) | (100 * repeated > limits.max_repeat_percent * total)
     needed = F.greatest(F.lit(100 * limits.min_words), limits.min_kept_percent * total)
-    return marked.withColumns(
-        {
-            "text": without_lines(F.col("text"), F.col(found)),
-            **{name: F.col(measures)[name] for name in MEASURES},
-            "base_failed": failed,
-            "n_boilerplate_lines": F.size(removed).cast("long"),
-            "kept": ~failed & (100 * left >= needed),
-        }
-    ).drop(measures, found)
+    verdict = {
+        **{name: F.col(measures)[name] for name in MEASURES},
+        "base_failed": failed,
+        "n_boilerplate_lines": F.size(removed).cast("long"),
+        "kept": ~failed & (100 * left >= needed),
+    }
+    stripped = without_lines(F.col("text"), F.col(found))
+    return marked.withColumns(verdict).withColumn("text", stripped).drop(measures, found)
 
 
 def measure(text: Column) -> Column:

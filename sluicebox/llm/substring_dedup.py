@@ -53,14 +53,13 @@ def remove_repeated_passages(
         variants = firsts.select("anchor", "first.*").where("varied").drop("varied")
         extended = _extended_matches(store(with_content(variants, texts, store)), min_words, store)
         marked, found = attach(docs, maximal_spans(copies.select(*_SPAN).union(extended)))
-    removed = or_no_spans(found)
-    return marked.withColumns(
-        {
-            "text": outside("text", removed),
-            "removed_spans": removed,
-            "n_removed": F.size(words(inside("text", removed))).cast("long"),
-        }
-    ).drop(found)
+    removed = F.col("removed_spans")
+    return (
+        marked.withColumn("removed_spans", or_no_spans(found))
+        .withColumn("n_removed", F.size(words(inside("text", removed))).cast("long"))
+        .withColumn("text", outside("text", removed))
+        .drop(found)
+    )
 
 
 def _seeds(texts: DataFrame, window: int, anchor_words: int, store: Store) -> DataFrame:
@@ -125,11 +124,12 @@ def _extend(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
             (matched, low[matched], high[matched], pa.nulls(len(matched), pa.int64())),
             (rows, starts, starts + window, prints.view(np.int64)),
         ):
+            base = batch["start"].to_numpy()[owners]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(owners),
-                    "start": own.byte_offset(owners, firsts).astype(np.int32),
-                    "end": own.byte_offset(owners, ends).astype(np.int32),
+                    "start": (base + own.byte_offset(owners, firsts)).astype(np.int32),
+                    "end": (base + own.byte_offset(owners, ends)).astype(np.int32),
                     "anchor": batch["anchor"].take(owners),
                     "unmatched": unmatched,
                 }

@@ -51,11 +51,12 @@ def remove_repeated_bytes(
     with staging(docs.sparkSession) as store:
         spans = _repeats(texts, min_length, min(anchor_length, min_length), bucket_bytes, store)
         marked, found = attach(docs, maximal_spans(spans))
-    removed = or_no_spans(found)
-    kept = outside("text", removed)
-    return marked.withColumns(
-        {"text": F.make_valid_utf8(kept), "kept_bytes": kept.cast("binary"), "removed_spans": removed}
-    ).drop(found)
+    return (
+        marked.withColumn("removed_spans", or_no_spans(found))
+        .withColumn("kept_bytes", outside("text", F.col("removed_spans")).cast("binary"))
+        .withColumn("text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
+        .drop(found)
+    )
 
 
 def _repeats(
