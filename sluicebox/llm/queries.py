@@ -15,8 +15,10 @@ from sluicebox.llm.secret_scan import BASE_RULES, find_secrets
 from sluicebox.llm.substring_dedup import remove_repeated_passages
 from sluicebox.llm.suffix_dedup import remove_repeated_bytes
 from sluicebox.llm.text import or_empty, words
+from sluicebox.llm.toxicity import score_toxicity, train_toxicity
 
 SOURCE_WEIGHTS = (1, 2, 3)
+FOLDS = 5
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -99,6 +101,19 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from four fifths of the labels, and score every document."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
+    scored = score_toxicity(docs, train_toxicity(docs, labels.where(~held_out)))
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the passages of 50 words that an earlier document has, and report what is left."""
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents"))
