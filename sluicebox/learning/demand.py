@@ -1,4 +1,4 @@
-"""Daily demand per category: a level and trend of its own, times the shop's weekly rhythm."""
+"""Daily demand per category: a recent level of its own, times the shop's weekly rhythm."""
 
 from __future__ import annotations
 
@@ -12,8 +12,8 @@ from sluicebox.functions.times import utc_date
 from sluicebox.operators.frames import look_up
 from sluicebox.session import checkpoint
 
-# A day on which the shop sells over this many times its weekday's median is taken to be a sale.
-_SALE_FACTOR = 2.5
+# A week counts half as much as one that is this many weeks more recent.
+_HALF_LIFE_WEEKS = 2
 
 
 def daily_units(items: DataFrame, products: DataFrame) -> DataFrame:
@@ -29,8 +29,8 @@ def daily_units(items: DataFrame, products: DataFrame) -> DataFrame:
 def forecast_demand(daily: DataFrame, last_training_day: date, horizon_days: int = 14) -> DataFrame:
     """Forecast each category's units for the days after training, beside what was really sold.
 
-    Sales events are left out of training, because they say nothing about an ordinary day. A trend
-    is shrunk by how little evidence there is for it, so a sparse category stays flat.
+    All days are learnt from, by medians over weeks: a short sale moves nothing, while lasting growth
+    carries the level with it, since recent weeks weigh more.
     """
     daily = checkpoint(daily)
     history = daily.where(F.col("day") <= last_training_day)
@@ -39,42 +39,33 @@ def forecast_demand(daily: DataFrame, last_training_day: date, horizon_days: int
         _with_days(history.select("category").distinct(), first_day, last_training_day)
         .join(history, ["category", "day"], "left")
         .withColumn("units", or_zero("units"))
+        .withColumn("week", F.floor(F.datediff(F.lit(last_training_day), "day") / 7))
     )
 
-    # The shop's series has one row per day, so these windows stay small.
-    weekday = Window.partitionBy("weekday")
-    ordinary_days = checkpoint(
-        series.groupBy("day", "weekday")
+    # The shop's series has one row per day, so this window stays small.
+    weekly_mean = F.avg("total").over(Window.partitionBy("week"))
+    rhythms = checkpoint(
+        series.groupBy("week", "weekday")
         .agg(F.sum("units").alias("total"))
-        .withColumn("typical", F.median("total").over(weekday))
-        .where(f"total <= {_SALE_FACTOR} * typical OR typical = 0")
-        .select("day", "weekday", F.avg("total").over(weekday).alias("rhythm"))
+        .withColumn("share", F.try_divide("total", weekly_mean))
+        .groupBy("weekday")
+        .agg(F.median("share").alias("rhythm"))
     )
-
-    age = F.datediff("day", F.lit(last_training_day))
-    share = F.expr("try_divide(units, rhythm)")
-    # 1 - 1/t² of the slope's t statistic: 0 for noise, and near 1 for a clear trend.
-    evidence = F.expr("greatest(0, 1 - try_divide(1 - fit, fit * greatest(days - 2, 0)))")
-    models = (
-        series.join(ordinary_days, ["day", "weekday"])
+    recency = F.ceil(F.pow(2, 20 - F.col("week") / _HALF_LIFE_WEEKS))
+    levels = (
+        series.join(F.broadcast(rhythms), "weekday")
+        .groupBy("category", "week")
+        .agg(F.try_divide(F.sum("units"), F.sum("rhythm")).alias("level"))
         .groupBy("category")
-        .agg(
-            F.regr_avgy(share, age).alias("level"),
-            F.regr_avgx(share, age).alias("centre"),
-            F.regr_slope(share, age).alias("slope"),
-            F.regr_r2(share, age).alias("fit"),
-            F.regr_count(share, age).alias("days"),
-        )
-        .withColumn("slope", or_zero(F.col("slope") * evidence, "double"))
+        .agg(F.percentile("level", 0.5, recency).alias("level"))
     )
 
     first, last = (last_training_day + timedelta(days) for days in (1, horizon_days))
     # Training shorter than a week has not seen every weekday.
-    rhythm = F.coalesce("rhythm", ordinary_days.select(F.avg("rhythm")).scalar())
-    expected = rhythm * (F.col("level") + F.col("slope") * (age - F.col("centre")))
+    expected = F.col("level") * F.coalesce("rhythm", F.lit(1.0))
     return (
-        _with_days(models, F.lit(first), last)
-        .join(ordinary_days.select("weekday", "rhythm").distinct(), "weekday", "left")
+        _with_days(levels, F.lit(first), last)
+        .join(F.broadcast(rhythms), "weekday", "left")
         .join(daily, ["category", "day"], "left")
         .select(
             "category",

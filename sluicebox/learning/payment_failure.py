@@ -12,30 +12,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.times import utc_date, utc_hour
+from sluicebox.operators.frames import look_up
 from sluicebox.session import checkpoint
 
 HOURS_PER_BAND = 3
-# The commonest methods get a weight. Rarer ones are scored like a null or unseen method.
-MAX_METHODS = 100
 
 _BANDS = 24 // HOURS_PER_BAND
+# A method's failure rate is drawn towards the overall one, as if by this many further payments.
+_PRIOR_PAYMENTS = 10
 
 
 @dataclass(frozen=True)
 class FailureModel:
-    """A logistic model: the log-odds of failure are a base plus one term per feature."""
+    """A logistic model: the log-odds of failure are a base plus one term per feature.
+
+    There may be any number of methods, so their `method_risk` is a table: by how much the log-odds
+    of each `method` exceed those of all payments. An unseen method has no risk of its own.
+    """
 
     base: float
     per_log_amount: float
     per_band: list[float]
-    per_method: dict[str, float]
+    per_method_risk: float
+    methods: DataFrame
 
     @classmethod
     def fit(cls, payments: DataFrame) -> FailureModel:
         """Learn from dated payments whose `is_failed` is final.
 
-        The features are coarse, so any history collapses into a few thousand weighted rows before
-        the optimiser starts to iterate.
+        The features are coarse, so any history collapses into a few thousand weighted rows per
+        method before the optimiser starts to iterate.
         """
         cells = checkpoint(
             _with_features(payments)
@@ -43,34 +49,34 @@ class FailureModel:
             .agg(F.count("*").alias("weight"))
         )
         seen, failed = cells.selectExpr("sum(weight)", "sum(weight * label)").fillna(0).first()
+        rate = (failed + 1) / (seen + 2)
+        overall = math.log(rate / (1 - rate))
+        failures = F.sum(F.expr("weight * label")) + _PRIOR_PAYMENTS * rate
+        successes = F.sum("weight") + _PRIOR_PAYMENTS - failures
+        risk = (F.ln(failures / successes) - overall).alias("method_risk")
+        methods = checkpoint(cells.groupBy("method").agg(risk))
         if not 0 < failed < seen:
             # With one outcome or none there is nothing to separate, only a smoothed rate.
-            return cls(math.log((failed + 1) / (seen - failed + 1)), 0.0, [0.0] * _BANDS, {})
-
-        usage = cells.dropna(subset="method").groupBy("method").agg(F.sum("weight").alias("uses"))
-        methods = [row.method for row in usage.orderBy(F.desc("uses"), "method").take(MAX_METHODS)]
-        indicators = [F.col("band") == band for band in range(_BANDS)]
-        indicators += [F.col("method").eqNullSafe(method) for method in methods]
-        features = F.array("log_amount", *(indicator.cast("double") for indicator in indicators))
+            return cls(overall, 0.0, [0.0] * _BANDS, 0.0, methods)
 
+        bands = ((F.col("band") == band).cast("double") for band in range(_BANDS))
+        features = array_to_vector(F.array("log_amount", "method_risk", *bands))
         learner = LogisticRegression(weightCol="weight", regParam=max(1e-4, 1 / seen), tol=1e-4)
-        fitted = learner.fit(cells.withColumn("features", array_to_vector(features)))
-        per_log_amount, *weights = fitted.coefficients.toArray().tolist()
-        per_method = dict(zip(methods, weights[_BANDS:]))
-        return cls(fitted.intercept, per_log_amount, weights[:_BANDS], per_method)
+        fitted = learner.fit(look_up(cells, methods, ["method"]).withColumn("features", features))
+        per_log_amount, per_method_risk, *per_band = fitted.coefficients.toArray().tolist()
+        return cls(fitted.intercept, per_log_amount, per_band, per_method_risk, methods)
 
     def score(self, payments: DataFrame) -> DataFrame:
-        """Add `failure_probability` to dated payments. This is a projection, so it can stream."""
-        method = F.col("method")
-        own_method = (F.when(method == name, weight) for name, weight in self.per_method.items())
+        """Add `failure_probability` to dated payments, which may be a stream."""
         log_odds = (
             self.base
             + self.per_log_amount * F.col("log_amount")
             + F.get(F.lit(self.per_band), "band")
-            + F.coalesce(*own_method, F.lit(0.0))
+            + self.per_method_risk * F.coalesce("method_risk", F.lit(0.0))
         )
         probability = (1 / (1 + F.exp(-log_odds))).alias("failure_probability")
-        return _with_features(payments).select(*payments.columns, probability)
+        known = look_up(_with_features(payments), self.methods, ["method"], "left")
+        return known.select(*payments.columns, probability)
 
 
 def _with_features(payments: DataFrame) -> DataFrame:

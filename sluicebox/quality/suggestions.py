@@ -17,11 +17,10 @@ from sluicebox.quality.rules import NUMERIC_TYPES, RULE_IDENTITY, Rule, RuleBook
 from sluicebox.quality.screening import count_rule_failures
 from sluicebox.session import checkpoint, run_together
 
-MAX_ALLOWED_VALUES = 12
-MAX_SHAPES = 3
-
 # A value or shape rarer than this is taken to be a mistake.
 _MIN_SHARE = 0.005
+# The common values or shapes make a rule if they cover more than this share of the rows.
+_MIN_COVERAGE = 0.9
 # A ceiling leaves this much room above the 99th percentile.
 _HEADROOM = 3
 
@@ -131,10 +130,10 @@ def _text_rules(tables: Mapping[str, DataFrame]) -> list[Rule]:
         .agg(F.sort_array(F.collect_list("form")).alias("forms"), F.sum("share").alias("share"))
     )
     rules = []
-    for table, column, values, values_share, shapes, _ in common.collect():
+    for table, column, values, values_share, shapes, shapes_share in common.collect():
         listable = [value for value in values or [] if "," not in value and value == value.strip()]
-        if 0 < len(listable) <= MAX_ALLOWED_VALUES and values_share > 0.9:
+        if listable and values_share > _MIN_COVERAGE:
             rules.append(Rule(table, column, "allowed_values", ",".join(listable)))
-        elif shapes and len(shapes) <= MAX_SHAPES:
+        elif shapes and shapes_share > _MIN_COVERAGE:
             rules.append(Rule(table, column, "regex", rf"^(?:{'|'.join(shapes)})\z"))
     return rules

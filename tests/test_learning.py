@@ -52,6 +52,19 @@ def test_any_method_is_scored_from_any_history_without_seeing_its_label(spark, o
     assert scores == pytest.approx(probabilities(False))
 
 
+def test_every_one_of_many_methods_is_learnt(spark):
+    payments = spark.range(6000).selectExpr(
+        "id AS payment_id",
+        "string(id % 600) AS payment_method",
+        "id % 2 = 0 AS is_failed",
+        "timestamp(if(id < 4800, '2026-03-15', '2026-04-15')) AS payment_date",
+        "10 AS amount",
+        "'SETTLED' AS payment_status",
+    )
+    scored = score_later_payments(payments, APRIL)
+    assert bag(scored, "is_failed = (failure_probability > 0.5)") == {True: 1200}
+
+
 def test_five_segments_are_tight_and_settled(spark, data_dir):
     customers = learning.customer_segments(spark, data_dir).toArrow().to_pandas()
     logs = np.log1p(customers[["recency_days", "order_count", "total_spend"]].to_numpy(float))
@@ -95,6 +108,12 @@ def test_the_forecast_learns_weekdays_but_not_a_sale_or_the_future(spark):
     assert all(row.forecast_units == pytest.approx(usual(row.forecast_date)) for row in forecast)
 
 
+def test_the_forecast_follows_lasting_growth(spark):
+    rows = [("toys", APRIL - timedelta(age), 3000 if age < 35 else 1000) for age in range(102)]
+    daily = literal_rows(spark, rows, "category string, day date, units bigint")
+    assert bag(forecast_demand(daily, APRIL), "forecast_units") == {3000: 14}
+
+
 def test_one_day_of_history_gives_a_flat_forecast(spark):
     daily = literal_rows(spark, [("toys", APRIL, 4)], "category string, day date, units bigint")
     assert bag(forecast_demand(daily, APRIL), "forecast_units") == {4.0: 14}
