@@ -11,18 +11,24 @@ from datetime import timedelta
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from sluicebox.feeds import FEEDS, RULED_FEEDS, SILVER_FEEDS
+from sluicebox.feeds import FEEDS, RECORD_FEEDS, RULED_FEEDS, SILVER_FEEDS
 from sluicebox.governance.catalog import Catalog
+from sluicebox.operators.frames import literal_rows
 from sluicebox.plans.bronze import import_history, stream_feed
 from sluicebox.plans.conform import conform
 from sluicebox.plans.daily_run import STAGES, DailyRun, layer_row_counts
+from sluicebox.plans.erasure import erase_deleted_customers
+from sluicebox.plans.gold import build_order_fulfilment
+from sluicebox.plans.intake import configured_routes, pull_configured
 from sluicebox.plans.maintenance import GOLD_UPKEEP, maintain_tables, sweep_tables
-from sluicebox.plans.silver import replay_quarantine
+from sluicebox.plans.silver import rebuild_silver, replay_quarantine
 from sluicebox.quality import rules
 from sluicebox.quality.quarantine import QUARANTINE_TABLE, inspect_quarantine
+from sluicebox.quality.stored_tables import screen_stored_tables
 from sluicebox.queries.export import Export
 from sluicebox.queries.index import QUERIES
 from sluicebox.session import build_session
+from sluicebox.sources import settings
 from sluicebox.sources.endpoints import pull_responses, requests_for
 from sluicebox.sources.landing import RETENTION, EmptyLandingError
 from sluicebox.sources.topics import subscribe, topic_routes
@@ -64,16 +70,39 @@ def adopt(spark: SparkSession, args: argparse.Namespace) -> None:
         import_history(warehouse, name, export.bronze(name))
 
 
+def source(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Configure a topic, endpoint or file feed, and list all that are configured."""
+    warehouse = Warehouse(spark, args.warehouse)
+    new = settings.Source(args.name, args.type, args.address, args.folder or args.name)
+    settings.configure_sources(warehouse, [new])
+    return warehouse.read(settings.CONFIGURATION_TABLE)
+
+
+def switch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Switch sources off, or on again. They catch up with the next load after that."""
+    states = dict.fromkeys(args.names, args.state == "on")
+    settings.switch_sources(Warehouse(spark, args.warehouse), states)
+
+
 def pull(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fetch REST endpoints into the raw zone."""
-    landed = pull_responses(requests_for(spark, dict(args.endpoint), args.name), args.raw)
+    """Fetch the given REST endpoints, or a warehouse's configured ones, into the raw zone."""
+    if args.endpoint:
+        landed = pull_responses(requests_for(spark, dict(args.endpoint), args.name), args.raw)
+    else:
+        warehouse = Warehouse(spark, args.warehouse)
+        names = (source.source_name for source in settings.configured_sources(warehouse))
+        rows = [(name, "", f"{name}_{args.name}.json") for name in names]
+        pulls = literal_rows(spark, rows, "source_name string, resource string, file_name string")
+        landed = pull_configured(warehouse, pulls, args.raw)
     log.info("Landed %d responses", landed)
 
 
 def land(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Land the new messages of the Kafka change topics in the raw zone."""
-    topics = subscribe(spark, args.brokers, topic_routes())
-    messages.land_topics(Warehouse(spark, args.warehouse), topics, args.raw)
+    """Land the new messages of the configured Kafka topics, or else the shop's, in the raw zone."""
+    warehouse = Warehouse(spark, args.warehouse)
+    types = {source.source_type for source in settings.configured_sources(warehouse)}
+    if routes := configured_routes(warehouse) if settings.TOPIC in types else topic_routes():
+        messages.land_topics(warehouse, subscribe(spark, args.brokers, routes), args.raw, routes)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -96,7 +125,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
         case "sales":
             changes.track_daily_sales(warehouse, raw("orders"), seeded_rules())
         case "gateways":
-            alerts.watch_gateways(warehouse, parsed("payment_gateway_logs"), args.max_lateness)
+            alerts.watch_gateways(warehouse, parsed("payment_gateway_logs"))
         case "sessions":
             sessions.track_sessions(warehouse, parsed("clickstream_logs"))
         case "payment-requests":
@@ -105,7 +134,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
         case "low-stock":
             products, vendors = map(warehouse.read, ("gold.dim_product", "gold.dim_vendor"))
             events = parsed("app_events_logs")
-            alerts.alert_low_stock(warehouse, events, products, vendors, args.max_lateness)
+            alerts.alert_low_stock(warehouse, events, products, vendors)
 
 
 def load_rules(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -116,7 +145,28 @@ def load_rules(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.mode != "overwrite" and warehouse.exists(rules.RULE_TABLE):
         new = rules.UPDATE_MODES[args.mode](warehouse.read(rules.RULE_TABLE), new)
     rules.store_rules(warehouse, new)
-    return rules.check_rules(warehouse.read(rules.RULE_TABLE)).where("verdict <> 'ok'")
+    tables = rules.tables_open_to_rules(warehouse)
+    return rules.check_rules(warehouse.read(rules.RULE_TABLE), tables).where("verdict <> 'ok'")
+
+
+def records(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Promote the JSON and API feeds to silver, and rebuild the order fulfilment table."""
+    warehouse = Warehouse(spark, args.warehouse)
+    rebuild_silver(warehouse, RECORD_FEEDS)
+    build_order_fulfilment(warehouse)
+
+
+def screen(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Screen every stored table that a rule names as LAYER.TABLE."""
+    outcomes = screen_stored_tables(Warehouse(spark, args.warehouse))
+    if errors := [error for error in outcomes.values() if error]:
+        raise rules.UnusableRuleError("; ".join(errors))
+
+
+def erase(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Erase the customers deleted upstream, and count the superseded files that must be removed."""
+    superseded = erase_deleted_customers(Warehouse(spark, args.warehouse))
+    return literal_rows(spark, superseded.items(), "table_name string, files_to_remove bigint")
 
 
 def quarantine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -170,26 +220,37 @@ def build_parser() -> argparse.ArgumentParser:
     sub = add(daily, "warehouse", "raw")
     sub.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
     sub.add_argument("--use-file-times", action="store_true", help="date rows by their files")
-    sub.add_argument("--incremental", action="store_true", help="screen only new loads for silver")
+    sub.add_argument("--incremental", action="store_true", help="process only the new loads")
 
     add(adopt, "warehouse", "export")
 
+    sub = add(source, "warehouse")
+    sub.add_argument("name")
+    sub.add_argument("type", choices=settings.FORMAT_OF_TYPE)
+    sub.add_argument("--address", help="its topic or URL")
+    sub.add_argument("--folder", help="its folder in the raw zone, if that is not its name")
+
+    sub = add(switch, "warehouse")
+    sub.add_argument("state", choices=("on", "off"))
+    sub.add_argument("names", nargs="+", metavar="SOURCE")
+
     sub = add(pull, "raw")
-    sub.add_argument("--endpoint", nargs=2, action="append", required=True, metavar=("FEED", "URL"))
+    either = sub.add_mutually_exclusive_group(required=True)
+    either.add_argument("--endpoint", nargs=2, action="append", metavar=("FEED", "URL"))
+    either.add_argument("--warehouse", help=_FOLDERS["warehouse"])
     sub.add_argument("--name", default=f"{utc_now():%Y%m%d}", help="a pull is made once per name")
 
     add(land, "warehouse", "raw").add_argument("--brokers", required=True, metavar="HOST:PORT")
 
-    sub = add(stream, "warehouse", "raw")
-    sub.add_argument("job", choices=STREAM_JOBS)
-    sub.add_argument("--max-lateness", help="for gateways and low-stock, such as '14 days'")
+    add(stream, "warehouse", "raw").add_argument("job", choices=STREAM_JOBS)
 
     sub = add(load_rules, "warehouse")
     sub.add_argument("file")
     sub.add_argument("--mode", choices=("overwrite", *rules.UPDATE_MODES), default="replace")
 
-    add(quarantine, "warehouse").add_argument("table", choices=RULED_FEEDS)
-    add(release, "warehouse")
+    add(quarantine, "warehouse").add_argument("table", choices=RULED_FEEDS + RECORD_FEEDS)
+    for command in (release, records, screen, erase):
+        add(command, "warehouse")
     sub = add(maintain, "warehouse")
     sub.add_argument("--retention-hours", type=float, default=RETENTION / timedelta(hours=1))
     add(publish, "warehouse").add_argument("--prefix", default="", help="of the database names")

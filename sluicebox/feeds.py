@@ -26,8 +26,8 @@ CHANGE_ORDER = ("cdc_lsn", "source_file_name", "record_position")
 SNAPSHOT_ORDER = ("ingestion_timestamp", "source_file_name")
 RECORD_ORDER = ("ingestion_timestamp", "source_file_name", "record_position")
 
-# How a change envelope carries the types that JSON lacks. Row times are epoch microseconds.
-_WIRE_TYPES = {MONEY: "double", "timestamp": "bigint"}
+# How JSON carries the types that it lacks. Row times are epoch microseconds.
+_WIRE_TYPES = {MONEY: "double", "timestamp": "bigint", "date": "string"}
 
 # The members of a change envelope's payload besides the two row images.
 _PAYLOAD_MEMBERS = """
@@ -54,7 +54,7 @@ _FILE_FORMATS = {Kind.CHANGES: "json", Kind.SNAPSHOT: "csv", Kind.LOG: "text", K
 
 @dataclass(frozen=True)
 class Field:
-    """A typed column, and its name in the raw data where that differs."""
+    """A typed column, and its name in the raw data where that differs. A dot there nests it."""
 
     name: str
     data_type: str = "string"
@@ -64,6 +64,10 @@ class Field:
     def raw_name(self) -> str:
         return self.sent_as or self.name
 
+    @property
+    def wire_type(self) -> str:
+        return _WIRE_TYPES.get(self.data_type, self.data_type)
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -73,7 +77,6 @@ class Feed:
     kind: Kind
     fields: tuple[Field, ...]
     topic: str | None = None
-    enabled: bool = True
 
     @property
     def key(self) -> str:
@@ -100,11 +103,7 @@ class Feed:
     @property
     def image_type(self) -> str:
         """Type of the `before` and `after` images of a change event."""
-        members = (
-            f"{field.raw_name} {_WIRE_TYPES.get(field.data_type, field.data_type)}"
-            for field in self.fields
-        )
-        return f"struct<{', '.join(members)}>"
+        return f"struct<{_members({field.raw_name: field.wire_type for field in self.fields})}>"
 
     @property
     def raw_schema(self) -> str:
@@ -116,7 +115,19 @@ class Feed:
             return "raw_line string"
         if self.kind is Kind.SNAPSHOT:
             return ", ".join(f"{field.name} string" for field in self.fields)
-        return ", ".join(f"{field.name} {field.data_type}" for field in self.fields)
+        return _members({field.raw_name: field.wire_type for field in self.fields})
+
+
+def _members(types: dict[str, str]) -> str:
+    """The schema of a JSON object, from the type at each dotted path."""
+    groups: dict[str, dict[str, str]] = {}
+    for path, data_type in types.items():
+        name, _, rest = path.partition(".")
+        groups.setdefault(name, {})[rest] = data_type
+    return ", ".join(
+        f"{name} {inner['']}" if "" in inner else f"{name} struct<{_members(inner)}>"
+        for name, inner in groups.items()
+    )
 
 
 def _text(*names: str) -> tuple[Field, ...]:
@@ -127,6 +138,10 @@ def _integers(*names: str) -> tuple[Field, ...]:
     return tuple(Field(name, "bigint") for name in names)
 
 
+def _dates(*names: str) -> tuple[Field, ...]:
+    return tuple(Field(name, "date") for name in names)
+
+
 def _money(*names: str) -> tuple[Field, ...]:
     return tuple(Field(name, MONEY) for name in names)
 
@@ -250,16 +265,19 @@ _ALL_FEEDS = (
         (
             *_text("feedback_id"),
             *_integers("customer_id", "order_id", "rating"),
-            *_text("feedback_text", "feedback_channel", "feedback_date"),
+            *_text("feedback_text", "feedback_channel"),
+            *_dates("feedback_date"),
         ),
     ),
     Feed(
         "marketing_campaigns",
         Kind.RECORDS,
         (
-            *_text("campaign_id", "campaign_name", "channel", "start_date", "end_date"),
+            *_text("campaign_id", "campaign_name", "channel"),
+            *_dates("start_date", "end_date"),
             *_integers("budget"),
-            Field("target_segment", "struct<city string, customer_type string>"),
+            Field("target_city", sent_as="target_segment.city"),
+            Field("target_customer_type", sent_as="target_segment.customer_type"),
         ),
     ),
     Feed(
@@ -269,8 +287,8 @@ _ALL_FEEDS = (
             *_text("return_id"),
             *_integers("order_id", "product_id", "customer_id"),
             *_text("return_reason", "return_status"),
-            Field("refund_amount", "double"),
-            *_text("return_date"),
+            *_money("refund_amount"),
+            *_dates("return_date"),
         ),
     ),
     Feed(
@@ -279,7 +297,8 @@ _ALL_FEEDS = (
         (
             *_text("shipment_id"),
             *_integers("order_id"),
-            *_text("carrier", "tracking_id", "shipment_status", "shipped_date", "delivered_date"),
+            *_text("carrier", "tracking_id", "shipment_status"),
+            *_dates("shipped_date", "delivered_date"),
         ),
     ),
     Feed(
@@ -288,7 +307,8 @@ _ALL_FEEDS = (
         (
             *_text("review_id"),
             *_integers("product_id", "customer_id", "rating"),
-            *_text("review_text", "review_date"),
+            *_text("review_text"),
+            *_dates("review_date"),
         ),
     ),
     Feed(
@@ -297,7 +317,8 @@ _ALL_FEEDS = (
         (
             *_text("ticket_id"),
             *_integers("customer_id", "order_id"),
-            *_text("issue_type", "priority", "status", "created_date"),
+            *_text("issue_type", "priority", "status"),
+            *_dates("created_date"),
         ),
     ),
 )
@@ -307,7 +328,8 @@ FEEDS = {feed.name: feed for feed in _ALL_FEEDS}
 CHANGE_FEEDS = tuple(feed.name for feed in _ALL_FEEDS if feed.kind is Kind.CHANGES)
 SNAPSHOT_FEEDS = tuple(feed.name for feed in _ALL_FEEDS if feed.kind is Kind.SNAPSHOT)
 LOG_FEEDS = tuple(feed.name for feed in _ALL_FEEDS if feed.kind is Kind.LOG)
+RECORD_FEEDS = tuple(feed.name for feed in _ALL_FEEDS if feed.kind is Kind.RECORDS)
 
-# Logs reach silver without passing any rule, and JSON records stop at bronze.
+# The feeds that have shipped rules, and those that the daily run promotes. Logs pass no rule.
 RULED_FEEDS = CHANGE_FEEDS + SNAPSHOT_FEEDS
 SILVER_FEEDS = RULED_FEEDS + LOG_FEEDS

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_OUTLINE = "documents array<array<struct<>>>, complete boolean, error string"
+_OUTLINE = "documents array<array<struct<seal string>>>, error string"
+
+# With this setting, of a member that an object repeats, a variant keeps the last.
+VARIANT_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 
 def _opens_object(text: Column) -> Column:
@@ -20,18 +25,20 @@ def _as_array(text: Column) -> Column:
 def holds_records(text: Column) -> Column:
     """Whether the whole text is one JSON object or one array of objects. Never null.
 
-    `from_json` stops after the first value and ignores whatever follows. Setting the text inside
-    a wrapper, with a member after it, makes the parser read it to the end.
+    `from_json` stops after the first value and ignores whatever follows. So the text is set in an
+    array between two random seals. A text that breaks out of its place leaves no array with both.
     """
-    wrapped = F.concat(F.lit('{"documents":['), _as_array(text), F.lit('],"complete":true}'))
+    seal = uuid.uuid4().hex
+    sealed = f'[{{"seal":"{seal}"}}]'
+    wrapped = F.concat(F.lit(f'{{"documents":[{sealed},'), _as_array(text), F.lit(f",{sealed}]}}"))
     outline = F.from_json(wrapped, _OUTLINE, _STRICT | {"columnNameOfCorruptRecord": "error"})
 
     def is_sound(parsed: Column) -> Column:
-        records = F.get(parsed["documents"], 0)
+        before, records, after = (F.get(parsed["documents"], n) for n in range(3))
         return (
-            parsed["complete"]
+            (F.get(before, 0)["seal"] == seal)
+            & (F.get(after, 0)["seal"] == seal)
             & parsed["error"].isNull()
-            & (F.size(parsed["documents"]) == 1)
             & F.forall(records, lambda record: record.isNotNull())
             & (~_opens_object(text) | (F.size(records) == 1))
         )
@@ -53,6 +60,11 @@ def parse_records(text: Column, schema: str) -> Column:
     return F.from_json(_as_array(text), f"array<struct<{schema}>>", _STRICT)
 
 
+def record_texts(text: Column) -> Column:
+    """The records of a sound document, as an array of their JSON texts."""
+    return F.from_json(_as_array(text), "array<string>", _STRICT)
+
+
 def with_member(text: Column, name: str, value: Column) -> Column:
     """Add a struct as the last member of a JSON object, leaving the rest of its text alone."""
     still_open = F.regexp_replace(text, r"\}\s*\z", "")

@@ -13,6 +13,11 @@ def path_below(file_uri: Column | str, root_depth: int) -> Column:
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
+def url_escaped(path: Column) -> Column:
+    """The path as it must be written in a URL."""
+    return F.replace(F.url_encode(path), F.lit("+"), F.lit("%20"))
+
+
 def top_folder(path: Column) -> Column:
     """The first segment; null for a file directly in the root."""
     return F.when(path.contains("/"), F.substring_index(path, "/", 1))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,31 +11,33 @@ from pyspark.sql import functions as F
 from sluicebox.feeds import FEEDS, SNAPSHOT_ORDER
 from sluicebox.functions.times import micros_between
 from sluicebox.governance.feed_health import LATE_AFTER
-from sluicebox.operators.frames import union_labelled
+from sluicebox.operators.frames import literal_rows, union_labelled
 from sluicebox.session import checkpoint
 
 
-def freshness(bronze: Mapping[str, DataFrame]) -> DataFrame:
-    """Per bronze table with rows: its load dates, and how far it trails the newest of all.
+def freshness(bronze: Mapping[str, DataFrame], as_of: date | None) -> DataFrame:
+    """Per bronze table: its load dates, and how far it trails `as_of`, or else the newest of all.
 
     Feeds have different rhythms, so a table `is_stale` when it trails by more than the longest
-    pause that it has ever made between two loads.
+    pause that it has ever made between two loads, or has never loaded at all.
     """
     dates = {name: rows.select("load_date") for name, rows in bronze.items()}
     loads = checkpoint(union_labelled(dates, "table_name").distinct())
     # One row per calendar day, so the window stays small.
     previous = F.lag("load_date").over(Window.partitionBy("table_name").orderBy("load_date"))
-    newest = loads.select(F.max("load_date")).scalar()
+    now = F.lit(as_of) if as_of else loads.select(F.max("load_date")).scalar()
+    tables = literal_rows(loads.sparkSession, zip(bronze), "table_name string")
+    is_stale = "coalesce(days_behind > coalesce(longest_pause_days, 1), true)"
     return (
-        loads.withColumn("pause", F.datediff("load_date", previous))
+        tables.join(loads.withColumn("pause", F.datediff("load_date", previous)), "table_name", "left")
         .groupBy("table_name")
         .agg(
-            F.count("*").alias("load_days"),
+            F.count("load_date").alias("load_days"),
             F.max("load_date").alias("last_load_date"),
             F.max("pause").alias("longest_pause_days"),
         )
-        .withColumn("days_behind", F.datediff(newest, "last_load_date"))
-        .withColumn("is_stale", F.expr("days_behind > coalesce(longest_pause_days, 1)"))
+        .withColumn("days_behind", F.datediff(now, "last_load_date"))
+        .withColumn("is_stale", F.expr(is_stale))
     )
 
 

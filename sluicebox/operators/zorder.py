@@ -27,12 +27,14 @@ def as_number(df: DataFrame, column: str) -> Column:
     raise TypeError(f"{column} is {data_type.simpleString()}, not a number, date or timestamp")
 
 
-def zorder(df: DataFrame, columns: Sequence[str], partitions: int) -> DataFrame:
+def zorder(
+    df: DataFrame, columns: Sequence[str], partitions: int, within: Sequence[str] = ()
+) -> DataFrame:
     """The same rows in `partitions` even, sorted pieces of the Z-order curve over `columns`.
 
     The curve runs over quantile ranks, not raw values, so outliers and uneven ids waste none of
     it. Null ranks lowest. Rows in one cell of the curve are split by a hash, so a hot value does
-    not make a large partition.
+    not make a large partition. With `within`, the curve starts anew for each value of those columns.
     """
     cell_bits = (partitions - 1).bit_length() + _CELL_BITS_PER_PARTITION
     bits = min(-(-cell_bits // len(columns)), _MAX_RANK_BITS)
@@ -61,7 +63,7 @@ def zorder(df: DataFrame, columns: Sequence[str], partitions: int) -> DataFrame:
     kept = [quoted(name) for name in df.columns]
     return (
         ranked.selectExpr(*kept, f"{woven} AS _cell")
-        .repartitionByRange(partitions, "_cell", F.xxhash64(*kept))
-        .sortWithinPartitions("_cell")
+        .repartitionByRange(partitions, *within, "_cell", F.xxhash64(*kept))
+        .sortWithinPartitions(*within, "_cell")
         .drop("_cell")
     )

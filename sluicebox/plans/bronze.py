@@ -2,12 +2,16 @@
 
 Every source is a file stream with a checkpoint of its own. Each batch becomes one `load_id`
 partition of the table, so repeating a batch replaces its rows instead of adding to them.
+
+Nothing that a source sends is lost. A JSON table gains a column or nested field whenever a new
+member has a value, and keeps each record as it came in `raw_record`, for the values that do not fit
+their field. CSV tables keep unexpected fields in `rescued_data`.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -15,27 +19,41 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from sluicebox.feeds import FEEDS, Feed
 from sluicebox.functions.json_text import holds_records
-from sluicebox.functions.paths import is_visible, path_below
+from sluicebox.functions.schemas import widened
 from sluicebox.functions.times import utc_date
-from sluicebox.operators.frames import broadcast_if_small, control_rows, literal_rows, look_up
-from sluicebox.session import persisted, run_for_each
+from sluicebox.operators.frames import (
+    broadcast_if_small,
+    control_rows,
+    literal_rows,
+    look_up,
+    table_counts,
+)
+from sluicebox.session import persisted, run_for_each, run_together
 from sluicebox.sources.csv_files import bind_by_header, headers, place_lines
-from sluicebox.sources.filesystem import FileSystem, literal_path, small_file_settings
-from sluicebox.sources.json_files import explode_feed, explode_records, set_aside
+from sluicebox.sources.filesystem import small_file_settings
+from sluicebox.sources.json_files import (
+    RAW_RECORD,
+    explode_feed,
+    explode_records,
+    infer_fields,
+    set_aside,
+)
 from sluicebox.sources.landing import RAW_PREFIX, list_files
+from sluicebox.sources.raw_streams import stream_texts
 from sluicebox.sources.registry import (
     FORMAT_OF_EXTENSION,
     REGISTRY_TABLE,
     enabled_sources,
     refresh_registry,
 )
-from sluicebox.sources.warehouse import Warehouse
-from sluicebox.streaming.runner import FILE_SOURCE_OPTIONS, drain, stream_of
+from sluicebox.sources.warehouse import Partition, Warehouse
+from sluicebox.streaming.runner import drain, stream_of
 from sluicebox.timing import Span, timed
 
 log = logging.getLogger(__name__)
 
 HISTORY_LOAD = "history"
+ADOPTED_FILES = "governance.adopted_files"
 
 _LINEAGE = {
     "source_file_name": "string",
@@ -44,10 +62,9 @@ _LINEAGE = {
     "load_date": "date",
 }
 _FORMAT_COLUMNS = {"csv": {"rescued_data": "string"}, "json": {"record_position": "int"}}
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-# Names that a field of an undeclared source must not take from the loader.
-_RESERVED = {*_LINEAGE, "rescued_data", "record_position", "load_id", "_corrupt_record"}
+# Names that an undeclared field must not take from the loader.
+_RESERVED = {*_LINEAGE, "rescued_data", "record_position", RAW_RECORD, "load_id", "write_id"}
 
 
 def load_bronze(
@@ -82,6 +99,16 @@ def discover_and_load(warehouse: Warehouse, raw_root: str) -> dict[str, Span]:
     return load_bronze(warehouse, raw_root)
 
 
+def source_sizes(warehouse: Warehouse) -> DataFrame:
+    """Each registered `source_name`, whether it is `enabled`, and its bronze `row_count` as of now."""
+    registry = warehouse.read(REGISTRY_TABLE)
+    if not (tables := warehouse.tables("bronze")):
+        return registry.selectExpr("source_name", "enabled", "0L AS row_count")
+    counts = table_counts({table: warehouse.read(table) for table in tables})
+    sized = registry.join(counts, F.expr("bronze_table = table_name"), "left")
+    return sized.select("source_name", "enabled", "row_count").fillna(0)
+
+
 def bronze_schema(feed: Feed) -> str:
     """Columns of a feed's bronze table: the raw fields, the format's own column, and lineage."""
     added = _FORMAT_COLUMNS.get(feed.file_format, {}) | _LINEAGE
@@ -98,15 +125,23 @@ def prepare_bronze(warehouse: Warehouse, name: str) -> None:
 
 
 def read_bronze(warehouse: Warehouse, name: str) -> DataFrame:
-    """A feed's bronze table; empty if the feed has not delivered a file yet."""
-    if warehouse.exists(f"bronze.{name}"):
-        return warehouse.read(f"bronze.{name}")
-    return literal_rows(warehouse.spark, [], bronze_schema(FEEDS[name]))
+    """The declared columns of a feed's bronze table; empty if it has not delivered a file yet."""
+    schema = bronze_schema(FEEDS[name])
+    if not warehouse.exists(f"bronze.{name}"):
+        return literal_rows(warehouse.spark, [], schema)
+    return declared_columns(warehouse.read(f"bronze.{name}"), FEEDS[name])
+
+
+def declared_columns(bronze: DataFrame, feed: Feed) -> DataFrame:
+    """Leave out the columns that a bronze table has gained by itself, so that silver stays stable."""
+    declared = {*StructType.fromDDL(bronze_schema(feed)).names, "load_id"}
+    return bronze.select(*(name for name in bronze.columns if name in declared))
 
 
 def import_history(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
     """Adopt bronze rows that were loaded elsewhere. The loader will skip the files they name."""
-    complete = rows.to(StructType.fromDDL(bronze_schema(FEEDS[name])))
+    prepare_bronze(warehouse, name)
+    complete = rows.to(warehouse.schema(f"bronze.{name}").toNullable())
     warehouse.replace_slice(f"bronze.{name}", complete, load_id=HISTORY_LOAD)
 
 
@@ -124,36 +159,14 @@ def stream_feed(spark: SparkSession, raw_root: str, feed: Feed) -> DataFrame:
     """
     if feed.file_format == "csv":
         raise ValueError(f"{feed.name} is read by header, which needs whole batches")
-    texts = _stream_texts(spark, raw_root, feed.name, feed.file_format)
+    texts = stream_texts(spark, raw_root, feed.name, feed.file_format)
     if feed.file_format == "text":
         return with_lineage(texts.withColumnRenamed("text", "raw_line"), feed.name)
     return with_lineage(explode_feed(texts.where(holds_records(F.col("text"))), feed), feed.name)
 
 
-def _stream_texts(
-    spark: SparkSession, raw_root: str, folder: str, file_format: str, use_file_times: bool = False
-) -> DataFrame:
-    """Stream a folder's visible files as `text`: a row per JSON document, else a row per line."""
-    raw = FileSystem(spark, raw_root)
-    reader = spark.readStream.options(**FILE_SOURCE_OPTIONS)
-    if file_format == "json":
-        # Opening a small file as binary is several times faster than opening it as whole text.
-        reader, text = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA), "string(content)"
-    else:
-        reader, text = reader.format("text"), "value"
-    files = reader.load(literal_path(f"{raw.root}/{folder}"))
-    name = path_below("_metadata.file_path", raw.root_depth)
-    time = F.col("_metadata.file_modification_time") if use_file_times else F.current_timestamp()
-    return files.where(is_visible(name, F.col("_metadata.file_size"))).select(
-        F.expr(text).alias("text"),
-        name.alias("source_file_name"),
-        time.alias("ingestion_timestamp"),
-        *([F.expr("_metadata.file_block_start AS block_start")] if file_format == "csv" else []),
-    )
-
-
 class _SourceLoader:
-    """Loads one row of the registry. Its checkpoint and schema paths lie below the warehouse."""
+    """Loads one row of the registry. Its checkpoint path lies below the warehouse."""
 
     def __init__(self, warehouse: Warehouse, raw_root: str, source: Row, use_file_times: bool):
         self.warehouse = warehouse
@@ -168,7 +181,7 @@ class _SourceLoader:
         spark, file_format = self.warehouse.spark, self.source.file_format
         if self.feed and self.warehouse.exists(self.source.bronze_table):
             prepare_bronze(self.warehouse, self.feed.name)
-        texts = _stream_texts(spark, self.raw_root, self.folder, file_format, self.use_file_times)
+        texts = stream_texts(spark, self.raw_root, self.folder, file_format, self.use_file_times)
         handlers = {"text": self._load_lines, "csv": self._load_csv, "json": self._load_json}
         drain(texts, f"{self.warehouse.root}/{self.source.checkpoint_path}", handlers[file_format])
 
@@ -177,66 +190,76 @@ class _SourceLoader:
 
     def _load_csv(self, batch: DataFrame, load_id: str) -> None:
         lines = place_lines(batch)
-        if self.feed:
-            columns = self.feed.field_names
-        else:
-            columns = StructType.fromDDL(self._kept_schema(lambda: _first_header(lines))).names
+        columns = (self._known_fields() or _own_fields(_first_header(lines))).names or ["value"]
         self._append(self._unloaded(bind_by_header(lines, columns), load_id), load_id)
 
     def _load_json(self, batch: DataFrame, load_id: str) -> None:
-        marked = self._unloaded(batch, load_id).withColumn("is_sound", holds_records(F.col("text")))
-        with persisted(marked) as documents:
+        with persisted(batch.withColumn("is_sound", holds_records(F.col("text")))) as delivered:
+            documents = self._unloaded(delivered, load_id)
             malformed = documents.where("NOT is_sound").select(
-                F.lit(self.source.source_name).alias("source_name"),
+                F.lit(self.folder).alias("source_name"),
                 "source_file_name",
                 F.col("text").alias("content"),
             )
-            if malformed.count():
-                set_aside(self.warehouse, malformed, load_id)
             sound = documents.where("is_sound").drop("is_sound")
+            offered, faults = run_together(
+                batch.sparkSession, lambda: infer_fields(sound), malformed.count
+            )
+            if faults:
+                set_aside(self.warehouse, malformed, load_id)
+            schema = widened(self._known_fields(), _own_fields(offered)).toDDL()
             if self.feed:
-                records = explode_feed(sound, self.feed)
+                records = explode_feed(sound, self.feed, schema, keep_text=True)
             else:
-                records = explode_records(sound, self._kept_schema(self._infer_json_fields))
+                records = explode_records(sound, schema, keep_text=True)
             self._append(records.hint("rebalance"), load_id)
 
+    def _known_fields(self) -> StructType:
+        """The source's own fields so far: those of its table, or else the declared ones."""
+        if self.warehouse.exists(self.source.bronze_table):
+            return _own_fields(self.warehouse.schema(self.source.bronze_table)).toNullable()
+        return StructType.fromDDL(self.feed.raw_schema) if self.feed else StructType()
+
     def _append(self, rows: DataFrame, load_id: str) -> None:
-        stamped = with_lineage(rows, self.source.source_system)
-        self.warehouse.replace_slice(self.source.bronze_table, stamped, load_id=load_id)
+        table, stamped = self.source.bronze_table, with_lineage(rows, self.source.source_system)
+        if self.warehouse.exists(table):
+            self.warehouse.add_columns(table, stamped.schema)
+        self.warehouse.replace_slice(table, stamped, load_id=load_id)
 
     def _unloaded(self, rows: DataFrame, load_id: str) -> DataFrame:
-        """Drop the files that the table got in another way: an import, or a lost checkpoint."""
-        if not self.warehouse.exists(self.source.bronze_table):
+        """Drop the files that the table got in another way: an import, or a lost checkpoint.
+
+        Only names are matched. Next to none are found, so the rows themselves are not shuffled.
+        """
+        if (adopted := self._adopted_files(stream_of(load_id))) is None:
             return rows
-        # The checkpoint vouches for its own loads, so their partitions are not even read.
-        stored = self.warehouse.read(self.source.bronze_table)
-        others = stored.where(~F.col("load_id").startswith(stream_of(load_id)))
-        known = others.select("source_file_name").distinct()
-        if self.source.file_format != "json":
-            # These files are few and large; a shuffle by name would undo their splitting.
-            known = broadcast_if_small(known)
-        return look_up(rows, known, ["source_file_name"], "left_anti")
-
-    def _kept_schema(self, infer_fields: Callable[[], list[StructField]]) -> str:
-        """The schema of an undeclared source, which is inferred at its first load only."""
-        files = self.warehouse.files
-        path = f"{self.warehouse.root}/{self.source.schema_path}schema.ddl"
-        if files.exists(path):
-            return files.read_text(path)
-        usable = {}
-        for field in infer_fields():
-            if field.name and field.name.lower() not in _RESERVED:
-                usable.setdefault(field.name.lower(), field)
-        # A schema needs a field, even if no file has offered one.
-        schema = StructType(list(usable.values())).toDDL() or "value string"
-        files.write_text(path, schema)
-        return schema
-
-    def _infer_json_fields(self) -> list[StructField]:
-        reader = self.warehouse.spark.read.options(multiLine=True, recursiveFileLookup=True)
-        return reader.json(literal_path(f"{self.raw_root}/{self.folder}")).schema.fields
-
-
-def _first_header(lines: DataFrame) -> list[StructField]:
+        name = ["source_file_name"]
+        again = rows.select(name).distinct().join(adopted, name, "left_semi")
+        return look_up(rows, broadcast_if_small(again), name, "left_anti")
+
+    def _adopted_files(self, stream: str) -> DataFrame | None:
+        """The file names in the loads that this stream did not make. They are listed only once."""
+        warehouse, table = self.warehouse, self.source.bronze_table
+
+        def is_foreign(partition: Partition) -> bool:
+            return not partition["load_id"].startswith(stream)
+
+        folders = [folder for folder, held in warehouse.partitions(table).items() if is_foreign(held)]
+        if not folders:
+            return None
+        loads = hashlib.sha256(repr(sorted(folders)).encode()).hexdigest()
+        listing = {"bronze_table": table, "loads": loads}
+        if listing not in warehouse.partitions(ADOPTED_FILES).values():
+            names = warehouse.read(table, is_foreign).select("source_file_name").distinct()
+            warehouse.replace_slice(ADOPTED_FILES, names, **listing)
+        return warehouse.read(ADOPTED_FILES, lambda held: held == listing)
+
+
+def _own_fields(fields: StructType) -> StructType:
+    usable = [field for field in fields if field.name and field.name.lower() not in _RESERVED]
+    return widened(StructType(), StructType(usable))
+
+
+def _first_header(lines: DataFrame) -> StructType:
     names = headers(lines).agg(F.min_by("names", "source_file_name")).first()[0]
-    return [StructField(name, StringType()) for name in names or []]
+    return StructType([StructField(name, StringType()) for name in names or []])

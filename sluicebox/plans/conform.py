@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.feeds import MONEY, Feed, Field, Kind
-from sluicebox.functions.casts import parse_text
+from sluicebox.functions.casts import parse_date, parse_text
 from sluicebox.functions.log_text import log_level, log_time, log_value
 from sluicebox.functions.times import from_epoch_millis
 
@@ -15,7 +15,12 @@ _DECODERS = {MONEY: f"try_cast({{}} AS {MONEY})", "timestamp": "timestamp_micros
 
 def conform(bronze: DataFrame, feed: Feed) -> DataFrame:
     """The feed's typed columns followed by bronze's lineage. A bad value becomes null."""
-    shape = {Kind.CHANGES: flatten_changes, Kind.SNAPSHOT: type_snapshot, Kind.LOG: parse_log}
+    shape = {
+        Kind.CHANGES: flatten_changes,
+        Kind.SNAPSHOT: type_snapshot,
+        Kind.LOG: parse_log,
+        Kind.RECORDS: type_records,
+    }
     return shape[feed.kind](bronze, feed)
 
 
@@ -29,6 +34,18 @@ def type_snapshot(bronze: DataFrame, feed: Feed) -> DataFrame:
     return bronze.select(*others, F.inline(F.array(typed))).select(*bronze.columns)
 
 
+def type_records(bronze: DataFrame, feed: Feed) -> DataFrame:
+    """Lift the nested members of JSON records, and give their dates and money a type."""
+
+    def typed(field: Field) -> Column:
+        if field.data_type == "date":
+            return parse_date(field.raw_name).alias(field.name)
+        return F.col(field.raw_name).try_cast(field.data_type).alias(field.name)
+
+    members = {field.raw_name.partition(".")[0] for field in feed.fields}
+    return bronze.select(*map(typed, feed.fields), *(n for n in bronze.columns if n not in members))
+
+
 def flatten_changes(bronze: DataFrame, feed: Feed) -> DataFrame:
     """Lift the row image out of each change envelope: `before` for a delete, else `after`."""
 

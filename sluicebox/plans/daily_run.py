@@ -14,6 +14,7 @@ from sluicebox.governance import audit, sla, validation
 from sluicebox.operators.frames import table_counts
 from sluicebox.plans.bronze import load_bronze, read_bronze
 from sluicebox.plans.gold import GOLD_TABLES, build_gold
+from sluicebox.plans.gold_refresh import refresh_gold
 from sluicebox.plans.incremental import refresh_silver
 from sluicebox.plans.silver import rebuild_silver
 from sluicebox.quality.quarantine import QUARANTINE_TABLE, SILVER_STAGE, count_quarantined
@@ -33,7 +34,7 @@ class DailyRun:
 
     After a stop, run all stages again or only those that remain; no file is loaded twice either
     way. Scheduling and retries are left to whatever submits the job. An `incremental` run screens
-    only the new bronze loads instead of rebuilding silver.
+    only the new bronze loads, and applies only them to gold, instead of rebuilding both layers.
     """
 
     warehouse: Warehouse
@@ -62,7 +63,8 @@ class DailyRun:
         self._record("silver", promote(self.warehouse, SILVER_FEEDS))
 
     def gold(self) -> None:
-        self._record("gold", build_gold(self.warehouse))
+        update = refresh_gold if self.incremental else build_gold
+        self._record("gold", update(self.warehouse))
 
     def audit(self) -> None:
         spans = audit.read_job_times(self.warehouse)

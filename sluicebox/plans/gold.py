@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from sluicebox.plans import star
-from sluicebox.plans.upserts import overwrite_bucketed
+from sluicebox.plans.upserts import overwrite_by_ranges
 from sluicebox.session import run_for_each, run_together
 from sluicebox.sources.warehouse import Warehouse
 from sluicebox.timing import Span, timed
@@ -47,6 +48,7 @@ GOLD_TABLES = {
 }
 
 FACT_PREFIX = "gold.fact_"
+ORDER_FULFILMENT = "gold.order_fulfilment"
 
 
 def write_gold_table(warehouse: Warehouse, name: str, *inputs: DataFrame) -> None:
@@ -56,32 +58,48 @@ def write_gold_table(warehouse: Warehouse, name: str, *inputs: DataFrame) -> Non
     """
     definition, table = GOLD_TABLES[name], f"gold.{name}"
     rows = definition.build(*inputs)
-
-    def require_silver_count(written: DataFrame) -> None:
-        expected, found = run_together(warehouse.spark, inputs[0].count, written.count)
-        if found != expected:
-            raise RowCountError(f"{table} has {found:,} rows, but silver has {expected:,}")
-
     if definition.merge_key:
-        overwrite_bucketed(warehouse, table, rows, definition.merge_key)
+        overwrite_by_ranges(warehouse, table, rows, definition.merge_key)
     else:
-        verify = require_silver_count if table.startswith(FACT_PREFIX) else None
+        is_fact = table.startswith(FACT_PREFIX)
+        verify = partial(require_same_count, table, inputs[0]) if is_fact else None
         warehouse.overwrite(table, rows, replace_schema=True, verify=verify)
 
 
+def require_same_count(table: str, silver: DataFrame, fact: DataFrame) -> None:
+    """Fail unless a fact has exactly as many rows as its silver input."""
+    expected, found = run_together(silver.sparkSession, silver.count, fact.count)
+    if found != expected:
+        raise RowCountError(f"{table} has {found:,} rows, but silver has {expected:,}")
+
+
 def build_gold(warehouse: Warehouse, names: Collection[str] = GOLD_TABLES) -> dict[str, Span]:
     """Rebuild gold tables from the stored silver tables; return when each one was built."""
 
-    def read(table: str) -> DataFrame:
-        rows = warehouse.read(table)
-        return star.live_rows(rows) if table.startswith(FACT_PREFIX) else rows
+    def build(name: str) -> None:
+        write_gold_table(warehouse, name, *_read_inputs(warehouse, *GOLD_TABLES[name].inputs))
+
+    return in_dependency_order(warehouse.spark, build, names)
 
-    def build(name: str) -> Span:
-        inputs = map(read, GOLD_TABLES[name].inputs)
-        return timed(lambda: write_gold_table(warehouse, name, *inputs))
 
+def build_order_fulfilment(warehouse: Warehouse) -> None:
+    """Rebuild the table that follows each order, from two facts and two record feeds in silver."""
+    facts = f"{FACT_PREFIX}orders", f"{FACT_PREFIX}payments"
+    inputs = _read_inputs(warehouse, *facts, "silver.shipments_api", "silver.return_requests")
+    warehouse.overwrite(ORDER_FULFILMENT, star.order_fulfilment(*inputs), replace_schema=True)
+
+
+def in_dependency_order(
+    spark: SparkSession, job: Callable[[str], None], names: Collection[str]
+) -> dict[str, Span]:
+    """Run and time a job for each gold table: first those over silver, then those over gold."""
     spans = {}
     for layer in ("silver.", "gold."):
         ready = [name for name in names if GOLD_TABLES[name].inputs[0].startswith(layer)]
-        spans |= run_for_each(warehouse.spark, build, ready)
+        spans |= run_for_each(spark, lambda name: timed(partial(job, name)), ready)
     return {f"gold.{name}": span for name, span in spans.items()}
+
+
+def _read_inputs(warehouse: Warehouse, *tables: str) -> list[DataFrame]:
+    stored = zip(tables, map(warehouse.read, tables))
+    return [star.live_rows(rows) if name.startswith(FACT_PREFIX) else rows for name, rows in stored]

@@ -1,8 +1,9 @@
 """Bring silver up to date by screening only the bronze loads that it has not seen.
 
 A full rebuild costs as much as the whole history, and this as much as the day's data. Silver is
-partitioned by the rules that it was screened under and by bronze's `load_id`, so its own folders
-say what is done. After a change of rules, or a full rebuild, nothing counts as done.
+partitioned by bronze's `load_id` and by a name for the screening: the rules, and the write of that
+load that they were applied to. So its own folders say what is done. After a change of rules, a
+replaced load or a full rebuild, nothing counts as done.
 """
 
 from __future__ import annotations
@@ -12,18 +13,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import functions as F
 
-from sluicebox.feeds import FEEDS, RULED_FEEDS, Feed
-from sluicebox.plans.bronze import prepare_bronze, read_bronze
+from sluicebox.feeds import FEEDS, LOG_FEEDS, Feed
+from sluicebox.functions.casts import constant
+from sluicebox.plans.bronze import declared_columns, prepare_bronze
 from sluicebox.plans.conform import conform
-from sluicebox.plans.silver import mark_unfinished, stamp_processed
+from sluicebox.plans.silver import UNFINISHED, mark_unfinished, stamp_processed
 from sluicebox.quality.quarantine import store_rejected
 from sluicebox.quality.rules import Rule, rules_in_force, seed_shipped_rules
 from sluicebox.quality.screening import split_by_rules
 from sluicebox.session import run_for_each
-from sluicebox.sources.warehouse import Warehouse
+from sluicebox.sources.warehouse import Warehouse, write_of
 from sluicebox.timing import Span, timed
 
-_PARTITIONS = ("rule_set", "load_id")
+_PARTITIONS = ("screening", "load_id")
 
 
 def refresh_silver(warehouse: Warehouse, feeds: Sequence[str]) -> dict[str, Span]:
@@ -32,7 +34,7 @@ def refresh_silver(warehouse: Warehouse, feeds: Sequence[str]) -> dict[str, Span
     rules = rules_in_force(warehouse)
 
     def refresh(name: str) -> Span:
-        own_rules = rules.complete(name) if name in RULED_FEEDS else []
+        own_rules = rules.complete(name) if name not in LOG_FEEDS else []
         return timed(lambda: _screen_new_loads(warehouse, FEEDS[name], own_rules))
 
     spans = run_for_each(warehouse.spark, refresh, feeds)
@@ -40,27 +42,34 @@ def refresh_silver(warehouse: Warehouse, feeds: Sequence[str]) -> dict[str, Span
 
 
 def _screen_new_loads(warehouse: Warehouse, feed: Feed, rules: Sequence[Rule]) -> None:
-    table, rule_set = f"silver.{feed.name}", _name_of(feed, rules)
-    stored = warehouse.partitions(table).values()
-    same_rules = all(partition.get("rule_set") == rule_set for partition in stored)
-    done = [partition["load_id"] for partition in stored] if same_rules else []
-    if not done:
+    bronze, table = f"bronze.{feed.name}", f"silver.{feed.name}"
+    prepare_bronze(warehouse, feed.name)
+    due = {
+        partition["load_id"]: _name_of(feed, rules, write_of(folder))
+        for folder, partition in warehouse.partitions(bronze).items()
+    }
+    by_load = warehouse.exists(table) and warehouse.partition_columns(table) == list(_PARTITIONS)
+    stored = warehouse.partitions(table).values() if by_load else ()
+    done = {partition["load_id"]: partition["screening"] for partition in stored}
+    if not done.items() <= due.items() or warehouse.last_batch(table) == UNFINISHED:
         mark_unfinished(warehouse, table)
+        done = {}
 
-    prepare_bronze(warehouse, feed.name)
-    pending = read_bronze(warehouse, feed.name).where(~F.col("load_id").isin(done))
-    valid, rejected = split_by_rules(conform(pending, feed), rules)
+    pending = {load: name for load, name in due.items() if load not in done}
+    new = declared_columns(warehouse.read(bronze, lambda held: held["load_id"] in pending), feed)
+    valid, rejected = split_by_rules(conform(new, feed), rules)
     # Silver is written last, because that write is what marks the loads as done.
-    if feed.name in RULED_FEEDS:
+    if feed.name not in LOG_FEEDS:
         store_rejected(warehouse, rejected, feed, keep_loads=done)
-    rows = stamp_processed(valid).withColumn("rule_set", F.lit(rule_set))
-    if done:
+    screening = constant(pending, "map<string, string>")[F.col("load_id")]
+    rows = stamp_processed(valid).withColumn("screening", screening)
+    if not done:
+        warehouse.overwrite(table, rows, _PARTITIONS, replace_schema=True, batch="finished")
+    elif pending:
         warehouse.replace_partitions(table, rows, _PARTITIONS)
-    else:
-        warehouse.overwrite(table, rows, _PARTITIONS, replace_schema=True)
 
 
-def _name_of(feed: Feed, rules: Sequence[Rule]) -> str:
-    """A name that changes whenever the feed's fields or rules do."""
-    definition = repr((feed.fields, sorted(map(repr, rules))))
+def _name_of(feed: Feed, rules: Sequence[Rule], write: str) -> str:
+    """A name that changes whenever the feed's fields, its rules or the load's rows do."""
+    definition = repr((feed.fields, sorted(map(repr, rules)), write))
     return hashlib.sha256(definition.encode()).hexdigest()[:16]

@@ -6,23 +6,24 @@ same, so a stop or a fault halfway leaves the old table readable.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime, timedelta
-from functools import partial
+from functools import cache, partial
 from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluicebox.operators.frames import control_rows, fingerprint, literal_rows, look_up
+from sluicebox.operators.frames import broadcast_if_small, fingerprint, literal_rows, look_up
 from sluicebox.operators.zorder import zorder
 from sluicebox.plans.layout import file_report, folder_report
 from sluicebox.session import run_for_each
 from sluicebox.sources.landing import RETENTION, list_files, past_retention
-from sluicebox.sources.warehouse import Warehouse
+from sluicebox.sources.warehouse import Warehouse, write_of
 from sluicebox.timing import utc_now
 
 HISTORY_TABLE = "governance.table_history"
@@ -38,7 +39,7 @@ _ROWS_PER_RUN = 1024
 
 _HISTORY_SCHEMA = """
     table_name string, operation string, row_count bigint, files_before bigint, files_after bigint,
-    rewritten_at timestamp
+    files_digest string, rewritten_at timestamp
 """
 _REPORT_SCHEMA = """
     table_name string, operation string, row_count bigint, distinct_ids bigint, live_files bigint,
@@ -94,20 +95,14 @@ def _deal_into_files(rows: DataFrame, folders: DataFrame, partition_by: Sequence
 
     Rows are dealt out in runs, which keeps most of the order that makes them compress well.
     """
-    plan, tasks = [], 0
-    for folder in control_rows(folders, "partitions"):
-        plan.append((*folder, tasks))
-        tasks += folder["_files"]
-    schema = f"{folders.schema.toDDL()}, _first_task int"
+    # The window is over one row per partition.
+    so_far = F.sum("_files").over(Window.orderBy(*partition_by))
+    plan = broadcast_if_small(folders.withColumn("_first_task", so_far - F.col("_files")))
+    tasks = plan.agg(F.sum("_files")).first()[0] or 1
     run = f"xxhash64(_metadata.file_path, _metadata.row_index div {_ROWS_PER_RUN})"
-    placed = look_up(
-        rows.withColumn("_run", F.expr(run)),
-        # One row per partition, and `control_rows` has bounded their number.
-        F.broadcast(literal_rows(rows.sparkSession, plan, schema)),
-        partition_by,
-    )
+    placed = look_up(rows.withColumn("_run", F.expr(run)), plan, partition_by)
     task = F.expr("int(_first_task + pmod(_run, _files))")
-    return placed.repartitionById(max(tasks, 1), task).select(*rows.columns)
+    return placed.repartitionById(tasks, task).select(*rows.columns)
 
 
 def cluster(
@@ -118,8 +113,20 @@ def cluster(
     size = folder_report(file_report(rows)).fillna(0).first()
     for_skipping = min(MIN_CLUSTERED_FILES, size.row_count // MIN_CLUSTERED_FILE_ROWS)
     files = max(1, for_skipping, math.ceil(size.size_bytes / target_bytes))
-    arranged = zorder(rows, columns, files)
-    _rewrite(warehouse, table, rows, arranged, warehouse.partition_columns(table), "cluster")
+    partition_by = warehouse.partition_columns(table)
+    _rewrite(warehouse, table, rows, zorder(rows, columns, files, partition_by), partition_by, "cluster")
+
+
+def is_clustered(warehouse: Warehouse, table: str) -> bool:
+    """Whether a table still consists of the very files that clustering it left."""
+    if not warehouse.exists(HISTORY_TABLE):
+        return False
+    left = warehouse.read(HISTORY_TABLE).where("operation = 'cluster'")
+    return not left.where(F.col("files_digest") == _files_digest(warehouse, table)).isEmpty()
+
+
+def _files_digest(warehouse: Warehouse, table: str) -> str:
+    return hashlib.sha256(repr([table, *sorted(warehouse.read(table).inputFiles())]).encode()).hexdigest()
 
 
 def _rewrite(
@@ -140,7 +147,7 @@ def _rewrite(
     warehouse.overwrite(table, arranged, partition_by, replace_schema=True, verify=same_rows)
 
     files = (len(rows.inputFiles()) for rows in (original, warehouse.read(table)))
-    entry = (table, operation, expected.row_count, *files, utc_now())
+    entry = (table, operation, expected.row_count, *files, _files_digest(warehouse, table), utc_now())
     history = literal_rows(spark, [entry], _HISTORY_SCHEMA)
     warehouse.replace_slice(HISTORY_TABLE, history, rewrite_id=uuid.uuid4().hex)
 
@@ -182,17 +189,19 @@ def maintain_tables(
     """Compact and cluster tables, then store the list of their files that are past retention.
 
     With `look_ahead`, the list is of what will have expired by that much later. Returns each
-    table as measured after its last `write`, and after `compact`, `cluster` and `expire`.
+    table as measured after its last `write`, and after `compact`, `cluster` and `expire`. A table
+    that has not changed since it was last clustered is not rewritten.
     """
 
     def maintain(table: str) -> list[tuple]:
         id_column, cluster_by = upkeep[table]
+        measure = cache(lambda _files: measure_table(warehouse, table, id_column))
 
         def measured(operation: str, expired_files: int = 0) -> tuple:
-            return table, operation, *measure_table(warehouse, table, id_column), expired_files
+            return table, operation, *measure(_files_digest(warehouse, table)), expired_files
 
         report = [measured("write")]
-        if cluster_by:
+        if cluster_by and not is_clustered(warehouse, table):
             compact(warehouse, table)
             report.append(measured("compact"))
             cluster(warehouse, table, cluster_by)
@@ -209,14 +218,14 @@ def sweep_tables(
 ) -> None:
     """Upkeep for tables that are not clustered: store the list of their files past retention.
 
-    Partitioned gold and governance tables are then compacted, because every batch and every rerun
-    leaves them one more folder to look through. The next sweep lists what that supersedes.
+    Partitioned gold and governance tables are then compacted if several writes have patched them.
+    The next sweep lists what that supersedes.
     """
     list_expired = partial(store_expired_files, warehouse, as_of=utc_now(), retention=retention)
     run_for_each(warehouse.spark, list_expired, set(tables) - {EXPIRED_TABLE})
     patched = [
         table
-        for table in warehouse.tables("gold", "governance")
-        if table in tables and table != HISTORY_TABLE and warehouse.partition_columns(table)
+        for table in set(warehouse.tables("gold", "governance")).intersection(tables)
+        if table != HISTORY_TABLE and len(set(map(write_of, warehouse.live_folders(table)))) > 1
     ]
     run_for_each(warehouse.spark, partial(compact, warehouse), patched)

@@ -12,24 +12,15 @@ from sluicebox.feeds import CHANGE_ORDER, FEEDS, Feed
 from sluicebox.functions.casts import TOTAL, or_zero
 from sluicebox.functions.times import utc_date
 from sluicebox.operators.current import latest_per_key
-from sluicebox.operators.frames import (
-    control_rows,
-    literal_rows,
-    look_up,
-    union_all,
-    union_labelled,
-)
+from sluicebox.operators.frames import broadcast_if_small, look_up, union_all, union_labelled
 from sluicebox.plans import star
 from sluicebox.plans.conform import conform
 from sluicebox.plans.upserts import (
-    BUCKET,
-    in_partitions,
-    merge_partitions,
-    overwrite_bucketed,
-    partitions_of,
-    rewrite_partitions,
+    KEY_RANGE,
+    overwrite_by_ranges,
+    replace_keys,
+    stored_near,
     upsert_latest,
-    with_bucket,
 )
 from sluicebox.quality.quarantine import store_rejected_batch
 from sluicebox.quality.rules import RuleBook
@@ -86,7 +77,7 @@ def _screen_messages(
 def write_current_orders(warehouse: Warehouse, silver_orders: DataFrame) -> None:
     """Store each order's latest change, deletes included, as the target of later merges."""
     current = star.FACTS["orders"].current(silver_orders)
-    overwrite_bucketed(warehouse, CURRENT_ORDERS, current, "order_id")
+    overwrite_by_ranges(warehouse, CURRENT_ORDERS, current, "order_id")
 
 
 def merge_order_messages(
@@ -99,15 +90,11 @@ def merge_order_messages(
     """
     fact = star.FACTS["orders"]
     valid = _screen_messages(warehouse, messages, fact.feed, rules, batch_name, ("cdc_lsn",))
-    batch = with_bucket(warehouse, CURRENT_ORDERS, fact.changes(valid, *_MESSAGE_ORDER), "order_id")
-
-    def survivors(stored: DataFrame, new: DataFrame) -> DataFrame:
-        both = union_all([stored.withColumn("is_stored", F.lit(True)), new])
-        order = ("is_stored", *_MESSAGE_ORDER)
-        return latest_per_key(both, ["order_id"], ("cdc_lsn", *order)).drop(*order)
+    changes = fact.changes(valid, *_MESSAGE_ORDER)
+    batch = latest_per_key(changes, ["order_id"], ("cdc_lsn", *_MESSAGE_ORDER))
 
     before = warehouse.read(CURRENT_ORDERS)
-    merge_partitions(warehouse, CURRENT_ORDERS, batch, BUCKET, survivors)
+    upsert_latest(warehouse, CURRENT_ORDERS, batch.drop(*_MESSAGE_ORDER), "order_id", ["cdc_lsn"])
 
     earlier = before.selectExpr("order_id", "cdc_lsn AS stored_lsn", "NOT is_deleted AS was_live")
     action = """CASE WHEN cdc_lsn <=> stored_lsn THEN 'unchanged' WHEN is_deleted THEN 'deleted'
@@ -116,7 +103,7 @@ def merge_order_messages(
         warehouse.read(CURRENT_ORDERS)
         .join(earlier, "order_id", "left")
         .withColumn("merge_action", F.expr(action))
-        .drop("stored_lsn", "was_live", BUCKET)
+        .drop("stored_lsn", "was_live", KEY_RANGE)
     )
 
 
@@ -139,16 +126,19 @@ def merge_customer_messages(
     history = union_all(
         [silver_customers.withColumn("in_silver", F.lit(True)), _remember_changes(warehouse, valid)]
     )
-    affected = with_bucket(warehouse, CUSTOMER_DIMENSION, valid.select(key).distinct(), key)
+    affected = valid.select(key)
     rebuilt = star.dim_customer(
         look_up(history, affected, [key], "left_semi"),
         precedence=("in_silver", *_MESSAGE_ORDER, *CHANGE_ORDER[1:]),
     )
 
-    before, buckets = warehouse.read(CUSTOMER_DIMENSION), partitions_of(affected, BUCKET)
-    kept = look_up(before.where(in_partitions(BUCKET, buckets)), affected, [key], "left_anti")
-    merged = kept.unionByName(with_bucket(warehouse, CUSTOMER_DIMENSION, rebuilt, key))
-    rewrite_partitions(warehouse, CUSTOMER_DIMENSION, merged, BUCKET, clear=buckets)
+    before, rebuilt = warehouse.read(CUSTOMER_DIMENSION), checkpoint(rebuilt)
+    stored = look_up(stored_near(warehouse, CUSTOMER_DIMENSION, affected, key), affected, [key], "semi")
+    # A version that is on both sides is there twice.
+    versions = stored.unionByName(rebuilt).groupBy(*rebuilt.columns).count()
+    changed = checkpoint(versions.where("count = 1").select(key))
+    replacements = look_up(rebuilt, changed, [key], "left_semi")
+    replace_keys(warehouse, CUSTOMER_DIMENSION, changed, replacements, key)
 
     earlier = before.selectExpr("customer_sk", "valid_to AS stored_end", "true AS was_stored")
     action = """CASE WHEN was_stored IS NULL THEN 'inserted'
@@ -157,19 +147,15 @@ def merge_customer_messages(
         warehouse.read(CUSTOMER_DIMENSION)
         .join(earlier, "customer_sk", "left")
         .withColumn("merge_action", F.expr(action))
-        .drop("stored_end", "was_stored", BUCKET)
+        .drop("stored_end", "was_stored", KEY_RANGE)
     )
 
 
 def _remember_changes(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """Store merged customer changes; return them with all earlier ones of the same customers."""
-
-    def distinct(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return latest_per_key(stored.unionByName(new), ["customer_id", "cdc_lsn"], _MESSAGE_ORDER)
-
-    batch = with_bucket(warehouse, MERGED_CUSTOMER_CHANGES, changes, "customer_id")
-    buckets = merge_partitions(warehouse, MERGED_CUSTOMER_CHANGES, batch, BUCKET, distinct)
-    return warehouse.read(MERGED_CUSTOMER_CHANGES).where(in_partitions(BUCKET, buckets))
+    table, key = MERGED_CUSTOMER_CHANGES, "customer_id"
+    upsert_latest(warehouse, table, changes, key, _MESSAGE_ORDER, subkeys=["cdc_lsn"])
+    return stored_near(warehouse, table, changes, key)
 
 
 def restate_daily_sales(warehouse: Warehouse, orders: DataFrame, batch: DataFrame) -> DataFrame:
@@ -182,8 +168,7 @@ def restate_daily_sales(warehouse: Warehouse, orders: DataFrame, batch: DataFram
     day, order = ["sales_date"], ["order_id"]
     dated = orders.withColumn("sales_date", utc_date(F.timestamp_micros("order_date_raw")))
     histories = look_up(dated, batch.select(order).distinct(), order, "left_semi")
-    touched = control_rows(histories.select(day).distinct(), "days")
-    days = F.broadcast(literal_rows(warehouse.spark, touched, "sales_date date"))
+    days = broadcast_if_small(histories.select(day).distinct())
 
     # Only an order that was ever dated on one of those days can count on it now.
     candidates = look_up(dated, days, day, "left_semi").select(order).distinct()

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.feeds import CHANGE_FEEDS, FEEDS, RULED_FEEDS, Feed
+from sluicebox.feeds import CHANGE_FEEDS, FEEDS, LOG_FEEDS, Feed
 from sluicebox.operators.frames import look_up, union_labelled
 from sluicebox.plans.bronze import prepare_bronze, read_bronze, with_lineage
 from sluicebox.plans.conform import conform
@@ -29,6 +29,8 @@ from sluicebox.timing import Span, utc_now
 
 log = logging.getLogger(__name__)
 
+UNFINISHED = "unfinished"
+
 
 class Promotion(NamedTuple):
     """What became of one table. A refused table has an `error` and no counts."""
@@ -45,7 +47,7 @@ def build_silver(warehouse: Warehouse, bronze: Mapping[str, DataFrame]) -> dict[
     Rules are read from the rule table now. A table with an enabled rule that cannot be applied is
     refused: nothing is written for it, and the other tables carry on.
     """
-    needs_rules = any(name in RULED_FEEDS for name in bronze)
+    needs_rules = any(name not in LOG_FEEDS for name in bronze)
     rules = rules_in_force(warehouse) if needs_rules else RuleBook({})
 
     def promote(name: str) -> Promotion:
@@ -87,7 +89,7 @@ def _promote(warehouse: Warehouse, feed: Feed, bronze: DataFrame, rules: RuleBoo
         return quarantine_slice(warehouse.read(QUARANTINE_TABLE), feed).count()
 
     typed = conform(bronze.drop("load_id"), feed)
-    if feed.name not in RULED_FEEDS:
+    if feed.name in LOG_FEEDS:
         return [write_valid(typed), 0]
     # Two shuffle-free scans of Parquet cost less than caching a whole table between two writes.
     valid, rejected = split_by_rules(typed, rules.complete(feed.name))
@@ -99,11 +101,11 @@ def _promote(warehouse: Warehouse, feed: Feed, bronze: DataFrame, rules: RuleBoo
 def mark_unfinished(warehouse: Warehouse, table: str) -> None:
     """Keep a later refresh from trusting a table whose whole quarantine is about to be replaced.
 
-    The mark is an empty partition that no set of rules owns. It goes when the table is overwritten.
+    The mark is an empty batch of that name. It goes with the next refresh that finishes.
     """
-    if warehouse.partitions(table):
-        mark = dict.fromkeys(warehouse.partition_columns(table), "unfinished")
-        warehouse.replace_slice(table, warehouse.read(table).limit(0), **mark)
+    if warehouse.exists(table) and (partition_by := warehouse.partition_columns(table)):
+        nothing = warehouse.read(table, lambda _: False)
+        warehouse.replace_partitions(table, nothing, partition_by, batch=UNFINISHED)
 
 
 def stamp_processed(rows: DataFrame) -> DataFrame:

@@ -13,10 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluicebox.analytics.records import latest_records
 from sluicebox.feeds import CHANGE_ORDER, FEEDS, SNAPSHOT_ORDER, Feed
 from sluicebox.functions.casts import TOTAL, money_total, ratio
 from sluicebox.functions.times import utc_date
 from sluicebox.operators.current import latest_per_key, mark_current
+from sluicebox.operators.frames import union_all
 from sluicebox.operators.versions import dated_versions
 
 CUSTOMER_PROFILE = ("first_name", "last_name", "email", "phone", "city", "state", "country")
@@ -66,7 +68,11 @@ class Fact:
 
     def build(self, silver: DataFrame) -> DataFrame:
         """The whole fact: every change, with `is_current` on the last one of each id."""
-        marked = mark_current(self.changes(silver), [self.feed.key], CHANGE_ORDER)
+        return self.marked(self.changes(silver))
+
+    def marked(self, changes: DataFrame) -> DataFrame:
+        """The fact's rows for all the `changes` of some ids."""
+        marked = mark_current(changes, [self.feed.key], CHANGE_ORDER)
         origin = CHANGE_ORDER[1:]
         return marked.select(*(name for name in marked.columns if name not in origin), *origin)
 
@@ -191,3 +197,38 @@ def inventory_alert_summary(inventory: DataFrame) -> DataFrame:
                 ELSE 'OK' END AS alert_status""",
         "if(reorder_level > stock_quantity, reorder_level - stock_quantity, 0) AS shortfall",
     )
+
+
+def order_fulfilment(
+    orders: DataFrame, payments: DataFrame, shipments: DataFrame, returns: DataFrame
+) -> DataFrame:
+    """Each live order with when it was paid, shipped, delivered and returned, and its `stage`.
+
+    The stage is the last of these that has happened, however their dates lie.
+    """
+    paid = payments.where("payment_status IN ('SUCCESS', 'REFUNDED')")
+    shipped = latest_records(shipments, "shipment_id")
+    returned = latest_records(returns, "return_id").where("return_status = 'APPROVED'")
+    delivered = "if(shipment_status = 'DELIVERED', delivered_date, NULL) AS delivered_date"
+    events = union_all(
+        [
+            paid.select("order_id", "payment_date"),
+            shipped.selectExpr("order_id", "shipped_date", delivered),
+            returned.select("order_id", "return_date"),
+        ]
+    )
+    milestones = events.groupBy("order_id").agg(
+        F.min("payment_date").alias("paid_at"),
+        F.min("shipped_date").alias("shipped_date"),
+        F.max("delivered_date").alias("delivered_date"),
+        F.min("return_date").alias("return_date"),
+    )
+    stage = """CASE WHEN return_date IS NOT NULL THEN 'returned'
+                    WHEN delivered_date IS NOT NULL THEN 'delivered'
+                    WHEN shipped_date IS NOT NULL THEN 'shipped'
+                    WHEN paid_at IS NOT NULL THEN 'paid' ELSE 'placed' END"""
+    return (
+        orders.select("order_id", "customer_id", "order_status", "order_date")
+        .join(milestones, "order_id", "left")
+        .withColumn("stage", F.expr(stage))
+    )

@@ -1,46 +1,111 @@
-"""Change a stored table by rewriting only the partitions that a batch touches."""
+"""Change a stored table by rewriting only the partitions that a batch changes.
+
+A table that is merged by an integer id is partitioned into contiguous ranges of ids, each named by
+its lower bound. Changes mostly concern recent ids, so the highest range is small, and each one
+below is twice as large, up to a size in bytes. Ranges are cut anew whenever they are rewritten.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluicebox.functions.casts import constant
 from sluicebox.operators.current import latest_per_key
-from sluicebox.operators.frames import control_rows, look_up
-from sluicebox.session import shuffle_tasks
-from sluicebox.sources.warehouse import Warehouse
+from sluicebox.operators.frames import look_up, union_all
+from sluicebox.session import persisted
+from sluicebox.sources.warehouse import Warehouse, write_of
 
-BUCKET = "key_bucket"
+KEY_RANGE = "key_range"
+SOURCE_RANGE = "source_range"
 
-# Stored tables depend on this number; rebuild them after a change.
-IDS_PER_BLOCK = 2**20
+SMALLEST_RANGE_ROWS = 4096
+LARGEST_RANGE_BYTES = 2**30
 
+# The bound of the first range, which also holds null ids.
+_LOWEST = -(2**63)
 
-def with_bucket(warehouse: Warehouse, table: str, rows: DataFrame, key: str) -> DataFrame:
-    """Add the partition column of a table that is merged by an integer id.
 
-    Blocks of consecutive ids share a bucket. Changes mostly concern recent ids, so a batch touches
-    a few buckets, whereas hashing single ids would make every batch rewrite the whole table. A new
-    table gets one bucket per shuffle partition. Buckets are named like `3-of-200`, so that later
-    sessions keep to that number.
-    """
-    stored = next(iter(warehouse.partitions(table).values()), {})
-    buckets = stored.get(BUCKET, "").partition("-of-")[2] or shuffle_tasks(warehouse.spark)
-    number = f"pmod(xxhash64({key} div {IDS_PER_BLOCK}), {buckets})"
-    return rows.withColumn(BUCKET, F.expr(f"concat({number}, '-of-{buckets}')"))
+def overwrite_by_ranges(warehouse: Warehouse, table: str, rows: DataFrame, key: str) -> None:
+    """Write a whole table in the layout that merges by `key` need."""
+    with persisted(rows):
+        ranged = _placed(rows, key, [_LOWEST, *_cuts(rows, key, rows.count())])
+        balanced = ranged.hint("rebalance", KEY_RANGE)
+        warehouse.overwrite(table, balanced, [KEY_RANGE], replace_schema=True)
 
 
-def overwrite_bucketed(warehouse: Warehouse, table: str, rows: DataFrame, key: str) -> None:
-    """Write a whole table in the layout that merges by `key` need."""
-    bucketed = with_bucket(warehouse, table, rows, key).hint("rebalance", BUCKET)
-    warehouse.overwrite(table, bucketed, [BUCKET], replace_schema=True)
+def stored_near(warehouse: Warehouse, table: str, keys: DataFrame, key: str) -> DataFrame:
+    """The stored rows of the ranges that `keys` fall in. No other range is even listed."""
+    return _read(warehouse, table, _ranges_of(keys, key, _bounds(warehouse, table)))
+
+
+def replace_keys(
+    warehouse: Warehouse, table: str, keys: DataFrame, rows: DataFrame, key: str
+) -> None:
+    """Put `rows`, even none, in place of all stored rows of `keys`. Cache costly `keys`."""
+    bounds = _bounds(warehouse, table)
+    if touched := _ranges_of(keys, key, bounds):
+        others = look_up(_read(warehouse, table, touched), keys.select(key), [key], "left_anti")
+        with persisted(others.unionByName(rows)) as merged:
+            _rewrite_ranges(warehouse, table, merged, merged.count(), key, bounds, touched)
+
 
+def upsert_latest(
+    warehouse: Warehouse,
+    table: str,
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    subkeys: Sequence[str] = (),
+) -> None:
+    """Keep the greatest row by `order` of each `key` and `subkeys`; a stored row wins a tie.
+
+    The outcome does not depend on how rows are cut into batches, or on how often they are sent,
+    and a range in which no new row wins is not rewritten. Deletes stay in the table as marked rows,
+    so that an older change cannot revive the key. `rows` are read twice, so cache costly ones.
+    """
+    identity = [key, *subkeys]
+    if not warehouse.exists(table):
+        return overwrite_by_ranges(warehouse, table, latest_per_key(rows, identity, order), key)
+    bounds = _bounds(warehouse, table)
+    stored = _read(warehouse, table, _ranges_of(rows, key, bounds))
+    both = union_all([stored.withColumn("_stored", F.lit(True)), rows])
+    survivors = _placed(latest_per_key(both, identity, [*order, "_stored"]), key, bounds)
+    with persisted(survivors):
+        census = survivors.groupBy(KEY_RANGE).agg(F.count("*"), F.count("_stored")).collect()
+        if changed := {bound: count for bound, count, old in census if old < count}:
+            merged = survivors.where(F.col(KEY_RANGE).isin(*changed)).drop("_stored", KEY_RANGE)
+            _rewrite_ranges(warehouse, table, merged, sum(changed.values()), key, bounds, changed)
+
+
+def derive_by_ranges(
+    warehouse: Warehouse, source: str, target: str, derive: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Keep `target` equal to `derive(source)`, computing only the ranges rewritten since.
 
-def partitions_of(batch: DataFrame, column: str) -> list:
+    `derive` must carry the column `SOURCE_RANGE` through. It names the write that a row stems from,
+    so the two tables themselves say what is left to do after a stop.
+    """
+    names = {
+        partition[KEY_RANGE]: f"{partition[KEY_RANGE]}_{write_of(folder)}"
+        for folder, partition in warehouse.partitions(source).items()
+    }
+    live = set(names.values())
+    done = {partition[SOURCE_RANGE] for partition in warehouse.partitions(target).values()}
+    if live != done or not warehouse.exists(target):
+        pending = {bound: name for bound, name in names.items() if name not in done}
+        rows = warehouse.read(source, lambda partition: partition[KEY_RANGE] in pending)
+        name = constant(pending, "map<string, string>")[F.col(KEY_RANGE).cast("string")]
+        derived = derive(rows.withColumn(SOURCE_RANGE, name).drop(KEY_RANGE))
+        rewrite_partitions(warehouse, target, derived, SOURCE_RANGE, done - live)
+
+
+def partitions_of(batch: DataFrame, column: str) -> set:
     """The values of a partition column that occur in a batch."""
-    return [row[0] for row in control_rows(batch.select(column).distinct(), "partitions")]
+    return {row[0] for row in batch.select(column).distinct().collect()}
 
 
 def rewrite_partitions(
@@ -48,63 +113,88 @@ def rewrite_partitions(
     table: str,
     rows: DataFrame,
     column: str,
-    clear: Sequence = (),
-    write_id: str | None = None,
+    clear: Collection = (),
+    batch: str | None = None,
 ) -> None:
     """Replace the partitions in `rows` or `clear`, with few files each and no oversized task."""
-    cleared = [{column: value} for value in clear]
-    balanced = rows.hint("rebalance", column)
-    warehouse.replace_partitions(table, balanced, [column], clear=cleared, write_id=write_id)
+    cleared, balanced = set(map(str, clear)), rows.hint("rebalance", column)
+    warehouse.replace_partitions(
+        table, balanced, [column], clear=lambda old: old[column] in cleared, batch=batch
+    )
 
 
-def merge_partitions(
+def fold_into(
     warehouse: Warehouse,
     table: str,
-    batch: DataFrame,
+    totals: DataFrame,
     column: str,
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
-) -> list:
-    """Replace each partition that `batch` touches by `combine(stored, batch)`, and list them.
+    combine: Callable[[DataFrame], DataFrame],
+    batch: str,
+) -> None:
+    """Add a stream's batch of `totals` to a table, once, creating the table if needed.
 
-    The batch is read twice, so cache a costly one. A missing table is created.
+    `column` is text and partitions the table. `combine` gets the totals together with the stored
+    rows of their partitions.
     """
-    touched = partitions_of(batch, column)
-    if not warehouse.exists(table):
-        rewrite_partitions(warehouse, table, combine(batch.limit(0), batch), column)
-    elif touched:
-        stored = warehouse.read(table).where(in_partitions(column, touched))
-        rewrite_partitions(warehouse, table, combine(stored, batch), column)
-    return touched
+    if warehouse.last_batch(table) == batch:
+        return
+    with persisted(totals):
+        rows = totals
+        if warehouse.exists(table):
+            touched = partitions_of(totals, column)
+            stored = warehouse.read(table, lambda partition: partition[column] in touched)
+            rows = totals.unionByName(stored.select(*totals.columns))
+        rewrite_partitions(warehouse, table, combine(rows), column, batch=batch)
 
 
-def in_partitions(column: str, values: Sequence) -> Column:
-    """A filter that prunes a table to the listed partitions."""
-    listed = F.col(column).isin(list(values))
-    return listed | F.isnull(column) if None in values else listed
+def _bounds(warehouse: Warehouse, table: str) -> list[int]:
+    stored = (int(partition[KEY_RANGE]) for partition in warehouse.partitions(table).values())
+    return sorted({_LOWEST, *stored})
 
 
-def upsert_latest(
-    warehouse: Warehouse, table: str, rows: DataFrame, key: str, order: Sequence[str]
-) -> list[str]:
-    """Keep each key's greatest row by `order`, stored or new; return the touched buckets.
+def _read(warehouse: Warehouse, table: str, ranges: Collection[int]) -> DataFrame:
+    return warehouse.read(table, lambda held: int(held[KEY_RANGE]) in ranges).drop(KEY_RANGE)
 
-    The outcome does not depend on how rows are cut into batches, or on how often they are sent.
-    Deletes stay in the table as marked rows, so that an older change cannot revive the key.
-    """
 
-    def newest(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return latest_per_key(stored.unionByName(batch), [key], order)
+def _ranges_of(keys: DataFrame, key: str, bounds: Sequence[int]) -> set[int]:
+    return partitions_of(_placed(keys.select(key), key, bounds), KEY_RANGE)
 
-    batch = with_bucket(warehouse, table, rows, key)
-    return merge_partitions(warehouse, table, batch, BUCKET, newest)
 
+def _placed(rows: DataFrame, key: str, bounds: Collection[int]) -> DataFrame:
+    """Add the greatest bound that the key reaches, by a binary search of one projection a step."""
+    ordered = constant(sorted(set(bounds)), "array<bigint>")
+    placed = rows.withColumn(KEY_RANGE, F.lit(0))
+    for bit in reversed(range((len(bounds) - 1).bit_length())):
+        higher = F.col(KEY_RANGE) + 2**bit
+        step = F.when(F.col(key) >= F.get(ordered, higher), higher).otherwise(F.col(KEY_RANGE))
+        placed = placed.withColumn(KEY_RANGE, step)
+    return placed.withColumn(KEY_RANGE, F.get(ordered, KEY_RANGE))
 
-def upsert_rows(
-    warehouse: Warehouse, table: str, rows: DataFrame, keys: Sequence[str], column: str
-) -> None:
-    """Put `rows` in place of the stored rows with their keys. `column` partitions the table."""
 
-    def replaced(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return look_up(stored, batch, keys, "left_anti").unionByName(batch)
+def _cuts(rows: DataFrame, key: str, count: int) -> list[int]:
+    """The keys at which `count` rows are cut into ranges."""
+    largest = max(LARGEST_RANGE_BYTES // rows._jdf.schema().defaultSize(), 1)
 
-    merge_partitions(warehouse, table, rows, column, replaced)
+    def shares_below() -> Iterator[float]:
+        above = SMALLEST_RANGE_ROWS
+        while above + min(above, largest) // 2 <= count:
+            yield 1 - above / count
+            above += min(above, largest)
+
+    shares = list(shares_below())
+    return (shares and rows.agg(F.percentile_approx(key, shares, 100_000)).first()[0]) or []
+
+
+def _rewrite_ranges(
+    warehouse: Warehouse,
+    table: str,
+    rows: DataFrame,
+    count: int,
+    key: str,
+    bounds: Sequence[int],
+    replaced: Collection[int],
+) -> None:
+    # A bound between two replaced ranges may move; every other has a range beside it that stays.
+    fixed = [high for low, high in pairwise(bounds) if low not in replaced or high not in replaced]
+    ranged = _placed(rows, key, [_LOWEST, *fixed, *_cuts(rows, key, count)])
+    rewrite_partitions(warehouse, table, ranged, KEY_RANGE, replaced)

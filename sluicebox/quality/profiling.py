@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-import json
-from collections import Counter
 from collections.abc import Mapping
-from itertools import chain
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.feeds import FEEDS, SNAPSHOT_FEEDS
 from sluicebox.functions.casts import constant
 from sluicebox.functions.csv_text import header_names
+from sluicebox.functions.json_text import VARIANT_SETTINGS, holds_records, record_texts
 from sluicebox.functions.paths import has_extension, top_folder
-from sluicebox.operators.frames import literal_rows, quoted, union_labelled
+from sluicebox.operators.frames import literal_rows, quoted, union_all, union_labelled
+from sluicebox.session import default_settings, materialise
 
 COLUMN_KEY = ("table_name", "column_name")
 
@@ -88,54 +86,40 @@ def _first_and_last_seen() -> tuple[Column, Column]:
 def json_field_history(files: DataFrame) -> DataFrame:
     """Per source, dotted field path and JSON type: how many records had it, and when.
 
-    `files` is as for `csv_header_history`. Nested objects are entered at any depth, which no fixed
-    schema or expression can do, so tasks walk the documents in Python and emit one count per file
-    and field.
+    `files` is as for `csv_header_history`. Records are grouped by their shape, and only one of each
+    shape is taken apart, a level of nesting at a time.
     """
-    path = F.col("file_path")
-    documents = files.where(has_extension(path, "json") & path.contains("/")).select(
-        top_folder(path).alias("source_name"), "modified_at", "file_content"
-    )
-
-    # A nested function is sent by value, so executors do not need this package installed.
-    def count_fields(batches):
-        types = {str: "string", float: "number", bool: "boolean", dict: "object", list: "array"}
-
-        def refuse(constant):
-            raise ValueError(f"{constant} is not JSON")
-
-        def records_in(text):
-            try:
-                document = json.loads(text, parse_int=float, parse_constant=refuse)
-            except (ValueError, RecursionError):
-                return []
-            records = document if isinstance(document, list) else [document]
-            return records if all(isinstance(record, dict) for record in records) else []
-
-        def fields_of(record):
-            found, pending = set(), [("", record)]
-            while pending:
-                prefix, members = pending.pop()
-                for name, value in members.items():
-                    found.add((prefix + name, types.get(type(value), "null")))
-                    if isinstance(value, dict):
-                        pending.append((f"{prefix}{name}.", value))
-            return found
-
-        tally = pa.struct({"field_path": "string", "json_type": "string", "records": "int64"})
-        for batch in batches:
-            tallies = []
-            for text in batch["file_content"]:
-                seen = Counter(chain.from_iterable(map(fields_of, records_in(text.as_py()))))
-                tallies.append([(*field, records) for field, records in seen.items()])
-            listed = pa.array(tallies, pa.list_(tally))
-            yield batch.drop_columns("file_content").append_column("fields", listed)
-
-    counted = """source_name string, modified_at timestamp,
-        fields array<struct<field_path string, json_type string, records bigint>>"""
+    path, text = F.col("file_path"), F.col("file_content")
+    documents = files.where(has_extension(path, "json") & path.contains("/") & holds_records(text))
+    members = "explode(try_cast(value AS map<string, variant>)) AS (name, member)"
+    json_type = """CASE regexp_extract(schema_of_variant(member), '^[A-Z]+', 0)
+        WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'OBJECT' THEN 'object'
+        WHEN 'ARRAY' THEN 'array' WHEN 'VOID' THEN 'null' ELSE 'number' END AS json_type"""
+    tally = ("source_name", "shape", "records", "first_seen", "last_seen")
+
+    with default_settings(files.sparkSession, VARIANT_SETTINGS):
+        objects = (
+            documents.withColumn("record", F.explode(record_texts(text)))
+            .withColumn("shape", F.md5(F.schema_of_variant(F.parse_json("record"))))
+            .groupBy(top_folder(path).alias("source_name"), "shape")
+            .agg(F.count("*").alias("records"), *_first_and_last_seen(), F.min("record").alias("one"))
+            .selectExpr(*tally, "string(NULL) AS field_path", "parse_json(one) AS value")
+        )
+        levels = []
+        while not levels or not objects.isEmpty():
+            fields = objects.selectExpr("*", members).selectExpr(
+                *tally, "concat_ws('.', field_path, name) AS field_path", json_type, "member AS value"
+            )
+            levels.append(materialise(fields))
+            objects = levels[-1].where("json_type = 'object'")
     return (
-        documents.mapInArrow(count_fields, counted)
-        .selectExpr("source_name", "modified_at", "inline(fields)")
+        union_all(levels)
+        .drop("value")
+        .distinct()
         .groupBy("source_name", "field_path", "json_type")
-        .agg(F.sum("records").alias("record_count"), *_first_and_last_seen())
+        .agg(
+            F.sum("records").alias("record_count"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
     )

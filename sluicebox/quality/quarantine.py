@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.feeds import RECORD_ORDER, Feed
-from sluicebox.operators.frames import preview
+from sluicebox.operators.frames import preview, quoted
 from sluicebox.operators.timeline import number_rows
-from sluicebox.sources.warehouse import Warehouse
+from sluicebox.sources.warehouse import Partition, Warehouse
 
 QUARANTINE_TABLE = "governance.quarantine_records"
 QUARANTINE_PARTITIONS = ("table_name", "stage", "load_id")
@@ -32,38 +33,66 @@ _JSON_OPTIONS = {
 }
 
 
-def to_quarantine(rejected: DataFrame, feed: Feed, stage: str = SILVER_STAGE) -> DataFrame:
+class TableShape(NamedTuple):
+    """Stands in for a feed where the rows come from some other table."""
+
+    name: str
+    key: str
+    columns: dict[str, str]
+
+
+def as_record_data(record: Column) -> Column:
+    """A struct as the JSON that the quarantine keeps."""
+    return F.to_json(record, _JSON_OPTIONS)
+
+
+def parse_record_data(feed: Feed) -> Column:
+    """A feed's typed record, from the quarantine's `record_data`."""
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in feed.columns.items())
+    return F.from_json("record_data", schema, _JSON_OPTIONS)
+
+
+def to_quarantine(
+    rejected: DataFrame, feed: Feed | TableShape, stage: str = SILVER_STAGE
+) -> DataFrame:
     """Wrap a feed's rejected rows, with their `failed_rules`, in the quarantine's columns."""
-    position = F.col("record_position") if "record_position" in rejected.columns else F.lit(None)
+
+    def optional(name: str, data_type: str, default: str | None = None) -> Column:
+        value = F.col(name) if name in rejected.columns else F.lit(default)
+        return value.cast(data_type).alias(name)
+
     return rejected.select(
         F.lit(feed.name).alias("source_name"),
-        F.col(feed.key).cast("string").alias("record_id"),
-        F.to_json(F.struct(*feed.columns), _JSON_OPTIONS).alias("record_data"),
+        F.col(quoted(feed.key)).cast("string").alias("record_id"),
+        as_record_data(F.struct(*map(quoted, feed.columns))).alias("record_data"),
         F.lit(ERROR_REASON).alias("error_reason"),
         "failed_rules",
-        "source_file_name",
-        position.cast("int").alias("record_position"),
+        optional("source_file_name", "string"),
+        optional("record_position", "int"),
         F.current_timestamp().alias("error_timestamp"),
         F.lit(feed.name).alias("table_name"),
         F.lit(stage).alias("stage"),
-        (F.col("load_id") if "load_id" in rejected.columns else F.lit(ALL_LOADS)).alias("load_id"),
+        optional("load_id", "string", ALL_LOADS),
     )
 
 
 def store_rejected(
-    warehouse: Warehouse, rejected: DataFrame, feed: Feed, keep_loads: Collection[str] = ()
+    warehouse: Warehouse,
+    rejected: DataFrame,
+    feed: Feed | TableShape,
+    keep_loads: Collection[str] = (),
+    stage: str = SILVER_STAGE,
 ) -> None:
-    """Replace what silver rejected from a feed, even by no rows, so that reruns never pile up.
+    """Replace what a stage rejected from a feed, even by no rows, so that reruns never pile up.
 
     Only the records of `keep_loads`, which were not screened again, stay.
     """
-    outdated = [
-        partition
-        for partition in warehouse.partitions(QUARANTINE_TABLE).values()
-        if (partition["table_name"], partition["stage"]) == (feed.name, SILVER_STAGE)
-        and partition["load_id"] not in keep_loads
-    ]
-    records = to_quarantine(rejected, feed)
+
+    def outdated(partition: Partition) -> bool:
+        is_own = (partition["table_name"], partition["stage"]) == (feed.name, stage)
+        return is_own and partition["load_id"] not in keep_loads
+
+    records = to_quarantine(rejected, feed, stage)
     warehouse.replace_partitions(QUARANTINE_TABLE, records, QUARANTINE_PARTITIONS, clear=outdated)
 
 
@@ -84,9 +113,8 @@ def quarantine_slice(quarantine: DataFrame, feed: Feed, stage: str = SILVER_STAG
 
 def restore_rows(quarantine: DataFrame, feed: Feed, stage: str = SILVER_STAGE) -> DataFrame:
     """The typed rows that a stage rejected from a feed, recovered from their JSON."""
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in feed.columns.items())
     # As a generator, the parse runs once per row however many later filters read its fields.
-    fields = F.inline(F.array(F.from_json("record_data", schema, _JSON_OPTIONS)))
+    fields = F.inline(F.array(parse_record_data(feed)))
     return quarantine_slice(quarantine, feed, stage).select(fields, "record_position", "load_id")
 
 

@@ -10,7 +10,7 @@ from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluicebox.feeds import FEEDS, MONEY, RULED_FEEDS
+from sluicebox.feeds import FEEDS, MONEY, RECORD_FEEDS, RULED_FEEDS
 from sluicebox.functions.casts import DECIMAL_SYNTAX, constant, parse_text
 from sluicebox.operators.frames import control_rows, literal_rows, look_up
 from sluicebox.sources.csv_files import read_csv
@@ -27,7 +27,11 @@ RULE_SCHEMA = """
     error_message string, severity string, enabled boolean
 """
 
+# The type of each column of each table that rules may name.
+Tables = Mapping[str, Mapping[str, str]]
+
 NUMERIC_TYPES = ("int", "bigint", MONEY)
+_ANY_NUMERIC_TYPE = r"\A(?:(?:tiny|small|big)?int|float|double|decimal\(.*)\z"
 THRESHOLD_RULES = ("greater_than", "greater_than_equal", "less_than", "less_than_equal")
 NUMERIC_RULES = (*THRESHOLD_RULES, "less_than_equal_column")
 TEXT_RULES = ("allowed_values", "regex")
@@ -121,9 +125,9 @@ class RuleBook:
         return cls(dict.fromkeys(SHIPPED_RULES, "ok"))
 
     @classmethod
-    def from_table(cls, rules: DataFrame) -> RuleBook:
+    def from_table(cls, rules: DataFrame, tables: Tables | None = None) -> RuleBook:
         """The distinct enabled rules of a rule table."""
-        checked = check_rules(rules.where("enabled")).select(*RULE_IDENTITY, "verdict")
+        checked = check_rules(rules.where("enabled"), tables).select(*RULE_IDENTITY, "verdict")
         rows = control_rows(checked, "rules")
         return cls({Rule(*identity): verdict for *identity, verdict in rows})
 
@@ -147,25 +151,25 @@ class RuleBook:
         return self.usable(table)
 
 
-def check_rules(rules: DataFrame) -> DataFrame:
+def check_rules(rules: DataFrame, tables: Tables | None = None) -> DataFrame:
     """Add a `verdict` to every rule: `ok`, or the first reason why it cannot be applied.
 
     The reasons are `unknown_table`, `unknown_column`, `unknown_type`, `wrong_column_type` and
-    `bad_value`.
+    `bad_value`. Unless other `tables` are given, those are known that have shipped rules.
     """
-    catalog = {name: FEEDS[name].columns for name in RULED_FEEDS}
+    catalog = tables or {name: FEEDS[name].columns for name in RULED_FEEDS}
     columns = constant(catalog, "map<string, map<string, string>>")[F.col("table_name")]
     column_type = columns[F.col("column_name")]
     kind, value = F.col("rule_type"), F.col("rule_value")
 
     fits_column = (
-        F.when(kind.isin(*NUMERIC_RULES), column_type.isin(*NUMERIC_TYPES))
+        F.when(kind.isin(*NUMERIC_RULES), column_type.rlike(_ANY_NUMERIC_TYPE))
         .when(kind.isin(*TEXT_RULES), column_type == "string")
         .when(kind == "not_null", True)
     )
     has_good_value = (
         F.when(kind.isin(*THRESHOLD_RULES), value.rlike(rf"\A *{DECIMAL_SYNTAX} *\z"))
-        .when(kind == "less_than_equal_column", columns[value].isin(*NUMERIC_TYPES))
+        .when(kind == "less_than_equal_column", columns[value].rlike(_ANY_NUMERIC_TYPE))
         .when(kind == "allowed_values", value.isNotNull())
         .when(kind == "regex", value.isin(_valid_patterns(rules)))
         .otherwise(True)
@@ -234,7 +238,17 @@ def store_rules(warehouse: Warehouse, rules: DataFrame) -> None:
 
 def rules_in_force(warehouse: Warehouse) -> RuleBook:
     """The enabled rules of the warehouse's rule table, as they are now."""
-    return RuleBook.from_table(warehouse.read(RULE_TABLE))
+    return RuleBook.from_table(warehouse.read(RULE_TABLE), tables_open_to_rules(warehouse))
+
+
+def tables_open_to_rules(warehouse: Warehouse) -> Tables:
+    """Every feed but the logs by its name, and the stored tables that rules name as `layer.table`."""
+    tables = {name: FEEDS[name].columns for name in RULED_FEEDS + RECORD_FEEDS}
+    named = warehouse.read(RULE_TABLE).select("table_name").where("table_name LIKE '%.%'")
+    if stored := {row.table_name for row in control_rows(named, "rules")}:
+        for table in stored.intersection(warehouse.tables()):
+            tables[table] = {f.name: f.dataType.simpleString() for f in warehouse.schema(table)}
+    return tables
 
 
 def seed_shipped_rules(warehouse: Warehouse) -> None:

@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.feeds import FEEDS, Kind
-from sluicebox.operators.frames import union_all, union_labelled
+from sluicebox.operators.frames import quoted, union_all, union_labelled
 from sluicebox.quality.rules import Rule, RuleBook, UnusableRuleError
 
-# Numeric columns hold whole cents at the finest. Moving a threshold to a whole cent in the
-# direction given here changes no comparison, and lets a threshold of any length fit a decimal.
+# Integers and money hold whole cents. Moving a threshold to a whole cent in the direction given
+# here changes no comparison with them, and lets a threshold of any length fit a decimal.
 _COMPARISONS = {
     "greater_than": (operator.gt, ROUND_FLOOR),
     "greater_than_equal": (operator.ge, ROUND_CEILING),
@@ -24,6 +24,7 @@ _COMPARISONS = {
     "less_than_equal": (operator.le, ROUND_FLOOR),
 }
 _CENT = Decimal("0.01")
+_FINER_THAN_CENTS = r"float|double|,([3-9]|\d\d)\)"
 _BEYOND_ANY_VALUE = Decimal(10) ** 20
 
 _TALLY_TYPE = """array<struct<
@@ -40,18 +41,21 @@ class Screened(NamedTuple):
 
 def rule_test(rule: Rule) -> Column:
     """Whether a row meets the rule's demand; null when a null operand leaves that undecided."""
-    column = F.col(rule.column_name)
+    column = F.col(quoted(rule.column_name))
     if rule.rule_type in _COMPARISONS:
         compare, direction = _COMPARISONS[rule.rule_type]
         threshold = max(-_BEYOND_ANY_VALUE, min(Decimal(rule.rule_value), _BEYOND_ANY_VALUE))
         holds = compare(column, F.lit(threshold.quantize(_CENT, direction)))
+        if threshold % _CENT:
+            is_fine = F.typeof(column).rlike(_FINER_THAN_CENTS)
+            holds = F.when(is_fine, compare(column, float(threshold))).otherwise(holds)
         # Spark folds a comparison with a number beyond 64 bits to a constant, even for a null.
         return holds if abs(threshold) < 2**63 - 1 else F.when(column.isNotNull(), holds)
     match rule.rule_type:
         case "not_null":
             return column.isNotNull()
         case "less_than_equal_column":
-            return column <= F.col(rule.rule_value)
+            return column <= F.col(quoted(rule.rule_value))
         case "allowed_values":
             return column.isin([item.strip() for item in rule.rule_value.split(",")])
         case "regex":
@@ -61,8 +65,8 @@ def rule_test(rule: Rule) -> Column:
 
 def _spares_deletes(rule: Rule) -> bool:
     """A delete event often carries only its id, so it faces only the rules on that id."""
-    feed = FEEDS[rule.table_name]
-    return feed.kind is Kind.CHANGES and rule.column_name != feed.key
+    feed = FEEDS.get(rule.table_name)
+    return feed is not None and feed.kind is Kind.CHANGES and rule.column_name != feed.key
 
 
 def _outcome(rule: Rule) -> Column:

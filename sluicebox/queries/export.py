@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,20 +14,21 @@ from sluicebox.functions.json_text import holds_records
 from sluicebox.functions.paths import is_visible, top_folder
 from sluicebox.governance.audit import AUDIT_SCHEMA
 from sluicebox.operators.frames import union_all
-from sluicebox.plans.bronze import HISTORY_LOAD, with_lineage
+from sluicebox.plans.bronze import HISTORY_LOAD, bronze_schema, with_lineage
 from sluicebox.plans.conform import conform
 from sluicebox.plans.gold import FACT_PREFIX, GOLD_TABLES
 from sluicebox.plans.star import FACTS
-from sluicebox.quality.rules import RULE_SCHEMA, RuleBook
+from sluicebox.quality.rules import RULE_FILE, RULE_SCHEMA, RuleBook, read_rule_file
 from sluicebox.quality.screening import keep_valid
 from sluicebox.session import scratch_folder
 from sluicebox.sources.file_sink import write_files
 from sluicebox.sources.filesystem import literal_path
 from sluicebox.sources.json_files import explode_feed
 from sluicebox.sources.topics import MESSAGE_SCHEMA
-from sluicebox.sources.warehouse import Warehouse
+from sluicebox.sources.warehouse import Partition, Warehouse
 
 _ORIGIN = "source_file_name string, ingestion_timestamp timestamp"
+_HISTORY = {"load_id": HISTORY_LOAD}
 
 BRONZE_EXPORTS = {
     **{
@@ -70,6 +71,10 @@ class Export:
         """The rule table as its users left it."""
         return self.table("quality_rules")
 
+    def proposed_rules(self) -> DataFrame:
+        """The rules in the raw zone's rule file."""
+        return read_rule_file(self.spark, f"{self.unpack_raw_zone(['config'])}/{RULE_FILE}")
+
     def audit_log(self) -> DataFrame:
         """The audit entries of earlier runs."""
         return self.table("audit_runs")
@@ -159,12 +164,22 @@ class WarehouseOverExport(Warehouse):
     def exists(self, table: str) -> bool:
         return table in self._feeds or super().exists(table)
 
+    def schema(self, table: str) -> StructType:
+        if table in self._feeds and not super().exists(table):
+            return StructType.fromDDL(f"{bronze_schema(FEEDS[self._feeds[table]])}, load_id string")
+        return super().schema(table)
+
     def add_columns(self, table: str, schema: StructType) -> None:
         if super().exists(table):
             super().add_columns(table, schema)
 
-    def read(self, table: str) -> DataFrame:
+    def partitions(self, table: str) -> dict[str, Partition]:
+        history = {self._export.folder: _HISTORY} if table in self._feeds else {}
+        return history | super().partitions(table)
+
+    def read(self, table: str, only: Callable[[Partition], bool] | None = None) -> DataFrame:
         if table not in self._feeds:
-            return super().read(table)
+            return super().read(table, only)
         history = self._export.bronze(self._feeds[table]).withColumn("load_id", F.lit(HISTORY_LOAD))
-        return union_all([super().read(table), history]) if super().exists(table) else history
+        history = history.where(F.lit(not only or only(_HISTORY)))
+        return union_all([super().read(table, only), history]) if super().exists(table) else history

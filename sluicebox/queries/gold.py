@@ -2,26 +2,59 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluicebox.feeds import RULED_FEEDS
 from sluicebox.functions.times import utc_date
+from sluicebox.operators.frames import look_up, union_labelled
 from sluicebox.plans import merges
-from sluicebox.plans.gold import write_gold_table
+from sluicebox.plans.gold import (
+    GOLD_TABLES,
+    ORDER_FULFILMENT,
+    build_order_fulfilment,
+    write_gold_table,
+)
+from sluicebox.plans.gold_refresh import refresh_gold
+from sluicebox.plans.silver import build_silver
 from sluicebox.plans.star import FACTS
-from sluicebox.plans.upserts import BUCKET
-from sluicebox.quality.rules import RuleBook
+from sluicebox.plans.upserts import KEY_RANGE
+from sluicebox.quality.rules import RuleBook, store_rules
 from sluicebox.queries.export import Export, new_warehouse
+from sluicebox.session import run_for_each
 
 RESTATED_LOAD_DAYS = 7
 
+# When gold is first built, and when it is first refreshed. A last refresh takes the rest.
+REFRESH_TIMES = (datetime(2026, 4, 21, tzinfo=UTC), datetime(2026, 4, 25, tzinfo=UTC))
+
+# The tables that a report on a refresh lists, each with its key, and the columns that it shows.
+_REFRESHED = {
+    "fact_orders": ["source_file_name"],
+    "fact_order_items": ["source_file_name"],
+    "fact_payments": ["source_file_name"],
+    "daily_sales_summary": ["sales_date"],
+    "payment_failure_summary": ["payment_day", "payment_method"],
+    "product_performance_summary": ["product_id"],
+    "customer_360_summary": ["customer_id"],
+    "inventory_alert_summary": ["product_id", "warehouse_location"],
+}
+_REFRESH_COLUMNS = """
+    table_name source_file_name sales_date payment_day payment_method product_id customer_id
+    warehouse_location order_id order_item_id payment_id is_deleted is_current order_count
+    customer_count revenue payment_count failed_count failed_amount category units net_revenue
+    total_spend first_order_at last_order_at email stock_quantity alert_status refresh_action
+""".split()
+
 _BATCH_NAME = "export"
 
 
 def _gold(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     warehouse = new_warehouse(spark)
     write_gold_table(warehouse, name, *Export(spark, data_dir).gold_inputs(name))
-    return warehouse.read(f"gold.{name}").drop(BUCKET, "record_position")
+    return warehouse.read(f"gold.{name}").drop(KEY_RANGE, "record_position")
 
 
 def gold_dim_product_scd1(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +65,7 @@ def gold_dim_product_scd1(spark: SparkSession, data_dir: str) -> DataFrame:
     products = export.silver("product_catalog")
     write_gold_table(warehouse, "dim_product", products.where(loaded < newest))
     merges.merge_product_snapshot(warehouse, products.where(loaded == newest))
-    return warehouse.read(merges.PRODUCT_DIMENSION).drop(BUCKET)
+    return warehouse.read(merges.PRODUCT_DIMENSION).drop(KEY_RANGE)
 
 
 def gold_dim_customer_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +118,52 @@ def gold_inventory_alert_summary(spark: SparkSession, data_dir: str) -> DataFram
     return _gold(spark, data_dir, "inventory_alert_summary")
 
 
+def gold_order_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every live order from placement through payment, shipment and delivery to return."""
+    export, warehouse = Export(spark, data_dir), new_warehouse(spark)
+    store_rules(warehouse, export.proposed_rules())
+    records = {name: export.bronze(name) for name in ("shipments_api", "return_requests")}
+    for name, promotion in build_silver(warehouse, records).items():
+        if promotion.error:
+            warehouse.create(f"silver.{name}", export.typed(name).schema.toDDL())
+
+    def store(fact: str) -> None:
+        write_gold_table(warehouse, fact, *export.gold_inputs(fact))
+
+    run_for_each(spark, store, ("fact_orders", "fact_payments"))
+    build_order_fulfilment(warehouse)
+    return warehouse.read(ORDER_FULFILMENT)
+
+
+def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts and summaries after two refreshes from new loads, with what became of each row."""
+    export, warehouse = Export(spark, data_dir), new_warehouse(spark)
+    feeds = [name for name in RULED_FEEDS if name != "vendor_master"]
+    load = sum((F.col("ingestion_timestamp") >= time).cast("int") for time in REFRESH_TIMES)
+
+    def refreshed(number: int) -> dict[str, DataFrame]:
+        def promote(name: str) -> None:
+            rows = export.silver(name).where(load == number)
+            warehouse.replace_slice(f"silver.{name}", rows, load_id=str(number))
+
+        run_for_each(spark, promote, feeds)
+        refresh_gold(warehouse, [name for name in GOLD_TABLES if name != "dim_vendor"])
+        return {name: warehouse.read(f"gold.{name}").drop(KEY_RANGE) for name in _REFRESHED}
+
+    first, *_, last = map(refreshed, range(len(REFRESH_TIMES) + 1))
+    compared = {name: _compared(first[name], last[name], key) for name, key in _REFRESHED.items()}
+    return union_labelled(compared, "table_name").select(*_REFRESH_COLUMNS)
+
+
+def _compared(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
+    """The `new` rows with their `refresh_action`. Rounding noise in a float is no update."""
+    exact = F.struct(*(name for name, data_type in new.dtypes if data_type != "double"))
+    before = F.col("before")
+    action = F.when(before.isNull(), "inserted").when(before == exact, "unchanged").otherwise("updated")
+    paired = look_up(new, old.select(*key, exact.alias("before")), key, "left")
+    return paired.withColumn("refresh_action", action).drop("before")
+
+
 def orders_current_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current orders after the order topic is merged in, with what the merge did to each."""
     export, warehouse = Export(spark, data_dir), new_warehouse(spark)

@@ -3,19 +3,39 @@
 from __future__ import annotations
 
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sluicebox.feeds import CHANGE_FEEDS, LOG_FEEDS, SILVER_FEEDS, SNAPSHOT_FEEDS
+from sluicebox.feeds import CHANGE_FEEDS, FEEDS, LOG_FEEDS, SNAPSHOT_FEEDS
+from sluicebox.functions.casts import constant
 from sluicebox.governance import audit, deliveries, feed_health, sla, validation
 from sluicebox.governance.catalog import Catalog
 from sluicebox.governance.integrity import find_orphans
+from sluicebox.operators.frames import look_up
+from sluicebox.plans import erasure
+from sluicebox.plans.bronze import import_history
 from sluicebox.plans.daily_run import DailyRun, layer_row_counts
+from sluicebox.plans.gold import build_gold
+from sluicebox.plans.silver import rebuild_silver
+from sluicebox.quality.quarantine import QUARANTINE_TABLE
 from sluicebox.queries.export import BRONZE_EXPORTS, Export, WarehouseOverExport, new_warehouse
 from sluicebox.queries.layers import open_layers
-from sluicebox.session import run_for_each
+from sluicebox.session import checkpoint, run_for_each
 from sluicebox.sources.filesystem import FileSystem
 from sluicebox.sources.topics import identify_changes
+from sluicebox.timing import utc_now
+
+# The names under which a report on an erasure lists the tables.
+_ERASED_TABLES = {
+    "bronze.customers": "cdc_customers",
+    "bronze.clickstream_logs": "clickstream_logs",
+    "silver.customers": "silver_customers",
+    "silver.clickstream_logs": "silver_clickstream_logs",
+    "gold.dim_customer": "gold_dim_customer_scd2",
+    QUARANTINE_TABLE: "quarantine",
+}
 
 
 def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +46,27 @@ def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return layer_row_counts(warehouse)
 
 
+def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase deleted customers from every layer, and count each customer's rows before and after."""
+    export, warehouse = Export(spark, data_dir), new_warehouse(spark)
+    feeds = ("customers", "clickstream_logs")
+    run_for_each(spark, lambda name: import_history(warehouse, name, export.bronze(name)), feeds)
+    rebuild_silver(warehouse, feeds)
+    build_gold(warehouse, ["dim_customer"])
+
+    key = ["table_name", "customer_id"]
+    before = checkpoint(erasure.customer_rows(warehouse).selectExpr(*key, "row_count AS rows_before"))
+    erasure.erase_deleted_customers(warehouse)
+    erased = erasure.deleted_customers(warehouse).withColumn("is_erased", F.lit(True))
+    return (
+        look_up(before, erasure.customer_rows(warehouse), key, "left")
+        .join(erased, "customer_id", "left")
+        .withColumn("table_name", constant(_ERASED_TABLES, "map<string, string>")[F.col("table_name")])
+        .selectExpr(*key, "is_erased", "rows_before", "row_count AS rows_after", "contact_rows")
+        .fillna({"is_erased": False, "rows_after": 0, "contact_rows": 0})
+    )
+
+
 def layer_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up the layers in Spark's catalog, then register and describe the exported bronze."""
     export = Export(spark, FileSystem(spark, str(data_dir)).root)
@@ -120,10 +161,14 @@ def changes_missing_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame
     return feed_health.find_unloaded_changes(sent, _change_events(spark, data_dir))
 
 
-def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each feed last loaded, and whether it has now been silent for longer than ever."""
+def feed_freshness(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    """When each feed last loaded, and whether it has now been silent for longer than ever.
+
+    Without `as_of`, a warehouse is judged as of today, and an export as of its own last load.
+    """
     layers = open_layers(spark, data_dir)
-    return deliveries.freshness({name: layers.bronze(name) for name in SILVER_FEEDS})
+    today = None if isinstance(layers, Export) else utc_now().date()
+    return deliveries.freshness({name: layers.bronze(name) for name in FEEDS}, as_of or today)
 
 
 def snapshot_file_novelty(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,32 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from urllib.parse import quote
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.feeds import CHANGE_FEEDS, FEEDS, LOG_FEEDS
-from sluicebox.functions.paths import top_folder
+from sluicebox.functions.casts import constant
+from sluicebox.functions.paths import top_folder, url_escaped
 from sluicebox.functions.times import from_epoch_millis
 from sluicebox.governance.validation import silver_check, validate_counts
-from sluicebox.operators.frames import look_up, union_all
+from sluicebox.operators.frames import literal_rows, look_up, union_all
 from sluicebox.operators.timeline import Timeline
 from sluicebox.plans.bronze import discover_and_load, read_bronze
 from sluicebox.plans.silver import rebuild_silver
 from sluicebox.queries.export import Export, new_warehouse
 from sluicebox.session import checkpoint, scratch_folder
-from sluicebox.sources.endpoints import pull_responses
+from sluicebox.sources.endpoints import folder_url, pull_responses
 from sluicebox.sources.file_sink import write_files
-from sluicebox.sources.filesystem import FileSystem
-from sluicebox.sources.json_files import MALFORMED_TABLE
+from sluicebox.sources.json_files import MALFORMED_TABLE, RAW_RECORD, record_values
 from sluicebox.sources.landing import check_landing, list_files
-from sluicebox.sources.registry import REGISTRY_TABLE, enabled_sources, refresh_registry
+from sluicebox.sources.registry import (
+    REGISTRY_TABLE,
+    discover_formats,
+    enabled_sources,
+    refresh_registry,
+)
+from sluicebox.sources.settings import Source, configure_sources
+from sluicebox.sources.topics import topic_routes
 from sluicebox.sources.warehouse import Warehouse
 from sluicebox.streaming.messages import LEDGER_TABLE, land_topics, landing_outcomes
 from sluicebox.streaming.replay import replay
 
+# When the first two of three loads of the JSON sources take place.
+EVOLUTION_RUNS = (datetime(2026, 2, 1, tzinfo=UTC), datetime(2026, 4, 1, tzinfo=UTC))
+
 # Per record feed, the fields that a listing of several feeds shows under common names.
 _FILE_FEED_HEADINGS = {
     "customer_feedback": {"record_date": "feedback_date", "record_text": "feedback_text"},
@@ -52,7 +62,7 @@ _ENDPOINT_HEADINGS = {
 def _landed_topics(spark: SparkSession, data_dir: str) -> tuple[Warehouse, str]:
     warehouse, raw_root = new_warehouse(spark), scratch_folder(spark, "raw")
     for open_stream in replay(Export(spark, data_dir).table("topic_messages"), "message_time"):
-        land_topics(warehouse, open_stream(), raw_root)
+        land_topics(warehouse, open_stream(), raw_root, topic_routes())
     return warehouse, raw_root
 
 
@@ -92,8 +102,15 @@ def source_registry_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return enabled_sources(registry).drop("created_at")
 
 
-def _loaded(spark: SparkSession, data_dir: str, folders: Iterable[str]) -> Warehouse:
+def _warehouse_for(spark: SparkSession, feeds: Iterable[str]) -> Warehouse:
+    """A warehouse that reads these feeds in their declared formats, whatever their files' names."""
     warehouse = new_warehouse(spark)
+    configure_sources(warehouse, (Source.of_feed(FEEDS[name]) for name in feeds))
+    return warehouse
+
+
+def _loaded(spark: SparkSession, data_dir: str, folders: Collection[str]) -> Warehouse:
+    warehouse = _warehouse_for(spark, folders)
     discover_and_load(warehouse, Export(spark, data_dir).unpack_raw_zone(folders))
     return warehouse
 
@@ -154,11 +171,10 @@ def bronze_api_load(spark: SparkSession, data_dir: str) -> DataFrame:
     The export holds recorded responses, so they are fetched through `file:` URLs. That needs the
     shared folder to be mounted on the executors.
     """
-    recordings = FileSystem(spark, Export(spark, data_dir).unpack_raw_zone(_ENDPOINT_HEADINGS)).root
-    escaped_path = F.replace(F.url_encode("file_path"), F.lit("+"), F.lit("%20"))
-    url = F.concat(F.lit(quote(f"{recordings}/", safe=":/")), escaped_path)
+    recordings = Export(spark, data_dir).unpack_raw_zone(_ENDPOINT_HEADINGS)
+    url = F.concat(F.lit(folder_url(spark, recordings)), url_escaped(F.col("file_path")))
 
-    warehouse, raw_root = new_warehouse(spark), scratch_folder(spark, "raw")
+    warehouse, raw_root = _warehouse_for(spark, _ENDPOINT_HEADINGS), scratch_folder(spark, "raw")
     pull_responses(list_files(spark, recordings).withColumn("url", url), raw_root)
     discover_and_load(warehouse, raw_root)
     columns = ("record_status", "order_id", "customer_id", "product_id", "rating", "delivered_date")
@@ -190,22 +206,38 @@ def bronze_log_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     The first half of each folder's files lands before run 1, nothing before run 2, and the rest
     before run 3. Every run starts from the checkpoint that the one before it left.
     """
-    warehouse, raw_root = new_warehouse(spark), scratch_folder(spark, "raw")
     files = Export(spark, data_dir).visible_files(LOG_FEEDS)
     names = files.select("file_path", top_folder(F.col("file_path")).alias("folder"))
     numbered = Timeline.of(names, ["folder"], ["file_path"]).position(names, "place")
     placed = look_up(numbered, names.groupBy("folder").count(), ["folder"])
     arrivals = checkpoint(placed.selectExpr("file_path", "if(2 * place <= count + 1, 1, 3) AS run"))
+    columns = "source_system string, source_file_name string, raw_line string"
+    return _load_in_runs(_warehouse_for(spark, LOG_FEEDS), files.join(arrivals, "file_path"), columns)
 
-    appended, earlier_loads = [], set()
+
+def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the JSON sources over three runs as their fields change, and give every value stored."""
+    export, warehouse = Export(spark, data_dir), new_warehouse(spark)
+    formats = discover_formats(export.visible_files())
+    folders = [folder for folder, file_format in formats.items() if file_format == "json"]
+    configure_sources(warehouse, (Source(folder, "json", None, folder) for folder in folders))
+
+    run = 1 + sum((F.col("modified_at") >= start).cast("int") for start in EVOLUTION_RUNS)
+    files = export.visible_files(folders).withColumn("run", run)
+    columns = f"source_system string, source_file_name string, record_position int, {RAW_RECORD} string"
+    values = record_values(_load_in_runs(warehouse, files, columns))
+    return values.select(*(name for name in values.columns if name != "load_run"), "load_run")
+
+
+def _load_in_runs(warehouse: Warehouse, files: DataFrame, schema: str) -> DataFrame:
+    """Land each file before its `run` of three. Gives these bronze columns, and the `load_run`."""
+    raw_root, loads = scratch_folder(warehouse.spark, "raw"), {}
     for run in (1, 2, 3):
-        write_files(files.join(arrivals.where(f"run = {run}"), "file_path", "left_semi"), raw_root)
+        write_files(files.where(F.col("run") == run), raw_root)
         discover_and_load(warehouse, raw_root)
         for table in warehouse.tables("bronze"):
-            new = warehouse.read(table).where(~F.col("load_id").isin(earlier_loads))
-            appended.append(new.withColumn("load_run", F.lit(run)))
-            earlier_loads |= {values["load_id"] for values in warehouse.partitions(table).values()}
-    nothing = read_bronze(warehouse, LOG_FEEDS[0]).withColumn("load_run", F.lit(0)).limit(0)
-    return union_all([nothing, *appended]).select(
-        "source_system", "source_file_name", "raw_line", "load_run"
-    )
+            loads = {load["load_id"]: run for load in warehouse.partitions(table).values()} | loads
+    nothing = literal_rows(warehouse.spark, [], f"{schema}, load_id string")
+    stored = (warehouse.read(table).select(*nothing.columns) for table in warehouse.tables("bronze"))
+    load_run = constant(loads, "map<string, int>")[F.col("load_id")]
+    return union_all([nothing, *stored]).withColumn("load_run", load_run).drop("load_id")

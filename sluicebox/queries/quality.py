@@ -16,11 +16,6 @@ from sluicebox.queries.layers import open_layers
 from sluicebox.session import run_for_each
 
 
-def _proposed_rules(export: Export) -> DataFrame:
-    raw_root = export.unpack_raw_zone(["config"])
-    return rules.read_rule_file(export.spark, f"{raw_root}/{rules.RULE_FILE}")
-
-
 def _typed_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     layers = open_layers(spark, data_dir)
     return {name: layers.typed(name) for name in RULED_FEEDS}
@@ -29,7 +24,7 @@ def _typed_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 def rules_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite the rule table with the rule file in the raw zone."""
     warehouse = new_warehouse(spark)
-    rules.store_rules(warehouse, _proposed_rules(Export(spark, data_dir)))
+    rules.store_rules(warehouse, Export(spark, data_dir).proposed_rules())
     return warehouse.read(rules.RULE_TABLE).select(*rules.RULE_COLUMNS)
 
 
@@ -40,7 +35,7 @@ def rules_replace_and_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     export = Export(spark, data_dir)
     stored = export.rules().withColumn("origin", F.lit("stored"))
-    new = _proposed_rules(export).withColumn("origin", F.lit("new"))
+    new = export.proposed_rules().withColumn("origin", F.lit("new"))
 
     def apply(mode: str) -> DataFrame:
         warehouse = new_warehouse(spark)

@@ -11,6 +11,7 @@ from sluicebox.feeds import (
     CHANGE_FEEDS,
     FEEDS,
     ORIGIN_COLUMNS,
+    RECORD_FEEDS,
     RULED_FEEDS,
     SILVER_FEEDS,
     SNAPSHOT_FEEDS,
@@ -24,6 +25,8 @@ from sluicebox.quality.quarantine import (
     SILVER_STAGE,
     count_quarantined,
     inspect_quarantine,
+    parse_record_data,
+    quarantine_slice,
     store_rejected,
 )
 from sluicebox.quality.rules import RuleBook, seed_shipped_rules, store_rules
@@ -152,6 +155,31 @@ def silver_changes_by_rule_table(spark: SparkSession, data_dir: str) -> DataFram
     return fates.select("table_name", "source_file_name", "record_id", "is_valid", "failed_rules")
 
 
+def silver_record_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promote the six JSON and API feeds under the rule file; give each typed record's fate.
+
+    The records of a refused feed went nowhere, so their `is_valid` and `failed_rules` are null.
+    """
+    export, warehouse = Export(spark, data_dir), new_warehouse(spark)
+    store_rules(warehouse, export.proposed_rules())
+    promotions = build_silver(warehouse, {name: export.bronze(name) for name in RECORD_FEEDS})
+
+    def fates(name: str) -> DataFrame:
+        if promotions[name].error:
+            return export.typed(name).withColumn("failed_rules", F.lit(None).cast("string"))
+        valid = warehouse.read(f"silver.{name}").select(*FEEDS[name].columns, F.lit(""))
+        rejected = quarantine_slice(warehouse.read(QUARANTINE_TABLE), FEEDS[name])
+        fields = F.inline(F.array(parse_record_data(FEEDS[name])))
+        return rejected.select(fields, "failed_rules").union(valid)
+
+    feeds = [FEEDS[name] for name in RECORD_FEEDS]
+    ids = [*(feed.key for feed in feeds), "customer_id", "order_id", "product_id"]
+    columns = dict.fromkeys([*ids, *(name for feed in feeds for name in feed.field_names)])
+    return union_labelled({name: fates(name) for name in RECORD_FEEDS}, "table_name").selectExpr(
+        "table_name", "source_file_name", *columns, "failed_rules = '' AS is_valid", "failed_rules"
+    )
+
+
 def _quarantine(export: Export, names: Sequence[str]) -> DataFrame:
     """The stored quarantine after the feeds have been screened by the shipped rules."""
     warehouse = new_warehouse(export.spark)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sluicebox.feeds import FEEDS
 from sluicebox.plans.conform import conform
 from sluicebox.plans.gold import write_gold_table
-from sluicebox.plans.upserts import BUCKET
+from sluicebox.plans.upserts import SOURCE_RANGE
 from sluicebox.quality.rules import RuleBook
 from sluicebox.queries.export import Export, new_warehouse
 from sluicebox.session import run_for_each
@@ -72,7 +72,7 @@ def stream_click_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark)
     for streams in _replay_logs(Export(spark, data_dir), "clickstream_logs"):
         sessions.track_sessions(warehouse, *streams)
-    return warehouse.read(sessions.CLICK_SESSIONS).drop("week")
+    return warehouse.read(sessions.CLICK_SESSIONS).drop("weeks")
 
 
 def stream_payment_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def stream_payment_request_outcomes(spark: SparkSession, data_dir: str) -> DataF
     warehouse = new_warehouse(spark)
     for streams in _replay_logs(Export(spark, data_dir), "app_events_logs", "payment_gateway_logs"):
         payment_requests.track_requests(warehouse, *streams)
-    return warehouse.read(payment_requests.REQUEST_OUTCOMES).drop(BUCKET)
+    return warehouse.read(payment_requests.REQUEST_OUTCOMES).drop(SOURCE_RANGE)
 
 
 def stream_low_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

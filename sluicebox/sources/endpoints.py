@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from urllib.parse import quote
 from urllib.request import urlopen
 
 import pyarrow as pa
@@ -22,6 +23,11 @@ def requests_for(spark: SparkSession, endpoints: Mapping[str, str], pull_name: s
     return literal_rows(spark, rows, "url string, file_path string")
 
 
+def folder_url(spark: SparkSession, folder: str) -> str:
+    """The URL below which the files of a mounted folder can be fetched, such as recorded responses."""
+    return quote(f"{FileSystem(spark, folder).root}/", safe=":/")
+
+
 def pull_responses(requests: DataFrame, raw_root: str, timeout: float = TIMEOUT_SECONDS) -> int:
     """GET every `url` and land the body at its `file_path`; return the number of new files.
 

@@ -1,9 +1,10 @@
-"""Folder operations on any file system that Spark can reach. Nothing here deletes."""
+"""Folder operations on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 from contextlib import AbstractContextManager, closing
 from posixpath import dirname
 
@@ -45,8 +46,19 @@ class FileSystem:
 
     def find(self, folder: str, pattern: str) -> list[str]:
         """Sorted paths below `folder` that match a glob pattern."""
-        matches = self._fs.globStatus(self._path(f"{literal_path(folder)}/{pattern}")) or []
-        return sorted(status.getPath().toString() for status in matches)
+        return sorted(status.getPath().toString() for status in self._glob(folder, pattern))
+
+    def find_last(self, folder: str, pattern: str) -> str | None:
+        """The last of the paths that `find` would give, without fetching the others."""
+        matches = self._glob(folder, pattern)
+        return matches[len(matches) - 1].getPath().toString() if matches else None
+
+    def _glob(self, folder: str, pattern: str) -> Sequence:
+        return self._fs.globStatus(self._path(f"{literal_path(folder)}/{pattern}")) or []
+
+    def remove_own_folder(self, path: str) -> None:
+        """Delete a folder. The caller must have made it, under a new name, in this same run."""
+        self._fs.delete(self._path(path), True)
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))

@@ -2,40 +2,128 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DecimalType,
+    DoubleType,
+    NullType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from sluicebox.feeds import Feed, Kind
-from sluicebox.functions.json_text import parse_records
+from sluicebox.functions.json_text import VARIANT_SETTINGS, parse_records, record_texts
+from sluicebox.functions.schemas import widened
+from sluicebox.session import default_settings, materialise
 from sluicebox.sources.warehouse import Warehouse
 
 MALFORMED_TABLE = "governance.malformed_inputs"
+RAW_RECORD = "raw_record"
+
+_JSON_NUMBER = r"\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
+_LEVELS_PER_PASS = 8
 
 
-def explode_records(documents: DataFrame, schema: str) -> DataFrame:
+def explode_records(documents: DataFrame, schema: str, keep_text: bool = False) -> DataFrame:
     """One row per record of each sound document in column `text`.
 
     A row holds the members in `schema`, its zero-based `record_position` in the document, and the
-    document's other columns.
+    document's other columns. With `keep_text`, it also holds the whole record as `RAW_RECORD`.
     """
-    carried = [name for name in documents.columns if name != "text"]
-    records = F.posexplode(parse_records(F.col("text"), schema)).alias("record_position", "record")
-    exploded = documents.select(*carried, records)
-    members = map(_member, exploded.schema["record"].dataType)
-    return exploded.select(*members, "record_position", *carried)
+    carried, text = [name for name in documents.columns if name != "text"], F.col("text")
+    parts = {"record": parse_records(text, schema)}
+    if keep_text:
+        parts[RAW_RECORD] = record_texts(text)
+    zipped = F.arrays_zip(*(part.alias(name) for name, part in parts.items()))
+    exploded = documents.select(*carried, F.posexplode(zipped).alias("record_position", "parts"))
+    exploded = exploded.select("parts.*", "record_position", *carried)
+    return exploded.select(*map(_member, exploded.schema["record"].dataType), *exploded.columns[1:])
 
 
-def explode_feed(documents: DataFrame, feed: Feed) -> DataFrame:
-    """Like `explode_records`, with a feed's declared schema."""
+def explode_feed(
+    documents: DataFrame, feed: Feed, schema: str | None = None, keep_text: bool = False
+) -> DataFrame:
+    """Like `explode_records`, with a feed's declared schema or a wider one."""
+    schema = schema or feed.raw_schema
     if feed.kind is not Kind.CHANGES:
-        return explode_records(documents, feed.raw_schema)
+        return explode_records(documents, schema, keep_text)
     # Read as text, a number or an object would pass for an operation.
-    records = explode_records(documents, feed.raw_schema.replace("op string", "op variant"))
+    lenient = StructType.fromDDL(schema)
+    lenient["payload"].dataType["op"].dataType = VariantType()
+    records = explode_records(documents, lenient.toDDL(), keep_text)
     op = F.expr("if(schema_of_variant(payload.op) = 'STRING', string(payload.op), NULL)")
     return records.withColumn("payload", F.col("payload").withField("op", op))
 
 
+def infer_fields(documents: DataFrame) -> StructType:
+    """The members that have a value in any record of the sound documents in column `text`.
+
+    Arrays hold text, and so does a member with values of several types.
+    """
+    with default_settings(documents.sparkSession, VARIANT_SETTINGS):
+        records = documents.select(F.explode(record_texts(F.col("text"))).alias("record"))
+        outline = records.agg(F.schema_of_variant_agg(F.try_parse_json("record"))).first()[0]
+    ddl = re.sub(r"(`(?:[^`]|``)*`)|OBJECT<", lambda match: match[1] or "STRUCT<", outline)
+    return _storable(DataType.fromDDL(ddl)) or StructType()
+
+
+def _storable(inferred: DataType) -> DataType | None:
+    match inferred:
+        case StructType():
+            typed = ((field.name, _storable(field.dataType)) for field in inferred if field.name)
+            fields = [StructField(name, kind) for name, kind in typed if kind is not None]
+            return widened(StructType(), StructType(fields)) if fields else None
+        case ArrayType():
+            return ArrayType(StringType())
+        case DecimalType():
+            return DoubleType()
+        case VariantType():
+            return StringType()
+        case NullType():
+            return None
+    return inferred
+
+
+def record_values(records: DataFrame) -> DataFrame:
+    """A row per string, number or boolean at any depth of `RAW_RECORD`, beside the other columns.
+
+    `field_path` joins member names and array positions with dots. Numbers, and strings that spell
+    one, are in `number_value`; all else is in `text_value`.
+    """
+    carried = [name for name in records.columns if name != RAW_RECORD]
+    members, elements = "try_cast(value AS map<string, variant>)", "try_cast(value AS array<variant>)"
+    child = "struct(concat_ws('.', field_path, {}) AS field_path, {} AS value)".format
+    children = f"""inline(coalesce(
+        transform(map_entries({members}), member -> {child("member.key", "member.value")}),
+        transform({elements}, (element, n) -> {child("n", "element")}),
+        array(struct(field_path, value))))"""
+
+    with default_settings(records.sparkSession, VARIANT_SETTINGS):
+        roots = "string(NULL) AS field_path", f"parse_json({RAW_RECORD}) AS value"
+        nodes, nested = records.selectExpr(*carried, *roots), True
+        while nested:
+            for _ in range(_LEVELS_PER_PASS):
+                nodes = nodes.selectExpr(*carried, children)
+            nodes = materialise(nodes)
+            nested = not nodes.where(f"{members} IS NOT NULL OR {elements} IS NOT NULL").isEmpty()
+
+    text = F.col("value").cast("string")
+    is_number = ~F.schema_of_variant("value").isin("STRING", "BOOLEAN") | text.rlike(_JSON_NUMBER)
+    return nodes.where(text.isNotNull()).select(
+        *carried,
+        "field_path",
+        F.when(is_number, text).cast("double").alias("number_value"),
+        F.when(~is_number, text).alias("text_value"),
+    )
+
+
 def _member(field: StructField) -> Column:
     value = F.col("record")[field.name]
     if isinstance(field.dataType, DoubleType):

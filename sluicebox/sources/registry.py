@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.feeds import CHANGE_FEEDS, FEEDS
+from sluicebox.feeds import CHANGE_FEEDS
 from sluicebox.functions.paths import has_extension, top_folder
+from sluicebox.operators.frames import control_rows, literal_rows
 from sluicebox.sources.landing import RAW_PREFIX
+from sluicebox.sources.settings import (
+    ENDPOINT,
+    FORMAT_OF_TYPE,
+    TOPIC,
+    configured_sources,
+    switched_off,
+)
 from sluicebox.sources.warehouse import Warehouse
+from sluicebox.timing import utc_now
+
+log = logging.getLogger(__name__)
 
 REGISTRY_TABLE = "governance.source_metadata"
 REGISTRY_SCHEMA = """
@@ -21,56 +33,54 @@ REGISTRY_SCHEMA = """
 
 FORMAT_OF_EXTENSION = {"csv": "csv", "json": "json", "log": "text"}
 NOT_SOURCES = ("config",)
-DISABLED_FEEDS = tuple(feed.name for feed in FEEDS.values() if not feed.enabled)
 
 
-def discover_sources(files: DataFrame, disabled: Collection[str] = DISABLED_FEEDS) -> DataFrame:
-    """Describe each top-level folder of a file listing that holds data in a known format.
+def discover_formats(files: DataFrame) -> dict[str, str | None]:
+    """The format of each top-level folder of a file listing, or None if it is unknown.
 
-    The folder's smallest path decides its format, so the order of the listing does not matter.
+    The folder's smallest path decides, so the order of the listing does not matter.
     """
-    name = F.col("source_name")
-    is_change_feed = name.isin(*CHANGE_FEEDS)
+    folder = top_folder(F.col("file_path"))
     formats = (
-        F.when(has_extension(F.col("first_file"), extension), file_format)
+        F.when(has_extension(F.min("file_path"), extension), file_format)
         for extension, file_format in FORMAT_OF_EXTENSION.items()
     )
-
-    def named(template: str) -> Column:
-        return F.format_string(template, name)
-
-    return (
-        files.groupBy(top_folder(F.col("file_path")).alias("source_name"))
-        .agg(F.min("file_path").alias("first_file"))
-        .where(~name.isin(*NOT_SOURCES))
-        .select(
-            name,
-            F.when(is_change_feed, "cdc")
-            .when(name.endswith("_api"), "api")
-            .otherwise("file")
-            .alias("source_type"),
-            F.coalesce(*formats).alias("file_format"),
-            named(f"{RAW_PREFIX}%s/").alias("raw_path"),
-            named("bronze.%s").alias("bronze_table"),
-            named(f"{RAW_PREFIX}_checkpoints/bronze/%s/schema/").alias("schema_path"),
-            named(f"{RAW_PREFIX}_checkpoints/bronze/%s/checkpoint/").alias("checkpoint_path"),
-            name.alias("source_system"),
-            F.when(is_change_feed, "cdc").otherwise("full_load").alias("load_type"),
-            (~name.isin(list(disabled))).alias("enabled"),
-        )
-        .where("file_format IS NOT NULL")
-    )
+    folders = files.where(~folder.isin(*NOT_SOURCES)).groupBy(folder).agg(F.coalesce(*formats))
+    return dict(control_rows(folders, "sources"))
 
 
 def refresh_registry(
-    warehouse: Warehouse, files: DataFrame, disabled: Collection[str] = DISABLED_FEEDS
+    warehouse: Warehouse, files: DataFrame, disabled: Collection[str] = ()
 ) -> DataFrame:
-    """Rebuild the stored registry from a listing of the raw zone, and return it."""
-    sources = discover_sources(files, disabled).withColumn("created_at", F.current_timestamp())
-    warehouse.overwrite(REGISTRY_TABLE, sources)
+    """Rebuild the stored registry from a listing of the raw zone, and return it.
+
+    A folder of a configured source is read as configured. Any other is described by its name and
+    files, or left out with a warning. Sources that are switched off, or `disabled`, stay off.
+    """
+    configured = {source.raw_folder: source for source in configured_sources(warehouse)}
+    off, now, entries = switched_off(warehouse).union(disabled), utc_now(), []
+    for folder, file_format in discover_formats(files).items():
+        if source := configured.get(folder):
+            name, file_format = source.source_name, FORMAT_OF_TYPE[source.source_type]
+            kind = {TOPIC: "cdc", ENDPOINT: "api"}.get(source.source_type, "file")
+        elif file_format:
+            name = folder
+            kind = "cdc" if name in CHANGE_FEEDS else "api" if name.endswith("_api") else "file"
+        else:
+            log.warning("Not loading %s: its first file has no known format; configure it", folder)
+            continue
+        enabled = name not in off and (source is None or bool(source.enabled))
+        entries.append((*_describe(name, kind, file_format, folder), enabled, now))
+    warehouse.overwrite(REGISTRY_TABLE, literal_rows(warehouse.spark, entries, REGISTRY_SCHEMA))
     return warehouse.read(REGISTRY_TABLE)
 
 
+def _describe(name: str, kind: str, file_format: str, folder: str) -> tuple[str, ...]:
+    state = f"{RAW_PREFIX}_checkpoints/bronze/{name}"
+    paths = f"{RAW_PREFIX}{folder}/", f"bronze.{name}", f"{state}/schema/", f"{state}/checkpoint/"
+    return name, kind, file_format, *paths, name, "cdc" if kind == "cdc" else "full_load"
+
+
 def enabled_sources(registry: DataFrame, source_type: str | None = None) -> DataFrame:
     """The enabled sources in order of name, optionally only those of one type."""
     if source_type is not None:

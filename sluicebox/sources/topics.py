@@ -22,8 +22,8 @@ CHANGE_ID = ("source_name", "record_id", "lsn", "op")
 
 
 def topic_routes(feeds: Iterable[Feed] = FEEDS.values()) -> dict[str, str]:
-    """Map the topic of each enabled feed that has one to the feed's name."""
-    return {feed.topic: feed.name for feed in feeds if feed.enabled and feed.topic}
+    """Map the topic of each feed that has one to the feed's name."""
+    return {feed.topic: feed.name for feed in feeds if feed.topic}
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

@@ -1,44 +1,49 @@
 """Parquet tables named `layer.table`, under one root folder.
 
 Spark's own overwrite empties a Parquet folder before it writes, so a failed job would lose the
-table and no job could rewrite a table it reads. Every write therefore goes to a new folder:
+table and no job could rewrite a table it reads. Every write therefore goes to a new folder, may be
+verified, and is then published by a small file that says where the table's partitions lie now:
 
-    <root>/silver/orders/table_version=00000007.whole.<id>/[<partition folders>/]part-*.parquet
+    <root>/silver/orders/write_id=<id>/[<partition folders>/]part-*.parquet
+    <root>/silver/orders/_published/00000007.json
 
-A folder counts once its schema file is in place, and readers take each partition from the newest
-folder that has it. Older files stay until retention lists them. Each partition is assumed to have
-one writer at a time.
+Only the newest such file is ever read. Older data stays until retention lists it. A table is
+assumed to be written by one process at a time.
 """
 
 from __future__ import annotations
 
 import json
 import re
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from posixpath import basename
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
+from sluicebox.functions.schemas import contains, widened
 from sluicebox.operators.frames import literal_rows, quoted
 from sluicebox.session import default_settings
 from sluicebox.sources.filesystem import FileSystem, literal_path, small_file_settings
 
 LAYERS = ("bronze", "silver", "gold", "governance")
 
-_VERSION = "table_version="
-_SCHEMA_FILE = "_schema.json"
+# A partition's values as text, by column.
+Partition = Mapping[str, str | None]
 
-# How Spark names partition folders: the text for null, and the characters that it escapes.
+_PUBLISHED = "_published"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_UNSAFE_IN_PATHS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
 # Spark's default encoding of timestamps has no statistics, so filters on times could skip nothing.
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+_publishing = threading.Lock()
+
 
 class MissingTableError(LookupError):
     """The warehouse has no table of that name."""
@@ -48,6 +53,19 @@ class SchemaMismatchError(ValueError):
     """Rows do not have the columns, types or partitioning of the table they are written to."""
 
 
+class _State(NamedTuple):
+    """A published table. `folders` are relative to the table's own."""
+
+    fields: dict
+    partition_by: list[str]
+    folders: list[str]
+    last_batch: str | None = None
+
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson(self.fields)
+
+
 class Warehouse:
     """Reads and writes the tables under `root`."""
 
@@ -55,6 +73,7 @@ class Warehouse:
         self.spark = spark
         self.files = FileSystem(spark, root)
         self.root = self.files.root
+        self._own_folders: dict[str, set[str]] = {}
 
     def folder(self, table: str) -> str:
         """The folder that holds a table's live and superseded files."""
@@ -65,45 +84,45 @@ class Warehouse:
 
     def tables(self, *layers: str) -> list[str]:
         """Full names of the tables in some layers, or in all."""
-        folders = ",".join(layers or LAYERS)
-        found = self.files.find(self.root, f"{{{folders}}}/*/{_VERSION}*/{_SCHEMA_FILE}")
-        return sorted({".".join(path.split("/")[-4:-2]) for path in found})
+        found = self.files.find(self.root, f"{{{','.join(layers or LAYERS)}}}/*/{_PUBLISHED}")
+        return sorted(filter(self._state, (".".join(path.split("/")[-3:-1]) for path in found)))
 
     def exists(self, table: str) -> bool:
-        return bool(self._versions(table))
+        return self._newest(table) is not None
+
+    def schema(self, table: str) -> StructType:
+        return self._require(table).schema
 
-    def has_write(self, table: str, write_id: str) -> bool:
-        """Whether a write with this id has finished, so that a retry can skip it."""
-        return bool(self.files.find(self.folder(table), f"{_VERSION}*.{write_id}/{_SCHEMA_FILE}"))
+    def last_batch(self, table: str) -> str | None:
+        """The latest `batch` that was written to the table, so that a retry can skip it."""
+        return state.last_batch if (state := self._state(table)) else None
 
     def partition_columns(self, table: str) -> list[str]:
-        return self._layout(self._require(table)[-1])[1]
+        return self._require(table).partition_by
 
     def live_folders(self, table: str) -> list[str]:
         """The folders that hold the table's present rows: one, or one per partition."""
-        versions = self._require(table)
-        return self._live_folders(versions, len(self._layout(versions[-1])[1]))
-
-    def partitions(self, table: str) -> dict[str, dict[str, str | None]]:
-        """Each live partition's folder and its values as text; none if there is no such table."""
-        if not self.exists(table) or not (columns := self.partition_columns(table)):
-            return {}
-        return {folder: _partition_values(folder, columns) for folder in self.live_folders(table)}
-
-    def read(self, table: str) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned DataFrame."""
-        versions = self._require(table)
-        schema, partition_by = self._layout(versions[-1])
-        # One folder is listed by Spark itself; several must first be settled by partition.
-        overlaid = self._live_folders(versions, len(partition_by)) if len(versions) > 1 else []
-        return self._scan(overlaid or versions[-1:], schema, self.folder(table))
+        return [f"{self.folder(table)}/{folder}" for folder in self._require(table).folders]
+
+    def partitions(self, table: str) -> dict[str, Partition]:
+        """Each live partition by its folder; none if there is no such table."""
+        state = self._state(table)
+        folders = state.folders if state and state.partition_by else []
+        return {f"{self.folder(table)}/{folder}": _partition(folder) for folder in folders}
+
+    def read(self, table: str, only: Callable[[Partition], bool] | None = None) -> DataFrame:
+        """The table, or `only` some partitions, as of now. Later writes do not change the frame."""
+        state, home = self._require(table), self.folder(table)
+        wanted = [folder for folder in state.folders if not only or only(_partition(folder))]
+        return self._scan(home, wanted, state.schema)
 
     def create(
         self, table: str, schema: str, partition_by: Sequence[str] = (), *, reset: bool = False
     ) -> None:
         """Create an empty table if there is none, or empty the present one if `reset`."""
         if reset or not self.exists(table):
-            self._write(table, literal_rows(self.spark, [], schema), partition_by, "whole")
+            nothing = literal_rows(self.spark, [], schema)
+            self.overwrite(table, nothing, partition_by, replace_schema=True)
 
     def overwrite(
         self,
@@ -113,27 +132,30 @@ class Warehouse:
         *,
         replace_schema: bool = False,
         verify: Callable[[DataFrame], None] | None = None,
+        batch: str | None = None,
     ) -> None:
         """Replace all rows. `verify` sees the written copy first, and vetoes it by raising."""
         if not replace_schema:
             rows = self._conformed(table, rows, partition_by)
-        self._write(table, rows, partition_by, "whole", verify=verify)
+        written = self._write(table, rows, partition_by)
+        if verify:
+            verify(self._scan(self.folder(table), written, rows.schema))
+        self._publish(table, rows.schema, partition_by, written, lambda _: True, batch)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to an unpartitioned table, creating it if needed.
 
         A retry adds them again. To add rows exactly once, give them a slice of their own.
         """
-        if versions := self._versions(table):
-            with default_settings(rows.sparkSession, _WRITE_SETTINGS):
-                self._conformed(table, rows, ()).write.mode("append").parquet(versions[-1])
-        else:
-            self._write(table, rows, (), "whole")
+        if not self.exists(table):
+            return self.overwrite(table, rows)
+        with default_settings(rows.sparkSession, _WRITE_SETTINGS):
+            self._conformed(table, rows, ()).write.mode("append").parquet(*self.live_folders(table))
 
     def replace_slice(self, table: str, rows: DataFrame, **values: str) -> None:
         """Make `rows`, even none, the content of one partition, leaving the others alone."""
         labelled = rows.withColumns({column: F.lit(value) for column, value in values.items()})
-        self.replace_partitions(table, labelled, list(values), clear=[values])
+        self.replace_partitions(table, labelled, list(values), clear=lambda old: old == values)
 
     def replace_partitions(
         self,
@@ -141,116 +163,97 @@ class Warehouse:
         rows: DataFrame,
         partition_by: Sequence[str],
         *,
-        clear: Iterable[Mapping[str, object]] = (),
-        write_id: str | None = None,
+        clear: Callable[[Partition], bool] = lambda _: False,
+        batch: str | None = None,
     ) -> None:
-        """Replace, all at once, the partitions that occur in `rows` and those listed in `clear`."""
+        """Replace, all at once, the partitions that occur in `rows` and those to `clear`."""
         rows = self._conformed(table, rows, partition_by)
-        cleared = [_partition_path(values, partition_by) for values in clear]
-        self._write(table, rows, partition_by, "parts", cleared=cleared, write_id=write_id)
+        written = self._write(table, rows, partition_by)
+        self._publish(table, rows.schema, partition_by, written, clear, batch)
 
     def add_columns(self, table: str, schema: StructType) -> None:
-        """Give a partitioned table a schema with more fields, at any depth. Old rows read null."""
-        stored, partition_by = self._layout(self._require(table)[-1])
-        if not _contains(schema, stored):
-            raise SchemaMismatchError(f"The new schema drops or retypes a field of {table}")
-        if schema.simpleString() != stored.simpleString():
-            self._write(table, literal_rows(self.spark, [], schema.toDDL()), partition_by, "parts")
-
-    def _write(
+        """Add the fields of `schema` that a table lacks, at any depth. Old rows read null."""
+        state = self._require(table)
+        wider = widened(state.schema, schema)
+        if not contains(wider, schema):
+            raise SchemaMismatchError(f"The new schema retypes a field of {table}")
+        if wider != state.schema:
+            self._publish(table, wider, state.partition_by, [], lambda _: False)
+
+    def discard_own_superseded(self, table: str) -> None:
+        """Delete the superseded folders that this very object wrote. No other can be deleted."""
+        with _publishing:
+            superseded = self._own_folders.get(table, set()) - set(self._require(table).folders)
+            self._own_folders.get(table, set()).difference_update(superseded)
+        for folder in superseded:
+            self.files.remove_own_folder(f"{self.folder(table)}/{folder}")
+
+    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> list[str]:
+        """Write rows to a new folder, and return it or the partition folders in it."""
+        home, folder = self.folder(table), f"write_id={uuid.uuid4()}"
+        with default_settings(rows.sparkSession, _WRITE_SETTINGS):
+            rows.write.partitionBy(*partition_by).parquet(f"{home}/{folder}")
+        found = self.files.find(home, "/".join([folder, *["*=*"] * len(partition_by)]))
+        return [path.removeprefix(f"{home}/") for path in found]
+
+    def _publish(
         self,
         table: str,
-        rows: DataFrame,
+        schema: StructType,
         partition_by: Sequence[str],
-        extent: str,
-        *,
-        cleared: Iterable[str] = (),
-        write_id: str | None = None,
-        verify: Callable[[DataFrame], None] | None = None,
+        written: list[str],
+        clear: Callable[[Partition], bool],
+        batch: str | None = None,
     ) -> None:
-        home = self.folder(table)
-        attempts = self.files.find(home, f"{_VERSION}*")
-        last = int(basename(attempts[-1]).removeprefix(_VERSION).split(".")[0]) if attempts else 0
-        version = f"{home}/{_VERSION}{last + 1:08d}.{extent}.{write_id or uuid.uuid4().hex}"
-
-        with default_settings(rows.sparkSession, _WRITE_SETTINGS):
-            rows.write.partitionBy(*partition_by).parquet(version)
-        for partition in cleared:
-            self.files.make_folder(f"{version}/{partition}")
-        if verify:
-            verify(self._scan([version], rows.schema, home))
-        layout = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by)}
-        self.files.write_text(f"{version}/{_SCHEMA_FILE}", json.dumps(layout))
-
-    def _versions(self, table: str) -> list[str]:
-        """Finished folders, oldest first, from the last one that replaced the whole table."""
-        versions = []
-        for attempt in reversed(self.files.find(self.folder(table), f"{_VERSION}*")):
-            if self.files.exists(f"{attempt}/{_SCHEMA_FILE}"):
-                versions.append(attempt)
-                if ".whole." in basename(attempt):
-                    break
-        return versions[::-1]
-
-    def _require(self, table: str) -> list[str]:
-        if versions := self._versions(table):
-            return versions
+        replaced = {folder.partition("/")[2] for folder in written}
+        with _publishing:
+            old = self._state(table) or _State({}, [], [])
+            kept = [
+                folder
+                for folder in old.folders
+                if folder.partition("/")[2] not in replaced and not clear(_partition(folder))
+            ]
+            new = _State(schema.jsonValue(), [*partition_by], kept + written, batch or old.last_batch)
+            number = int(basename(self._newest(table) or "0").removesuffix(".json")) + 1
+            path = f"{self.folder(table)}/{_PUBLISHED}/{number:08d}.json"
+            self.files.write_text(path, json.dumps(new._asdict()))
+            self._own_folders.setdefault(table, set()).update(written)
+
+    def _newest(self, table: str) -> str | None:
+        return self.files.find_last(self.folder(table), f"{_PUBLISHED}/[0-9]*.json")
+
+    def _state(self, table: str) -> _State | None:
+        path = self._newest(table)
+        return _State(**json.loads(self.files.read_text(path))) if path else None
+
+    def _require(self, table: str) -> _State:
+        if state := self._state(table):
+            return state
         raise MissingTableError(f"Table {table} does not exist")
 
-    def _layout(self, version: str) -> tuple[StructType, list[str]]:
-        layout = json.loads(self.files.read_text(f"{version}/{_SCHEMA_FILE}"))
-        return StructType.fromJson(layout["schema"]), layout["partition_by"]
-
-    def _live_folders(self, versions: list[str], depth: int) -> list[str]:
-        if depth == 0:
-            return versions[-1:]
-        newest = {
-            folder.removeprefix(version): folder
-            for version in versions
-            for folder in self.files.find(version, "/".join(["*=*"] * depth))
-        }
-        return list(newest.values())
-
-    def _scan(self, folders: list[str], schema: StructType, home: str) -> DataFrame:
+    def _scan(self, home: str, folders: list[str], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(schema).option("basePath", home)
         with small_file_settings(self.spark):
-            files = reader.parquet(*map(literal_path, folders))
+            files = reader.parquet(*(literal_path(f"{home}/{folder}") for folder in folders))
         return files.selectExpr(*map(quoted, schema.names))
 
     def _conformed(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
         """`rows` in the table's column order, after checking that they fit the table."""
-        versions = self._versions(table)
-        if not versions:
+        if not (state := self._state(table)):
             return rows
-        schema, stored_partitioning = self._layout(versions[-1])
-        stored = {field.name: field.dataType.simpleString() for field in schema}
+        stored = {field.name: field.dataType.simpleString() for field in state.schema}
         if differences := sorted(set(stored.items()) ^ set(rows.dtypes)):
             raise SchemaMismatchError(f"{table} and the new rows differ in {differences}")
-        if stored_partitioning != list(partition_by):
-            raise SchemaMismatchError(f"{table} is partitioned by {stored_partitioning}")
-        return rows if rows.columns == schema.names else rows.select(*map(quoted, schema.names))
-
-
-def _contains(wider: DataType, narrower: DataType) -> bool:
-    if not (isinstance(wider, StructType) and isinstance(narrower, StructType)):
-        return wider.simpleString() == narrower.simpleString()
-    return all(
-        field.name in wider.names and _contains(wider[field.name].dataType, field.dataType)
-        for field in narrower
-    )
-
-
-def _partition_path(values: Mapping[str, object], partition_by: Sequence[str]) -> str:
-    """The folder in which Spark writes a partition."""
+        if state.partition_by != list(partition_by):
+            raise SchemaMismatchError(f"{table} is partitioned by {state.partition_by}")
+        return rows if rows.columns == list(stored) else rows.select(*map(quoted, stored))
 
-    def escaped(value: object) -> str:
-        if value is None or value == "":
-            return _NULL_PARTITION
-        return _UNSAFE_IN_PATHS.sub(lambda match: f"%{ord(match[0]):02X}", str(value))
 
-    return "/".join(f"{column}={escaped(values[column])}" for column in partition_by)
+def write_of(folder: str) -> str:
+    """What tells a live folder from earlier and later ones of the same partition."""
+    return folder.rpartition("write_id=")[2].partition("/")[0]
 
 
-def _partition_values(folder: str, partition_by: Sequence[str]) -> dict[str, str | None]:
-    pairs = (segment.split("=") for segment in folder.split("/")[-len(partition_by) :])
+def _partition(folder: str) -> Partition:
+    pairs = (segment.split("=") for segment in folder.split("/")[1:])
     return {column: None if text == _NULL_PARTITION else unquote(text) for column, text in pairs}

@@ -1,20 +1,16 @@
 """Alerts from streams of parsed log lines.
 
-Both jobs are streaming aggregations in update mode, whose changed rows are upserted into weekly
-partitions. By default no line is too late, and state is kept for every window. Passing
-`max_lateness`, such as "14 days", drops older lines and frees their state.
+No line is too late to count, so a state store would have to keep every window for ever. Instead,
+each batch is aggregated by itself and folded into the weekly partitions that it touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.times import utc_date, week_label
-from sluicebox.plans.upserts import upsert_rows
-from sluicebox.session import default_settings, persisted
+from sluicebox.plans.upserts import fold_into
 from sluicebox.sources.warehouse import Warehouse
 from sluicebox.streaming.runner import checkpoint_folder, drain
 
@@ -26,73 +22,60 @@ ALERT_MIN_OUTCOMES = 5
 ALERT_FAILURE_RATE = 0.5
 
 
-def watch_gateways(warehouse: Warehouse, lines: DataFrame, max_lateness: str | None = None) -> None:
+def watch_gateways(warehouse: Warehouse, lines: DataFrame) -> None:
     """Keep each gateway's failure rate over the hour from every quarter hour, flagging outages."""
-    outcomes = lines.where("event_name IN ('PAYMENT_SUCCESS', 'PAYMENT_FAILED') AND gateway <> ''")
     is_alert = f"outcome_count >= {ALERT_MIN_OUTCOMES} AND failure_rate >= {ALERT_FAILURE_RATE}"
-    windows = (
-        _timed(outcomes, max_lateness)
-        .groupBy("gateway", F.window("event_time", "60 minutes", "15 minutes"))
-        .agg(
-            F.count("*").alias("outcome_count"),
-            F.expr("count_if(event_name = 'PAYMENT_FAILED') AS failed_count"),
-        )
+    outcomes = (
+        lines.where("event_name IN ('PAYMENT_SUCCESS', 'PAYMENT_FAILED') AND gateway <> ''")
+        .withColumn("window", F.window("event_time", "60 minutes", "15 minutes"))
         .selectExpr(
             "gateway",
             "window.start AS window_start",
             "window.end AS window_end",
-            "outcome_count",
-            "failed_count",
-            "failed_count / outcome_count AS failure_rate",
+            "1 AS outcome_count",
+            "int(event_name = 'PAYMENT_FAILED') AS failed_count",
         )
-        .withColumns({"is_alert": F.expr(is_alert), "week": week_label("window_start")})
     )
 
-    def store(changed: DataFrame) -> None:
-        with persisted(changed):
-            upsert_rows(warehouse, GATEWAY_WINDOWS, changed, ("gateway", "window_start"), "week")
+    def add_up(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("gateway", "window_start", "window_end")
+            .agg(*(F.sum(name).alias(name) for name in ("outcome_count", "failed_count")))
+            .withColumn("failure_rate", F.expr("failed_count / outcome_count"))
+            .withColumns({"is_alert": F.expr(is_alert), "week": week_label("window_start")})
+        )
 
-    _drain_updates(windows, checkpoint_folder(warehouse, "watch_gateways"), store)
+    def store(batch: DataFrame, load_id: str) -> None:
+        fold_into(warehouse, GATEWAY_WINDOWS, add_up(batch), "week", add_up, load_id)
+
+    drain(outcomes, checkpoint_folder(warehouse, "watch_gateways"), store)
 
 
 def alert_low_stock(
-    warehouse: Warehouse,
-    lines: DataFrame,
-    products: DataFrame,
-    vendors: DataFrame,
-    max_lateness: str | None = None,
+    warehouse: Warehouse, lines: DataFrame, products: DataFrame, vendors: DataFrame
 ) -> None:
     """Keep one alert per product and UTC day of low stock, addressed to the product's vendor."""
-    events = lines.where("event_name = 'LOW_STOCK' AND product_id IS NOT NULL")
-    alerts = (
-        _timed(events, max_lateness)
-        .groupBy("product_id", F.window("event_time", "1 day"))
-        .agg(F.min("event_time").alias("first_seen"), F.min("stock_quantity").alias("lowest_stock"))
-        .withColumn("alert_date", utc_date("first_seen"))
-        .select("product_id", "alert_date", "first_seen", "lowest_stock")
+    events = (
+        lines.where("event_name = 'LOW_STOCK' AND product_id IS NOT NULL AND event_time IS NOT NULL")
+        .selectExpr("product_id", "event_time AS first_seen", "stock_quantity AS lowest_stock")
     )
 
-    def store(changed: DataFrame) -> None:
-        addressed = (
-            changed.join(products, "product_id", "left")
-            .join(vendors, "vendor_id", "left")
-            .select(*changed.columns, "product_name", "vendor_id", "vendor_contact_email")
+    def per_day(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("product_id", utc_date("first_seen").alias("alert_date"))
+            .agg(*(F.min(name).alias(name) for name in ("first_seen", "lowest_stock")))
             .withColumn("week", week_label("first_seen"))
         )
-        with persisted(addressed):
-            upsert_rows(warehouse, STOCK_ALERTS, addressed, ("product_id", "alert_date"), "week")
 
-    _drain_updates(alerts, checkpoint_folder(warehouse, "alert_low_stock"), store)
-
-
-def _drain_updates(totals: DataFrame, checkpoint: str, store: Callable[[DataFrame], None]) -> None:
-    # Every state partition commits a file per batch, so the default is one per core, not 200.
-    spark = totals.sparkSession
-    cores = str(spark.sparkContext.defaultParallelism)
-    with default_settings(spark, {"spark.sql.shuffle.partitions": cores}):
-        drain(totals, checkpoint, lambda changed, _load_id: store(changed), "update")
+    def addressed(rows: DataFrame) -> DataFrame:
+        return (
+            per_day(rows)
+            .join(products, "product_id", "left")
+            .join(vendors, "vendor_id", "left")
+            .select(*rows.columns, "product_name", "vendor_id", "vendor_contact_email")
+        )
 
+    def store(batch: DataFrame, load_id: str) -> None:
+        fold_into(warehouse, STOCK_ALERTS, per_day(batch), "week", addressed, load_id)
 
-def _timed(lines: DataFrame, max_lateness: str | None) -> DataFrame:
-    timed = lines.where("event_time IS NOT NULL")
-    return timed.withWatermark("event_time", max_lateness) if max_lateness else timed
+    drain(events, checkpoint_folder(warehouse, "alert_low_stock"), store)

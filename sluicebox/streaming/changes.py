@@ -1,7 +1,7 @@
 """Tables that follow a stream of bronze change events.
 
-No event is too late to count, so each id's latest change is kept in a bucketed table rather than
-in a state store, and a batch rewrites only the buckets that it touches.
+No event is too late to count, so each id's latest change is kept in a table rather than in a state
+store, and a batch rewrites only the ranges of ids that it changes.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from sluicebox.functions.casts import money_total
 from sluicebox.functions.times import utc_date
 from sluicebox.plans.conform import conform
 from sluicebox.plans.star import FACTS, Fact
-from sluicebox.plans.upserts import BUCKET, in_partitions, rewrite_partitions, upsert_latest
+from sluicebox.plans.upserts import KEY_RANGE, SOURCE_RANGE, derive_by_ranges, upsert_latest
 from sluicebox.quality.quarantine import store_rejected_batch
 from sluicebox.quality.rules import RuleBook
 from sluicebox.quality.screening import split_by_rules
@@ -26,7 +26,7 @@ from sluicebox.streaming.runner import checkpoint_folder, drain
 
 PAYMENT_STATES = "gold.payment_states"
 ORDER_STATES = "gold.order_states"
-SALES_BY_BUCKET = "gold.daily_sales_by_bucket"
+SALES_BY_RANGE = "gold.daily_sales_by_range"
 SALES_BY_STATUS = "gold.daily_sales_by_status"
 
 STREAM_STAGE = "stream"
@@ -43,32 +43,30 @@ def upsert_payments(warehouse: Warehouse, events: DataFrame, rules: RuleBook) ->
 
 def current_payments(warehouse: Warehouse) -> DataFrame:
     """The payments that exist according to the stream so far."""
-    return warehouse.read(PAYMENT_STATES).where("NOT is_deleted").drop(BUCKET)
+    return warehouse.read(PAYMENT_STATES).where("NOT is_deleted").drop(KEY_RANGE)
 
 
 def track_daily_sales(warehouse: Warehouse, events: DataFrame, rules: RuleBook) -> None:
     """Keep order counts and revenue per UTC day and status in step with the order changes.
 
-    Totals are recomputed for the touched buckets and then added up over all buckets. Nothing is
+    Totals are recomputed for the changed ranges of ids and then added up over all. Nothing is
     ever incremented, so a repeated batch cannot count twice, and a change takes back what its
     order contributed before.
     """
     group = ("sales_date", "order_status")
 
+    def subtotals(states: DataFrame) -> DataFrame:
+        live = states.where("NOT is_deleted").groupBy(SOURCE_RANGE, *group)
+        return live.agg(F.count("*").alias("order_count"), money_total("total_amount").alias("revenue"))
+
     def apply(changes: DataFrame) -> None:
         states = changes.withColumn("sales_date", utc_date("order_date")).select(
             "order_id", *group, "total_amount", "is_deleted", *CHANGE_ORDER
         )
-        touched = upsert_latest(warehouse, ORDER_STATES, states, "order_id", CHANGE_ORDER)
-        subtotals = (
-            warehouse.read(ORDER_STATES)
-            .where(in_partitions(BUCKET, touched) & ~F.col("is_deleted"))
-            .groupBy(BUCKET, *group)
-            .agg(F.count("*").alias("order_count"), money_total("total_amount").alias("revenue"))
-        )
-        rewrite_partitions(warehouse, SALES_BY_BUCKET, subtotals, BUCKET, clear=touched)
+        upsert_latest(warehouse, ORDER_STATES, states, "order_id", CHANGE_ORDER)
+        derive_by_ranges(warehouse, ORDER_STATES, SALES_BY_RANGE, subtotals)
         totals = (
-            warehouse.read(SALES_BY_BUCKET)
+            warehouse.read(SALES_BY_RANGE)
             .groupBy(*group)
             .agg(F.sum("order_count").alias("order_count"), F.sum("revenue").alias("revenue"))
         )

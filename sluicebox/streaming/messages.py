@@ -7,12 +7,13 @@ that overlap the batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import operator
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.feeds import FEEDS, Feed
 from sluicebox.functions.json_text import with_member
 from sluicebox.operators.current import latest_per_key
 from sluicebox.operators.frames import look_up
@@ -26,7 +27,6 @@ from sluicebox.sources.topics import (
     classify_messages,
     identify_changes,
     set_malformed_aside,
-    topic_routes,
 )
 from sluicebox.sources.warehouse import Warehouse
 from sluicebox.streaming.runner import checkpoint_folder, drain
@@ -39,14 +39,13 @@ OFFSETS_PER_FILE = 1000
 
 
 def land_topics(
-    warehouse: Warehouse, messages: DataFrame, raw_root: str, feeds: Iterable[Feed] = FEEDS.values()
+    warehouse: Warehouse, messages: DataFrame, raw_root: str, routes: Mapping[str, str]
 ) -> None:
-    """Write every usable message to its feed's raw folder once, and every outcome to the ledger.
+    """Write every usable message to its topic's raw folder once, and every outcome to the ledger.
 
     Envelopes are landed as JSON arrays that the bronze loader reads, each with a `message` member
     that says where it came from. Malformed messages are set aside and the stream goes on.
     """
-    routes = topic_routes(feeds)
 
     def land(batch: DataFrame, load_id: str) -> None:
         distinct = latest_per_key(batch, MESSAGE_ID, ["message_time"])
@@ -107,12 +106,18 @@ def deduplicate_changes(warehouse: Warehouse, messages: DataFrame) -> None:
 def _stored_near(
     warehouse: Warehouse, table: str, batch: DataFrame, column: str, load_id: str
 ) -> DataFrame | None:
-    """Rows of other loads within the batch's range of a rising integer that copies share."""
+    """Rows of other loads near the batch's values of a rising integer that copies share.
+
+    Values are grouped by the bit length of their distance from the highest, which gives at most 64
+    ranges. An old copy thus adds a range of its own, and not all that lies between.
+    """
     if not warehouse.exists(table):
         return None
-    low, high = batch.agg(F.min(column), F.max(column)).first()
-    other_loads = warehouse.read(table).where(F.col("load_id") != load_id)
-    return other_loads.where(F.col(column).between(low, high))
+    value = F.col(column)
+    distance = F.lit(batch.agg(F.max(value)).first()[0]).cast("double") - value
+    ranges = batch.groupBy(F.floor(F.log2(distance + 1))).agg(F.min(value), F.max(value)).collect()
+    near = reduce(operator.or_, (value.between(low, high) for _, low, high in ranges), F.lit(False))
+    return warehouse.read(table, lambda held: held["load_id"] != load_id).where(near)
 
 
 def _without(rows: DataFrame, known: DataFrame | None, keys: Sequence[str]) -> DataFrame:

@@ -1,8 +1,8 @@
 """Match the application's payment starts with the gateway's answers, across two log streams.
 
 A stream-stream outer join reports an unanswered request only after a watermark passes it, and can
-never correct itself. Here both sides are stored by payment bucket, and each batch matches again
-the buckets that it touches, so a late answer replaces an earlier NO_ANSWER.
+never correct itself. Here both sides are stored by ranges of payments, and each batch matches again
+the ranges that it changes, so a late answer replaces an earlier NO_ANSWER.
 """
 
 from __future__ import annotations
@@ -12,15 +12,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.functions.times import time_slot
-from sluicebox.operators.frames import look_up
-from sluicebox.plans.upserts import (
-    BUCKET,
-    in_partitions,
-    merge_partitions,
-    rewrite_partitions,
-    with_bucket,
-)
+from sluicebox.operators.timeline import MIN, Timeline
+from sluicebox.plans.upserts import derive_by_ranges, upsert_latest
 from sluicebox.session import persisted
 from sluicebox.sources.warehouse import Warehouse
 from sluicebox.streaming.runner import checkpoint_folder, drain
@@ -35,30 +28,27 @@ _IS_ANSWER = "event_name IN ('PAYMENT_FAILED', 'PAYMENT_SUCCESS')"
 
 
 def match_requests(events: DataFrame, deadline: timedelta = ANSWER_DEADLINE) -> DataFrame:
-    """Give each distinct request its payment's earliest answer within the deadline, or NO_ANSWER.
+    """Give each request its payment's earliest answer within the deadline, or NO_ANSWER.
 
-    Of two answers at the same time, the failure counts. Requests meet only the answers in their
-    own deadline-long slot and the next, not all answers of the payment.
+    Of two answers at the same time, the failure counts. Requests are not paired with answers: one
+    scan backwards in time carries the next answer along. Further columns of a request are kept.
     """
-    seconds = int(deadline.total_seconds())
-    slot = time_slot("event_time", seconds)
-    requests = events.where(_IS_REQUEST).select(
-        "payment_id", F.col("event_time").alias("requested_at"), slot.alias("slot")
-    )
-    answers = events.where(_IS_ANSWER).withColumn("slot", F.explode(F.array(slot - 1, slot)))
-
-    latency = F.expr("unix_seconds(event_time) - unix_seconds(requested_at)")
-    answer = F.struct("event_time", "event_name", latency.alias("latency"))
+    carried = [name for name in events.columns if name not in _EVENT]
+    marked = events.withColumn("is_answer", F.expr(_IS_ANSWER))
+    backwards = Timeline.of(marked, ["payment_id"], ["event_time", "is_answer"]).reversed()
+    answer = F.when(F.col("is_answer"), F.struct("event_time", "event_name"))
+    latency = F.expr("unix_seconds(answer.event_time) - unix_seconds(event_time)")
     return (
-        look_up(requests, answers, ["payment_id", "slot"], "left")
-        .groupBy("payment_id", "requested_at")
-        .agg(F.min(F.when(latency.between(0, seconds), answer)).alias("answer"))
-        .selectExpr(
+        backwards.running(marked, "answer", answer, MIN)
+        .where(_IS_REQUEST)
+        .withColumn("answer", F.when(latency <= deadline.total_seconds(), F.col("answer")))
+        .select(
             "payment_id",
-            "requested_at",
-            "coalesce(answer.event_name, 'NO_ANSWER') AS outcome",
-            "answer.event_time AS answered_at",
-            "answer.latency AS latency_seconds",
+            F.col("event_time").alias("requested_at"),
+            F.expr("coalesce(answer.event_name, 'NO_ANSWER') AS outcome"),
+            F.col("answer.event_time").alias("answered_at"),
+            latency.alias("latency_seconds"),
+            *carried,
         )
     )
 
@@ -69,15 +59,10 @@ def track_requests(warehouse: Warehouse, app_lines: DataFrame, gateway_lines: Da
     answers = gateway_lines.where(_IS_ANSWER).select(*_EVENT)
     events = requests.unionByName(answers).dropna()
 
-    def distinct_events(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.unionByName(new).distinct()
-
     def rematch(batch: DataFrame, _load_id: str) -> None:
-        with persisted(with_bucket(warehouse, PAYMENT_EVENTS, batch, "payment_id")) as new:
-            buckets = merge_partitions(warehouse, PAYMENT_EVENTS, new, BUCKET, distinct_events)
-        touched = warehouse.read(PAYMENT_EVENTS).where(in_partitions(BUCKET, buckets))
-        # Outcomes take the buckets of their events, so that a rematched bucket replaces its own.
-        outcomes = with_bucket(warehouse, PAYMENT_EVENTS, match_requests(touched), "payment_id")
-        rewrite_partitions(warehouse, REQUEST_OUTCOMES, outcomes, BUCKET)
+        key, *rest = _EVENT
+        with persisted(batch):
+            upsert_latest(warehouse, PAYMENT_EVENTS, batch, key, rest, subkeys=rest)
+        derive_by_ranges(warehouse, PAYMENT_EVENTS, REQUEST_OUTCOMES, match_requests)
 
     drain(events, checkpoint_folder(warehouse, "track_payment_requests"), rematch)

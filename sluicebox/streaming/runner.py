@@ -16,7 +16,7 @@ FILE_SOURCE_OPTIONS = {
     "maxFilesPerTrigger": "100000",
 }
 
-# For the stream's own session. A stateful query turns adaptive execution off there, and a cached
+# For the stream's own session. A stream may turn adaptive execution off there, and a cached
 # batch would keep every shuffle partition, however empty, and write a file for each.
 _BATCH_SETTINGS = (
     "spark.sql.adaptive.enabled",
@@ -34,12 +34,7 @@ def stream_of(load_id: str) -> str:
     return load_id.rpartition("-")[0]
 
 
-def drain(
-    stream: DataFrame,
-    checkpoint: str,
-    handle: Callable[[DataFrame, str], None],
-    output_mode: str = "append",
-) -> None:
+def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str], None]) -> None:
     """Call `handle(batch, load_id)` for all input that is new since the checkpoint.
 
     A batch that was cut short is handed over again with the same rows and `load_id`, so a handler
@@ -55,7 +50,6 @@ def drain(
 
     query = (
         stream.writeStream.foreachBatch(on_batch)
-        .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

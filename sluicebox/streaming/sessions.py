@@ -1,8 +1,8 @@
 """Visits from a stream of parsed clicks, however late the clicks arrive.
 
 Spark's streaming session windows emit a session only once a watermark has closed it, and drop
-later lines. Here sessions live in a table, partitioned by the week in which they end, and each
-batch is merged into the weeks that it can reach.
+later lines. Here sessions live in a table, partitioned by the weeks in which they start and end,
+and each batch is merged into the partitions that it can reach.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.times import time_slot, week_label
+from sluicebox.operators.frames import look_up
 from sluicebox.plans.upserts import partitions_of, rewrite_partitions
 from sluicebox.session import persisted
 from sluicebox.sources.warehouse import Warehouse
@@ -40,23 +41,44 @@ def track_sessions(warehouse: Warehouse, clicks: DataFrame, gap: timedelta = SES
 
     def merge(batch: DataFrame, load_id: str) -> None:
         # Counts add up, so a batch whose write has finished must not be merged again.
-        if warehouse.has_write(CLICK_SESSIONS, load_id):
+        if warehouse.last_batch(CLICK_SESSIONS) == load_id:
             return
         # Clicks in one gap-long slot always share a session. Folding them before the shuffle
         # leaves even the guest account with one row per slot.
         with persisted(_fold(batch, time_slot("session_start", seconds))) as pieces:
-            weeks = []
-            if warehouse.exists(CLICK_SESSIONS):
-                first_week = pieces.agg(week_label(F.min("session_start") - gap)).first()[0]
-                stored = warehouse.read(CLICK_SESSIONS).where(F.col("week") >= first_week)
-                weeks = partitions_of(stored, "week")
-                pieces = pieces.unionByName(stored.drop("week"))
-            sessions = _fold(pieces, touching).withColumn("week", week_label("session_end"))
-            rewrite_partitions(warehouse, CLICK_SESSIONS, sessions, "week", weeks, load_id)
+            weeks = _reachable_weeks(warehouse, pieces, gap)
+            sessions = _fold(pieces, touching)
+            if weeks:
+                stored = warehouse.read(CLICK_SESSIONS, lambda held: held["weeks"] in weeks)
+                own, others = (
+                    look_up(stored.drop("weeks"), pieces.select("user_id"), ["user_id"], how)
+                    for how in ("left_semi", "left_anti")
+                )
+                sessions = _fold(pieces.unionByName(own), touching).unionByName(others)
+            labelled = sessions.withColumn("weeks", _weeks("session_start", "session_end"))
+            rewrite_partitions(warehouse, CLICK_SESSIONS, labelled, "weeks", weeks, load_id)
 
     drain(instants, checkpoint_folder(warehouse, "track_sessions"), merge)
 
 
+def _weeks(start: Column | str, end: Column | str) -> Column:
+    return F.concat_ws("_", week_label(start), week_label(end))
+
+
+def _reachable_weeks(warehouse: Warehouse, pieces: DataFrame, gap: timedelta) -> set[str]:
+    """The stored partitions whose span of weeks comes within `gap` of some piece."""
+    stored = {partition["weeks"] for partition in warehouse.partitions(CLICK_SESSIONS).values()}
+    if not stored:
+        return stored
+    around = _weeks(F.col("session_start") - gap, F.col("session_end") + gap)
+    spans = [span.split("_") for span in partitions_of(pieces.withColumn("weeks", around), "weeks")]
+
+    def is_reached(first: str, last: str) -> bool:
+        return any(first <= end and start <= last for start, end in spans)
+
+    return {weeks for weeks in stored if is_reached(*weeks.split("_"))}
+
+
 def _fold(pieces: DataFrame, together: Column) -> DataFrame:
     """Combine each user's pieces of sessions that agree on `together`."""
     return (

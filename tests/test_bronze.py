@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gzip
+import json
 import os
 from dataclasses import replace
 from datetime import timedelta
@@ -12,13 +14,15 @@ from pyspark.sql import functions as F
 
 from sluicebox.feeds import FEEDS, Field
 from sluicebox.operators.frames import literal_rows
-from sluicebox.plans.bronze import import_history, load_bronze, read_bronze
+from sluicebox.plans.bronze import ADOPTED_FILES, import_history, load_bronze, read_bronze
+from sluicebox.plans.daily_run import DailyRun
 from sluicebox.plans.silver import rebuild_silver
 from sluicebox.sources import landing
 from sluicebox.sources.endpoints import pull_responses, requests_for
 from sluicebox.sources.file_sink import write_files
-from sluicebox.sources.json_files import MALFORMED_TABLE
+from sluicebox.sources.json_files import MALFORMED_TABLE, record_values
 from sluicebox.sources.registry import REGISTRY_TABLE, enabled_sources, refresh_registry
+from sluicebox.sources.settings import Source, configure_sources, switch_sources
 from sluicebox.sources.topics import MESSAGE_SCHEMA, from_kafka
 from sluicebox.sources.warehouse import SchemaMismatchError
 from tests.builders import LOADED, at, bag, bronze_changes, change
@@ -74,6 +78,38 @@ def test_files_of_imported_history_are_skipped(spark, warehouse, raw, load):
     load()
     assert bag(read_bronze(warehouse, "orders"), "payload.source.lsn") == {1: 1, 2: 1}
 
+    listing = warehouse.live_folders(ADOPTED_FILES)
+    raw.put("orders/0002.json", change("orders", 3))
+    load()
+    assert warehouse.live_folders(ADOPTED_FILES) == listing, "history is not scanned again"
+    import_history(warehouse, "orders", bronze_changes(spark, "orders", [change("orders", 9)]))
+    assert bag(read_bronze(warehouse, "orders"), "payload.source.lsn") == {9: 1, 2: 1, 3: 1}
+
+
+def test_a_configured_source_loads_files_of_any_name(warehouse, raw, load, caplog):
+    names = ("README.txt", "a_10:00.log", "plain.log.gz", "packed.log.gz")
+    for name in names:
+        path = raw.put(f"clicks/{name}", f"{name}\r\n\n")
+    path.write_bytes(gzip.compress(path.read_bytes()))
+    assert load() == {} and "Not loading clicks" in caplog.text
+
+    configure_sources(warehouse, [Source("clickstream_logs", "log", None, "clicks")])
+    load()
+    lines = bag(read_bronze(warehouse, "clickstream_logs"), "raw_line")
+    assert lines == dict.fromkeys(names, 1) | {"": 4}
+
+
+def test_a_source_stays_off_through_daily_runs_and_then_catches_up(warehouse, raw):
+    def loaded() -> list[str]:
+        DailyRun(warehouse, raw.root).run(["landing", "bronze"])
+        return warehouse.tables("bronze")
+
+    switch_sources(warehouse, {"orders": False})
+    raw.put("orders/a.json", change("orders", 1))
+    assert loaded() == loaded() == []
+    switch_sources(warehouse, {"orders": True})
+    assert loaded() == ["bronze.orders"]
+
 
 def test_only_enabled_sources_of_the_asked_type_and_a_known_format_load(warehouse, raw, load):
     for path in ("orders/a.json", "payments/a.json", "shipments_api/a.json", "gifts/a.xml"):
@@ -126,19 +162,50 @@ def test_a_large_csv_file_is_read_by_many_tasks(warehouse, raw, load, configure)
     assert sorted(bag(vendors, "int(vendor_id)").elements()) == list(range(3000))
 
 
-def test_an_undeclared_source_keeps_the_schema_of_its_first_load(warehouse, raw, load):
-    raw.put("coupons/a.json", [{"code": "A", "off": 5}])
+def test_a_json_source_gains_fields_and_keeps_values_that_do_not_fit(warehouse, raw, load):
+    last = {"code": "B", "off": "half", "meta": {"a.b": True, "tags": [1, {}]}, "load_id": 7}
+    for name, document in enumerate([[], [{"code": "A", "off": 5, "meta": {"by": "x"}}], last]):
+        raw.put(f"coupons/{name}.json", document)
+        load()
+    coupons = warehouse.read("bronze.coupons")
+    fields = bag(coupons, "code", "off", "meta.by", "meta.`a.b`", "meta.tags[1]")
+    assert set(fields) == {("A", 5, "x", None, None), ("B", None, None, True, "{}")}
+    assert json.loads(coupons.where("code = 'B'").first().raw_record) == last
+
+
+def test_a_declared_source_gains_nested_fields_and_silver_stays_as_it_is(warehouse, raw, load):
+    columns = []
+    for name, extra in enumerate([{}, {"channel": "app"}]):
+        raw.put(f"orders/{name}.json", change("orders", 1, **extra) | extra)
+        load()
+        rebuild_silver(warehouse, ["orders"])
+        columns.append(warehouse.read("silver.orders").columns)
+    channels = bag(warehouse.read("bronze.orders"), "payload.after.channel", "channel")
+    assert set(channels) == {(None, None), ("app", "app")} and columns[0] == columns[1]
+
+
+def test_every_value_of_a_record_has_a_path(spark):
+    deep = '{"d":' * 10 + "1" + "}" * 10
+    record = f'{{"a": 1, "a": [["-2e1", "007"], false, null], "A": {{}}, "b": {deep}}}'
+    values = record_values(literal_rows(spark, [(record,)], "raw_record string"))
+    assert set(bag(values)) == {
+        ("a.0.0", -20, None),
+        ("a.0.1", None, "007"),
+        ("a.1", None, "false"),
+        ("b" + ".d" * 10, 1, None),
+    }
+
+
+def test_an_undeclared_csv_source_rescues_later_columns(warehouse, raw, load):
     raw.put("stores/a.csv", "name\nNorth")
     load()
-    raw.put("coupons/b.json", {"code": "B", "off": "half", "extra": 1})
     raw.put("stores/b.csv", "size,name\n9,South")
     load()
-    assert set(bag(warehouse.read("bronze.coupons"), "code", "off")) == {("A", 5), ("B", None)}
     stores = bag(warehouse.read("bronze.stores"), "name", "rescued_data")
     assert set(stores) == {("North", None), ("South", '{"size":"9"}')}
 
 
-def test_a_feed_can_gain_a_field_but_not_lose_one(warehouse, raw, load, monkeypatch):
+def test_a_feed_can_gain_a_field_but_not_retype_one(warehouse, raw, load, monkeypatch):
     feed = FEEDS["orders"]
     raw.put("orders/a.json", change("orders", 1))
     load()
@@ -149,8 +216,9 @@ def test_a_feed_can_gain_a_field_but_not_lose_one(warehouse, raw, load, monkeypa
     rebuild_silver(warehouse, ["orders"])
     assert bag(warehouse.read("silver.orders"), "channel") == {None: 1, "app": 1}
 
-    monkeypatch.setitem(FEEDS, "orders", feed)
-    with pytest.raises(SchemaMismatchError, match="drops"):
+    retyped = replace(feed, fields=(*feed.fields, Field("channel", "bigint")))
+    monkeypatch.setitem(FEEDS, "orders", retyped)
+    with pytest.raises(SchemaMismatchError, match="retypes"):
         load()
 
 

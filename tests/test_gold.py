@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from sluicebox.feeds import FEEDS
 from sluicebox.operators.frames import literal_rows
-from sluicebox.plans import gold, merges, star
+from sluicebox.plans import gold, merges, star, upserts
 from sluicebox.plans.conform import conform
 from sluicebox.plans.maintenance import compact
-from sluicebox.plans.upserts import BUCKET, IDS_PER_BLOCK, upsert_latest
+from sluicebox.plans.upserts import KEY_RANGE, upsert_latest
 from sluicebox.quality.quarantine import QUARANTINE_TABLE
 from sluicebox.quality.rules import RuleBook
 from sluicebox.queries.export import Export
@@ -44,7 +44,7 @@ def test_product_snapshots_merge_in_any_order_and_twice(spark, samples, warehous
     random.Random(3).shuffle(files)
     for name in [*files, files[0], "no such file"]:
         merges.merge_product_snapshot(warehouse, products.where(F.col("source_file_name") == name))
-    merged = warehouse.read(merges.PRODUCT_DIMENSION).drop(BUCKET)
+    merged = warehouse.read(merges.PRODUCT_DIMENSION).drop(KEY_RANGE)
     assert bag(merged) == bag(star.dim_product(products))
 
 
@@ -95,20 +95,35 @@ def test_an_order_merge_applies_only_newer_changes_and_can_be_repeated(spark, wa
     assert warehouse.read(MALFORMED_TABLE).count() == 1
 
 
-def test_a_merge_rewrites_only_its_buckets_whatever_the_session(spark, warehouse, configure):
-    ids = [block * IDS_PER_BLOCK for block in range(4)]
-    configure({"spark.sql.shuffle.partitions": 256})
-    orders = [change("orders", 1, order_id=order_id) for order_id in ids]
-    merges.write_current_orders(warehouse, silver_rows(spark, "orders", *orders))
-    compact(warehouse, merges.CURRENT_ORDERS)
-
-    configure({"spark.sql.shuffle.partitions": 3})
-    for order_id in ids[:2]:
-        before = set(warehouse.live_folders(merges.CURRENT_ORDERS))
-        batch = as_messages(spark, "orders", change("orders", 2, order_id=order_id))
-        merges.merge_order_messages(warehouse, batch, RuleBook.shipped(), str(order_id))
-        assert len(before & set(warehouse.live_folders(merges.CURRENT_ORDERS))) == 3
-    assert bag(warehouse.read(merges.CURRENT_ORDERS), "cdc_lsn") == {1: 2, 2: 2}
+def test_a_merge_costs_what_its_batch_costs(spark, warehouse):
+    def rewritten(table: str, first: int, end: int, version: int) -> int:
+        before = warehouse.read(table).inputFiles() if warehouse.exists(table) else []
+        batch = spark.range(first, end).withColumn("version", F.lit(version))
+        upsert_latest(warehouse, table, batch, "id", ["version"])
+        new = set(warehouse.read(table).inputFiles()).difference(before)
+        return spark.read.parquet(*new).count() if new else 0
+
+    for history in (40_000, 400_000):
+        table = f"gold.things_{history}"
+        assert rewritten(table, 0, history, version=2) == history
+        compact(warehouse, table)
+        assert rewritten(table, history - 300, history + 100, version=3) < 4_300
+        assert rewritten(table, 0, history, version=2) == 0
+        counts = warehouse.read(table).groupBy("version").count()
+        assert set(bag(counts)) == {(2, history - 300), (3, 400)}
+
+
+def test_ranges_that_are_cut_again_and_again_keep_every_key_once(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(upserts, "SMALLEST_RANGE_ROWS", 3)
+    rng, expected = random.Random(4), {}
+    ids = [None, -(2**63), 2**63 - 1, *range(-40, 40)]
+    for version, size in enumerate((40, 3, 10, 2, 30)):
+        batch = dict.fromkeys(rng.sample(ids, size), version)
+        rows = literal_rows(spark, batch.items(), "id bigint, version int")
+        upsert_latest(warehouse, "gold.things", rows, "id", ["version"])
+        expected |= batch
+    assert bag(warehouse.read("gold.things"), "id", "version") == dict.fromkeys(expected.items(), 1)
+    assert len(warehouse.partitions("gold.things")) > 3
 
 
 def test_late_customer_changes_split_and_remove_versions_across_merges(spark, warehouse):
@@ -140,7 +155,9 @@ def test_late_customer_changes_split_and_remove_versions_across_merges(spark, wa
         (30, "A", 40, "updated"),
         (40, "C", None, "inserted"),
     }
+    folders = warehouse.live_folders(merges.CUSTOMER_DIMENSION)
     assert bag(merge("b2", moved(40, "C")), "merge_action") == {"unchanged": 4}
+    assert warehouse.live_folders(merges.CUSTOMER_DIMENSION) == folders
 
 
 def test_a_restated_summary_equals_a_full_rebuild(spark, warehouse):

@@ -1,16 +1,22 @@
-"""Refreshing silver load by load."""
+"""Refreshing silver and gold load by load."""
 
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from sluicebox.plans.bronze import discover_and_load
+from sluicebox.feeds import FEEDS
+from sluicebox.plans.bronze import discover_and_load, import_history
+from sluicebox.plans.conform import conform
+from sluicebox.plans.gold import build_gold
+from sluicebox.plans.gold_refresh import refresh_gold
 from sluicebox.plans.incremental import refresh_silver
 from sluicebox.plans.silver import rebuild_silver, replay_quarantine
+from sluicebox.plans.upserts import KEY_RANGE
 from sluicebox.quality.quarantine import QUARANTINE_TABLE
 from sluicebox.quality.rules import Rule, rule_rows, store_rules
 from sluicebox.sources.filesystem import FileSystem
-from tests.builders import bag, change
+from tests.builders import bag, bronze_changes, change, micros
 
 ORDERS = ["orders"]
 
@@ -59,6 +65,14 @@ def test_earlier_loads_are_not_written_again(warehouse, deliver):
         assert first < files() and totals(warehouse) == [[1, 2], [-3, -2, -1]]
 
 
+def test_a_load_that_is_replaced_is_screened_again(spark, warehouse):
+    for adopted in ([1], [2, 3, -4]):
+        events = [change("orders", 1, total_amount=total) for total in adopted]
+        import_history(warehouse, "orders", bronze_changes(spark, "orders", events))
+        refresh_silver(warehouse, ORDERS)
+    assert totals(warehouse) == [[2, 3], [-4]]
+
+
 def test_new_rules_replays_and_full_rebuilds_can_be_mixed(warehouse, deliver, demand_more_than):
     deliver(1, -1)
     deliver(5, -5)
@@ -94,3 +108,43 @@ def test_a_rule_change_that_is_stopped_and_then_undone_leaves_no_trace(
     demand_more_than(0)
     refresh_silver(warehouse, ORDERS)
     assert totals(warehouse) == [[1, 5], [-1]]
+
+
+def test_refreshed_gold_equals_a_rebuild_even_after_a_stop(spark, warehouse, monkeypatch):
+    names = ("dim_customer", "fact_orders", "daily_sales_summary", "customer_360_summary")
+    publish = FileSystem.write_text
+
+    def promote(feed, load, *events):
+        rows = conform(bronze_changes(spark, feed, list(events)), FEEDS[feed])
+        renamed = rows.withColumn("source_file_name", F.concat(F.lit(load), "source_file_name"))
+        warehouse.replace_slice(f"silver.{feed}", renamed, load_id=load)
+
+    def order(order_id, lsn, day, op="u", **fields):
+        return change("orders", lsn, op, order_id=order_id, order_date=micros(f"2026-03-0{day}"), **fields)
+
+    def stop_at_a_summary(files, path, text):
+        if "daily_sales_summary" in path:
+            raise InterruptedError
+        publish(files, path, text)
+
+    def contents():
+        return [bag(warehouse.read(f"gold.{name}").drop(KEY_RANGE)) for name in names]
+
+    promote("customers", "a", change("customers", 1), change("customers", 1, customer_id=3))
+    promote("orders", "a", order(1, 5, 1), order(2, 5, 2, customer_id=2), order(3, 5, 3, customer_id=3))
+    refresh_gold(warehouse, names)
+    promote("customers", "b", change("customers", 2, customer_id=3, city="Moved"))
+    promote("orders", "b", order(1, 6, 4), order(1, 4, 5), order(2, 6, 2, "d"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(FileSystem, "write_text", stop_at_a_summary)
+        refresh_gold(warehouse, names)
+    refresh_gold(warehouse, names)
+
+    assert bag(warehouse.read("gold.daily_sales_summary"), "day(sales_date)") == {3: 1, 4: 1}
+    profiles = bag(warehouse.read("gold.customer_360_summary"), "customer_id", "city")
+    assert set(profiles) == {(1, None), (3, "Moved")}
+    folders, refreshed = list(map(warehouse.live_folders, warehouse.tables())), contents()
+    refresh_gold(warehouse, names)
+    assert list(map(warehouse.live_folders, warehouse.tables())) == folders
+    build_gold(warehouse, names)
+    assert contents() == refreshed

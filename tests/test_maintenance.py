@@ -101,6 +101,12 @@ def test_maintenance_lists_every_superseded_file_and_deletes_none(warehouse, thi
     too_soon = utc_now() + timedelta(hours=167)
     assert maintenance.expired_table_files(warehouse, TABLE, too_soon).isEmpty()
 
+    files = data_files(warehouse)
+    assert set(bag(maintenance.maintain_tables(warehouse, upkeep), "operation")) == {"write", "expire"}
+    assert data_files(warehouse) == files
+    warehouse.append(TABLE, things.limit(1))
+    assert not maintenance.is_clustered(warehouse, TABLE)
+
 
 def test_a_sweep_folds_patched_tables_and_lists_what_rebuilds_left_behind(spark, warehouse):
     for rows in (1, 2, 3):

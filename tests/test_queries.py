@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from sluicebox.operators.timeline import MAX_GROUP_ROWS
 from sluicebox.queries.index import QUERIES
@@ -20,6 +22,7 @@ PARTLY_STATED = {
     "cluster_fact_tables": "clustered_column_ranges",
     "compact_small_files": "log_line_totals",
     "customer_segments": "customer_activity",
+    "gold_incremental_refresh": "facts_and_summaries",
     "layout_report": "daily_order_ranges",
     "payment_failure_model": "held_out_payments",
     "product_recommendations": "recommendation_slots",
@@ -40,9 +43,16 @@ UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 def check(spark, name: str, data_dir: str) -> None:
-    result = QUERIES[name](spark, data_dir)
-    plan = physical_plan(result)
-    assert not [operator for operator in UNSCALABLE if operator in plan]
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched_write(writer, path):
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", watched_write):
+        result = QUERIES[name](spark, data_dir)
+    plans.append(physical_plan(result))
+    assert not [operator for operator in UNSCALABLE for plan in plans if operator in plan]
 
     actual = result.toArrow()
     expected = run_sql(STATEMENTS[PARTLY_STATED.get(name, name)], data_dir)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
-from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from sluicebox.feeds import FEEDS
+from sluicebox.operators.frames import literal_rows
 from sluicebox.plans import bronze
 from sluicebox.plans.bronze import stream_feed
 from sluicebox.plans.conform import conform
@@ -19,7 +21,7 @@ from sluicebox.sources.filesystem import FileSystem
 from sluicebox.sources.json_files import MALFORMED_TABLE
 from sluicebox.streaming import alerts, changes, messages, payment_requests, runner, sessions
 from sluicebox.streaming.replay import replay
-from tests.builders import at, bag, change, message, message_rows, micros
+from tests.builders import at, bag, change, message, message_rows, micros, physical_plan
 from tests.comparison import STATEMENTS, assert_same_rows, run_sql
 
 
@@ -39,10 +41,10 @@ def crashes(monkeypatch) -> set:
 
     def unreliable_publish(files, path, text):
         if current:
-            stop_once(current["load_id"], path.partition("/table_version=")[0])
+            stop_once(current["load_id"], path.partition("/_published")[0])
         publish(files, path, text)
 
-    def restarting_drain(stream, checkpoint, handle, *options):
+    def restarting_drain(stream, checkpoint, handle):
         def unreliable_handle(batch, load_id):
             current["load_id"] = load_id
             handle(batch, load_id)
@@ -50,7 +52,7 @@ def crashes(monkeypatch) -> set:
 
         while True:
             try:
-                return runner.drain(stream, checkpoint, unreliable_handle, *options)
+                return runner.drain(stream, checkpoint, unreliable_handle)
             except StreamingQueryException as error:
                 if "stopped by the test" not in str(error):
                     raise
@@ -82,12 +84,12 @@ def test_stopping_at_every_write_changes_no_result(spark, awkward, crashes, name
     assert len(crashes) >= 2
 
 
-def test_messages_land_once_by_the_enabled_routes(spark, warehouse, raw, crashes):
+def test_messages_land_once_by_their_routes(spark, warehouse, raw, crashes):
     sent = message("orders", 1, change("orders", 7))
     others = [message("orders", 2, b"\xff"), message("orders", 3, None), message("payments", 1, {})]
-    feeds = [FEEDS["orders"], replace(FEEDS["payments"], enabled=False), FEEDS["vendor_master"]]
+    routes = {FEEDS["orders"].topic: "orders"}
     for open_stream in replay(message_rows(spark, [sent, sent, *others]), "message_time"):
-        messages.land_topics(warehouse, open_stream(), raw.root, feeds)
+        messages.land_topics(warehouse, open_stream(), raw.root, routes)
 
     (landed,) = raw.folder.glob("*/*")
     (envelope,) = json.loads(landed.read_text())
@@ -139,7 +141,9 @@ def test_a_late_click_joins_two_sessions_across_a_week_boundary(warehouse, parse
     assert click("2026-03-02", "00:10:00") == {joined: 1}
     assert len(click("2026-03-02", "01:10:01")) == 2
     assert len(click("2026-03-02", "no time at all")) == 2
+    files = set(warehouse.read(sessions.CLICK_SESSIONS).inputFiles())
     assert len(click("0026-03-02", "01:10:01")) == 3
+    assert files < set(warehouse.read(sessions.CLICK_SESSIONS).inputFiles())
 
 
 def test_a_late_answer_replaces_no_answer(warehouse, parsed):
@@ -156,11 +160,31 @@ def test_a_late_answer_replaces_no_answer(warehouse, parsed):
     assert outcomes([request], ("10:22:00", "FAILED")) == {("PAYMENT_FAILED", 900): 1}
 
 
-@pytest.mark.parametrize("max_lateness, days", [(None, {1, 7, 20}), ("2 days", {20})])
-def test_late_gateway_lines_count_unless_a_limit_is_set(warehouse, parsed, max_lateness, days):
+def test_a_hot_payment_is_matched_without_pairing_requests_and_answers(spark, key_sizes):
+    events = spark.range(9000).selectExpr(
+        "1 AS payment_id",
+        "timestamp_seconds(id) AS event_time",
+        "if(id % 3 = 2, 'PAYMENT_SUCCESS', 'PAYMENT_INITIATED') AS event_name",
+    )
+    outcomes = payment_requests.match_requests(events)
+    assert bag(outcomes, "latency_seconds") == {1: 3000, 2: 3000}
+    assert "SortMergeJoin" not in physical_plan(outcomes) and "Generate" not in physical_plan(outcomes)
+
+
+def test_gateway_lines_count_however_late_they_are(warehouse, parsed):
     failures = ["12:00:00 ERROR gateway=g event=PAYMENT_FAILED"] * 5
     for day in ("2026-03-20", "2026-03-01", "0026-03-07"):
-        lines = parsed("payment_gateway_logs", *failures, day=day)
-        alerts.watch_gateways(warehouse, lines, max_lateness)
+        alerts.watch_gateways(warehouse, parsed("payment_gateway_logs", *failures, day=day))
     starts = bag(warehouse.read(alerts.GATEWAY_WINDOWS).where("is_alert"), "window_start")
-    assert {start.day for start in starts} == days and starts.total() == 4 * len(days)
+    assert {start.day for start in starts} == {1, 7, 20} and starts.total() == 12
+
+
+def test_low_stock_alerts_are_corrected_without_a_state_store(spark, warehouse, parsed):
+    products = literal_rows(spark, [(1, "Kite", "V")], "product_id int, product_name string, vendor_id string")
+    vendors = literal_rows(spark, [], "vendor_id string, vendor_contact_email string")
+    for time, stock in (("12:00:00", 2), ("09:00:00", 5)):
+        lines = parsed("app_events_logs", f"{time} WARN event=LOW_STOCK product_id=1 stock_quantity={stock}")
+        alerts.alert_low_stock(warehouse, lines, products, vendors)
+    stored = bag(warehouse.read(alerts.STOCK_ALERTS), "first_seen", "lowest_stock", "product_name")
+    assert stored == {(at("2026-03-01 09:00:00"), 2, "Kite"): 1}
+    assert not list(Path(urlparse(warehouse.root).path).glob("_checkpoints/*/state"))

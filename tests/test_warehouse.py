@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,6 +13,7 @@ from sluicebox.governance.audit import AUDIT_TABLE, Job, audit_jobs
 from sluicebox.governance.catalog import GOVERNANCE_TABLES, Catalog
 from sluicebox.operators.frames import literal_rows
 from sluicebox.session import run_for_each
+from sluicebox.sources.filesystem import FileSystem
 from sluicebox.sources.warehouse import MissingTableError, SchemaMismatchError, Warehouse
 from tests.builders import bag
 
@@ -72,12 +74,27 @@ def test_partitions_can_be_dates_or_null_and_an_overwrite_forgets_them_all(spark
 
     first, second = date(2026, 3, 1), date(2026, 3, 2)
     warehouse.overwrite(TABLE, rows((first, 1), (second, 1), (None, 1)), ["day"])
-    warehouse.replace_partitions(TABLE, rows((second, 2)), ["day"], clear=[{"day": None}])
+    warehouse.replace_partitions(TABLE, rows((second, 2)), ["day"], clear=lambda old: not old["day"])
     assert set(bag(warehouse.read(TABLE))) == {(first, 1), (second, 2)}
     warehouse.overwrite(TABLE, rows(), ["day"])
     assert warehouse.read(TABLE).isEmpty() and warehouse.read(TABLE).columns == ["day", "n"]
 
 
+def test_a_read_makes_no_more_requests_after_more_writes(spark, warehouse, monkeypatch):
+    def requests() -> int:
+        with monkeypatch.context() as patch:
+            files = Mock(wraps=FileSystem(spark, warehouse.root))
+            patch.setattr(warehouse, "files", files)
+            warehouse.read(TABLE)
+        return len(files.method_calls)
+
+    counts = set()
+    for store in "abcd":
+        warehouse.replace_slice(TABLE, spark.range(1), store=store)
+        counts.add(requests())
+    assert counts == {2}
+
+
 @pytest.mark.parametrize("name", ["silver.absent", "lead.things", "silver.../gold/x", "silver"])
 def test_an_unknown_or_unsafe_name_is_a_missing_table(warehouse, name):
     with pytest.raises(MissingTableError):
