@@ -21,12 +21,15 @@ def simhash(features: DataFrame, keys: Sequence[str]) -> DataFrame:
     pair = 1 << _HALF | 1
     tallies = (f"sum(shiftrightunsigned(hash, {n}) & {pair}L) AS t{n}" for n in range(_HALF))
     counted = features.groupBy(*keys).agg(F.expr("count(hash) DIV 2 AS half"), *map(F.expr, tallies))
-    bits = [
-        f"(if((t{n} & {2**_HALF - 1}L) > half, shiftleft(1L, {n}), 0L)"
-        f" | if(shiftright(t{n}, {_HALF}) > half, shiftleft(1L, {n + _HALF}), 0L))"
-        for n in range(_HALF)
-    ]
-    return counted.select(*keys, F.expr(" | ".join(bits)).alias("fingerprint"))
+
+    def push(bits: Column, tally: Column) -> Column:
+        low = F.when(tally.bitwiseAND(2**_HALF - 1) > F.col("half"), 1).otherwise(0)
+        high = F.when(F.shiftright(tally, _HALF) > F.col("half"), 2**_HALF).otherwise(0)
+        return F.shiftleft(bits, 1).bitwiseOR(low + high)
+
+    highest_first = F.array(*(f"t{n}" for n in reversed(range(_HALF))))
+    fingerprint = F.aggregate(highest_first, F.lit(0).cast("long"), push)
+    return counted.select(*keys, fingerprint.alias("fingerprint"))
 
 
 def block_masks(radius: int, fingerprints: int, bucket_size: int) -> list[Column]:
