@@ -33,7 +33,9 @@ def close_pairs(
         queries, blocks = spread(counts[low:high])
         queries += low
         blocks += firsts[queries] // LANES
-        wanted = _lanes_from(firsts[queries] - LANES * blocks) & ~_lanes_from(queries - LANES * blocks)
+        wanted = _lanes_from(firsts[queries] - LANES * blocks) & ~_lanes_from(
+            queries - LANES * blocks
+        )
         queries, blocks, near = _compare(planes, fingerprints, queries, blocks, wanted, radius)
         hits, lanes = np.nonzero(_bits(near))
         yield queries[hits], LANES * blocks[hits] + lanes
@@ -68,7 +70,8 @@ def _compare(
                 carry &= ~digit
             alive &= ~carry
         left = alive != 0
-        queries, blocks, alive, counters = queries[left], blocks[left], alive[left], counters[:, left]
+        queries, blocks, alive = queries[left], blocks[left], alive[left]
+        counters = counters[:, left]
     return queries, blocks, alive
 
 

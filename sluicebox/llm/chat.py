@@ -44,7 +44,8 @@ def rotate_perspectives(
 
     A null text is empty, a null or empty speaker is `unknown`, a null turn comes first, and a null
     `conv_id` is a conversation like any other. Tied turns are ordered by speaker and text, and
-    repeated rows count once. Other columns are dropped. Texts may have any length.
+    repeated rows count once. Other columns are dropped. Texts may have any length, and an empty
+    table gives no rows.
     """
     name = F.coalesce(F.nullif(F.col(speaker).cast("string"), F.lit("")), F.lit(UNKNOWN_SPEAKER))
     said = turns.select("conv_id", "turn", name.alias("speaker"), or_empty("text").alias("text"))
@@ -74,7 +75,9 @@ def _message(turn: Column, template: ChatTemplate) -> Column:
     speaker = turn["speaker"]
     role = F.when(speaker == SYSTEM, SYSTEM).when(speaker == F.col("participant"), "assistant")
     name = F.when(role.isNull(), template.disarm(F.regexp_replace(speaker, r"\s+", "_")))
-    return F.struct(role.otherwise("user").alias("role"), name.alias("name"), turn["content"].alias("content"))
+    return F.struct(
+        role.otherwise("user").alias("role"), name.alias("name"), turn["content"].alias("content")
+    )
 
 
 def _rendered(message: Column, template: ChatTemplate) -> Column:

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from sluicebox.llm.arrays import Ragged, gram_hashes, offsets_of, plain_words, portions, spread
 from sluicebox.llm.bm25 import Bm25Index
@@ -23,7 +24,6 @@ from sluicebox.llm.text import or_empty
 from sluicebox.operators.frames import union_all
 
 _PASSAGES_PER_SEARCH = 2048
-_LEAK_SCHEMA = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 _LEAK = pa.schema(
     [(name, pa.int64()) for name in ("doc_id", "item_id")]
     + [(name, pa.float64()) for name in ("score", "question_overlap", "answer_overlap")]
@@ -76,7 +76,7 @@ def find_leaks(
 
     Null texts, questions and answers are empty. An item without a question is never found, and one
     without an answer has a null `answer_overlap`. Repeated items count once, and repeated documents
-    give repeated rows. Texts and items may have any length.
+    give repeated rows. Texts and items may have any length. With an empty table, nothing leaks.
     """
     parts = (or_empty(name).alias(name) for name in ("question", "answer"))
     items = items.select(F.col("item_id").cast("long"), *parts).distinct()
@@ -86,7 +86,9 @@ def find_leaks(
 
     def search(number: int) -> DataFrame:
         own = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(count)) == number)
-        return texts.mapInArrow(partial(_search, _Shard(own.toArrow(), criteria)), _LEAK_SCHEMA)
+        return texts.mapInArrow(
+            partial(_search, _Shard(own.toArrow(), criteria)), from_arrow_schema(_LEAK)
+        )
 
     return union_all(map(search, range(count)))
 
@@ -95,6 +97,7 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, **options: object) -> D
     """Add `contaminated` and `leaks`, the document's rows of `find_leaks` in order of item.
 
     A row without `doc_id` cannot be matched with its leaks, so `contaminated` is null for it.
+    Other columns pass through, and an empty table gives no rows.
     """
     leaks = find_leaks(docs, items, **options).where("doc_id IS NOT NULL")
     listed = leaks.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct(*leaks.columns[1:]))))
@@ -119,7 +122,8 @@ class _Shard:
         lengths = self.questions.lengths
         counts = -(-lengths // self.stride)
         self.items, numbers = spread(counts)
-        cuts = self.questions.offsets[self.items] + lengths[self.items] * numbers // counts[self.items]
+        into_question = lengths[self.items] * numbers // counts[self.items]
+        cuts = self.questions.offsets[self.items] + into_question
         self.index = Bm25Index(Ragged(self.questions.values, np.append(cuts, lengths.sum())))
 
     def retrieve(self, texts: Ragged) -> dict[int, dict[int, float]]:
@@ -136,7 +140,9 @@ class _Shard:
             queries, steps = spread(counts[base : base + _PASSAGES_PER_SEARCH])
             asked = terms[firsts[base + queries] + steps]
             hits = self.index.search(queries, asked, self.criteria.min_score)
-            for row, item, score in zip(rows[base + hits.queries], self.items[hits.entries], hits.scores):
+            for row, item, score in zip(
+                rows[base + hits.queries], self.items[hits.entries], hits.scores
+            ):
                 scores = best.setdefault(row, {})
                 scores[item] = max(score, scores.get(item, 0.0))
         return best

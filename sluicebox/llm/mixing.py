@@ -62,12 +62,15 @@ def mix_sources(
 
     A null or empty text has size 0 and is not taken. Null is a source like any other, and a source
     without a positive weight gives nothing. Repeated rows are one document, and rows without
-    `doc_id` are left out. A long text just spans many blocks.
+    `doc_id` are left out. A long text just spans many blocks. Other columns are ignored, and an
+    empty table gives an empty mix.
     """
     sized = docs.where("doc_id IS NOT NULL").select(
         "doc_id", F.struct(F.size(words("text")).cast("long").alias("size"), "source").alias("row")
     )
-    sizes = materialise(sized.groupBy("doc_id").agg(F.max("row").alias("row")).select("doc_id", "row.*"))
+    sizes = materialise(
+        sized.groupBy("doc_id").agg(F.max("row").alias("row")).select("doc_id", "row.*")
+    )
     targets = _targets(sizes, weights, budget_share, max_epochs)
     budget = round(targets.agg(F.sum("target")).first()[0] or 0)
     block = max(min(block_words, budget // min_slots), 1)
@@ -126,7 +129,9 @@ def _schedule(targets: DataFrame, budget: int, slots: int) -> DataFrame:
     """`slot, source, block`: whose turn each slot is, and which of its turns, counting from 0."""
     width = F.floor(F.col("target") / max(budget, 1) * _INTERVAL)
     shares = targets.select("source", width.alias("width")).where("width > 0")
-    shares = _with_offset(shares, [], _shuffle_bucket(F.xxhash64("source")), ["source"], "width", "low")
+    shares = _with_offset(
+        shares, [], _shuffle_bucket(F.xxhash64("source")), ["source"], "width", "low"
+    )
     scale = shares.agg(F.sum("width")).first()[0] or 1
 
     # Points and shares meet in equal cells of the interval, so that the look-up is an equi-join.
@@ -151,11 +156,15 @@ def _shuffled_blocks(documents: DataFrame, block: int, max_epochs: int, seed: in
     repeated = documents.where("size > 0 AND target > 0").selectExpr("*", epochs)
     drawn = repeated.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "doc_id"))
     placed = _with_offset(
-        drawn, ["source", "epoch"], _shuffle_bucket(F.col("draw")), ["draw", "doc_id"], "size", "start"
+        drawn, ["source", "epoch"], _shuffle_bucket(F.col("draw")), [
+            "draw", "doc_id"
+        ], "size", "start"
     )
     return (
         placed.withColumn("start", F.expr("epoch * source_size + start"))
-        .selectExpr("*", f"explode(sequence(start DIV {block}, (start + size - 1) DIV {block})) AS block")
+        .selectExpr(
+            "*", f"explode(sequence(start DIV {block}, (start + size - 1) DIV {block})) AS block"
+        )
         .withColumn("begin", F.expr(f"greatest(start, block * {block})"))
         .selectExpr(
             "source",

@@ -34,7 +34,8 @@ def near_duplicate_groups(
     larger bucket is spread over tiles that together cover all its pairs.
 
     Null, empty and blank texts have the fingerprint zero, which links like any other. Repeated
-    rows give one row, and rows without `doc_id` none. Texts may have any length.
+    rows give one row, and rows without `doc_id` none. Texts may have any length. Other columns are
+    ignored, and an empty table gives no rows.
     """
     with staging(docs.sparkSession) as store:
         prints = materialise(fingerprints(docs, shingle_words))
@@ -96,7 +97,9 @@ def _spanning_forest(tile: pa.Table, radius: int) -> pa.Table:
     tile = tile.sort_by([("bucket", "ascending"), ("node", "ascending")])
     buckets, prints, nodes = (tile[name].to_numpy() for name in ("bucket", "fingerprint", "node"))
     roots = np.arange(len(nodes))
-    for left, right in close_pairs(prints.view(np.uint64), np.searchsorted(buckets, buckets), radius):
+    for left, right in close_pairs(
+        prints.view(np.uint64), np.searchsorted(buckets, buckets), radius
+    ):
         roots = _unite(roots, left, right)
     return pa.table({"node": nodes, "root": nodes[roots]}).filter(nodes != nodes[roots])
 

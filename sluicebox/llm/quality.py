@@ -1,4 +1,4 @@
-"""Quality rules: measure each text, strip the lines that its host repeats, reject what is depleted."""
+"""Quality rules: measure texts, strip the lines that a host repeats, reject what is depleted."""
 
 from __future__ import annotations
 
@@ -54,7 +54,8 @@ def apply_quality_rules(
 
     A null or empty text has no words and fails. Null is a host like any other. A document counts
     once towards a line, however often the line or the row is repeated. A row without `doc_id` is
-    measured and judged, but keeps its lines. Texts may have any length.
+    measured and judged, but keeps its lines. Texts may have any length. Other columns pass through,
+    and an empty table gives no rows.
     """
     measures = unused_name(docs, "_measures")
     # Exploding keeps later filters from being pushed below this, which would measure repeatedly.
@@ -125,7 +126,9 @@ def _words_in_repeats(tokens: Column) -> Column:
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
     def count(hashes: Column) -> Column:
-        placed = F.transform(hashes, lambda value, at: F.struct(value.alias("hash"), at.alias("at")))
+        placed = F.transform(
+            hashes, lambda value, at: F.struct(value.alias("hash"), at.alias("at"))
+        )
         repeated = let(let(F.sort_array(placed), with_twin), covered)
         return F.when(_surplus(hashes) == 0, 0).otherwise(repeated)
 

@@ -28,10 +28,12 @@ class SecretRule(NamedTuple):
     min_length: int = 1
 
 
+# A value assigned to a telling name, a cloud access key id, and a long run of hexadecimal digits.
 BASE_RULES = (
     SecretRule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+        r"([A-Za-z0-9+/_.=-]+)",
         group=2,
         min_length=8,
     ),
@@ -59,7 +61,8 @@ def find_secrets(
     `index` to use it again; otherwise just the postings that the rules need are built.
 
     A null or empty text has no secrets. Repeated rows each get their own. A row without `doc_id`
-    is in no index, so all rules read it. Texts may have any length.
+    is in no index, so all rules read it. Texts may have any length. Other columns pass through, and
+    an empty table gives no rows.
     """
     queries = [trigram_query(rule.pattern) for rule in rules]
     needed = set().union(*map(trigrams_in, queries))
@@ -69,7 +72,7 @@ def find_secrets(
     unindexed = _numbers([n for n, query in enumerate(queries) if query == EVERYTHING])
     chosen = F.when(F.col("doc_id").isNull(), _numbers(range(len(rules))))
     verify = F.arrow_udf(lambda texts, numbers: _verify(rules, texts, numbers), _SECRETS)
-    secrets = verify("text", F.coalesce(chosen, found, unindexed))
+    secrets = verify(F.make_valid_utf8("text"), F.coalesce(chosen, found, unindexed))
     return marked.withColumn("secrets", secrets).drop(found)
 
 
@@ -140,5 +143,7 @@ def _verify(rules: Sequence[SecretRule], texts: pa.Array, chosen: pa.Array) -> p
         )
         return [(rules[n].kind, start, end) for start, n, end in matches]
 
-    found = [search(text.as_py() or "", numbers) for text, numbers in zip(texts, chosen.to_pylist())]
+    found = [
+        search(text.as_py() or "", numbers) for text, numbers in zip(texts, chosen.to_pylist())
+    ]
     return pa.array(found, pa.list_(_SECRET))

@@ -20,7 +20,9 @@ def simhash(features: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     pair = 1 << _HALF | 1
     tallies = (f"sum(shiftrightunsigned(hash, {n}) & {pair}L) AS t{n}" for n in range(_HALF))
-    counted = features.groupBy(*keys).agg(F.expr("count(hash) DIV 2 AS half"), *map(F.expr, tallies))
+    counted = features.groupBy(*keys).agg(
+        F.expr("count(hash) DIV 2 AS half"), *map(F.expr, tallies)
+    )
 
     def push(bits: Column, tally: Column) -> Column:
         low = F.when(tally.bitwiseAND(2**_HALF - 1) > F.col("half"), 1).otherwise(0)

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.session import default_settings, materialise, scratch_folder
+from sluicebox.sources.filesystem import FileSystem
 
 Store = Callable[[DataFrame], DataFrame]
 
 MAX_BROADCAST_BYTES = 16 * 2**20
 
-# A stored table is never recomputed, so the shuffle files behind it can go as soon as it is written.
+# A stored table is never recomputed, so the shuffle files behind it can go once it is written.
 _PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -37,8 +38,7 @@ def staging(spark: SparkSession) -> Iterator[Store]:
         with default_settings(spark, _PROMPT_CLEANUP):
             yield store
     finally:
-        own = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
-        own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+        FileSystem(spark, folder).remove_own_folder(folder)
 
 
 def unused_name(df: DataFrame, name: str) -> str:

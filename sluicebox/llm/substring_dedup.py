@@ -43,6 +43,7 @@ def remove_repeated_passages(
 
     A null or empty text gives an empty one. Repeats within one document stay, and so do repeated
     rows. A row without `doc_id` takes no part and keeps its text. Texts may have any length.
+    Other columns pass through, and an empty table gives no rows.
     """
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     with staging(docs.sparkSession) as store:
@@ -144,7 +145,9 @@ def _match_around_anchors(
     low, high = np.maximum(-shifts, 0), np.minimum(own.lengths, other.lengths - shifts)
     rows, steps = spread(np.maximum(high - low, 0))
     at = low[rows] + steps
-    differ = own.values[own.offsets[rows] + at] != other.values[(other.offsets[:-1] + shifts)[rows] + at]
+    differ = own.values[own.offsets[rows] + at] != other.values[
+        (other.offsets[:-1] + shifts)[rows] + at
+    ]
     rows, at = rows[differ], at[differ]
     before = at < own_anchors[rows]
     np.maximum.at(low, rows[before], at[before] + 1)

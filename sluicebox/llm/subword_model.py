@@ -50,7 +50,9 @@ class Bags(NamedTuple):
         examples[numbers] = np.arange(len(numbers))
         words, grams = _ngrams(tokens.texts.values, tokens.starts[examples], tokens.ends[examples])
         words = np.concatenate([np.arange(len(hashes)), *words])
-        rows = np.concatenate([(part >> 64 - _ROW_BITS).view(np.int64) for part in (hashes, *grams)])
+        rows = np.concatenate(
+            [(part >> 64 - _ROW_BITS).view(np.int64) for part in (hashes, *grams)]
+        )
 
         owners = spread(tokens.hashes.lengths)[0]
         pairs, counts = np.unique(owners << 32 | numbers, return_counts=True)
@@ -135,7 +137,9 @@ def train(
     moments = [(np.zeros_like(values), np.zeros_like(values)) for values in parameters]
     for step in range(1, steps + 1):
         pulls = entries.shares * (embeddings @ weights @ sides)[used]
-        errors = _second_class(np.bincount(entries.texts, pulls, len(labels)) + bias @ sides) - labels
+        errors = _second_class(
+            np.bincount(entries.texts, pulls, len(labels)) + bias @ sides
+        ) - labels
         blame = np.bincount(used, entries.shares * errors[entries.texts], len(rows))
         gradients = (
             np.outer(blame, weights @ sides) + weight_decay * embeddings,

@@ -45,7 +45,8 @@ def remove_repeated_bytes(
     `bucket_bytes` only shape the work.
 
     A null or empty text gives an empty one. A repeated row is a copy like any other. A row without
-    `doc_id` takes no part and keeps its text. Texts may have any length.
+    `doc_id` takes no part and keeps its text. Texts may have any length. Other columns pass
+    through, and an empty table gives no rows.
     """
     texts = docs.where("doc_id IS NOT NULL").selectExpr("doc_id", "text", "1L AS copies")
     with staging(docs.sparkSession) as store:
@@ -86,11 +87,15 @@ def _repeats(
         # when an anchor is a whole window, and so has a single distinct piece.
         overfull = store(loads.where(F.col("load") > bucket_bytes).select("anchor"))
         crowded = look_up(contents, overfull, ["anchor"], "left_semi").dropDuplicates(_PIECE)
-        crowded = crowded.selectExpr("struct(anchor, digest) AS doc_id", "content AS text", "copies")
+        crowded = crowded.selectExpr(
+            "struct(anchor, digest) AS doc_id", "content AS text", "copies"
+        )
         longer = length - (length - anchor_length) // 16
         others = look_up(contents, overfull, ["anchor"], "left_anti")
         ranges = _repeated_ranges(others, length, buckets).union(
-            _repeats(crowded, length, longer, bucket_bytes, store).select("doc_id.*", "start", "end")
+            _repeats(crowded, length, longer, bucket_bytes, store).select(
+                "doc_id.*", "start", "end"
+            )
         )
     return look_up(pieces, ranges, _PIECE).selectExpr(
         "doc_id", "start + low AS start", "start + high AS end"

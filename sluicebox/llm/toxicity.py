@@ -69,7 +69,8 @@ def score_toxicity(docs: DataFrame, model: SubwordModel) -> DataFrame:
     """Add `toxicity`, the probability from 0 to 1 that the whole text is toxic.
 
     Nothing but the text goes into a score, so repeated rows agree. A null or wordless text gets
-    the score of a text with no telling subword. Texts may have any length.
+    the score of a text with no telling subword. Texts may have any length. Other columns pass
+    through, and an empty table gives no rows.
     """
 
     @F.arrow_udf("double")
@@ -95,7 +96,9 @@ def _telling_subwords(sample: DataFrame, labels: np.ndarray) -> DataFrame:
     )
     shares = toxic * clean_total, clean * toxic_total
     return (
-        counts.where((evidence >= _MIN_EVIDENCE) & (F.greatest(*shares) >= _MIN_RATIO * F.least(*shares)))
+        counts.where(
+            (evidence >= _MIN_EVIDENCE) & (F.greatest(*shares) >= _MIN_RATIO * F.least(*shares))
+        )
         .orderBy(evidence.desc(), "row")
         .select("row", (toxic + clean).alias("holders"))
     )

@@ -15,7 +15,15 @@ QUESTION, ANSWER = "Which river crosses Veltmark?", " The slow green Orrin river
 
 @pytest.mark.parametrize("shard_bytes", [2**20, 2000], ids=["one shard", "several shards"])
 def test_copied_items_are_found_and_other_texts_left_alone(spark, shard_bytes):
-    items = [(1, PLAIN), (1, PLAIN), (2, LONG), (3, QUESTION + ANSWER), (4, None), (5, "a b"), (None, prose(3, 20))]
+    items = [
+        (1, PLAIN),
+        (1, PLAIN),
+        (2, LONG),
+        (3, QUESTION + ANSWER),
+        (4, None),
+        (5, "a b"),
+        (None, prose(3, 20)),
+    ]
     words = PLAIN.split()
     expected = {
         **{f"{prose(n, n)} {PLAIN} {prose(-n, 90)}": [1] for n in range(100, 230, 13)},
@@ -32,7 +40,9 @@ def test_copied_items_are_found_and_other_texts_left_alone(spark, shard_bytes):
         **dict.fromkeys(ODD_TEXTS, []),
     }
     benchmark = split_items(frame(spark, items, ITEMS))
-    rows = in_order(flag_contaminated(documents(spark, expected), benchmark, shard_bytes=shard_bytes))
+    rows = in_order(
+        flag_contaminated(documents(spark, expected), benchmark, shard_bytes=shard_bytes)
+    )
     assert [[leak.item_id for leak in row.leaks] for row in rows] == list(expected.values())
     assert [row.contaminated for row in rows] == list(map(bool, expected.values()))
     assert tuple(rows[0].leaks[0]) == (1, 1.0, 1.0, None)
@@ -49,7 +59,11 @@ def test_the_query_flags_the_documents_that_share_half_an_item(spark, samples):
     folder = str(samples / "sf0.01")
     items = [row.text for row in queries.read_table(spark, folder, "benchmark").collect()]
     docs = in_order(queries.read_table(spark, folder, "documents"))
-    flagged = {row.doc_id for row in queries.benchmark_leaks(spark, folder).collect() if row.contaminated}
+    flagged = {
+        row.doc_id for row in queries.benchmark_leaks(spark, folder).collect() if row.contaminated
+    }
     whole = {doc.doc_id for doc in docs if any(item in doc.text for item in items)}
-    partly = {doc.doc_id for doc in docs if any(i[:40] in doc.text or i[-40:] in doc.text for i in items)}
+    partly = {
+        doc.doc_id for doc in docs if any(i[:40] in doc.text or i[-40:] in doc.text for i in items)
+    }
     assert whole and whole <= flagged <= partly

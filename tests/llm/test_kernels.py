@@ -72,7 +72,9 @@ def test_bit_sliced_search_finds_exactly_the_close_pairs(radius):
     rng = np.random.default_rng(radius)
     prints = rng.choice(rng.integers(0, 2**64, 4, dtype=np.uint64), 300)
     for _ in range(4):
-        prints ^= rng.integers(0, 2, 300, dtype=np.uint64) << rng.integers(0, 64, 300, dtype=np.uint64)
+        prints ^= rng.integers(0, 2, 300, dtype=np.uint64) << rng.integers(
+            0, 64, 300, dtype=np.uint64
+        )
     firsts = np.repeat([0, 1, 70, 128], [1, 69, 58, 172])
     found = sorted(pair for part in close_pairs(prints, firsts, radius) for pair in zip(*part))
     within = [(i, j) for i in range(300) for j in range(firsts[i], i)]
@@ -95,7 +97,9 @@ def test_block_max_wand_retrieves_all_that_full_scoring_does(block_size, thresho
     holders = (counts > 0).sum(axis=0)
     damping = 1.2 * (0.25 + 0.75 * lengths / lengths.mean())[:, None]
     weights = np.log(1 + (120 - holders + 0.5) / (holders + 0.5)) * counts / (counts + damping)
-    scores = np.array([weights[:, np.unique(query)].sum(axis=1) for query in asked]) / weights.sum(axis=1)
+    scores = np.array(
+        [weights[:, np.unique(query)].sum(axis=1) for query in asked]
+    ) / weights.sum(axis=1)
     expected = {(q, e): scores[q, e] for q, e in zip(*np.nonzero(scores >= threshold))}
     assert dict(zip(zip(hits.queries, hits.entries), hits.scores)) == pytest.approx(expected)
     assert len(hits.scores) == len(expected) > 0
@@ -121,7 +125,9 @@ patterns = st.recursive(
 @patient
 @given(st.data(), patterns)
 def test_a_trigram_query_admits_every_match(data, pattern):
-    text = data.draw(st.from_regex(re.compile(pattern, re.ASCII), fullmatch=True, alphabet="abcABCé1"))
+    text = data.draw(
+        st.from_regex(re.compile(pattern, re.ASCII), fullmatch=True, alphabet="abcABCé1")
+    )
     assert admits(trigram_query(pattern), text)
 
 

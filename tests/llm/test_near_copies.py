@@ -25,7 +25,9 @@ from tests.llm.corpora import (
 
 def fingerprint(text):
     words = split_words((text or "").encode().lower().decode())
-    return plain_simhash(" ".join(words[n : n + 3]) for n in range(max(len(words) - 2, bool(words))))
+    return plain_simhash(
+        " ".join(words[n : n + 3]) for n in range(max(len(words) - 2, bool(words)))
+    )
 
 
 def groups(prints):
@@ -45,7 +47,9 @@ def drifting(seed, size, count):
     return texts
 
 
-@pytest.mark.parametrize("tile_rows, chance_bucket", [(2**15, 1024), (5, 1e-4)], ids=["plain", "tiles"])
+@pytest.mark.parametrize(
+    "tile_rows, chance_bucket", [(2**15, 1024), (5, 1e-4)], ids=["plain", "tiles"]
+)
 def test_groups_are_the_components_of_all_close_pairs(spark, monkeypatch, tile_rows, chance_bucket):
     monkeypatch.setattr(near_dedup, "_CHANCE_BUCKET_SIZE", chance_bucket)
     texts = [*ODD_TEXTS, "A B", "É", "é", *drifting(1, 700, 60), "la " * 70_000, prose(2, 50)]
@@ -58,7 +62,16 @@ def test_groups_are_the_components_of_all_close_pairs(spark, monkeypatch, tile_r
 
 def test_one_document_of_a_group_stays(spark):
     text = prose(3, 40)
-    docs = frame(spark, [(5, text, "a"), (5, text, "a"), (9, text.upper(), "b"), (None, text, "c"), (7, text, None)])
+    docs = frame(
+        spark,
+        [
+            (5, text, "a"),
+            (5, text, "a"),
+            (9, text.upper(), "b"),
+            (None, text, "c"),
+            (7, text, None),
+        ],
+    )
     kept = [row.doc_id for row in in_order(near_dedup.drop_near_duplicates(docs))]
     # Only A-Z are folded, so the upper-case text, which has accents, is another text.
     assert kept == [None, 5, 5, 9]
@@ -66,7 +79,9 @@ def test_one_document_of_a_group_stays(spark):
 
 def test_the_query_spells_fingerprints_in_hex(spark, samples):
     folder = str(samples / "sf0.001")
-    prints = [fingerprint(row.text) for row in in_order(queries.read_table(spark, folder, "documents"))]
+    prints = [
+        fingerprint(row.text) for row in in_order(queries.read_table(spark, folder, "documents"))
+    ]
     rows = in_order(queries.simhash_near_dedup(spark, folder))
     assert [row[1:] for row in rows] == [(f"{p:016x}", g) for p, g in zip(prints, groups(prints))]
 
@@ -101,7 +116,13 @@ def test_one_line_of_each_connected_group_stays(spark, radius, similarity):
     variants = drifting(4, 101, 50)
     reordered = " ".join(sorted(variants[0].split()))
     texts = [f"{prose(n, 9)}\n\n{line}\n---" for n, line in enumerate(variants, 100)]
-    texts += [reordered, reordered + " " + reordered[:4], "Sign in!\nsign  IN\nsign on", *ODD_TEXTS, prose(5, 40_000)]
+    texts += [
+        reordered,
+        reordered + " " + reordered[:4],
+        "Sign in!\nsign  IN\nsign on",
+        *ODD_TEXTS,
+        prose(5, 40_000),
+    ]
     rows = in_order(remove_duplicate_lines(documents(spark, texts), radius, similarity))
     assert [row.text for row in rows] == without_similar_lines(texts, radius, similarity)
     assert 10 < sum(row.n_removed_lines for row in rows) < len(variants) + 2

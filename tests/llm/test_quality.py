@@ -15,7 +15,9 @@ def measured(text):
     lines = [line for line in (text or "").split("\n") if split_words(line)]
     windows = [tuple(words[n : n + 5]) for n in range(len(words) - 4)]
     counts = Counter(windows)
-    repeats = len({n + k for n, window in enumerate(windows) if counts[window] > 1 for k in range(5)})
+    repeats = len(
+        {n + k for n, window in enumerate(windows) if counts[window] > 1 for k in range(5)}
+    )
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 10 or 100 * repeats > 20 * len(words)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed
@@ -30,7 +32,9 @@ def assert_measured(judged, texts):
 def test_measures_equal_a_plain_count(spark):
     rng = random.Random(0)
     texts = ["".join(rng.choices(["a ", "b\n", "#<\t"], k=rng.randrange(70))) for _ in range(60)]
-    texts += [*ODD_TEXTS, "x " * 5, "x " * 6, " \n \na\na\r\na", prose(1, 30_000) + " " + prose(1, 9)]
+    texts += [
+        *ODD_TEXTS, "x " * 5, "x " * 6, " \n \na\na\r\na", prose(1, 30_000) + " " + prose(1, 9)
+    ]
     assert_measured(apply_quality_rules(documents(spark, texts)), texts)
 
 

@@ -47,7 +47,9 @@ def tangled(seed):
         words = passage[rng.randrange(30) : 120 - rng.randrange(30)]
         if n % 2:
             words[rng.choice([20, 55])] = rng.choice(["edit", "other"])
-        texts.append(f"{prose(100 + n, n)} {rng.choice([' ', '  ']).join(words)}\n{prose(200 + n, 9)}")
+        texts.append(
+            f"{prose(100 + n, n)} {rng.choice([' ', '  ']).join(words)}\n{prose(200 + n, 9)}"
+        )
     return [*texts, texts[-1], " ".join([prose(2, 60)] * 2)]
 
 
@@ -67,7 +69,9 @@ def two_letter_texts(seed, separator):
 )
 def test_repeated_bytes_go_everywhere(spark, texts, length, options):
     rows = in_order(remove_repeated_bytes(documents(spark, texts), length, **options))
-    assert [(row.kept_bytes, len(row.removed_spans)) for row in rows] == list(cut_bytes(texts, length))
+    assert [(row.kept_bytes, len(row.removed_spans)) for row in rows] == list(
+        cut_bytes(texts, length)
+    )
 
 
 def test_a_repeat_must_have_the_full_length_within_one_document(spark):
@@ -91,7 +95,9 @@ def test_a_passage_stays_only_in_its_first_document(spark, texts, length, anchor
 
 def test_repeated_rows_and_rows_without_an_id(spark):
     twice, shared = prose(8, 80), prose(9, 80)
-    docs = frame(spark, [(None, shared, None), (1, twice, None), (1, twice, None), (2, shared, None)])
+    docs = frame(
+        spark, [(None, shared, None), (1, twice, None), (1, twice, None), (2, shared, None)]
+    )
     assert [row.text for row in in_order(remove_repeated_bytes(docs))] == [shared, "", "", shared]
     assert [row.n_removed for row in remove_repeated_passages(docs).collect()] == [0] * 4
 

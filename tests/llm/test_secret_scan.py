@@ -48,7 +48,9 @@ def test_the_index_loses_no_match(spark, full_index):
     rows = in_order(find_secrets(docs, index=trigram_index(docs) if full_index else None))
     found = [list(map(tuple, row.secrets)) for row in rows]
     assert found == list(map(scanned, TEXTS))
-    assert found[:5] == [[("assign", 2, 28)], [("assign", 0, 38), ("hex", 6, 38)], [("access", 0, 16)], [], []]
+    assert found[:5] == [
+        [("assign", 2, 28)], [("assign", 0, 38), ("hex", 6, 38)], [("access", 0, 16)], [], []
+    ]
 
 
 def test_only_documents_with_all_of_a_rules_trigrams_are_candidates(spark):

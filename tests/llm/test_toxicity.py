@@ -26,20 +26,27 @@ def test_unseen_misspellings_score_as_toxic(spark, labels):
     model = train_toxicity(documents(spark, TRAINING + ODD_TEXTS), labels)
     toxic = [f"{prose(500, 20)} {word}" for word in ("SNORGLEWUMP!", "snorglewumpp", "sn0rglewump")]
     clean = [prose(501, 30), prose(502, 40_000), *ODD_TEXTS]
-    scores = [row.toxicity for row in in_order(score_toxicity(documents(spark, toxic + clean), model))]
+    scores = [
+        row.toxicity for row in in_order(score_toxicity(documents(spark, toxic + clean), model))
+    ]
     assert all(0.5 < score <= 1 for score in scores[:3])
     assert all(0 <= score < 0.5 for score in scores[3:])
 
 
 def test_a_bounded_sample_gives_the_same_model_however_rows_are_dealt_or_repeated(spark, labels):
     docs = documents(spark, TRAINING)
-    first, second = (train_toxicity(d, labels, max_rows=80) for d in (docs, docs.union(docs).repartition(5)))
+    first, second = (
+        train_toxicity(d, labels, max_rows=80) for d in (docs, docs.union(docs).repartition(5))
+    )
     assert len(first.rows) and all((a == b).all() for a, b in zip(first, second))
 
 
 def test_without_labels_nothing_is_toxic(spark, labels):
     docs = documents(spark, TRAINING[:4])
-    (score,) = {row.toxicity for row in score_toxicity(docs, train_toxicity(docs, labels.limit(0))).collect()}
+    (score,) = {
+        row.toxicity
+        for row in score_toxicity(docs, train_toxicity(docs, labels.limit(0))).collect()
+    }
     assert score < 0.5
 
 
@@ -49,5 +56,9 @@ def test_the_query_is_accurate_on_held_out_labels(spark, samples):
     rows = queries.toxicity_scores(spark, folder).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     for label, least in ((1, 0.9), (0, 0.98)):
-        right = [row.predicted == label for row in rows if row.held_out and truth.get(row.doc_id) == label]
+        right = [
+            row.predicted == label
+            for row in rows
+            if row.held_out and truth.get(row.doc_id) == label
+        ]
         assert sum(right) >= least * len(right) > 0
