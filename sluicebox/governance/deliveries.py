@@ -29,7 +29,9 @@ def freshness(bronze: Mapping[str, DataFrame], as_of: date | None) -> DataFrame:
     tables = literal_rows(loads.sparkSession, zip(bronze), "table_name string")
     is_stale = "coalesce(days_behind > coalesce(longest_pause_days, 1), true)"
     return (
-        tables.join(loads.withColumn("pause", F.datediff("load_date", previous)), "table_name", "left")
+        tables.join(
+            loads.withColumn("pause", F.datediff("load_date", previous)), "table_name", "left"
+        )
         .groupBy("table_name")
         .agg(
             F.count("load_date").alias("load_days"),

@@ -29,8 +29,8 @@ def daily_units(items: DataFrame, products: DataFrame) -> DataFrame:
 def forecast_demand(daily: DataFrame, last_training_day: date, horizon_days: int = 14) -> DataFrame:
     """Forecast each category's units for the days after training, beside what was really sold.
 
-    All days are learnt from, by medians over weeks: a short sale moves nothing, while lasting growth
-    carries the level with it, since recent weeks weigh more.
+    All days are learnt from, by medians over weeks: a short sale moves nothing, while lasting
+    growth carries the level with it, since recent weeks weigh more.
     """
     daily = checkpoint(daily)
     history = daily.where(F.col("day") <= last_training_day)

@@ -34,7 +34,7 @@ def zorder(
 
     The curve runs over quantile ranks, not raw values, so outliers and uneven ids waste none of
     it. Null ranks lowest. Rows in one cell of the curve are split by a hash, so a hot value does
-    not make a large partition. With `within`, the curve starts anew for each value of those columns.
+    not make a large partition. With `within`, the curve starts anew for each of their values.
     """
     cell_bits = (partitions - 1).bit_length() + _CELL_BITS_PER_PARTITION
     bits = min(-(-cell_bits // len(columns)), _MAX_RANK_BITS)

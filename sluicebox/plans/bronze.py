@@ -100,7 +100,7 @@ def discover_and_load(warehouse: Warehouse, raw_root: str) -> dict[str, Span]:
 
 
 def source_sizes(warehouse: Warehouse) -> DataFrame:
-    """Each registered `source_name`, whether it is `enabled`, and its bronze `row_count` as of now."""
+    """Each registered `source_name`, whether it is `enabled`, and its present `row_count`."""
     registry = warehouse.read(REGISTRY_TABLE)
     if not (tables := warehouse.tables("bronze")):
         return registry.selectExpr("source_name", "enabled", "0L AS row_count")
@@ -133,7 +133,7 @@ def read_bronze(warehouse: Warehouse, name: str) -> DataFrame:
 
 
 def declared_columns(bronze: DataFrame, feed: Feed) -> DataFrame:
-    """Leave out the columns that a bronze table has gained by itself, so that silver stays stable."""
+    """Leave out the columns that a bronze table has gained by itself, to keep silver stable."""
     declared = {*StructType.fromDDL(bronze_schema(feed)).names, "load_id"}
     return bronze.select(*(name for name in bronze.columns if name in declared))
 
@@ -244,7 +244,9 @@ class _SourceLoader:
         def is_foreign(partition: Partition) -> bool:
             return not partition["load_id"].startswith(stream)
 
-        folders = [folder for folder, held in warehouse.partitions(table).items() if is_foreign(held)]
+        folders = [
+            folder for folder, held in warehouse.partitions(table).items() if is_foreign(held)
+        ]
         if not folders:
             return None
         loads = hashlib.sha256(repr(sorted(folders)).encode()).hexdigest()

@@ -54,7 +54,9 @@ def _change_envelopes(schema: StructType) -> _Holding:
     as_sent = {RAW_RECORD: F.lit(None).cast("string")} if RAW_RECORD in schema.names else {}
     is_delete, before, after = payload["op"].eqNullSafe("d"), payload["before"], payload["after"]
     customer = F.when(is_delete, before[_ID]).otherwise(after[_ID])
-    return _Holding(customer, _any_contact(before, after), is_delete, {"payload": reduced} | as_sent)
+    return _Holding(
+        customer, _any_contact(before, after), is_delete, {"payload": reduced} | as_sent
+    )
 
 
 def _typed_changes(schema: StructType) -> _Holding:
@@ -75,7 +77,9 @@ def _versions(_: StructType) -> _Holding:
 
 
 def _clicks(schema: StructType) -> _Holding:
-    user = F.col("user_id") if "user_id" in schema.names else log_value("raw_line", "user_id", "bigint")
+    user = F.col("user_id") if "user_id" in schema.names else log_value(
+        "raw_line", "user_id", "bigint"
+    )
     return _Holding(user, F.lit(False), F.lit(False), {})
 
 
@@ -115,9 +119,14 @@ def erase_deleted_customers(warehouse: Warehouse) -> dict[str, int]:
             is_reduced &= F.col(name).eqNullSafe(value)
 
         label = F.concat_ws("/", F.lit(""), *partition_by)
-        dirty = [row[0] for row in marked.where(is_erased & ~is_reduced).select(label).distinct().collect()]
+        dirty = [
+            row[0]
+            for row in marked.where(is_erased & ~is_reduced).select(label).distinct().collect()
+        ]
         if dirty:
-            blanked = {n: F.when(is_erased, v).otherwise(F.col(n)) for n, v in holding.reduced.items()}
+            blanked = {
+                n: F.when(is_erased, v).otherwise(F.col(n)) for n, v in holding.reduced.items()
+            }
             left = marked.where(label.isin(dirty) & (~is_erased | holding.is_delete))
             warehouse.replace_partitions(
                 table,

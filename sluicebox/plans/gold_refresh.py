@@ -131,7 +131,9 @@ class _Refresh:
     def _replace_groups(self) -> None:
         """Build the groups that any input's new rows touch again, from all their input rows."""
         warehouse, column, value = self.warehouse, self.grain.column, self.grain.value()
-        touched = union_all(self._touched(table).select(value.alias(column)) for table in self.inputs)
+        touched = union_all(
+            self._touched(table).select(value.alias(column)) for table in self.inputs
+        )
         groups = broadcast_if_small(touched.distinct())
 
         def of_groups(table: str) -> DataFrame:

@@ -114,7 +114,9 @@ def cluster(
     for_skipping = min(MIN_CLUSTERED_FILES, size.row_count // MIN_CLUSTERED_FILE_ROWS)
     files = max(1, for_skipping, math.ceil(size.size_bytes / target_bytes))
     partition_by = warehouse.partition_columns(table)
-    _rewrite(warehouse, table, rows, zorder(rows, columns, files, partition_by), partition_by, "cluster")
+    _rewrite(
+        warehouse, table, rows, zorder(rows, columns, files, partition_by), partition_by, "cluster"
+    )
 
 
 def is_clustered(warehouse: Warehouse, table: str) -> bool:
@@ -126,7 +128,9 @@ def is_clustered(warehouse: Warehouse, table: str) -> bool:
 
 
 def _files_digest(warehouse: Warehouse, table: str) -> str:
-    return hashlib.sha256(repr([table, *sorted(warehouse.read(table).inputFiles())]).encode()).hexdigest()
+    return hashlib.sha256(
+        repr([table, *sorted(warehouse.read(table).inputFiles())]).encode()
+    ).hexdigest()
 
 
 def _rewrite(
@@ -147,7 +151,9 @@ def _rewrite(
     warehouse.overwrite(table, arranged, partition_by, replace_schema=True, verify=same_rows)
 
     files = (len(rows.inputFiles()) for rows in (original, warehouse.read(table)))
-    entry = (table, operation, expected.row_count, *files, _files_digest(warehouse, table), utc_now())
+    entry = (
+        table, operation, expected.row_count, *files, _files_digest(warehouse, table), utc_now()
+    )
     history = literal_rows(spark, [entry], _HISTORY_SCHEMA)
     warehouse.replace_slice(HISTORY_TABLE, history, rewrite_id=uuid.uuid4().hex)
 

@@ -133,7 +133,9 @@ def merge_customer_messages(
     )
 
     before, rebuilt = warehouse.read(CUSTOMER_DIMENSION), checkpoint(rebuilt)
-    stored = look_up(stored_near(warehouse, CUSTOMER_DIMENSION, affected, key), affected, [key], "semi")
+    stored = look_up(
+        stored_near(warehouse, CUSTOMER_DIMENSION, affected, key), affected, [key], "semi"
+    )
     # A version that is on both sides is there twice.
     versions = stored.unionByName(rebuilt).groupBy(*rebuilt.columns).count()
     changed = checkpoint(versions.where("count = 1").select(key))

@@ -95,6 +95,7 @@ def json_field_history(files: DataFrame) -> DataFrame:
     json_type = """CASE regexp_extract(schema_of_variant(member), '^[A-Z]+', 0)
         WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'OBJECT' THEN 'object'
         WHEN 'ARRAY' THEN 'array' WHEN 'VOID' THEN 'null' ELSE 'number' END AS json_type"""
+    described = ("concat_ws('.', field_path, name) AS field_path", json_type, "member AS value")
     tally = ("source_name", "shape", "records", "first_seen", "last_seen")
 
     with default_settings(files.sparkSession, VARIANT_SETTINGS):
@@ -102,14 +103,14 @@ def json_field_history(files: DataFrame) -> DataFrame:
             documents.withColumn("record", F.explode(record_texts(text)))
             .withColumn("shape", F.md5(F.schema_of_variant(F.parse_json("record"))))
             .groupBy(top_folder(path).alias("source_name"), "shape")
-            .agg(F.count("*").alias("records"), *_first_and_last_seen(), F.min("record").alias("one"))
+            .agg(
+                F.count("*").alias("records"), *_first_and_last_seen(), F.min("record").alias("one")
+            )
             .selectExpr(*tally, "string(NULL) AS field_path", "parse_json(one) AS value")
         )
         levels = []
         while not levels or not objects.isEmpty():
-            fields = objects.selectExpr("*", members).selectExpr(
-                *tally, "concat_ws('.', field_path, name) AS field_path", json_type, "member AS value"
-            )
+            fields = objects.selectExpr("*", members).selectExpr(*tally, *described)
             levels.append(materialise(fields))
             objects = levels[-1].where("json_type = 'object'")
     return (

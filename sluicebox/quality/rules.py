@@ -242,7 +242,7 @@ def rules_in_force(warehouse: Warehouse) -> RuleBook:
 
 
 def tables_open_to_rules(warehouse: Warehouse) -> Tables:
-    """Every feed but the logs by its name, and the stored tables that rules name as `layer.table`."""
+    """Every feed but the logs, and the stored tables that rules name as `layer.table`."""
     tables = {name: FEEDS[name].columns for name in RULED_FEEDS + RECORD_FEEDS}
     named = warehouse.read(RULE_TABLE).select("table_name").where("table_name LIKE '%.%'")
     if stored := {row.table_name for row in control_rows(named, "rules")}:

@@ -159,7 +159,9 @@ def _compared(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
     """The `new` rows with their `refresh_action`. Rounding noise in a float is no update."""
     exact = F.struct(*(name for name, data_type in new.dtypes if data_type != "double"))
     before = F.col("before")
-    action = F.when(before.isNull(), "inserted").when(before == exact, "unchanged").otherwise("updated")
+    action = F.when(before.isNull(), "inserted").when(
+        before == exact, "unchanged"
+    ).otherwise("updated")
     paired = look_up(new, old.select(*key, exact.alias("before")), key, "left")
     return paired.withColumn("refresh_action", action).drop("before")
 

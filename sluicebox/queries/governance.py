@@ -55,13 +55,17 @@ def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     build_gold(warehouse, ["dim_customer"])
 
     key = ["table_name", "customer_id"]
-    before = checkpoint(erasure.customer_rows(warehouse).selectExpr(*key, "row_count AS rows_before"))
+    before = checkpoint(
+        erasure.customer_rows(warehouse).selectExpr(*key, "row_count AS rows_before")
+    )
     erasure.erase_deleted_customers(warehouse)
     erased = erasure.deleted_customers(warehouse).withColumn("is_erased", F.lit(True))
     return (
         look_up(before, erasure.customer_rows(warehouse), key, "left")
         .join(erased, "customer_id", "left")
-        .withColumn("table_name", constant(_ERASED_TABLES, "map<string, string>")[F.col("table_name")])
+        .withColumn(
+            "table_name", constant(_ERASED_TABLES, "map<string, string>")[F.col("table_name")]
+        )
         .selectExpr(*key, "is_erased", "rows_before", "row_count AS rows_after", "contact_rows")
         .fillna({"is_erased": False, "rows_after": 0, "contact_rows": 0})
     )

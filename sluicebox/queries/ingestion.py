@@ -38,6 +38,8 @@ from sluicebox.streaming.replay import replay
 # When the first two of three loads of the JSON sources take place.
 EVOLUTION_RUNS = (datetime(2026, 2, 1, tzinfo=UTC), datetime(2026, 4, 1, tzinfo=UTC))
 
+_ORIGIN = "source_system string, source_file_name string"
+
 # Per record feed, the fields that a listing of several feeds shows under common names.
 _FILE_FEED_HEADINGS = {
     "customer_feedback": {"record_date": "feedback_date", "record_text": "feedback_text"},
@@ -211,8 +213,10 @@ def bronze_log_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     numbered = Timeline.of(names, ["folder"], ["file_path"]).position(names, "place")
     placed = look_up(numbered, names.groupBy("folder").count(), ["folder"])
     arrivals = checkpoint(placed.selectExpr("file_path", "if(2 * place <= count + 1, 1, 3) AS run"))
-    columns = "source_system string, source_file_name string, raw_line string"
-    return _load_in_runs(_warehouse_for(spark, LOG_FEEDS), files.join(arrivals, "file_path"), columns)
+    columns = f"{_ORIGIN}, raw_line string"
+    return _load_in_runs(
+        _warehouse_for(spark, LOG_FEEDS), files.join(arrivals, "file_path"), columns
+    )
 
 
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,7 +228,7 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
     run = 1 + sum((F.col("modified_at") >= start).cast("int") for start in EVOLUTION_RUNS)
     files = export.visible_files(folders).withColumn("run", run)
-    columns = f"source_system string, source_file_name string, record_position int, {RAW_RECORD} string"
+    columns = f"{_ORIGIN}, record_position int, {RAW_RECORD} string"
     values = record_values(_load_in_runs(warehouse, files, columns))
     return values.select(*(name for name in values.columns if name != "load_run"), "load_run")
 
@@ -238,6 +242,8 @@ def _load_in_runs(warehouse: Warehouse, files: DataFrame, schema: str) -> DataFr
         for table in warehouse.tables("bronze"):
             loads = {load["load_id"]: run for load in warehouse.partitions(table).values()} | loads
     nothing = literal_rows(warehouse.spark, [], f"{schema}, load_id string")
-    stored = (warehouse.read(table).select(*nothing.columns) for table in warehouse.tables("bronze"))
+    stored = (
+        warehouse.read(table).select(*nothing.columns) for table in warehouse.tables("bronze")
+    )
     load_run = constant(loads, "map<string, int>")[F.col("load_id")]
     return union_all([nothing, *stored]).withColumn("load_run", load_run).drop("load_id")

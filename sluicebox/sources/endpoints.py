@@ -24,7 +24,7 @@ def requests_for(spark: SparkSession, endpoints: Mapping[str, str], pull_name: s
 
 
 def folder_url(spark: SparkSession, folder: str) -> str:
-    """The URL below which the files of a mounted folder can be fetched, such as recorded responses."""
+    """The URL below which a mounted folder's files, such as recorded responses, are fetched."""
     return quote(f"{FileSystem(spark, folder).root}/", safe=":/")
 
 

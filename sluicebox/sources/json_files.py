@@ -98,7 +98,8 @@ def record_values(records: DataFrame) -> DataFrame:
     one, are in `number_value`; all else is in `text_value`.
     """
     carried = [name for name in records.columns if name != RAW_RECORD]
-    members, elements = "try_cast(value AS map<string, variant>)", "try_cast(value AS array<variant>)"
+    members = "try_cast(value AS map<string, variant>)"
+    elements = "try_cast(value AS array<variant>)"
     child = "struct(concat_ws('.', field_path, {}) AS field_path, {} AS value)".format
     children = f"""inline(coalesce(
         transform(map_entries({members}), member -> {child("member.key", "member.value")}),

@@ -17,7 +17,7 @@ _COMPRESSED_NAME = r"(?i)\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 # How compressed files begin.
 _MAGIC_NUMBERS = {b"\x1f\x8b": "gzip", b"BZh9": "bz2", b"\x28\xb5\x2f\xfd": "zstd"}
 
-# On a mounted folder Hadoop looks for a checksum beside each file, and fails on a name with a colon.
+# On a mounted folder Hadoop looks for a checksum beside each file, which fails if it has a colon.
 _WITHOUT_CHECKSUMS = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
@@ -58,9 +58,13 @@ def stream_texts(
 def _lines(content: Column) -> Column:
     # Nested functions are sent by value, so executors do not need this package installed.
     def unpack(data: bytes) -> bytes:
-        codec = next((name for magic, name in _MAGIC_NUMBERS.items() if data.startswith(magic)), None)
+        codec = next(
+            (name for magic, name in _MAGIC_NUMBERS.items() if data.startswith(magic)), None
+        )
         return pa.input_stream(pa.py_buffer(data), compression=codec).read()
 
-    unpacked = F.arrow_udf(lambda files: pa.array(map(unpack, files.to_pylist()), pa.binary()), "binary")
-    text = F.regexp_replace(unpacked(content).cast("string"), r"\A﻿|(?:\r\n?|\n)\z", "")
+    unpacked = F.arrow_udf(
+        lambda files: pa.array(map(unpack, files.to_pylist()), pa.binary()), "binary"
+    )
+    text = F.regexp_replace(unpacked(content).cast("string"), r"\A\uFEFF|(?:\r\n?|\n)\z", "")
     return F.split(text, r"\r\n?|\n")

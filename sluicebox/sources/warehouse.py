@@ -213,7 +213,9 @@ class Warehouse:
                 for folder in old.folders
                 if folder.partition("/")[2] not in replaced and not clear(_partition(folder))
             ]
-            new = _State(schema.jsonValue(), [*partition_by], kept + written, batch or old.last_batch)
+            new = _State(
+                schema.jsonValue(), [*partition_by], kept + written, batch or old.last_batch
+            )
             number = int(basename(self._newest(table) or "0").removesuffix(".json")) + 1
             path = f"{self.folder(table)}/{_PUBLISHED}/{number:08d}.json"
             self.files.write_text(path, json.dumps(new._asdict()))

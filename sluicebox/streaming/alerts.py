@@ -56,7 +56,9 @@ def alert_low_stock(
 ) -> None:
     """Keep one alert per product and UTC day of low stock, addressed to the product's vendor."""
     events = (
-        lines.where("event_name = 'LOW_STOCK' AND product_id IS NOT NULL AND event_time IS NOT NULL")
+        lines.where(
+            "event_name = 'LOW_STOCK' AND product_id IS NOT NULL AND event_time IS NOT NULL"
+        )
         .selectExpr("product_id", "event_time AS first_seen", "stock_quantity AS lowest_stock")
     )
 

@@ -57,7 +57,9 @@ def track_daily_sales(warehouse: Warehouse, events: DataFrame, rules: RuleBook)
 
     def subtotals(states: DataFrame) -> DataFrame:
         live = states.where("NOT is_deleted").groupBy(SOURCE_RANGE, *group)
-        return live.agg(F.count("*").alias("order_count"), money_total("total_amount").alias("revenue"))
+        return live.agg(
+            F.count("*").alias("order_count"), money_total("total_amount").alias("revenue")
+        )
 
     def apply(changes: DataFrame) -> None:
         states = changes.withColumn("sales_date", utc_date("order_date")).select(

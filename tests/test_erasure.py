@@ -25,7 +25,9 @@ def shop(warehouse, raw):
     delete = change("customers", 3, "d", customer_id=2)
     delete["payload"]["before"] |= {"city": DETAIL, "nickname": DETAIL}
     rejected = change("customers", 2, customer_id=2, email=DETAIL)
-    events = [change("customers", 1), change("customers", 1, customer_id=2, city=DETAIL), rejected, delete]
+    events = [
+        change("customers", 1), change("customers", 1, customer_id=2, city=DETAIL), rejected, delete
+    ]
     raw.put("customers/a.json", events)
     raw.put("clickstream_logs/a.log", f"INFO user_id=2 page={DETAIL}\nINFO user_id=1\nINFO")
     discover_and_load(warehouse, raw.root)

@@ -120,12 +120,18 @@ def test_json_validation_agrees_with_a_strict_parser(evaluate):
             document = json.loads(text)
         except ValueError:
             return False
-        return all(isinstance(r, dict) for r in (document if isinstance(document, list) else [document]))
+        return all(
+            isinstance(r, dict) for r in (document if isinstance(document, list) else [document])
+        )
 
     rng = random.Random(2)
-    parts = ['{"a":1}', "{}", "[", "]", "]]", "[[", ",", "}", '"x":', '"documents":', "1", "null", " "]
+    parts = [
+        '{"a":1}', "{}", "[", "]", "]]", "[[", ",", "}", '"x":', '"documents":', "1", "null", " "
+    ]
     texts = {"".join(rng.choices(parts, k=rng.randint(1, 7))) for _ in range(20_000)}
-    texts |= {'{"a":1}]],"x":[[1', '[{}],[{}]],"documents":[[{}],[{}]', '[{}],[{}]]}', '{"seal":[1]}'}
+    texts |= {
+        '{"a":1}]],"x":[[1', '[{}],[{}]],"documents":[[{}],[{}]', '[{}],[{}]]}', '{"seal":[1]}'
+    }
     assert evaluate(json_text.holds_records(F.col("x")), texts) == {t: is_sound(t) for t in texts}
 
 

@@ -120,7 +120,9 @@ def test_refreshed_gold_equals_a_rebuild_even_after_a_stop(spark, warehouse, mon
         warehouse.replace_slice(f"silver.{feed}", renamed, load_id=load)
 
     def order(order_id, lsn, day, op="u", **fields):
-        return change("orders", lsn, op, order_id=order_id, order_date=micros(f"2026-03-0{day}"), **fields)
+        return change(
+            "orders", lsn, op, order_id=order_id, order_date=micros(f"2026-03-0{day}"), **fields
+        )
 
     def stop_at_a_summary(files, path, text):
         if "daily_sales_summary" in path:
@@ -131,7 +133,9 @@ def test_refreshed_gold_equals_a_rebuild_even_after_a_stop(spark, warehouse, mon
         return [bag(warehouse.read(f"gold.{name}").drop(KEY_RANGE)) for name in names]
 
     promote("customers", "a", change("customers", 1), change("customers", 1, customer_id=3))
-    promote("orders", "a", order(1, 5, 1), order(2, 5, 2, customer_id=2), order(3, 5, 3, customer_id=3))
+    promote(
+        "orders", "a", order(1, 5, 1), order(2, 5, 2, customer_id=2), order(3, 5, 3, customer_id=3)
+    )
     refresh_gold(warehouse, names)
     promote("customers", "b", change("customers", 2, customer_id=3, city="Moved"))
     promote("orders", "b", order(1, 6, 4), order(1, 4, 5), order(2, 6, 2, "d"))

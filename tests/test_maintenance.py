@@ -102,7 +102,9 @@ def test_maintenance_lists_every_superseded_file_and_deletes_none(warehouse, thi
     assert maintenance.expired_table_files(warehouse, TABLE, too_soon).isEmpty()
 
     files = data_files(warehouse)
-    assert set(bag(maintenance.maintain_tables(warehouse, upkeep), "operation")) == {"write", "expire"}
+    assert set(bag(maintenance.maintain_tables(warehouse, upkeep), "operation")) == {
+        "write", "expire"
+    }
     assert data_files(warehouse) == files
     warehouse.append(TABLE, things.limit(1))
     assert not maintenance.is_clustered(warehouse, TABLE)

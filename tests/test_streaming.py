@@ -168,7 +168,7 @@ def test_a_hot_payment_is_matched_without_pairing_requests_and_answers(spark, ke
     )
     outcomes = payment_requests.match_requests(events)
     assert bag(outcomes, "latency_seconds") == {1: 3000, 2: 3000}
-    assert "SortMergeJoin" not in physical_plan(outcomes) and "Generate" not in physical_plan(outcomes)
+    assert not any(step in physical_plan(outcomes) for step in ("SortMergeJoin", "Generate"))
 
 
 def test_gateway_lines_count_however_late_they_are(warehouse, parsed):
@@ -180,10 +180,14 @@ def test_gateway_lines_count_however_late_they_are(warehouse, parsed):
 
 
 def test_low_stock_alerts_are_corrected_without_a_state_store(spark, warehouse, parsed):
-    products = literal_rows(spark, [(1, "Kite", "V")], "product_id int, product_name string, vendor_id string")
+    products = literal_rows(
+        spark, [(1, "Kite", "V")], "product_id int, product_name string, vendor_id string"
+    )
     vendors = literal_rows(spark, [], "vendor_id string, vendor_contact_email string")
     for time, stock in (("12:00:00", 2), ("09:00:00", 5)):
-        lines = parsed("app_events_logs", f"{time} WARN event=LOW_STOCK product_id=1 stock_quantity={stock}")
+        lines = parsed(
+            "app_events_logs", f"{time} WARN event=LOW_STOCK product_id=1 stock_quantity={stock}"
+        )
         alerts.alert_low_stock(warehouse, lines, products, vendors)
     stored = bag(warehouse.read(alerts.STOCK_ALERTS), "first_seen", "lowest_stock", "product_name")
     assert stored == {(at("2026-03-01 09:00:00"), 2, "Kite"): 1}

@@ -74,7 +74,9 @@ def test_partitions_can_be_dates_or_null_and_an_overwrite_forgets_them_all(spark
 
     first, second = date(2026, 3, 1), date(2026, 3, 2)
     warehouse.overwrite(TABLE, rows((first, 1), (second, 1), (None, 1)), ["day"])
-    warehouse.replace_partitions(TABLE, rows((second, 2)), ["day"], clear=lambda old: not old["day"])
+    warehouse.replace_partitions(
+        TABLE, rows((second, 2)), ["day"], clear=lambda old: not old["day"]
+    )
     assert set(bag(warehouse.read(TABLE))) == {(first, 1), (second, 2)}
     warehouse.overwrite(TABLE, rows(), ["day"])
     assert warehouse.read(TABLE).isEmpty() and warehouse.read(TABLE).columns == ["day", "n"]

@@ -9,6 +9,7 @@ import pytest
 from sluicebox.analytics import customers, payments, products
 from sluicebox.feeds import FEEDS
 from sluicebox.governance import audit, deliveries, feed_health, integrity
+from sluicebox.operators.frames import literal_rows
 from sluicebox.plans import star
 from sluicebox.plans.conform import conform
 from sluicebox.quality import profiling
@@ -17,7 +18,8 @@ from sluicebox.quality.screening import keep_valid
 from tests.builders import bag
 
 NOON = "timestamp_seconds(1772280000 + 86400 * day)"
-LOAD = f"{NOON} AS ingestion_timestamp, make_date(2026, 3, day) AS load_date, string(day) AS source_file_name"
+LOAD = f"""{NOON} AS ingestion_timestamp, make_date(2026, 3, day) AS load_date,
+    string(day) AS source_file_name"""
 ARRIVAL = f"{LOAD}, 0 AS record_position"
 
 
@@ -26,14 +28,22 @@ def table(spark):
     """Rows from SQL values. A column `day` is a day of March 2026, whose noon in UTC is `NOON`."""
 
     def build(columns: str, values: str, *derived: str):
-        return spark.sql(f"SELECT {', '.join(['*', *derived])} FROM VALUES {values} AS t({columns})")
+        return spark.sql(
+            f"SELECT {', '.join(['*', *derived])} FROM VALUES {values} AS t({columns})"
+        )
 
     return build
 
 
 def test_catalog_changes(table):
-    same = "'x' AS product_name, 'x' AS category, 'x' AS brand, 'x' AS vendor_id, 9 AS mrp, true AS is_active"
-    rows = table("day, product_id, selling_price", "(1,1,5), (1,2,5), (1,3,5), (4,1,5), (4,2,6), (4,4,7)", LOAD, same)
+    same = """'x' AS product_name, 'x' AS category, 'x' AS brand, 'x' AS vendor_id, 9 AS mrp,
+        true AS is_active"""
+    rows = table(
+        "day, product_id, selling_price",
+        "(1,1,5), (1,2,5), (1,3,5), (4,1,5), (4,2,6), (4,4,7)",
+        LOAD,
+        same,
+    )
     assert set(bag(products.catalog_changes(rows).drop("load_date"))) == {
         (2, "changed", "selling_price", 5, 6),
         (3, "removed", "", 5, None),
@@ -42,8 +52,15 @@ def test_catalog_changes(table):
 
 
 def test_sales_by_product_vendor_and_category(table):
-    items = table("order_id, product_id, quantity, gross_amount, discount_amount", "(1,1,2,70,10), (1,2,1,20,0), (2,9,1,20,0)")
-    catalog = table("product_id, vendor_id", "(1,'v'), (2,'w')", "'toys' AS category, 'x' AS product_name, 'x' AS brand")
+    items = table(
+        "order_id, product_id, quantity, gross_amount, discount_amount",
+        "(1,1,2,70,10), (1,2,1,20,0), (2,9,1,20,0)",
+    )
+    catalog = table(
+        "product_id, vendor_id",
+        "(1,'v'), (2,'w')",
+        "'toys' AS category, 'x' AS product_name, 'x' AS brand",
+    )
     assert set(bag(products.sales_rollup(items, catalog))) == {
         ("vendor", "toys", "v", 1, 2, 60, 0.75, 1),
         ("vendor", "toys", "w", 1, 1, 20, 0.25, 2),
@@ -53,33 +70,62 @@ def test_sales_by_product_vendor_and_category(table):
         ("total", None, None, 2, 4, 100, 1, 1),
     }
     performance = star.product_performance_summary(items, catalog).drop("product_name", "brand")
-    assert set(bag(performance)) == {(1, "toys", 1, 2, 70, 10, 60), (2, "toys", 1, 1, 20, 0, 20), (9, None, 1, 1, 20, 0, 20)}
+    assert set(bag(performance)) == {
+        (1, "toys", 1, 2, 70, 10, 60), (2, "toys", 1, 1, 20, 0, 20), (9, None, 1, 1, 20, 0, 20)
+    }
 
 
 def test_sales_by_day_customer_and_cohort(table):
-    orders = table("customer_id, day, total_amount", "(1,2,10), (1,2,30), (2,8,5), (1,16,20)", f"{NOON} AS order_date")
+    orders = table(
+        "customer_id, day, total_amount",
+        "(1,2,10), (1,2,30), (2,8,5), (1,16,20)",
+        f"{NOON} AS order_date",
+    )
     monday = date(2026, 3, 2)
-    assert set(bag(customers.cohort_retention(orders))) == {(monday, 0, 2, 2, 1, 45), (monday, 2, 2, 1, 0.5, 20)}
+    assert set(bag(customers.cohort_retention(orders))) == {
+        (monday, 0, 2, 2, 1, 45), (monday, 2, 2, 1, 0.5, 20)
+    }
     assert (monday, 2, 1, 40, 20) in bag(star.daily_sales_summary(orders))
 
     details = (f"town AS {name}" for name in star.CUSTOMER_PROFILE)
-    versions = table("customer_id, town, is_current", "(1,'Old',false), (1,'New',true), (2,'Gone',false)", *details)
+    versions = table(
+        "customer_id, town, is_current",
+        "(1,'Old',false), (1,'New',true), (2,'Gone',false)",
+        *details,
+    )
     summary = star.customer_360_summary(orders, versions)
-    assert set(bag(summary, "order_count", "total_spend", "avg_order_value", "city")) == {(3, 60, 20, "New"), (1, 5, 5, None)}
+    assert set(bag(summary, "order_count", "total_spend", "avg_order_value", "city")) == {
+        (3, 60, 20, "New"), (1, 5, 5, None)
+    }
 
 
 def test_customer_service(table):
-    tickets = table("ticket_id, day, customer_id, status", "('a',1,1,'OPEN'), ('a',2,1,'RESOLVED'), ('b',1,1,NULL)", ARRIVAL)
+    tickets = table(
+        "ticket_id, day, customer_id, status",
+        "('a',1,1,'OPEN'), ('a',2,1,'RESOLVED'), ('b',1,1,NULL)",
+        ARRIVAL,
+    )
     feedback = table("feedback_id, day, customer_id, rating", "('f',1,2,4), ('g',1,2,9)", ARRIVAL)
-    summary = customers.service_summary(tickets, feedback, table("customer_id, total_amount", "(1,7), (3,8)"))
+    summary = customers.service_summary(
+        tickets, feedback, table("customer_id, total_amount", "(1,7), (3,8)")
+    )
     assert set(bag(summary)) == {(1, 2, 1, 0, None, 7), (2, 0, 0, 2, 4, 0)}
 
 
 def test_returns_and_ratings(table):
     items = table("order_id, product_id", "(1,1), (1,1), (2,1), (2,2)")
-    returns = table("return_id, day, return_status", "('a',1,'APPROVED'), ('a',2,'REJECTED'), ('b',1,'APPROVED')", ARRIVAL, "1 AS product_id, 3 AS refund_amount")
-    reviews = table("review_id, day, product_id, rating", "('r',1,2,5), ('s',1,2,2), ('t',1,2,0)", ARRIVAL)
-    assert set(bag(products.returns_and_ratings(items, returns, reviews))) == {(1, 2, 1, 3, 0.5, 0, None), (2, 1, 0, 0, 0, 2, 3.5)}
+    returns = table(
+        "return_id, day, return_status",
+        "('a',1,'APPROVED'), ('a',2,'REJECTED'), ('b',1,'APPROVED')",
+        ARRIVAL,
+        "1 AS product_id, 3 AS refund_amount",
+    )
+    reviews = table(
+        "review_id, day, product_id, rating", "('r',1,2,5), ('s',1,2,2), ('t',1,2,0)", ARRIVAL
+    )
+    assert set(bag(products.returns_and_ratings(items, returns, reviews))) == {
+        (1, 2, 1, 3, 0.5, 0, None), (2, 1, 0, 0, 0, 2, 3.5)
+    }
 
 
 def test_payment_failures_and_the_gateway(table):
@@ -88,19 +134,36 @@ def test_payment_failures_and_the_gateway(table):
         "(1,'SUCCESS',5,1), (2,'SUCCESS',5,1), (3,'FAILED',7,1), (4,'PENDING',5,1)",
         f"{NOON} AS payment_date, 'CARD' AS payment_method, payment_status = 'FAILED' AS is_failed",
     )
-    assert set(bag(star.payment_failure_summary(stored))) == {(date(2026, 3, 1), "CARD", 4, 1, 7, 0.25)}
+    assert set(bag(star.payment_failure_summary(stored))) == {
+        (date(2026, 3, 1), "CARD", 4, 1, 7, 0.25)
+    }
     said = "(1,'REQUEST',5), (1,'SUCCESS',5), (2,'SUCCESS',6), (3,'SUCCESS',7), (5,'FAILED',1)"
-    lines = table("payment_id, event, amount", said, "'PAYMENT_' || event AS event_name, 0 AS event_time")
+    lines = table(
+        "payment_id, event, amount", said, "'PAYMENT_' || event AS event_name, 0 AS event_time"
+    )
     verdicts = sorted(bag(payments.reconcile_gateway(stored, lines), "payment_id", "verdict"))
-    assert [verdict for _, verdict in verdicts] == ["MATCH", "AMOUNT_DIFFERS", "STATUS_DIFFERS", "DB_ONLY", "GATEWAY_ONLY"]
+    assert [verdict for _, verdict in verdicts] == [
+        "MATCH", "AMOUNT_DIFFERS", "STATUS_DIFFERS", "DB_ONLY", "GATEWAY_ONLY"
+    ]
 
 
 def test_order_fulfilment(table):
-    orders = table("order_id", "(1), (2), (3), (4)", "1 AS customer_id, 'x' AS order_status, 0 AS order_date")
-    paid = table("order_id, payment_status, payment_date", "(1,'FAILED',1), (2,'REFUNDED',3), (2,'SUCCESS',4)")
+    orders = table(
+        "order_id", "(1), (2), (3), (4)", "1 AS customer_id, 'x' AS order_status, 0 AS order_date"
+    )
+    paid = table(
+        "order_id, payment_status, payment_date",
+        "(1,'FAILED',1), (2,'REFUNDED',3), (2,'SUCCESS',4)",
+    )
     sent = "('a',1,3,'IN_TRANSIT',5,NULL), ('a',2,3,'DELIVERED',5,7), ('b',1,3,'IN_TRANSIT',4,9)"
-    shipments = table("shipment_id, day, order_id, shipment_status, shipped_date, delivered_date", sent, ARRIVAL)
-    returns = table("return_id, day, order_id, return_status, return_date", "('r',1,4,'APPROVED',8), ('s',1,3,'REQUESTED',8)", ARRIVAL)
+    shipments = table(
+        "shipment_id, day, order_id, shipment_status, shipped_date, delivered_date", sent, ARRIVAL
+    )
+    returns = table(
+        "return_id, day, order_id, return_status, return_date",
+        "('r',1,4,'APPROVED',8), ('s',1,3,'REQUESTED',8)",
+        ARRIVAL,
+    )
     followed = star.order_fulfilment(orders, paid, shipments, returns)
     assert set(bag(followed.drop("customer_id", "order_status", "order_date"))) == {
         (1, None, None, None, None, "placed"),
@@ -111,7 +174,10 @@ def test_order_fulfilment(table):
 
 
 def test_orphans(table):
-    tables = {"orders": table("order_id, customer_id", "(1,1), (2,7), (3,NULL)"), "customers": table("customer_id", "(1)")}
+    tables = {
+        "orders": table("order_id, customer_id", "(1,1), (2,7), (3,NULL)"),
+        "customers": table("customer_id", "(1)"),
+    }
     relations = {"link": integrity.RELATIONS["order_customer"]}
     assert set(bag(integrity.find_orphans(tables, relations))) == {("link", 2, "7")}
 
@@ -128,27 +194,41 @@ def test_change_feed_health(table):
 
 
 def test_volume_anomalies(table):
-    runs = table("records_read", "(98), (100), (101), (111), (112), (102), (900)", "'j' AS job_name, 'SUCCESS' AS status, 'x' AS audit_id")
+    runs = table(
+        "records_read",
+        "(98), (100), (101), (111), (112), (102), (900)",
+        "'j' AS job_name, 'SUCCESS' AS status, 'x' AS audit_id",
+    )
     flagged = audit.flag_volume_anomalies(runs).where("is_anomaly")
     assert set(bag(flagged, "records_read", "median_read", "median_deviation")) == {(900, 102, 4)}
 
 
-def test_json_fields_and_csv_headers(table):
-    contents = """('s/a.json', 1, '[{"a": 1, "b": {"c": null}}, {"a": 2.5}]'), ('s/b.JSON', 2, '{"a": 1, "a": [{"x": 1}]}'),
-        ('s/c.json', 3, '{"cut": '), ('vendor_master/a.csv', 4, 'vendor_name, vendor_id,note')"""
-    files = table("file_path, modified_at, file_content", contents.replace("{", "\\u007b").replace("}", "\\u007d"))
+def test_json_fields_and_csv_headers(spark):
+    contents = [
+        ("s/a.json", 1, '[{"a": 1, "b": {"c": null}}, {"a": 2.5}]'),
+        ("s/b.JSON", 2, '{"a": 1, "a": [{"x": 1}]}'),
+        ("s/c.json", 3, '{"cut": '),
+        ("vendor_master/a.csv", 4, "vendor_name, vendor_id,note"),
+    ]
+    files = literal_rows(spark, contents, "file_path string, modified_at int, file_content string")
     assert set(bag(profiling.json_field_history(files).drop("source_name"))) == {
         ("a", "number", 2, 1, 1),
         ("a", "array", 1, 2, 2),
         ("b", "object", 1, 1, 1),
         ("b.c", "null", 1, 1, 1),
     }
-    headers = bag(profiling.csv_header_history(files), "missing_columns", "unexpected_columns", "is_reordered")
-    assert set(headers) == {("vendor_city,vendor_state,vendor_contact_email,is_active", "note", True)}
+    headers = bag(
+        profiling.csv_header_history(files), "missing_columns", "unexpected_columns", "is_reordered"
+    )
+    assert set(headers) == {
+        ("vendor_city,vendor_state,vendor_contact_email,is_active", "note", True)
+    }
 
 
 def test_column_profile(table):
-    profile = profiling.profile_columns({"t": table("c", "('b'), ('b'), ('a'), ('a'), (' ab'), (NULL)")})
+    profile = profiling.profile_columns(
+        {"t": table("c", "('b'), ('b'), ('a'), ('a'), (' ab'), (NULL)")}
+    )
     assert set(bag(profile)) == {("t", "c", 6, 1, 3, 1, 3, "a", 2)}
 
 
@@ -156,7 +236,9 @@ def test_feeds_that_have_all_stopped_or_never_started_are_stale(table):
     loads = {"daily": table("day", "(6), (7), (8)", LOAD), "weekly": table("day", "(1), (8)", LOAD)}
     loads["silent"] = loads["daily"].limit(0)
     report = deliveries.freshness(loads, as_of=date(2026, 3, 11)).drop("last_load_date")
-    assert set(bag(report)) == {("daily", 3, 1, 3, True), ("weekly", 2, 7, 3, False), ("silent", 0, None, None, True)}
+    assert set(bag(report)) == {
+        ("daily", 3, 1, 3, True), ("weekly", 2, 7, 3, False), ("silent", 0, None, None, True)
+    }
 
 
 def test_file_novelty(table):
@@ -167,11 +249,17 @@ def test_file_novelty(table):
 
 
 def test_log_health(table):
-    lines = table("day, raw_line", "(9,' '), (9,'2026-03-01 00:00:00 error event=X'), (9,'2026-03-09 00:00:00 INFO')", LOAD)
+    lines = table(
+        "day, raw_line",
+        "(9,' '), (9,'2026-03-01 00:00:00 error event=X'), (9,'2026-03-09 00:00:00 INFO')",
+        LOAD,
+    )
     counts = deliveries.count_odd_lines({"log": conform(lines, FEEDS["clickstream_logs"])})
     assert set(bag(counts.drop("table_name", "load_date"))) == {(3, 1, 1, 2, 1, 1)}
 
 
 def test_a_threshold_finer_than_a_cent_holds_for_a_float(table):
     rates = table("rate", "(0.004D), (0.006D)")
-    assert bag(keep_valid(rates, [Rule("gold.rates", "rate", "less_than", "0.005")]), "rate") == {0.004: 1}
+    assert bag(
+        keep_valid(rates, [Rule("gold.rates", "rate", "less_than", "0.005")]), "rate"
+    ) == {0.004: 1}
