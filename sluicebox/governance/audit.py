@@ -84,10 +84,12 @@ def audit_jobs(
     """Count each job's tables, append one row per job to the audit log, and return those rows.
 
     `spans` gives the real times by target table; a job without one gets the times of this audit.
-    A job whose tables cannot be counted is recorded as FAILED, and the others go on.
+    A job whose tables cannot be counted is recorded as FAILED, and the others go on. A bronze load
+    only appends, so it is credited with the rows that no earlier entry accounts for.
     """
     start = utc_now()
     census = Census.take(warehouse, (table for job in jobs for table in job.stored_tables))
+    loaded = _rows_audited(warehouse) if any(job.layer == "bronze" for job in jobs) else {}
     audited = Span(start, utc_now())
 
     def entry(job: Job) -> tuple:
@@ -95,6 +97,8 @@ def audit_jobs(
             outcome = ("FAILED", None, None, None, error)
         else:
             read, written = census.rows.get(job.source_table), census.rows[job.target_table]
+            if job.layer == "bronze":
+                read = written = max(written - loaded.get(job.target_table, 0), 0)
             outcome = ("SUCCESS", read, written, census.rejected.get(job.target_table, 0), None)
         span = (spans or {}).get(job.target_table, audited)
         return str(uuid.uuid4()), job.name, job.layer, *job, *span, *outcome, audited.end
@@ -104,6 +108,14 @@ def audit_jobs(
     return entries
 
 
+def _rows_audited(warehouse: Warehouse) -> dict[str, int]:
+    """The rows that the log says were loaded into each bronze table."""
+    if not warehouse.exists(AUDIT_TABLE):
+        return {}
+    loads = warehouse.read(AUDIT_TABLE).where("job_layer = 'bronze' AND records_written > 0")
+    return dict(control_rows(loads.groupBy("target_table").sum("records_written"), "tables"))
+
+
 def audit_failure(warehouse: Warehouse, stage: str, span: Span, error: Exception) -> None:
     """Append a FAILED entry for a stage that ended in an error."""
     job = (f"{stage}_stage", stage, None, None)

@@ -13,8 +13,15 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from sluicebox.feeds import FEEDS, Field
+from sluicebox.governance.audit import audit_jobs, bronze_job
 from sluicebox.operators.frames import literal_rows
-from sluicebox.plans.bronze import ADOPTED_FILES, import_history, load_bronze, read_bronze
+from sluicebox.plans.bronze import (
+    ADOPTED_FILES,
+    discover_and_load,
+    import_history,
+    load_bronze,
+    read_bronze,
+)
 from sluicebox.plans.daily_run import DailyRun
 from sluicebox.plans.silver import rebuild_silver
 from sluicebox.sources import landing
@@ -111,6 +118,14 @@ def test_a_source_stays_off_through_daily_runs_and_then_catches_up(warehouse, ra
     assert loaded() == ["bronze.orders"]
 
 
+def test_the_audit_log_has_the_rows_of_each_load_and_not_of_the_table(warehouse, raw):
+    for lines in (3, 2):
+        raw.put(f"clickstream_logs/{lines}.log", "line\n" * lines)
+        discover_and_load(warehouse, raw.root)
+        entries = audit_jobs(warehouse, [bronze_job("bronze.clickstream_logs")])
+        assert set(bag(entries, "records_read", "records_written")) == {(lines, lines)}
+
+
 def test_only_enabled_sources_of_the_asked_type_and_a_known_format_load(warehouse, raw, load):
     for path in ("orders/a.json", "payments/a.json", "shipments_api/a.json", "gifts/a.xml"):
         raw.put(path, "{}")
