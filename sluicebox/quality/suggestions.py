@@ -132,8 +132,8 @@ def _text_rules(tables: Mapping[str, DataFrame]) -> list[Rule]:
     rules = []
     for table, column, values, values_share, shapes, shapes_share in common.collect():
         listable = [value for value in values or [] if "," not in value and value == value.strip()]
-        if listable and values_share > _MIN_COVERAGE:
+        if listable and values_share > _MIN_COVERAGE and not column.endswith("_id"):
             rules.append(Rule(table, column, "allowed_values", ",".join(listable)))
-        elif shapes and shapes_share > _MIN_COVERAGE:
+        if shapes and shapes_share > _MIN_COVERAGE:
             rules.append(Rule(table, column, "regex", rf"^(?:{'|'.join(shapes)})\z"))
     return rules

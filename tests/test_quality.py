@@ -163,6 +163,13 @@ def test_suggestions_are_usable_disabled_and_of_every_kind(spark, samples):
     assert ("payments", "transaction_id", "not_null") not in {row[:3] for row in rows}
 
 
+def test_a_column_with_many_common_values_gets_a_list_of_them_all(spark):
+    cities = sorted(f"city {number}" for number in range(30))
+    typed = typed_orders(spark, *(change("orders", 1, city=city) for city in cities * 2))
+    lists = suggest_rules({"orders": typed}).where("rule_type = 'allowed_values'")
+    assert ("city", ",".join(cities)) in bag(lists, "column_name", "rule_value")
+
+
 def test_suggestions_describe_the_bulk_and_reject_exactly_the_strays(spark):
     def order(number: int, **fields):
         usual = {"order_status": "AB"[number % 2], "city": f"(é{number}).*", "total_amount": 10}
