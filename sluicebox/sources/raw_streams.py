@@ -15,7 +15,7 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 # The endings for which Spark's text reader insists on decompressing a file.
 _COMPRESSED_NAME = r"(?i)\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 # How compressed files begin.
-_MAGIC_NUMBERS = {b"\x1f\x8b": "gzip", b"BZh9": "bz2", b"\x28\xb5\x2f\xfd": "zstd"}
+_MAGIC_NUMBERS = {b"\x1f\x8b": "gzip", b"BZh": "bz2", b"\x28\xb5\x2f\xfd": "zstd"}
 
 # On a mounted folder Hadoop looks for a checksum beside each file, which fails if it has a colon.
 _WITHOUT_CHECKSUMS = {

@@ -6,9 +6,11 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from sluicebox.feeds import FEEDS
 from sluicebox.operators.timeline import MAX_GROUP_ROWS
 from sluicebox.queries.index import QUERIES
 from tests.builders import physical_plan
@@ -72,6 +74,32 @@ def test_query_matches_its_sql_on_odd_rows_with_hot_keys(spark, awkward, configu
     check(spark, name, awkward)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "bronze_csv_load",
+        "bronze_json_feeds_load",
+        "bronze_api_load",
+        "bronze_change_files_load",
+        "bronze_log_load_restart",
+    ],
+)
+def test_a_stray_file_does_not_hide_its_folder(spark, samples, tmp_path, name):
+    for table in (samples / "sf0.001").iterdir():
+        if table.name != "raw_files.parquet":
+            (tmp_path / table.name).symlink_to(table)
+    files = pq.read_table(samples / "sf0.001/raw_files.parquet")
+    by_folder = {row["file_path"].partition("/")[0]: row for row in files.to_pylist()}
+    strays = [
+        row | {"file_path": f"{folder}/README.txt", "file_content": "A made-up note"}
+        for folder, row in by_folder.items()
+        if folder in FEEDS
+    ]
+    with_strays = pa.concat_tables([files, pa.Table.from_pylist(strays, files.schema)])
+    pq.write_table(with_strays, tmp_path / "raw_files.parquet")
+    check(spark, name, str(tmp_path))
+
+
 def test_every_query_is_documented():
     listing = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
     assert [name for name in QUERIES if f"| `{name}` |" not in listing] == []
