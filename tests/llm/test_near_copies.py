@@ -129,6 +129,8 @@ def test_one_line_of_each_connected_group_stays(spark, radius, similarity):
 
 
 def test_lines_of_repeated_rows_and_of_rows_without_an_id(spark):
-    docs = frame(spark, [(doc_id, "the same line", None) for doc_id in (None, 1, 1, 2, 2)])
-    rows = in_order(remove_duplicate_lines(docs))
-    assert [row.text for row in rows] == ["the same line"] * 3 + [""] * 2
+    line = prose(6, 30)
+    variant = f"{line} {line.split()[0]}"
+    copies = [(doc_id, line, None) for doc_id in (None, 1, 1, 2, 2)]
+    rows = in_order(remove_duplicate_lines(frame(spark, copies + [(3, variant, None)] * 300)))
+    assert [row.text for row in rows] == [line] * 3 + [""] * 302
