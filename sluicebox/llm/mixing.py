@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluicebox.llm.staging import attach
+from sluicebox.llm.staging import beside_texts
 from sluicebox.llm.text import SPACING, WORD, let, or_empty, words
 from sluicebox.operators.frames import look_up
 from sluicebox.operators.timeline import number_rows
@@ -87,12 +87,10 @@ def mix_sources(
 
 def mixed_texts(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     """Add to each piece of a mix its `text`: its words, each with the spacing that follows it."""
-    wanted = pieces.groupBy("doc_id").agg(F.collect_list(F.struct(*pieces.columns)))
     texts = docs.select("doc_id", "text")
     if not texts.groupBy("doc_id").count().where("count > 1").isEmpty():
         longest = F.max(F.struct(F.size(words("text")), "text"))["text"]
         texts = texts.groupBy("doc_id").agg(longest.alias("text"))
-    holders, found = attach(texts, wanted, "inner")
 
     def cut(tokens: Column) -> Column:
         def with_text(piece: Column) -> Column:
@@ -101,10 +99,10 @@ def mixed_texts(docs: DataFrame, pieces: DataFrame) -> DataFrame:
             text = F.array_join(F.transform(numbers, lambda n: F.get(tokens, n)), "")
             return piece.withField("text", text)
 
-        return F.transform(found, with_text)
+        return F.transform("rows", with_text)
 
     spaced = F.regexp_extract_all(or_empty("text"), F.lit(WORD + SPACING), 0)
-    return holders.select(F.inline(let(spaced, cut)))
+    return beside_texts(pieces, texts).select(F.inline(let(spaced, cut)))
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:

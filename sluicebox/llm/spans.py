@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluicebox.llm.staging import Store, attach
+from sluicebox.llm.staging import beside_texts
 from sluicebox.llm.text import let, or_empty
 
 _SPANS = "array<struct<start:int,end:int>>"
@@ -29,17 +29,14 @@ def maximal_spans(spans: DataFrame) -> DataFrame:
     )
 
 
-def with_content(spans: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
+def with_content(spans: DataFrame, texts: DataFrame) -> DataFrame:
     """Add to `doc_id, start, end` rows their bytes in `texts`, as `content`."""
-    wanted = spans.groupBy("doc_id").agg(F.collect_list(F.struct(*spans.columns)))
-    holders, found = attach(texts.select("doc_id", "text"), wanted, "inner", store)
 
     def read(data: Column) -> Column:
-        return F.transform(found, lambda span: span.withField("content", _slice(data, span)))
+        return F.transform("rows", lambda span: span.withField("content", _slice(data, span)))
 
-    return holders.select(F.inline(let(F.col("text").cast("binary"), read))).where(
-        "octet_length(content) = end - start"
-    )
+    filled = beside_texts(spans, texts).select(F.inline(let(F.col("text").cast("binary"), read)))
+    return filled.where("octet_length(content) = end - start")
 
 
 def inside(text: Column | str, spans: Column) -> Column:

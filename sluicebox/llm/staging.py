@@ -62,3 +62,12 @@ def attach(
     size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     strategy = "broadcast" if size <= MAX_BROADCAST_BYTES else "shuffle_hash"
     return docs.join(stored.hint(strategy), key, how), name
+
+
+def beside_texts(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each `doc_id` of `rows` with its `text`, and its rows as one array named `rows`.
+
+    This is for rows that concern a good share of all documents, so it never broadcasts.
+    """
+    grouped = rows.groupBy("doc_id").agg(F.collect_list(F.struct(*rows.columns)).alias("rows"))
+    return docs.select("doc_id", "text").join(grouped.hint("shuffle_hash"), "doc_id")

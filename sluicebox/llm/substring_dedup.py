@@ -52,7 +52,7 @@ def remove_repeated_passages(
         firsts = store(seeds.groupBy("anchor", "digest").agg(first))
         copies = look_up(seeds, firsts, ["anchor", "digest"], "inner", "doc_id > first.doc_id")
         variants = firsts.select("anchor", "first.*").where("varied").drop("varied")
-        extended = _extended_matches(store(with_content(variants, texts, store)), min_words, store)
+        extended = _extended_matches(store(with_content(variants, texts)), min_words, store)
         marked, found = attach(docs, maximal_spans(copies.select(*_SPAN).union(extended)))
     removed = F.col("removed_spans")
     return (

@@ -74,7 +74,7 @@ def _repeats(
     distinct = pieces.groupBy(*_PIECE).agg(
         F.min(F.struct("doc_id", "start", "end")).alias("first"), F.sum("copies").alias("copies")
     )
-    contents = with_content(distinct.select(*_PIECE, "copies", "first.*"), texts, store)
+    contents = with_content(distinct.select(*_PIECE, "copies", "first.*"), texts)
     contents = store(contents.selectExpr(*_PIECE, "copies", "content", "end - start AS size"))
     loads = contents.groupBy("anchor").agg(F.sum("size").alias("load"))
     total, largest = loads.agg(F.sum("load"), F.max("load")).first()
