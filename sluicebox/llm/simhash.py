@@ -9,29 +9,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS = 64
-_HALF = BITS // 2
 
 
-def simhash(features: DataFrame, keys: Sequence[str]) -> DataFrame:
+def simhash(features: DataFrame, keys: Sequence[str], lane_bits: int = 32) -> DataFrame:
     """Per `keys`, the `fingerprint` whose bits are set in over half of the `hash` values.
 
-    Null hashes do not count, and a group without any other gets zero. Each sum tallies two bits at
-    once, one in either half of a long.
+    Null hashes do not count, and a group without any other gets zero. Each sum tallies several bits
+    at once, in lanes of a long, so a group must have fewer than `2 ** (lane_bits - 2)` hashes.
     """
-    pair = 1 << _HALF | 1
-    tallies = (f"sum(shiftrightunsigned(hash, {n}) & {pair}L) AS t{n}" for n in range(_HALF))
-    counted = features.groupBy(*keys).agg(
-        F.expr("count(hash) DIV 2 AS half"), *map(F.expr, tallies)
-    )
-
-    def push(bits: Column, tally: Column) -> Column:
-        low = F.when(tally.bitwiseAND(2**_HALF - 1) > F.col("half"), 1).otherwise(0)
-        high = F.when(F.shiftright(tally, _HALF) > F.col("half"), 2**_HALF).otherwise(0)
-        return F.shiftleft(bits, 1).bitwiseOR(low + high)
-
-    highest_first = F.array(*(f"t{n}" for n in reversed(range(_HALF))))
-    fingerprint = F.aggregate(highest_first, F.lit(0).cast("long"), push)
-    return counted.select(*keys, fingerprint.alias("fingerprint"))
+    ones, top = sum(1 << n for n in range(0, BITS, lane_bits)), lane_bits - 2
+    # Starting from here, a lane reaches its bit `top` just when its tally is over half.
+    start = f"({2**top - 1}L - count(hash) DIV 2) * {ones}L"
+    tallies = (f"{start} + sum((hash >> {n}) & {ones}L)" for n in range(lane_bits))
+    majorities = (f"(((({tally}) >> {top}) & {ones}L) << {n})" for n, tally in enumerate(tallies))
+    fingerprint = F.expr(f"coalesce({' | '.join(majorities)}, 0) AS fingerprint")
+    return features.groupBy(*keys).agg(fingerprint)
 
 
 def block_masks(radius: int, fingerprints: int, bucket_size: int) -> list[Column]:
