@@ -19,7 +19,7 @@ _SATURATION = 1.2
 _LENGTH_WEIGHT = 0.75
 _ROUNDING = 1e-9
 
-# Query, entry and term numbers are packed into one integer, the latter two in fields of this width.
+# A cursor packs its query, entry and posting into one integer, in fields of this many bits.
 _BITS = 24
 _FIELD = 2**_BITS - 1
 _EXHAUSTED = _FIELD
@@ -39,8 +39,8 @@ class Bm25Index:
     """
 
     def __init__(self, entries: Ragged, block_size: int = 8):
-        if len(entries.values) >= _FIELD:
-            raise ValueError(f"An index holds fewer than {_FIELD:,} words")
+        if len(entries.values) >= _FIELD // 2:
+            raise ValueError(f"An index holds fewer than {_FIELD // 2:,} words")
         vocabulary, terms = np.unique(entries.values, return_inverse=True)
         lengths = entries.lengths
         keys, counts = np.unique(terms << _BITS | spread(lengths)[0], return_counts=True)
@@ -53,18 +53,21 @@ class Bm25Index:
         impacts = rarity[terms] * counts * (_SATURATION + 1) / (counts + damping)
         impacts /= np.bincount(owners, impacts)[owners]
 
-        # Every list ends in a posting of its own that no cursor can pass.
+        # Every list ends in a posting, and a block, of its own that no cursor can pass.
         ends = np.cumsum(holders)
         self.keys = np.insert(keys, ends, np.arange(len(holders)) << _BITS | _EXHAUSTED)
+        self.entries = self.keys & _FIELD
         self.impacts = np.insert(impacts, ends, 0)
         self.vocabulary = pd.Index(vocabulary)
 
-        lists = offsets_of(holders + 1)[:-1]
-        self.first_entries = self.keys[lists] & _FIELD
-        self.term_maxima = np.maximum.reduceat(self.impacts, lists)
-        blocks = np.flatnonzero(spread(holders + 1)[1] % block_size == 0)
-        self.block_ends = np.maximum.reduceat(self.keys, blocks)
-        self.block_maxima = np.maximum.reduceat(self.impacts, blocks)
+        # Each posting carries the bounds of its list and its block, where a cursor finds them.
+        self.lists = offsets_of(holders + 1)[:-1]
+        lists, places = spread(holders + 1)
+        opens_block = (places % block_size == 0) | (self.entries == _EXHAUSTED)
+        starts, blocks = np.flatnonzero(opens_block), np.cumsum(opens_block) - 1
+        self.term_maxima = np.maximum.reduceat(self.impacts, self.lists)[lists]
+        self.block_maxima = np.maximum.reduceat(self.impacts, starts)[blocks]
+        self.block_ends = np.maximum.reduceat(self.entries, starts)[blocks]
 
     def term_numbers(self, words: np.ndarray) -> np.ndarray:
         """The term of each word hash, or -1."""
@@ -75,7 +78,8 @@ class Bm25Index:
 
         Query numbers are below `MAX_QUERIES`, and a term counts once in a query.
         """
-        cursors = sorted_distinct((queries << _BITS | self.first_entries[terms]) << _BITS | terms)
+        postings = self.lists[terms]
+        cursors = sorted_distinct((queries << _BITS | self.entries[postings]) << _BITS | postings)
         found = [Hits(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         while len(cursors):
             cursors, hits = self._step(cursors, threshold - _ROUNDING)
@@ -92,28 +96,37 @@ class Bm25Index:
         live = pivots < ends
         kept = np.repeat(live, ends - firsts)
         firsts, ends, at_pivots = firsts[live], ends[live], cursors[pivots[live]]
-        entries = at_pivots >> _BITS & _FIELD
+        queries, entries = at_pivots >> 2 * _BITS, at_pivots >> _BITS & _FIELD
         beyond = np.searchsorted(cursors, at_pivots | _FIELD, "right")
-        owners, steps = spread(beyond - firsts)
-        leading, groups = firsts[owners] + steps, offsets_of(beyond - firsts)[:-1]
-        lists = (cursors[leading] & _FIELD) << _BITS
-        sought = lists | entries[owners]
-
-        # Postings are read only where the maxima of the pivot's blocks still allow a hit.
-        blocks = np.searchsorted(self.block_ends, sought)
-        promising = np.add.reduceat(self.block_maxima[blocks], groups) >= threshold
-        read = np.flatnonzero(promising[owners])
-        postings = np.searchsorted(self.keys, sought[read])
-        gains = self.impacts[postings] * (self.keys[postings] == sought[read])
-        scores = np.bincount(owners[read], gains, len(entries))
+        counts = beyond - firsts
+        groups = offsets_of(counts)[:-1]
+        leading = np.arange(counts.sum()) + np.repeat(firsts - groups, counts)
+        wanted = np.repeat(entries, counts)
+        postings = self._seek(cursors[leading] & _FIELD, wanted)
+
+        # The pivot is scored only if the maxima of the blocks around it still allow a hit.
+        promising = np.add.reduceat(self.block_maxima[postings], groups) >= threshold
+        scored = np.flatnonzero(np.repeat(promising, counts) & (self.entries[postings] == wanted))
+        owners = np.searchsorted(groups, scored, "right") - 1
+        scores = np.bincount(owners, self.impacts[postings[scored]], len(entries))
         hit = scores >= threshold
 
         # Otherwise nothing can hit before one of these blocks ends, or a further term comes in.
-        block_limits = np.minimum.reduceat(self.block_ends[blocks] & _FIELD, groups) + 1
+        block_limits = np.minimum.reduceat(self.block_ends[postings], groups) + 1
         next_terms = cursors[np.minimum(beyond, ends - 1)] >> _BITS & _FIELD
         skips = np.minimum(block_limits, np.where(beyond < ends, next_terms, _EXHAUSTED))
-        targets = np.where(promising, entries + 1, skips)
-        moved = self.keys[np.searchsorted(self.keys, lists | targets[owners])] & _FIELD
-        cursors[leading] = cursors[leading] & ~(_FIELD << _BITS) | moved << _BITS
-        kept[leading[moved == _EXHAUSTED]] = False
-        return np.sort(cursors[kept]), Hits(at_pivots[hit] >> 2 * _BITS, entries[hit], scores[hit])
+        postings = self._seek(postings, np.repeat(np.where(promising, entries + 1, skips), counts))
+        moved = self.entries[postings]
+        cursors[leading] = np.repeat(queries << 2 * _BITS, counts) | moved << _BITS | postings
+        kept[leading] = moved != _EXHAUSTED
+        return np.sort(cursors[kept]), Hits(queries[hit], entries[hit], scores[hit])
+
+    def _seek(self, postings: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """Move each posting along its list to the first with this entry or a later one."""
+        # Most lists are short, so a single step mostly suffices.
+        postings = postings + (self.entries[postings] < entries)
+        far = np.flatnonzero(self.entries[postings] < entries)
+        postings[far] = np.searchsorted(
+            self.keys, self.keys[postings[far]] & ~_FIELD | entries[far]
+        )
+        return postings
