@@ -86,21 +86,25 @@ def test_the_query_spells_fingerprints_in_hex(spark, samples):
     assert [row[1:] for row in rows] == [(f"{p:016x}", g) for p, g in zip(prints, groups(prints))]
 
 
-def without_similar_lines(texts, radius, similarity):
+def without_similar_lines(texts, similarity):
     split = [(text or "").split("\n") for text in texts]
     lines = [
-        ((doc, n), " ".join(words), plain_simhash(set(words)))
+        ((doc, n), " ".join(words))
         for doc, own in enumerate(split)
         for n, line in enumerate(own)
         if (words := re.findall(r"[^\W_]+", line.lower()))
     ]
 
     def linked(first, second):
-        (_, a, print_a), (_, b, print_b) = first, second
-        if (print_a ^ print_b).bit_count() > radius:
+        (_, a), (_, b) = first, second
+        allowed = round((1 - similarity) * max(len(a), len(b)), 6)
+        if abs(len(a) - len(b)) > allowed:
             return False
-        (edits,) = duckdb.execute("SELECT levenshtein(?, ?)", [a, b]).fetchone()
-        return 1 - edits / max(len(a), len(b)) >= similarity
+        # DuckDB counts bytes, so each character is given one of its own.
+        narrow = {ord(character): n for n, character in enumerate(set(a + b), 1)}
+        both = [a.translate(narrow), b.translate(narrow)]
+        (edits,) = duckdb.execute("SELECT levenshtein(?, ?)", both).fetchone()
+        return edits <= allowed
 
     pairs = combinations(range(len(lines)), 2)
     firsts = smallest_reachable(len(lines), (p for p in pairs if linked(lines[p[0]], lines[p[1]])))
@@ -111,8 +115,8 @@ def without_similar_lines(texts, radius, similarity):
     ]
 
 
-@pytest.mark.parametrize("radius, similarity", [(3, 0.8), (6, 0.985)])
-def test_one_line_of_each_connected_group_stays(spark, radius, similarity):
+@pytest.mark.parametrize("similarity, removed", [(0.8, [53]), (0.985, range(11, 53))])
+def test_one_line_of_each_connected_group_stays(spark, similarity, removed):
     variants = drifting(4, 101, 50)
     reordered = " ".join(sorted(variants[0].split()))
     texts = [f"{prose(n, 9)}\n\n{line}\n---" for n, line in enumerate(variants, 100)]
@@ -123,9 +127,24 @@ def test_one_line_of_each_connected_group_stays(spark, radius, similarity):
         *ODD_TEXTS,
         prose(5, 40_000),
     ]
-    rows = in_order(remove_duplicate_lines(documents(spark, texts), radius, similarity))
-    assert [row.text for row in rows] == without_similar_lines(texts, radius, similarity)
-    assert 10 < sum(row.n_removed_lines for row in rows) < len(variants) + 2
+    rows = in_order(remove_duplicate_lines(documents(spark, texts), min_similarity=similarity))
+    assert [row.text for row in rows] == without_similar_lines(texts, similarity)
+    assert sum(row.n_removed_lines for row in rows) in removed
+
+
+def test_similar_lines_of_every_length_are_found(spark):
+    # The typos and replaced words are made up for the test.
+    originals = [prose(size, size) for size in (1, 2, 3, 5, 8, 14, 20, 41, 70, 120, 300)]
+    texts = list(originals)
+    for line in originals:
+        words = enumerate(line.split())
+        edited = " ".join("other" if n % 10 == 9 else word for n, word in words)
+        texts.append(f"{edited[:2]}x{edited[2:]}")
+    unspaced = prose(9, 60).replace(" ", "")
+    texts += [unspaced, "".join("x" if n % 30 == 9 else c for n, c in enumerate(unspaced))]
+    rows = in_order(remove_duplicate_lines(documents(spark, texts)))
+    assert [row.text for row in rows] == without_similar_lines(texts, 0.8)
+    assert sum(row.n_removed_lines for row in rows) == len(originals) + 1
 
 
 def test_lines_of_repeated_rows_and_of_rows_without_an_id(spark):
