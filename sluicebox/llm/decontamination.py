@@ -1,8 +1,9 @@
 """Benchmark decontamination: find the training documents that hold a test item.
 
 The items are indexed by BM25, every passage of every document is a query, and all that score above
-a threshold are verified by their overlap with the item's question and answer. Documents are never
-shuffled: the index goes to them, in shards of bounded size.
+a threshold are verified by their overlap with the item's question and answer. A short excerpt of a
+long item scores little, so the items' verbatim runs are indexed as well. Documents are never
+shuffled: the indexes go to them, in shards of bounded size.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -42,6 +45,9 @@ class LeakCriteria:
     it, if shorter) that the document has too. The question's must reach `min_overlap`, and
     `min_words` must match in all. The answer's words count if its overlap is as high, so a short
     question leaks only together with its answer.
+
+    Whatever its score and overlap, a document also holds an item if it has `verbatim_words`
+    consecutive words of it, where the answer goes on from the question.
     """
 
     passage_words: int = 128
@@ -49,6 +55,7 @@ class LeakCriteria:
     run_words: int = 5
     min_overlap: float = 0.5
     min_words: int = 8
+    verbatim_words: int = 13
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
@@ -74,9 +81,10 @@ def find_leaks(
     without punctuation. Items are measured and dealt into shards of about `shard_bytes`; each has
     its own term statistics and takes one pass over the documents.
 
-    Null texts, questions and answers are empty. An item without a question is never found, and one
-    without an answer has a null `answer_overlap`. Repeated items count once, and repeated documents
-    give repeated rows. Texts and items may have any length. With an empty table, nothing leaks.
+    Null texts, questions and answers are empty, and the overlap of an empty part is null. So is
+    the `score` of an item that only a verbatim run finds. Repeated items count once, and repeated
+    documents give repeated rows. Texts and items may have any length. With an empty table, nothing
+    leaks.
     """
     parts = (or_empty(name).alias(name) for name in ("question", "answer"))
     items = items.select(F.col("item_id").cast("long"), *parts).distinct()
@@ -110,8 +118,31 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, **options: object) -> D
     ).drop(found)
 
 
+class _RunIndex:
+    """Every run of `width` words in some items, with the items that have it."""
+
+    def __init__(self, items: Ragged, width: int):
+        hashes = gram_hashes(items.values, width)
+        owners, steps = spread(np.maximum(items.lengths - width + 1, 0))
+        runs, numbers = np.unique(hashes[items.offsets[owners] + steps], return_inverse=True)
+        numbers, owners = np.divmod(np.unique(numbers << 32 | owners), 2**32)
+        self.width, self.runs = width, pd.Index(runs)
+        self.holders = Ragged(owners, offsets_of(np.bincount(numbers)))
+
+    def search(self, texts: Ragged) -> dict[int, set[int]]:
+        """For each text, the items with which it shares a run."""
+        runs = self.runs.get_indexer(gram_hashes(texts.values, self.width))
+        starts = np.flatnonzero(runs >= 0)
+        rows = texts.row_of(starts)
+        within = starts + self.width <= texts.offsets[rows + 1]
+        quoted: dict[int, set[int]] = {}
+        for row, run in set(zip(rows[within].tolist(), runs[starts[within]].tolist())):
+            quoted.setdefault(row, set()).update(self.holders.row(run).tolist())
+        return quoted
+
+
 class _Shard:
-    """Some of the items, with their index."""
+    """Some of the items, with their indexes."""
 
     def __init__(self, items: pa.Table, criteria: LeakCriteria):
         self.criteria, self.stride = criteria, criteria.passage_words // 2
@@ -126,6 +157,10 @@ class _Shard:
         cuts = self.questions.offsets[self.items] + into_question
         self.index = Bm25Index(Ragged(self.questions.values, np.append(cuts, lengths.sum())))
 
+        space = pa.scalar(" ", items["question"].type)
+        whole = pc.binary_join_element_wise(items["question"], items["answer"], space)
+        self.runs = _RunIndex(plain_words(whole.combine_chunks()).hashes, criteria.verbatim_words)
+
     def retrieve(self, texts: Ragged) -> dict[int, dict[int, float]]:
         """For each text, the items that any of its passages retrieves, with their best score."""
         terms = self.index.term_numbers(texts.values)
@@ -147,8 +182,10 @@ class _Shard:
                 scores[item] = max(score, scores.get(item, 0.0))
         return best
 
-    def verify(self, text: np.ndarray, scores: dict[int, float]) -> Iterator[dict]:
-        """Those of the retrieved items that the text really holds."""
+    def verify(
+        self, text: np.ndarray, scores: dict[int, float], quoted: set[int]
+    ) -> Iterator[dict]:
+        """The `quoted` items, and those of the retrieved ones that the text really holds."""
         limits, runs = self.criteria, {}
 
         def matched(part: np.ndarray) -> int:
@@ -160,15 +197,16 @@ class _Shard:
             shared = np.searchsorted(runs[width], own, "right") > np.searchsorted(runs[width], own)
             return np.count_nonzero(np.convolve(shared, np.ones(width)))
 
-        for item, score in scores.items():
+        for item in sorted(scores.keys() | quoted):
             question, answer = self.questions.row(item), self.answers.row(item)
             asked, answered = matched(question), matched(answer)
             evidence = asked + (answered if answered >= limits.min_overlap * len(answer) else 0)
-            if asked >= limits.min_overlap * len(question) and evidence >= limits.min_words:
+            overlaps = asked >= limits.min_overlap * len(question) and evidence >= limits.min_words
+            if overlaps or item in quoted:
                 yield {
                     "item_id": self.item_ids[item],
-                    "score": round(score, 6),
-                    "question_overlap": asked / len(question),
+                    "score": round(scores[item], 6) if item in scores else None,
+                    "question_overlap": asked / len(question) if len(question) else None,
                     "answer_overlap": answered / len(answer) if len(answer) else None,
                 }
 
@@ -176,9 +214,10 @@ class _Shard:
 def _search(shard: _Shard, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in portions(batches, "text"):
         texts = plain_words(batch["text"]).hashes
+        scores, quoted = shard.retrieve(texts), shard.runs.search(texts)
         leaks = [
             {"doc_id": batch["doc_id"][row].as_py(), **leak}
-            for row, scores in shard.retrieve(texts).items()
-            for leak in shard.verify(texts.row(row), scores)
+            for row in sorted(scores.keys() | quoted.keys())
+            for leak in shard.verify(texts.row(row), scores.get(row, {}), quoted.get(row, set()))
         ]
         yield pa.RecordBatch.from_pylist(leaks, _LEAK)

@@ -36,7 +36,7 @@ def test_copied_items_are_found_and_other_texts_left_alone(spark, shard_bytes):
         f"{QUESTION} Nobody knows.": [],
         " ".join(sorted(words)): [],
         " ".join(words[:12]): [],
-        prose(2, 100): [],
+        prose(2, 100): [2],
         **dict.fromkeys(ODD_TEXTS, []),
     }
     benchmark = split_items(frame(spark, items, ITEMS))
@@ -48,6 +48,19 @@ def test_copied_items_are_found_and_other_texts_left_alone(spark, shard_bytes):
     assert tuple(rows[0].leaks[0]) == (1, 1.0, 1.0, None)
 
 
+def test_a_verbatim_run_leaks_wherever_it_lies_in_a_long_item(spark):
+    words = LONG.split()
+    rows = [(1, " ".join(words[:300]), " ".join(words[300:])), (2, None, PLAIN)]
+    items = frame(spark, rows, "item_id long, question string, answer string")
+    excerpts = [" ".join(words[start : start + 13]) for start in range(len(words) - 12)]
+    texts = [f"{prose(7, 70)} before {excerpt} after" for excerpt in excerpts]
+    texts += [PLAIN, " ".join(words[:12]), " ".join(words[12:24])]
+    docs = documents(spark, texts).coalesce(1).sortWithinPartitions("doc_id")
+    flagged = in_order(flag_contaminated(docs, items))
+    found = [[leak.item_id for leak in row.leaks] for row in flagged]
+    assert found == [[1]] * len(excerpts) + [[2], [], []]
+
+
 def test_repeated_rows_rows_without_an_id_and_no_items(spark):
     docs = frame(spark, [(doc_id, PLAIN, None) for doc_id in (None, 1, 1)])
     for items, verdict in (([(1, PLAIN)], True), ([], False)):
