@@ -32,8 +32,9 @@ class QualityLimits:
     """What a document must meet.
 
     A line is boilerplate on a host if over `max_line_documents` of its documents hold it, and over
-    `max_line_share` of them. A document is depleted if that leaves it fewer than `min_words`, or
-    less than `min_kept_percent` of its words.
+    `max_line_share` of them. Whatever its share, so is a line in over `max_line_texts` different
+    texts of the host; copies of one text do not add to that. A document is depleted if this leaves
+    it fewer than `min_words`, or less than `min_kept_percent` of its words.
     """
 
     min_words: int = 10
@@ -41,6 +42,7 @@ class QualityLimits:
     max_line_documents: int = 5
     max_line_share: float = 0.01
     min_kept_percent: int = 25
+    max_line_texts: int = 100
 
 
 def apply_quality_rules(
@@ -142,14 +144,19 @@ def _boilerplate(
     """The numbers of each document's boilerplate lines. Only hashes are shuffled, never text."""
     hosted = docs.select("doc_id", "text", host).toDF("doc_id", "text", "host")
     letters = F.regexp_replace(F.lower("line"), _NOT_LETTERS, "")
-    hashed = numbered_lines(hosted, "host").withColumn("line", F.xxhash64(letters))
+    digested = hosted.withColumn("digest", F.xxhash64("text"))
+    hashed = numbered_lines(digested, "host", "digest").withColumn("line", F.xxhash64(letters))
     hashed = store(hashed).where(F.col("line") != F.xxhash64(F.lit("")))
 
     sizes = hosted.groupBy("host").agg(F.count_distinct("doc_id").alias("host_documents"))
-    counts = hashed.groupBy("host", "line").agg(F.count_distinct("doc_id").alias("documents"))
-    common = counts.where(F.col("documents") > limits.max_line_documents)
-    frequent = look_up(common, sizes, ["host"]).where(
-        F.col("documents") > limits.max_line_share * F.col("host_documents")
+    holders = hashed.groupBy("host", "line", "doc_id").agg(F.min("digest").alias("digest"))
+    counts = holders.groupBy("host", "line").agg(
+        F.count("*").alias("documents"), F.count_distinct("digest").alias("texts")
+    )
+    repeated = F.col("documents") > limits.max_line_documents
+    widespread = F.col("texts") > limits.max_line_texts
+    frequent = look_up(counts.where(repeated | widespread), sizes, ["host"]).where(
+        widespread | (F.col("documents") > limits.max_line_share * F.col("host_documents"))
     )
     removed = look_up(hashed, store(frequent.select("host", "line")), ["host", "line"], "left_semi")
     return removed.groupBy("doc_id").agg(F.collect_set("line_no"))

@@ -60,3 +60,10 @@ def test_a_line_must_also_exceed_its_share_of_the_host(spark):
     docs = documents(spark, [f"{prose(n, 20)}\n{'rare' if n < 6 else 'common'}" for n in range(20)])
     judged = in_order(apply_quality_rules(docs, limits=QualityLimits(max_line_share=0.5)))
     assert [row.n_boilerplate_lines for row in judged] == [0] * 6 + [1] * 14
+
+
+def test_a_line_in_many_different_texts_goes_however_large_its_host(spark):
+    texts = [f"{n}\nfooter" for n in range(101)] + [f"{n}\nquotation" for n in range(100)]
+    texts += ["one text, copied"] * 110 + [str(n) for n in range(12_000)]
+    judged = in_order(apply_quality_rules(documents(spark, texts)).where("n_boilerplate_lines > 0"))
+    assert [row.text for row in judged] == [str(n) for n in range(101)]
