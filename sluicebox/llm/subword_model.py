@@ -7,6 +7,7 @@ spelling that was never seen still shares most rows with those that were.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -116,9 +117,28 @@ def _second_class(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
+class Examples(NamedTuple):
+    """Some whole texts and their `labels`. Rows are numbered by their place among the trained."""
+
+    entries: Entries
+    labels: np.ndarray
+
+
+def loss_gradient(examples: Iterable[Examples], log_odds: np.ndarray) -> np.ndarray:
+    """The gradient of the summed cross-entropy by `log_odds`: one for each row, then the bias."""
+    gradient = np.zeros(len(log_odds))
+    for (texts, rows, shares), labels in examples:
+        means = np.bincount(texts, shares * log_odds[rows], len(labels))
+        errors = _second_class(means + log_odds[-1]) - labels
+        np.add.at(gradient, rows, shares * errors[texts])
+        gradient[-1] += errors.sum()
+    return gradient
+
+
 def train(
-    entries: Entries,
+    rows: np.ndarray,
     labels: np.ndarray,
+    gradient_at: Callable[[np.ndarray], np.ndarray],
     dimensions: int = 8,
     steps: int = 300,
     rate: float = 0.2,
@@ -126,25 +146,22 @@ def train(
 ) -> SubwordModel:
     """Fit embeddings and softmax together, by full-batch Adam on the summed cross-entropy.
 
-    Only the table rows in `entries` are trained, and the others stay zero. A text is never turned
-    into a vector: with two classes, one number per row carries the forward and the backward pass.
+    Only the sorted table `rows` are trained, and the others stay zero. `gradient_at` gives the
+    `loss_gradient` of all examples, wherever they lie. A text is never turned into a vector: with
+    two classes, one number per row carries the forward and the backward pass.
     """
-    rows, used = np.unique(entries.rows, return_inverse=True)
     embeddings = np.zeros((len(rows), dimensions))
     weights = np.random.default_rng(0).normal(size=(dimensions, 2))
     bias = np.log([len(labels) - labels.sum() + 1, labels.sum() + 0.5])
     parameters, sides = (embeddings, weights, bias), np.array([-1.0, 1.0])
     moments = [(np.zeros_like(values), np.zeros_like(values)) for values in parameters]
     for step in range(1, steps + 1):
-        pulls = entries.shares * (embeddings @ weights @ sides)[used]
-        errors = _second_class(
-            np.bincount(entries.texts, pulls, len(labels)) + bias @ sides
-        ) - labels
-        blame = np.bincount(used, entries.shares * errors[entries.texts], len(rows))
+        slopes = gradient_at(np.append(embeddings @ weights @ sides, bias @ sides))
+        blame = slopes[:-1]
         gradients = (
             np.outer(blame, weights @ sides) + weight_decay * embeddings,
             np.outer(blame @ embeddings, sides) + weight_decay * weights,
-            errors.sum() * sides,
+            slopes[-1] * sides,
         )
         for values, gradient, (mean, square) in zip(parameters, gradients, moments):
             mean += (1 - _FIRST_DECAY) * (gradient - mean)

@@ -6,17 +6,27 @@ an embedding, which keeps a small sample from being learnt by heart and the mode
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from sluicebox.llm.arrays import portions
 from sluicebox.llm.staging import staging
-from sluicebox.llm.subword_model import TABLE_ROWS, Bags, Entries, SubwordModel, train
+from sluicebox.llm.subword_model import (
+    TABLE_ROWS,
+    Bags,
+    Entries,
+    Examples,
+    SubwordModel,
+    loss_gradient,
+    train,
+)
 from sluicebox.session import shuffle_tasks
 
 # A subword needs a G statistic that chance gives once in 1,000, and this many times the share of
@@ -25,20 +35,22 @@ _MIN_EVIDENCE = 10.83
 _MIN_RATIO = 4
 
 _TRAINING_PORTION_BYTES = 2**17
+_TRAINING_BATCH_ROWS = 256
+_MIN_TASKS = 6
 
 
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_rows: int = 20_000,
-    max_subwords: int = 2**16,
-    max_entries: int = 2**21,
+    *,
+    entries_per_task: int = 2**21,
 ) -> SubwordModel:
     """Fit a model to the whole texts of at most `max_rows` of the `labels` (`doc_id, toxic`).
 
-    The rows are drawn by a hash of their id, so reruns agree. The most telling subwords are
-    trained, up to `max_subwords` and `max_entries` pairs of subword and document; no more than
-    that is gathered in one place.
+    The rows are drawn by a hash of their id, so reruns agree. Every telling subword is trained.
+    The pairs of subword and document are dealt out, about `entries_per_task` to a task, and each
+    step sums the tasks' gradients. Pairs that fit one task are fetched and fitted in place.
 
     Labels that are null or have no document are ignored. Repeated rows count once, and as toxic if
     any says so. With labels of one class, or none, every text gets the same score; without any,
@@ -55,14 +67,20 @@ def train_toxicity(
             .groupBy("doc_id", "toxic")
             .agg(F.make_valid_utf8(F.max("text")).alias("text"))
         )
-        verdicts = sample.select("doc_id", "toxic").toArrow().sort_by("doc_id")
-        doc_ids, toxic = (column.to_numpy() for column in verdicts.columns)
-        telling = _telling_subwords(sample, toxic).limit(max_subwords).toArrow()
-        rows = telling["row"].to_numpy()[np.cumsum(telling["holders"].to_numpy()) <= max_entries]
-        found = sample.mapInArrow(partial(_entries, rows), "doc_id long, row long, share double")
-        found = found.toArrow().sort_by([("doc_id", "ascending"), ("row", "ascending")])
-    holders, rows, shares = (column.to_numpy() for column in found.columns)
-    return train(Entries(np.searchsorted(doc_ids, holders), rows, shares), toxic.astype(float))
+        toxic = sample.select("toxic").toArrow()["toxic"].to_numpy()
+        telling = _telling_subwords(sample, toxic).toArrow()
+        rows = np.sort(telling["row"].to_numpy())
+        tasks = -(-int(telling["holders"].to_numpy().sum()) // entries_per_task)
+        # A fixed order keeps the sums, and so the model, independent of how the input is dealt.
+        dealt = sample.repartition(max(tasks, _MIN_TASKS), "doc_id").sortWithinPartitions("doc_id")
+        examples = dealt.rdd.mapPartitions(partial(_examples, rows))
+        if tasks <= 1:
+            return train(rows, toxic, partial(loss_gradient, examples.collect()))
+        examples.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return train(rows, toxic, partial(_summed_gradient, examples))
+        finally:
+            examples.unpersist()
 
 
 def score_toxicity(docs: DataFrame, model: SubwordModel) -> DataFrame:
@@ -84,7 +102,7 @@ def score_toxicity(docs: DataFrame, model: SubwordModel) -> DataFrame:
 
 
 def _telling_subwords(sample: DataFrame, labels: np.ndarray) -> DataFrame:
-    """`row, holders` of the subwords that go with one class, the most certain first."""
+    """`row, holders` of the subwords that go with one class."""
     toxic_total, clean_total = int(labels.sum()), int((~labels).sum())
     counts = sample.mapInArrow(_count_holders, "row long, clean int, toxic int")
     counts = counts.groupBy("row").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
@@ -95,13 +113,8 @@ def _telling_subwords(sample: DataFrame, labels: np.ndarray) -> DataFrame:
         - _entropy(toxic_total - toxic, clean_total - clean)
     )
     shares = toxic * clean_total, clean * toxic_total
-    return (
-        counts.where(
-            (evidence >= _MIN_EVIDENCE) & (F.greatest(*shares) >= _MIN_RATIO * F.least(*shares))
-        )
-        .orderBy(evidence.desc(), "row")
-        .select("row", (toxic + clean).alias("holders"))
-    )
+    telling = (evidence >= _MIN_EVIDENCE) & (F.greatest(*shares) >= _MIN_RATIO * F.least(*shares))
+    return counts.where(telling).select("row", (toxic + clean).alias("holders"))
 
 
 def _entropy(first: Column, second: Column) -> Column:
@@ -124,12 +137,24 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.record_batch({"row": rows, "clean": clean[rows], "toxic": toxic[rows]})
 
 
-def _entries(rows: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    trained = np.zeros(TABLE_ROWS, bool)
-    trained[rows] = True
-    for batch in portions(batches, "text", _TRAINING_PORTION_BYTES):
-        entries = Bags.of(batch["text"]).entries()
-        texts, used, shares = (values[trained[entries.rows]] for values in entries)
-        yield pa.record_batch(
-            {"doc_id": batch["doc_id"].take(texts), "row": used, "share": shares.astype(float)}
-        )
+def _examples(rows: np.ndarray, sample: Iterable[Row]) -> Iterator[Examples]:
+    places = np.full(TABLE_ROWS, -1, np.int32)
+    places[rows] = np.arange(len(rows))
+    sample = iter(sample)
+    while some := list(islice(sample, _TRAINING_BATCH_ROWS)):
+        texts = pa.array([row.text for row in some], pa.large_string())
+        whole = pa.record_batch({"text": texts, "toxic": [float(row.toxic) for row in some]})
+        for batch in portions([whole], "text", _TRAINING_PORTION_BYTES):
+            entries = Bags.of(batch["text"]).entries()
+            entries = entries._replace(rows=places[entries.rows])
+            trained = Entries(*(values[entries.rows >= 0] for values in entries))
+            yield Examples(trained, batch["toxic"].to_numpy())
+
+
+def _summed_gradient(examples: RDD, log_odds: np.ndarray) -> np.ndarray:
+    shared = examples.context.broadcast(log_odds)
+    try:
+        gradients = examples.mapPartitions(lambda own: [loss_gradient(own, shared.value)])
+        return gradients.treeReduce(np.add)
+    finally:
+        shared.destroy()

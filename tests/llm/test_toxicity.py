@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import random
+import string
 import zlib
 
+import pyarrow as pa
 import pytest
 
 from sluicebox.llm import queries
+from sluicebox.llm.subword_model import Bags
 from sluicebox.llm.toxicity import score_toxicity, train_toxicity
 from tests.llm.corpora import ODD_TEXTS, documents, frame, in_order, prose
 
@@ -41,6 +45,19 @@ def test_a_bounded_sample_gives_the_same_model_however_rows_are_dealt_or_repeate
     assert len(first.rows) and all((a == b).all() for a, b in zip(first, second))
 
 
+def test_every_telling_subword_is_trained_however_many_there_are(spark):
+    # Random letters, made up for the test, stand in for a large vocabulary of insults.
+    rng = random.Random(0)
+    insults = " ".join("".join(rng.choices(string.ascii_lowercase, k=9)) for _ in range(4000))
+    docs = documents(spark, [insults] * 24 + [""] * 24)
+    model = train_toxicity(docs, frame(spark, [(n, int(n < 24)) for n in range(48)], LABELS))
+    subwords = sorted(set(Bags.of(pa.array([insults])).rows))
+    assert len(subwords) > 2**16 and 24 * len(subwords) > 2**21
+    assert list(model.rows) == subwords and model.log_odds_table()[subwords].min() > 0
+    scored = in_order(score_toxicity(docs, model))
+    assert [row.toxicity > 0.5 for row in scored] == [True] * 24 + [False] * 24
+
+
 def test_without_labels_nothing_is_toxic(spark, labels):
     docs = documents(spark, TRAINING[:4])
     (score,) = {
