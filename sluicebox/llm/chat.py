@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.llm.text import let, or_empty
+from sluicebox.operators.frames import look_up
 from sluicebox.operators.timeline import Timeline
 
 SYSTEM = "system"
@@ -40,7 +41,8 @@ def rotate_perspectives(
     `system` stays what it is, and is no participant. Returns `conv_id, part, participant`, the
     `messages`, their `text`, and its mask as `loss_spans`: the ranges, in code points, of the
     participant's own words and closing markers. A conversation of over `max_turns` turns goes on
-    in further parts, each rendered for those who speak in it, so no row or task holds all of it.
+    in further parts, so no row holds all of it. Each part is rendered for every participant of the
+    conversation, and opens with the system prompt: the system turns before anyone else speaks.
 
     A null text is empty, a null or empty speaker is `unknown`, a null turn comes first, and a null
     `conv_id` is a conversation like any other. Tied turns are ordered by speaker and text, and
@@ -56,10 +58,9 @@ def rotate_perspectives(
         .groupBy("conv_id", F.expr(f"(position - 1) DIV {max_turns} AS part"))
         .agg(F.sort_array(F.collect_list(F.struct("position", "speaker", content))).alias("turns"))
     )
-    participants = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
-    views = parts.withColumn("participant", F.explode(participants)).withColumn(
-        "messages", F.transform("turns", lambda turn: _message(turn, template))
-    )
+    views = look_up(_with_prompt(parts, said, template), _participants(said), ["conv_id"])
+    messages = F.transform("turns", lambda turn: _message(turn, template))
+    views = views.withColumn("messages", messages)
     rendered = F.transform("messages", lambda message: _rendered(message, template))
     return views.withColumn("rendered", rendered).select(
         "conv_id",
@@ -71,6 +72,32 @@ def rotate_perspectives(
     )
 
 
+def _participants(said: DataFrame) -> DataFrame:
+    spoken = said.where(F.col("speaker") != SYSTEM)
+    return spoken.select("conv_id", F.col("speaker").alias("participant")).distinct()
+
+
+def _with_prompt(parts: DataFrame, said: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Put before each part's `turns` those of the system prompt that lie in earlier parts."""
+    placed = said.select("conv_id", F.struct("turn", "speaker", "text").alias("said"))
+    is_system = F.col("said.speaker") == SYSTEM
+    firsts = placed.where(~is_system).groupBy("conv_id").agg(F.min("said").alias("first"))
+    opening = look_up(placed.where(is_system), firsts, ["conv_id"], "left_semi", "said < first")
+    prompts = opening.groupBy("conv_id").agg(F.sort_array(F.collect_set("said")).alias("prompt"))
+
+    def as_turn(turn: Column, n: Column) -> Column:
+        return F.struct(
+            (n + 1).cast("long").alias("position"),
+            turn["speaker"].alias("speaker"),
+            template.disarm(turn["text"]).alias("content"),
+        )
+
+    start = F.col("turns")[0]["position"]
+    earlier = F.filter(F.transform("prompt", as_turn), lambda turn: turn["position"] < start)
+    prompted = look_up(parts, prompts, ["conv_id"], "left")
+    return prompted.withColumn("turns", F.coalesce(F.concat(earlier, "turns"), "turns"))
+
+
 def _message(turn: Column, template: ChatTemplate) -> Column:
     speaker = turn["speaker"]
     role = F.when(speaker == SYSTEM, SYSTEM).when(speaker == F.col("participant"), "assistant")

@@ -49,7 +49,20 @@ def test_odd_turns_have_a_defined_place(spark):
 def test_a_long_conversation_goes_on_in_parts(spark, key_sizes):
     turns = frame(spark, [(1, n, "ab"[n % 2], str(n)) for n in range(9)], TURNS)
     rows = rotate_perspectives(turns, max_turns=4).orderBy("participant", "part").collect()
-    assert list(map(masked, rows)) == [["0", "2"], ["4", "6"], ["8"], ["1", "3"], ["5", "7"]]
+    assert list(map(masked, rows)) == [["0", "2"], ["4", "6"], ["8"], ["1", "3"], ["5", "7"], []]
+
+
+def test_every_part_has_the_system_prompt_and_every_participant(spark, key_sizes):
+    said = [("system", "Be kind"), ("system", "Be brief"), ("a", "Hi"), ("system", "a left")]
+    said += [("b", "One"), ("b", "Two"), ("b", "Three")]
+    turns = frame(spark, [(None, n, *turn) for n, turn in enumerate(said)] * 2, TURNS)
+    rows = rotate_perspectives(turns, max_turns=3).orderBy("part", "participant").collect()
+    assert [(row.participant, [message.content for message in row.messages]) for row in rows] == [
+        (name, ["Be kind", "Be brief", *own])
+        for own in (["Hi"], ["a left", "One", "Two"], ["Three"])
+        for name in "ab"
+    ]
+    assert list(map(masked, rows)) == [["Hi"], [], [], ["One", "Two"], [], ["Three"]]
 
 
 def test_the_masks_of_the_query_cover_every_spoken_turn_once(spark, samples):
