@@ -9,7 +9,7 @@ from itertools import combinations
 import duckdb
 import pytest
 
-from sluicebox.llm import near_dedup, queries
+from sluicebox.llm import line_dedup, near_dedup, queries
 from sluicebox.llm.line_dedup import remove_duplicate_lines
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -153,3 +153,24 @@ def test_lines_of_repeated_rows_and_of_rows_without_an_id(spark):
     copies = [(doc_id, line, None) for doc_id in (None, 1, 1, 2, 2)]
     rows = in_order(remove_duplicate_lines(frame(spark, copies + [(3, variant, None)] * 300)))
     assert [row.text for row in rows] == [line] * 3 + [""] * 302
+
+
+def rows_given_to(monkeypatch, step):
+    """The number of rows that each later call of a step of the line deduplication gets."""
+    counts, original = [], getattr(line_dedup, step)
+
+    def counting(rows, *more):
+        counts.append(rows.count())
+        return original(rows, *more)
+
+    monkeypatch.setattr(line_dedup, step, counting)
+    return counts
+
+
+def test_copies_are_fingerprinted_once_and_tiles_lose_no_link(spark, monkeypatch):
+    fingerprinted = rows_given_to(monkeypatch, "minhash")
+    monkeypatch.setattr(line_dedup, "_TILE_FORMS", 3)
+    texts = [*drifting(7, 14, 30), *drifting(8, 9, 20), *[prose(9, 12)] * 10]
+    rows = in_order(remove_duplicate_lines(documents(spark, texts)))
+    assert [row.text for row in rows] == without_similar_lines(texts, 0.8)
+    assert fingerprinted == [len(set(texts))]
