@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sluicebox.functions.paths import is_visible, path_below, top_folder
 from sluicebox.functions.times import MICROS_PER_HOUR, micros_between
 from sluicebox.operators.current import latest_per_key
+from sluicebox.session import checkpoint
 from sluicebox.sources.filesystem import FileSystem, literal_path
 from sluicebox.sources.warehouse import Warehouse
 
@@ -30,7 +31,8 @@ def list_files(spark: SparkSession, root: str, folders: Sequence[str] | None = N
     """
     files = FileSystem(spark, root)
     searched = [files.root] if folders is None else folders
-    return (
+    # Left lazy, a later join is pushed into the scan, and set up anew for every few files.
+    return checkpoint(
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", True)
         .load([literal_path(folder) for folder in searched])

@@ -13,6 +13,7 @@ from sluicebox.operators.timeline import MAX_GROUP_ROWS, Timeline
 from sluicebox.plans.bronze import import_history
 from sluicebox.plans.conform import conform
 from sluicebox.queries.export import Export
+from sluicebox.sources.landing import list_files
 from tests.builders import bag, physical_plan
 
 
@@ -81,3 +82,12 @@ def test_a_timeline_spreads_a_hot_key_over_all_tasks(spark, configure):
     scanned = Timeline.of(rows, ["key"], ["id"]).previous(rows, "before", F.col("id"))
     tasks = bag(scanned, "spark_partition_id()", "id - before")
     assert {step for _, step in tasks} == {None, 1} and max(tasks.values()) < 40_000 / 4
+
+
+def test_a_join_is_not_pushed_into_every_split_of_a_listing(spark, raw):
+    for name in "ab":
+        raw.put(f"orders/{name}.json", {})
+    wanted = F.broadcast(spark.range(1).selectExpr("'orders/' || char(97 + id) || '.json' AS path"))
+    listed = list_files(spark, raw.root).join(wanted, F.expr("file_path = path"), "left_semi")
+    assert "Coalesce" not in physical_plan(listed).partition("BroadcastHashJoin")[0]
+    assert bag(listed, "file_path") == {"orders/a.json": 1}
