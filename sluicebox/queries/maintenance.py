@@ -55,6 +55,8 @@ def compact_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
     maintenance.compact(warehouse, table, partition_by=["log"])
     return (
         warehouse.read(table)
+        # Otherwise the task that reads a compacted file would hold all its distinct lines.
+        .hint("rebalance", "raw_line")
         .groupBy(source)
         .agg(
             F.count("*").alias("row_count"),

@@ -127,3 +127,20 @@ def test_a_sweep_folds_patched_tables_and_lists_what_rebuilds_left_behind(spark,
 
     expired = bag(warehouse.read(maintenance.EXPIRED_TABLE), "file_path")
     assert not {Path(urlparse(uri).path) for uri in expired} & data_files(warehouse)
+
+
+def test_compaction_writes_without_sorting(spark, warehouse, things, monkeypatch):
+    warehouse.overwrite(TABLE, things, ["store"])
+    things.limit(0).write.partitionBy("store").saveAsTable("planned")
+    plans, overwrite = {}, warehouse.overwrite
+
+    def explaining(table, rows, *more, **options):
+        plans[table] = spark.sql("EXPLAIN INSERT INTO planned TABLE {rows}", rows=rows).first()[0]
+        overwrite(table, rows, *more, **options)
+
+    monkeypatch.setattr(warehouse, "overwrite", explaining)
+    try:
+        maintenance.compact(warehouse, TABLE)
+    finally:
+        spark.sql("DROP TABLE planned")
+    assert "WriteFiles" in plans[TABLE] and "Sort " not in plans[TABLE]
