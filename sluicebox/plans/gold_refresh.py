@@ -168,7 +168,8 @@ class _Refresh:
         if not table.startswith(FACT_PREFIX):
             return new
         key = _GRAINS[name].column
-        return look_up(stored_near(self.warehouse, table, new, key), new.select(key), [key], "semi")
+        ids = broadcast_if_small(new.select(key).distinct())
+        return look_up(stored_near(self.warehouse, table, new, key), ids, [key], "semi")
 
 
 def _silver_inputs(name: str) -> set[str]:

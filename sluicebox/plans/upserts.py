@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from sluicebox.functions.casts import constant
 from sluicebox.operators.current import latest_per_key
-from sluicebox.operators.frames import look_up, union_all
-from sluicebox.session import persisted
+from sluicebox.operators.frames import fits_broadcast, look_up, union_all
+from sluicebox.session import checkpoint, persisted
 from sluicebox.sources.warehouse import Warehouse, write_of
 
 KEY_RANGE = "key_range"
@@ -25,6 +25,11 @@ SOURCE_RANGE = "source_range"
 SMALLEST_RANGE_ROWS = 4096
 LARGEST_RANGE_BYTES = 2**30
 
+# A file of this size is not worth merging with others, so the task that reads it writes it again.
+SETTLED_FILE_BYTES = 2 * 2**20
+
+_SETTLED = "_settled"
+
 # The bound of the first range, which also holds null ids.
 _LOWEST = -(2**63)
 
@@ -45,11 +50,18 @@ def stored_near(warehouse: Warehouse, table: str, keys: DataFrame, key: str) ->
 def replace_keys(
     warehouse: Warehouse, table: str, keys: DataFrame, rows: DataFrame, key: str
 ) -> None:
-    """Put `rows`, even none, in place of all stored rows of `keys`. Cache costly `keys`."""
-    bounds = _bounds(warehouse, table)
-    if touched := _ranges_of(keys, key, bounds):
-        others = look_up(_read(warehouse, table, touched), keys.select(key), [key], "left_anti")
-        with persisted(others.unionByName(rows)) as merged:
+    """Put `rows`, even none, in place of all stored rows of `keys`.
+
+    Unless the keys are too many to broadcast, the other rows of large files are not shuffled.
+    """
+    bounds, ids = _bounds(warehouse, table), checkpoint(keys.select(key).distinct())
+    if touched := _ranges_of(ids, key, bounds):
+        settled = F.lit(False)
+        added = rows.withColumn(_SETTLED, settled)
+        if fits_broadcast(ids):
+            ids, settled = F.broadcast(ids), F.col("_metadata.file_size") >= SETTLED_FILE_BYTES
+        stored = _read(warehouse, table, touched).withColumn(_SETTLED, settled)
+        with persisted(look_up(stored, ids, [key], "left_anti").unionByName(added)) as merged:
             _rewrite_ranges(warehouse, table, merged, merged.count(), key, bounds, touched)
 
 
@@ -117,7 +129,7 @@ def rewrite_partitions(
     batch: str | None = None,
 ) -> None:
     """Replace the partitions in `rows` or `clear`, with few files each and no oversized task."""
-    cleared, balanced = set(map(str, clear)), rows.hint("rebalance", column)
+    cleared, balanced = set(map(str, clear)), _balanced(rows, column)
     warehouse.replace_partitions(
         table, balanced, [column], clear=lambda old: old[column] in cleared, batch=batch
     )
@@ -147,6 +159,14 @@ def fold_into(
         rewrite_partitions(warehouse, table, combine(rows), column, batch=batch)
 
 
+def _balanced(rows: DataFrame, column: str) -> DataFrame:
+    """Gather the rows by `column`, except any that are marked as lying together already."""
+    if _SETTLED not in rows.columns:
+        return rows.hint("rebalance", column)
+    moved = rows.where(~F.col(_SETTLED)).drop(_SETTLED).hint("rebalance", column)
+    return rows.where(_SETTLED).drop(_SETTLED).union(moved)
+
+
 def _bounds(warehouse: Warehouse, table: str) -> list[int]:
     stored = (int(partition[KEY_RANGE]) for partition in warehouse.partitions(table).values())
     return sorted({_LOWEST, *stored})

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluicebox.feeds import FEEDS
+from sluicebox.operators.frames import fingerprint
+from sluicebox.plans import upserts
 from sluicebox.plans.bronze import discover_and_load, import_history
 from sluicebox.plans.conform import conform
 from sluicebox.plans.gold import build_gold
@@ -152,3 +154,25 @@ def test_refreshed_gold_equals_a_rebuild_even_after_a_stop(spark, warehouse, mon
     assert list(map(warehouse.live_folders, warehouse.tables())) == folders
     build_gold(warehouse, names)
     assert contents() == refreshed
+
+
+def test_replacing_keys_shuffles_no_other_rows_of_large_files(spark, warehouse, monkeypatch):
+    def rows(value: str):
+        return spark.range(20_000).selectExpr("id", f"{value} AS value")
+
+    table, frame = "gold.things", type(rows("0"))
+    upserts.overwrite_by_ranges(warehouse, table, rows("0"), "id")
+    shuffled, hint = [], frame.hint
+
+    def counting(df, name, *columns):
+        if name == "rebalance":
+            shuffled.append(df.count())
+        return hint(df, name, *columns)
+
+    monkeypatch.setattr(frame, "hint", counting)
+    monkeypatch.setattr(upserts, "SETTLED_FILE_BYTES", 1)
+    changed = rows("1").where("id % 1000 = 0")
+    upserts.replace_keys(warehouse, table, changed, changed, "id")
+    assert shuffled == [20]
+    stored = warehouse.read(table).drop(KEY_RANGE)
+    assert fingerprint(stored) == fingerprint(rows("int(id % 1000 = 0)"))
