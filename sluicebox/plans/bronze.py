@@ -39,7 +39,7 @@ from sluicebox.sources.json_files import (
     set_aside,
 )
 from sluicebox.sources.landing import RAW_PREFIX, list_files
-from sluicebox.sources.raw_streams import stream_texts
+from sluicebox.sources.raw_streams import batch_listing_settings, stream_texts
 from sluicebox.sources.registry import (
     FORMAT_OF_EXTENSION,
     REGISTRY_TABLE,
@@ -89,7 +89,7 @@ def load_bronze(
     def load(table: str) -> Span:
         return timed(_SourceLoader(warehouse, raw_root, sources[table], use_file_times).run)
 
-    with small_file_settings(warehouse.spark):
+    with small_file_settings(warehouse.spark), batch_listing_settings(warehouse.spark, raw_root):
         return run_for_each(warehouse.spark, load, sources)
 
 

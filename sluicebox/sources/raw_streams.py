@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.functions.paths import is_visible, path_below
+from sluicebox.session import default_settings
 from sluicebox.sources.filesystem import FileSystem, literal_path
 from sluicebox.streaming.runner import FILE_SOURCE_OPTIONS
 
@@ -24,6 +27,18 @@ _WITHOUT_CHECKSUMS = {
 }
 
 
+def batch_listing_settings(spark: SparkSession, raw_root: str) -> AbstractContextManager[None]:
+    """Within the block, streams over a mounted raw zone start no job to list a batch's files.
+
+    A stream has just found those files itself. Spark has executors look each one up again and send
+    its status back, which pays only in a remote store, where every look-up is a request.
+    """
+    batch_files = FILE_SOURCE_OPTIONS["maxFilesPerTrigger"]
+    settings = {"spark.sql.sources.parallelPartitionDiscovery.threshold": batch_files}
+    mounted = FileSystem(spark, raw_root).root.startswith("file:")
+    return default_settings(spark, settings if mounted else {})
+
+
 def stream_texts(
     spark: SparkSession, raw_root: str, folder: str, file_format: str, use_file_times: bool = False
 ) -> DataFrame:

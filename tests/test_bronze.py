@@ -270,3 +270,17 @@ def test_kafka_rows_take_the_message_columns(spark):
     messages = from_kafka(literal_rows(spark, [(b"k", b"v", "t", 1, 2, LOADED, 0)], kafka))
     assert messages.dtypes == literal_rows(spark, [], MESSAGE_SCHEMA).dtypes
     assert set(bag(messages)) == {("t", 1, 2, LOADED, "k", b"v")}
+
+
+def test_a_batch_of_many_mounted_files_needs_no_job_to_list_them(spark, warehouse, raw, load):
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+
+    def jobs_to_load(files: int) -> int:
+        for number in range(files):
+            raw.put(f"clickstream_logs/{files}-{number}.log", "line")
+        before = scheduler.numTotalJobs()
+        load()
+        return scheduler.numTotalJobs() - before
+
+    _, few, many = map(jobs_to_load, (1, 20, 80))
+    assert many == few and warehouse.read("bronze.clickstream_logs").count() == 101
