@@ -174,3 +174,19 @@ def test_copies_are_fingerprinted_once_and_tiles_lose_no_link(spark, monkeypatch
     rows = in_order(remove_duplicate_lines(documents(spark, texts)))
     assert [row.text for row in rows] == without_similar_lines(texts, 0.8)
     assert fingerprinted == [len(set(texts))]
+
+
+def test_short_lines_that_only_look_alike_are_not_fetched_as_pairs(spark, monkeypatch):
+    fetched, words = rows_given_to(monkeypatch, "_verified"), prose(10, 6).split()
+    texts = [" ".join(words[n:] + words[:n]) for n in (0, 2, 4)]
+    assert [row.text for row in in_order(remove_duplicate_lines(documents(spark, texts)))] == texts
+    assert fetched == [0, 0]
+
+
+def test_long_repetitive_lines_are_judged_by_their_edit_distance(spark):
+    words = prose(11, 16).split()
+    units = [(words, 20), (words, 18), (words[1:], 20), (words, 12), (words[:9] + words[:8:-1], 20)]
+    texts = [" ".join(unit * times) for unit, times in units]
+    rows = in_order(remove_duplicate_lines(documents(spark, texts)))
+    assert [row.text for row in rows] == without_similar_lines(texts, 0.8)
+    assert [row.n_removed_lines for row in rows] == [0, 1, 1, 0, 0]
