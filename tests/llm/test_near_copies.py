@@ -190,3 +190,30 @@ def test_long_repetitive_lines_are_judged_by_their_edit_distance(spark):
     rows = in_order(remove_duplicate_lines(documents(spark, texts)))
     assert [row.text for row in rows] == without_similar_lines(texts, 0.8)
     assert [row.n_removed_lines for row in rows] == [0, 1, 1, 0, 0]
+
+
+def test_lines_around_one_passage_are_not_compared_pair_by_pair(spark, monkeypatch):
+    fetched, passage = rows_given_to(monkeypatch, "_verified"), prose(12, 26)
+    quoting = [
+        f"{prose(n, n % 22)} {passage} {prose(n + 300, 21 - n % 22)}" for n in range(20, 320)
+    ]
+    close = [f"{prose(n, 2)} {passage} {prose(n + 100, 2)}" for n in range(700, 800)]
+    # The replaced words are made up for the test.
+    variants = [
+        " ".join("other" if n % 9 == 0 or n > 42 else word for n, word in enumerate(line.split()))
+        for line in quoting[:30]
+    ]
+    texts = [*quoting, *close, *variants]
+    rows = in_order(remove_duplicate_lines(documents(spark, texts)))
+    assert [row.text for row in rows] == [*quoting, close[0], *[""] * 129]
+    assert sum(fetched) < 8 * len(texts)
+
+
+def test_busy_buckets_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_BUSY_FORMS", 1)
+    monkeypatch.setattr(line_dedup, "_TILE_FORMS", 5)
+    passage = prose(13, 30)
+    texts = [f"{prose(n, n % 9)} {passage} {prose(n + 50, n % 11)}" for n in range(20, 50)]
+    texts += [f"{word * 40}{prose(14, 30)}" for word in ("kalomi ", "kalumi ")]
+    rows = in_order(remove_duplicate_lines(documents(spark, texts)))
+    assert [row.text for row in rows] == without_similar_lines(texts, 0.8)
