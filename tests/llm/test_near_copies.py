@@ -217,3 +217,10 @@ def test_busy_buckets_lose_no_link(spark, monkeypatch):
     texts += [f"{word * 40}{prose(14, 30)}" for word in ("kalomi ", "kalumi ")]
     rows = in_order(remove_duplicate_lines(documents(spark, texts)))
     assert [row.text for row in rows] == without_similar_lines(texts, 0.8)
+
+
+def test_a_pair_that_is_too_far_apart_is_compared_once(spark, monkeypatch):
+    fetched, first, second = rows_given_to(monkeypatch, "_verified"), prose(15, 20), prose(16, 20)
+    texts = [f"{first} {second}", f"{second} {first}"]
+    assert [row.text for row in in_order(remove_duplicate_lines(documents(spark, texts)))] == texts
+    assert sum(fetched) == 1
