@@ -219,6 +219,34 @@ def test_busy_buckets_lose_no_link(spark, monkeypatch):
     assert [row.text for row in rows] == without_similar_lines(texts, 0.8)
 
 
+def test_lines_without_a_link_are_not_relabelled(spark, monkeypatch):
+    relabelled = rows_given_to(monkeypatch, "_merged")
+    texts = [prose(n, 30) for n in range(40)]
+    rows = in_order(remove_duplicate_lines(documents(spark, [*texts, f"{texts[0]} ka"])))
+    assert [row.text for row in rows] == [*texts, ""]
+    assert relabelled == [1]
+
+
+def test_a_long_chain_of_variants_is_one_group(spark):
+    # The letters are made up for the test. A line is only like its neighbours, and half as common
+    # as the one before.
+    letters = "".join(random.Random(17).choices("abcdefghijklmnopqrstuvwxyz", k=70))
+    texts = [letters[3 * n :][:36] for n in range(9) for _ in range(2 ** (8 - n))]
+    rows = in_order(remove_duplicate_lines(documents(spark, texts)))
+    assert [row.text for row in rows if row.text] == texts[:1]
+
+
+def test_finished_steps_do_not_pile_up_in_memory(spark):
+    java = spark.sparkContext._jvm.java
+    holder = java.util.concurrent.atomic.AtomicReference(java.lang.Object())
+    leftover = java.lang.ref.WeakReference(holder.get())
+    # Like the plan of a long step, it outlives a collection before it is let go.
+    java.lang.System.gc()
+    holder.set(None)
+    remove_duplicate_lines(documents(spark, [prose(18, 10)]))
+    assert leftover.get() is None
+
+
 def test_a_pair_that_is_too_far_apart_is_compared_once(spark, monkeypatch):
     fetched, first, second = rows_given_to(monkeypatch, "_verified"), prose(15, 20), prose(16, 20)
     texts = [f"{first} {second}", f"{second} {first}"]
